@@ -1,0 +1,234 @@
+"""Streams that point patrollers at reverts, bursts of edits and unattended new pages.
+
+Each verdict depends on the edits around an edit, which may come in any order and be any number.
+They are therefore kept in a table split by day instead of in per-key state, and a batch reads
+back only the days next to its own. That table may hold an edit twice; readers do not mind.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from editwake.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    day_of,
+    shifted,
+    start_of,
+    to_micros,
+    whole_units,
+)
+from editwake.operators.changes import distinct_edits, undo_pairs
+from editwake.operators.joins import hot_keys, salted_join
+from editwake.operators.messages import decode
+from editwake.schemas import CHANGE, FLAG, LONG, TEXT, UTC_TIME, struct
+from editwake.sinks.batch_tables import AppendTable, UpsertTable
+from editwake.sinks.day_table import EVENT_DAY, DayTable, event_days
+from editwake.sources.tables import stream_table
+from editwake.streaming.runs import Run
+from editwake.workspace import cached, new_folder
+
+REVERT = struct(
+    pageId=LONG,
+    revisionId=LONG,
+    username=TEXT,
+    undone_at=UTC_TIME,
+    undone_revisionId=LONG,
+    undone_username=TEXT,
+    seconds=LONG,
+)
+
+BURST_ALERT = struct(
+    username=TEXT, hour=UTC_TIME, fast_edits=LONG, peak_rate=LONG, first_alert=UTC_TIME
+)
+
+NEW_PAGE = struct(
+    pageId=LONG,
+    title=TEXT,
+    creator=TEXT,
+    created_at=UTC_TIME,
+    own_edits=LONG,
+    revisionId=LONG,
+    attended=FLAG,
+    queued=FLAG,
+)
+
+_CREATION = ("created_at", "revisionId", "creator", "title")
+
+# Rates are summed within stretches this many times as long as the span they look back on.
+_SPANS_PER_STRETCH = 10
+
+
+def _follow_edits(
+    records: DataFrame,
+    history: DayTable,
+    run: Run,
+    react: Callable[[DataFrame, DataFrame, int], None],
+) -> None:
+    """Call `react` with each batch's edits, all edits within a day of them, and the batch id."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(distinct_edits(decode(batch))) as arrived:
+            history.append(arrived)
+            react(arrived, history.read(event_days(arrived, margin=1)).drop(EVENT_DAY), batch_id)
+
+    run.each_batch(records.select("value", "timestamp"), write)
+
+
+def _within_a_day(span: int) -> int:
+    if not 0 < span <= DAY:
+        raise ValueError(f"the span must be above 0 and at most a day, got {span} microseconds")
+    return span
+
+
+def track_reverts(records: DataFrame, folder: str, run: Run, within: int = HOUR) -> AppendTable:
+    """Append each edit that undoes another `within` so many microseconds, once both are in."""
+    spark = records.sparkSession
+    table = AppendTable(spark, f"{folder}/reverts", REVERT)
+    elapsed = to_micros("timestamp") - to_micros("undone_timestamp")
+    prompt = elapsed.between(0, _within_a_day(within))
+
+    def pair_up(arrived: DataFrame, nearby: DataFrame, batch_id: int) -> None:
+        reverts = (
+            undo_pairs(arrived, nearby)
+            .unionByName(undo_pairs(nearby, arrived))
+            .where(prompt)
+            .withColumns({"undone_at": F.col("timestamp"), "seconds": whole_units(elapsed, SECOND)})
+            .select(*REVERT.names)
+            .distinct()
+        )
+        since = arrived.agg(F.min("timestamp")).scalar()
+        listed = table.read(before=batch_id).where(F.col("undone_at") >= since)
+        table.append(reverts.join(listed, REVERT.names, "left_anti"), batch_id)
+
+    _follow_edits(records, DayTable(spark, f"{folder}/edits", CHANGE), run, pair_up)
+    return table
+
+
+def track_bursts(
+    records: DataFrame, folder: str, run: Run, least_rate: int = 10, span: int = MINUTE
+) -> UpsertTable:
+    """Keep an alert per `username` and `hour` with an edit that is one of many in quick succession.
+
+    An edit's rate is the number of its editor's edits in the `span` that ends with it.
+    """
+    if not 0 < span <= HOUR:
+        raise ValueError(f"the span must be above 0 and at most an hour, got {span} microseconds")
+    spark = records.sparkSession
+    key = ["username", "hour"]
+    table = UpsertTable(spark, f"{folder}/alerts", key, BURST_ALERT)
+    stretch = span * _SPANS_PER_STRETCH
+
+    def counted_in(rows: DataFrame, name: str, unit: int) -> DataFrame:
+        ends = [start_of(time, unit) for time in (F.col("timestamp"), shifted("timestamp", span))]
+        return rows.withColumn(name, F.explode(F.array_distinct(F.array(*ends))))
+
+    def raise_alerts(arrived: DataFrame, nearby: DataFrame, batch_id: int) -> None:
+        touched = counted_in(arrived, "hour", HOUR).select(*key).distinct()
+        relevant = counted_in(nearby, "hour", HOUR).join(touched, key, "left_semi").distinct()
+        # Each edit raises the rate at its own time and lowers it again one span later.
+        steps = (
+            counted_in(relevant, "stretch", stretch)
+            .withColumn("step", F.explode(F.lit([1, -1])))
+            .withColumn(
+                "at",
+                F.when(F.col("step") > 0, F.col("timestamp")).otherwise(shifted("timestamp", span)),
+            )
+            .groupBy(*key, "stretch", "at")
+            .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("edits"))
+        )
+        rate = F.sum("step").over(Window.partitionBy(*key, "stretch").orderBy("at"))
+        alerts = (
+            steps.withColumn("rate", rate)
+            .where((F.col("edits") > 0) & (F.col("rate") >= least_rate))
+            .where(start_of("at", HOUR) == F.col("hour"))
+            .where(start_of("at", stretch) == F.col("stretch"))
+            .groupBy(*key)
+            .agg(
+                F.sum("edits").alias("fast_edits"),
+                F.max("rate").alias("peak_rate"),
+                F.min("at").alias("first_alert"),
+            )
+        )
+        table.upsert(alerts, batch_id)
+
+    _follow_edits(records, DayTable(spark, f"{folder}/edits", CHANGE), run, raise_alerts)
+    return table
+
+
+def watch_new_pages(records: DataFrame, folder: str, run: Run, grace: int = DAY) -> UpsertTable:
+    """Keep every created page by `pageId`, marked `queued` while it needs a second pair of eyes.
+
+    A page is queued once the newest event time is `grace` past its creation with no edit by
+    anyone else in between, even if the page gets no further record. A late edit withdraws it.
+    """
+    spark = records.sparkSession
+    table = UpsertTable(spark, f"{folder}/pages", ["pageId"], NEW_PAGE)
+    history = DayTable(spark, f"{folder}/edits", CHANGE)
+    deadline = shifted("created_at", _within_a_day(grace))
+
+    def update(arrived: DataFrame, nearby: DataFrame, batch_id: int) -> None:
+        watched = table.read(before=batch_id)
+        clock = history.read(sorted(history.days())[-1:]).agg(F.max("timestamp")).scalar()
+        overdue = ~F.col("attended") & (deadline <= clock)
+        creations = _affected_creations(watched, arrived)
+        edits = nearby.withColumnsRenamed({name: f"edit_{name}" for name in _CREATION})
+        by_creator = F.col("username") == F.col("creator")
+        judged = (
+            salted_join(edits, creations, ["pageId"], hot_keys(edits, ["pageId"]))
+            .where(F.col("timestamp").between(F.col("created_at"), deadline))
+            .distinct()
+            .groupBy("pageId", *_CREATION)
+            .agg(F.count_if(by_creator).alias("own_edits"), F.bool_or(~by_creator).alias("attended"))
+        )
+        timed_out = watched.where(overdue & ~F.col("queued")).join(creations, "pageId", "left_anti")
+        changed = judged.unionByName(timed_out.drop("queued"))
+        table.upsert(changed.withColumn("queued", overdue), batch_id)
+
+    _follow_edits(records, history, run, update)
+    return table
+
+
+def _affected_creations(watched: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The earliest creation of each page that got an edit for that day or the next."""
+    created = (
+        arrived.where(F.col("change_type") == "new")
+        .withColumnsRenamed({"timestamp": "created_at", "username": "creator"})
+        .select("pageId", *_CREATION)
+    )
+    day = day_of("timestamp")
+    touched = arrived.select("pageId", F.explode(F.array(day, F.date_sub(day, 1))).alias("day"))
+    return (
+        created.unionByName(watched.select(*created.columns))
+        .groupBy("pageId")
+        .agg(F.min(F.struct(*_CREATION)).alias("first"))
+        .select("pageId", "first.*", day_of("first.created_at").alias("day"))
+        .join(touched.distinct(), ["pageId", "day"], "left_semi")
+        .drop("day")
+    )
+
+
+def review_queue(new_pages: UpsertTable) -> DataFrame:
+    """The pages that `watch_new_pages` has queued."""
+    return new_pages.read().where("queued").drop("revisionId", "attended", "queued")
+
+
+def stream_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the retained topic into a table of edits undone within an hour."""
+    records = stream_table(spark, data_dir, "topic_records")
+    return track_reverts(records, new_folder(spark, "reverts"), Run.once(spark)).read()
+
+
+def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the retained topic into a table of editors who work at machine speed."""
+    records = stream_table(spark, data_dir, "topic_records")
+    return track_bursts(records, new_folder(spark, "bursts"), Run.once(spark)).read()
+
+
+def stream_unattended_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the retained topic into a queue of new pages that only their creator edited."""
+    records = stream_table(spark, data_dir, "topic_records")
+    return review_queue(watch_new_pages(records, new_folder(spark, "new_pages"), Run.once(spark)))
