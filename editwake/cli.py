@@ -1,0 +1,167 @@
+"""The command line. Spark's own settings, such as the master, come from `spark-submit`."""
+
+import inspect
+import json
+import logging
+import pkgutil
+import time
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from importlib import import_module
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from editwake import models, plans, streaming
+from editwake.plans.ingest import consumer, producer, tap
+from editwake.schemas import TOPIC_NAME
+from editwake.sinks.catalog import CatalogTable
+from editwake.sinks.jdbc import JdbcTable
+from editwake.sources.http import http_transport, poll_requests
+from editwake.sources.topics import FolderTopic, KafkaTopic, Topic
+from editwake.streaming.runs import BatchWriter, Run
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def folder_jobs() -> dict[str, Job]:
+    """Every function of the package that runs on a data folder, by name."""
+    modules = (
+        import_module(found.name)
+        for package in (plans, streaming, models)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def open_topic(address: str, options_file: str | None = None) -> Topic:
+    """The topic at `kafka://HOST:PORT[,HOST:PORT...][/NAME]`, or else the one in that folder."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    return KafkaTopic(servers, name or TOPIC_NAME, options=_read_options(options_file))
+
+
+def _read_options(path: str | None) -> dict[str, str]:
+    """Connector options come from a file, which keeps credentials out of the process list."""
+    options = json.loads(Path(path).read_text(encoding="utf-8")) if path else {}
+    return {name: str(value) for name, value in options.items()}
+
+
+def _run(args: Namespace) -> Run:
+    return Run(args.progress, args.every, args.drain, args.seconds)
+
+
+def _target(args: Namespace) -> CatalogTable | BatchWriter:
+    if args.jdbc_url:
+        options = _read_options(args.jdbc_options)
+        table = JdbcTable(args.jdbc_url, args.table, args.rows_per_write, args.connections, options)
+        return table.write_batch
+    database, _, name = args.table.rpartition(".")
+    return CatalogTable(database or "default", name, args.location)
+
+
+def poll_command(spark: SparkSession, args: Namespace) -> None:
+    """Ask a wiki for its newest changes and land the answers."""
+    first_id = time.time_ns() // 1_000
+    requests = poll_requests(spark, args.url, range(first_id, first_id + args.polls), args.changes)
+    transport = http_transport(args.user_agent)
+    answers = producer.poll(requests, args.landing, transport, args.timeout, args.at_once)
+    answers.groupBy("error").count().show()
+
+
+def produce_command(spark: SparkSession, args: Namespace) -> None:
+    """Publish the changes in landed answers to a topic."""
+    topic = open_topic(args.topic, args.kafka_options)
+    limit = None if args.all_changes else 1
+    tally = producer.produce(spark, args.landing, topic, _run(args), limit)
+    print(f"published {tally.published}, skipped {tally.skipped}")
+
+
+def consume_command(spark: SparkSession, args: Namespace) -> None:
+    """Append a topic's changes, or its raw records, to a table."""
+    job = consumer.archive if args.raw else consumer.consume
+    job(spark, open_topic(args.topic, args.kafka_options), _target(args), _run(args))
+
+
+def tap_command(spark: SparkSession, args: Namespace) -> None:
+    """Print a topic's records as they arrive."""
+    topic = open_topic(args.topic, args.kafka_options)
+    tap.tap(spark, topic, args.progress, args.rows, args.every, args.drain, args.seconds)
+
+
+def job_command(spark: SparkSession, args: Namespace) -> None:
+    """Run a job on a data folder, and write its result or show the first rows."""
+    result = args.job(spark, args.data)
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(truncate=60)
+
+
+def _add_stream_arguments(command: ArgumentParser, every: str = Run.every) -> None:
+    command.add_argument("--topic", required=True, help="kafka://HOST:PORT/NAME, or a folder")
+    command.add_argument("--kafka-options", help="JSON file of further connector options")
+    command.add_argument("--progress", required=True, help="folder from which a restart resumes")
+    command.add_argument("--every", default=every, help="time between batches (%(default)s)")
+    command.add_argument("--drain", action="store_true", help="work off what is there and exit")
+    command.add_argument("--seconds", type=float, help="exit after this long")
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="editwake", description=import_module(__package__).__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, action: Callable, described_by: Callable | None = None) -> ArgumentParser:
+        text = inspect.getdoc(described_by or action)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command.set_defaults(action=action)
+        return command
+
+    command = add("poll", poll_command)
+    command.add_argument("--url", required=True, help="the wiki's API address")
+    command.add_argument("--landing", required=True, help="folder for the answers")
+    command.add_argument("--polls", type=int, default=60, help="requests to send (%(default)s)")
+    command.add_argument("--changes", type=int, default=1, help="changes to ask for in each")
+    command.add_argument("--at-once", type=int, default=1, help="requests in flight (%(default)s)")
+    command.add_argument("--timeout", type=float, default=10.0, help="seconds to wait for each")
+    command.add_argument("--user-agent", default="editwake")
+
+    command = add("produce", produce_command)
+    command.add_argument("--landing", required=True, help="folder with the answers")
+    command.add_argument("--all-changes", action="store_true", help="not just each one's newest")
+    _add_stream_arguments(command)
+
+    command = add("consume", consume_command)
+    command.add_argument("--table", required=True, help="DATABASE.TABLE, created if absent")
+    command.add_argument("--location", help="folder for a new catalog database")
+    command.add_argument("--raw", action="store_true", help="store the records unparsed")
+    command.add_argument("--jdbc-url", help="write to this database, not to Spark's catalog")
+    command.add_argument("--jdbc-options", help="JSON file of credentials and connector options")
+    command.add_argument("--rows-per-write", type=int, default=JdbcTable.rows_per_write)
+    command.add_argument("--connections", type=int, default=JdbcTable.connections)
+    _add_stream_arguments(command)
+
+    command = add("tap", tap_command)
+    command.add_argument("--rows", type=int, default=20, help="records shown per batch")
+    _add_stream_arguments(command, every=tap.TAP_EVERY)
+
+    for name, job in folder_jobs().items():
+        command = add(name, job_command, described_by=job)
+        command.add_argument("--data", required=True, help="folder with the input tables")
+        command.add_argument("--out", help="new folder for the result, as Parquet")
+        command.set_defaults(job=job)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    args.action(SparkSession.builder.appName("editwake").getOrCreate(), args)

@@ -30,6 +30,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._location).isFile()
+
     def create(self) -> None:
         if not self._files.mkdirs(self._location):
             raise OSError(f"could not create {self.path}")
@@ -55,3 +58,13 @@ class Folder:
         rows.write.parquet(pending.path)
         if not self._files.rename(pending._location, target._location):
             raise OSError(f"could not rename {pending.path} to {target.path}")
+
+
+class ScratchFolder(Folder):
+    """A folder under a name of its own making, and therefore the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}_{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)

@@ -33,14 +33,18 @@ def parse_object(text: Column, schema: StructType | MapType) -> Column:
     `from_json` stops at the first closing brace and ignores what follows. Parsing the text as
     the only item of a list makes it read to the end.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
     wrapper = struct(items=ArrayType(schema), closed=FLAG, fault=TEXT)
 
+    def wrapped(text: Column) -> Column:
+        # A failed parse is slow, and the last character gives most broken texts away.
+        may_be_object = text.endswith("}") | text.rlike(r"\}\s+\z")
+        return F.when(may_be_object, F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')))
+
     def only_item(parsed: Column) -> Column:
         sound = parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["items"]) == 1)
         return F.when(sound, F.get(parsed["items"], 0))
 
-    return _using(F.from_json(wrapped, wrapper, _STRICT), only_item)
+    return _using(F.from_json(_using(text, wrapped), wrapper, _STRICT), only_item)
 
 
 def read_fields(text: Column, schema: StructType) -> Column:
@@ -76,31 +80,28 @@ def _if_of_type(value: Column, kind: DataType) -> Column:
     return value.try_cast(kind)
 
 
-def key_types(text: Column) -> Column:
-    """The top-level keys of one JSON object, as an array of (`json_key`, `json_type`).
+def members(text: Column) -> Column:
+    """The top-level members of one JSON object, as an array of `key` and `marked_value`.
 
-    A repeated key counts by its last value. Text that is no complete object gives null.
+    A repeated key counts by its last value. Text that is no complete object gives null. Read as
+    text, "12" and 12 would look alike, so strings are marked by a space after every quote.
     """
-    # Read as text, "12" and 12 look alike. A space after every quote sets strings apart.
     marked = F.replace(text, F.lit('"'), F.lit('" '))
     values = F.map_values(parse_object(marked, MapType(TEXT, TEXT)))
 
-    def last_of_each(members: Column) -> Column:
-        def typed(key: Column) -> Column:
-            value = F.get(members["values"], F.array_position(members["keys"], key) - 1)
-            return F.struct(key.alias("json_key"), _using(value, _type_name).alias("json_type"))
-
-        return F.when(
-            members["values"].isNotNull(), F.transform(F.array_distinct(members["keys"]), typed)
+    def last_of_each(pairs: Column) -> Column:
+        keys, count = pairs["key"], F.size(pairs)
+        last = F.filter(
+            pairs, lambda pair, at: ~F.array_contains(F.slice(keys, at + 2, count), pair["key"])
         )
+        return F.when(F.size(F.array_distinct(keys)) == count, pairs).otherwise(last)
 
-    last_first = F.struct(
-        F.reverse(F.json_object_keys(text)).alias("keys"), F.reverse(values).alias("values")
-    )
-    return _using(last_first, last_of_each)
+    pairs = F.arrays_zip(F.json_object_keys(text).alias("key"), values.alias("marked_value"))
+    return _using(pairs, last_of_each)
 
 
-def _type_name(marked_value: Column) -> Column:
+def json_type(marked_value: Column) -> Column:
+    """The JSON type of a value from `members`; a number is an `integer` or a `decimal`."""
     return (
         F.when(marked_value.isNull(), "null")
         .when(marked_value.startswith(" "), "string")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from editwake.functions.json import parse_object, read_fields
+from editwake.functions.reuse import built_once
 from editwake.operators.changes import is_complete
 from editwake.operators.frames import expand
 from editwake.schemas import FEED_KEYS, MESSAGE, TEXT, struct
@@ -33,19 +34,24 @@ class FeedLayout:
 RECENT_CHANGES = FeedLayout(("query", "recentchanges"), FEED_KEYS, MESSAGE)
 
 
-def entry_list(body: Column, layout: FeedLayout = RECENT_CHANGES) -> Column:
+@built_once
+def _entry_list(*path: str) -> Column:
     """The entries of a response, each as JSON text; null if the body is broken or has no list.
 
     Entries stay text so that one odd entry cannot spoil the others, and so that an absent key
     can be told from one that holds null.
     """
-    schema = reduce(
-        lambda inner, key: struct(**{key: inner}), reversed(layout.list_path), ArrayType(TEXT)
-    )
+    body = F.col("body")
+    schema = reduce(lambda inner, key: struct(**{key: inner}), reversed(path), ArrayType(TEXT))
     # A listed string that spells out an object must not pass for one once its quotes are gone.
     defused = F.when(body.contains('"{'), F.regexp_replace(body, r'([\[,]\s*")\{', "$1 {"))
     parsed = parse_object(defused.otherwise(body), schema)
-    return reduce(lambda inner, key: inner[key], layout.list_path, parsed)
+    return reduce(lambda inner, key: inner[key], path, parsed)
+
+
+@built_once
+def _entry_fields(schema: StructType) -> Column:
+    return read_fields(F.col("entry"), schema)
 
 
 def list_entries(
@@ -57,7 +63,7 @@ def list_entries(
     """
     if limit is not None and limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
-    entries = entry_list(F.col("body"), layout)
+    entries = _entry_list(*layout.list_path)
     kept = entries if limit is None else F.slice(entries, 1, limit)
     listed = responses.select("*", F.posexplode_outer(kept).alias("position", "entry"))
     return listed.withColumn("entry", F.when(F.col("entry").startswith("{"), F.col("entry")))
@@ -65,7 +71,7 @@ def list_entries(
 
 def read_entries(entries: DataFrame, schema: StructType) -> DataFrame:
     """Append the values that each entry holds under the schema's keys."""
-    return expand(entries, read_fields(F.col("entry"), schema))
+    return expand(entries, _entry_fields(schema))
 
 
 def absent_keys(layout: FeedLayout = RECENT_CHANGES) -> Column:
@@ -94,7 +100,7 @@ def unusable_responses(responses: DataFrame, layout: FeedLayout = RECENT_CHANGES
         .where(~F.size(absent).eqNullSafe(0))
         .withColumn("top", parse_object(body, struct(error=TEXT)))
     )
-    no_list = entry_list(body, layout).isNull()
+    no_list = _entry_list(*layout.list_path).isNull()
     reason = (
         F.when(body.isNull() | (body == ""), "empty")
         .when(F.col("top").isNull(), "not_json")

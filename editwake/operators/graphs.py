@@ -27,12 +27,11 @@ def connected_components(edges: DataFrame) -> Counted:
     """
     a, b = F.col("a"), F.col("b")
 
-    def simple(pairs: DataFrame) -> Counted:
-        ordered = pairs.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-        return save(ordered.distinct(), "edges")
+    def simple(pairs: DataFrame) -> DataFrame:
+        return pairs.where(a != b).select(F.least(a, b), F.greatest(a, b)).toDF("a", "b").distinct()
 
     merges: list[Counted] = []
-    graph = simple(edges)
+    graph = save(simple(edges), "edges")
     while graph.size or not merges:
         hash_a, hash_b = (F.xxhash64(end, F.lit(len(merges))) for end in (a, b))
         choice = F.min_by(F.when(hash_a <= hash_b, a).otherwise(b), F.least(hash_a, hash_b))
@@ -42,13 +41,14 @@ def connected_components(edges: DataFrame) -> Counted:
         for end in "ab":
             labels = merges[-1].renamed(end, f"new_{end}")
             merged = lookup_join(merged, labels, [end], keyed_like=graph.rows)
-        graph = simple(merged.select("new_a", "new_b").toDF("a", "b"))
+        graph = graph.replace_with(simple(merged.select("new_a", "new_b").toDF("a", "b")))
 
     labels = merges.pop()
     for earlier in reversed(merges):
         onward = lookup_join(earlier.rows, labels.renamed("label", "final"), ["label"], "left")
-        labels = save(onward.select("node", F.coalesce("final", "label").alias("label")), "labels")
-    return labels
+        final = onward.select("node", F.coalesce("final", "label").alias("label"))
+        labels = Counted(final, earlier.size)
+    return save(labels.rows, "labels")
 
 
 def page_rank(
@@ -64,7 +64,7 @@ def page_rank(
     hubs = hot_keys(weights, ["node"])
 
     def step(scores: DataFrame) -> DataFrame:
-        sent = salted_join(weights, scores.hint("shuffle_hash"), ["node"], hubs)
+        sent = salted_join(weights, scores, ["node"], hubs)
         received = F.sum(F.col("score") * F.col("weight"))
         return sent.groupBy(F.col("target").alias("node")).agg(received.alias("score"))
 
@@ -107,15 +107,16 @@ def bipartite_core(links: Counted, least_degree: int) -> DataFrame:
     are scanned and no longer shuffled.
     """
     sides = links.rows.columns
-    settled = 0
-    while settled < len(sides):
+    core, settled_sides = links, 0
+    while settled_sides < len(sides):
         side, sides = sides[0], sides[::-1]
-        degrees = links.rows.groupBy(side).count()
+        degrees = core.rows.groupBy(side).count()
         weak = save(degrees.where(F.col("count") < least_degree).select(side), "weak")
         if weak.size:
-            links = save(lookup_join(links.rows, weak, [side], "left_anti"), "core_links")
-        settled = 1 if weak.size else settled + 1
-    return links.rows
+            rest = lookup_join(core.rows, weak, [side], "left_anti")
+            core = save(rest, "core") if core is links else core.replace_with(rest)
+        settled_sides = 1 if weak.size else settled_sides + 1
+    return core.rows
 
 
 def climb_to_roots(parents: DataFrame, group: Sequence[str]) -> Counted:
@@ -125,18 +126,17 @@ def climb_to_roots(parents: DataFrame, group: Sequence[str]) -> Counted:
     distance covered, so a chain of n nodes takes log2(n) passes.
     """
     key = [*group, "ancestor"]
-    reached = save(parents.select(*group, "node", "ancestor", "distance"), "ancestors")
-    climbing = reached.size > 0
-    while climbing:
-        onward = reached.renamed(*key, "further", "further_distance")
+    steps = parents.select(*group, "node", "ancestor", "distance", F.lit(True).alias("climbing"))
+    reached = save(steps, "ancestors")
+    while not reached.rows.where("climbing").isEmpty():
+        onward = reached.renamed(*key, "further", "further_distance", "further_climbing")
         jumped = lookup_join(reached.rows, onward, key, "left").select(
             *group,
             "node",
             F.coalesce("further", "ancestor").alias("ancestor"),
             (F.col("distance") + F.zeroifnull("further_distance")).alias("distance"),
-            F.col("further").isNotNull().alias("moved"),
+            # Jumping to where another node has come to rest means reaching a root.
+            F.coalesce("further_climbing", F.lit(False)).alias("climbing"),
         )
-        saved = save(jumped, "ancestors")
-        climbing = not saved.rows.where("moved").isEmpty()
-        reached = Counted(saved.rows.drop("moved"), saved.size)
-    return reached
+        reached = reached.replace_with(jumped)
+    return Counted(reached.rows.drop("climbing"), reached.size)

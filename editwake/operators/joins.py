@@ -21,9 +21,15 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def fits_broadcast(lookup: Counted) -> bool:
-    """Whether a table is small enough to send to every executor."""
-    return lookup.size <= _setting(lookup.rows, BROADCAST_ROWS_SETTING)
+def _fits_broadcast(table: Counted) -> bool:
+    threshold = table.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    switched_off = threshold.startswith("-")
+    return not switched_off and table.size <= _setting(table.rows, BROADCAST_ROWS_SETTING)
+
+
+def broadcast_if_small(table: Counted) -> DataFrame:
+    """The rows, marked for broadcast only if they are few enough to send to every executor."""
+    return F.broadcast(table.rows) if _fits_broadcast(table) else table.rows
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
@@ -74,7 +80,7 @@ def lookup_join(
     The second way first samples the keys of `rows`. If those are costly to compute, `keyed_like`
     can name a cheaper table with the same hot keys.
     """
-    if fits_broadcast(lookup):
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.rows), list(key), how)
     hot = hot_keys(rows if keyed_like is None else keyed_like, key)
     return salted_join(rows, lookup.rows, key, hot, how)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from editwake.functions.json import MISTYPED, read_fields, utf8_text, write_object
+from editwake.functions.reuse import built_once
 from editwake.functions.times import format_iso_time, parse_iso_time, shifted, to_utc
 from editwake.operators.changes import is_complete, is_too_long
 from editwake.operators.frames import expand
@@ -19,6 +20,22 @@ def value_fields(schema: StructType = MESSAGE) -> list[str]:
     return [name for name in schema.names if name not in TIME_KEYS]
 
 
+@built_once
+def _message_fields(schema: StructType) -> Column:
+    return read_fields(utf8_text(F.col("value")), schema)
+
+
+@built_once
+def _event_time(*keys: str) -> Column:
+    text = F.coalesce(*keys, F.lit(None).cast(TEXT))
+    return F.struct(text.alias("time_text"), parse_iso_time(text).alias("timestamp"))
+
+
+def message_values(records: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
+    """Append each record's message as it was sent, with the time still as text."""
+    return expand(records, _message_fields(schema))
+
+
 def decode(records: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
     """Append the fields of each topic record's message.
 
@@ -28,13 +45,12 @@ def decode(records: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
     """
     wire = struct(**types_of(schema) | dict.fromkeys(TIME_KEYS, TEXT))
     envelopes = records.withColumn("record_time", to_utc("timestamp")).drop("timestamp")
-    fields = expand(envelopes, read_fields(utf8_text(F.col("value")), wire))
-    return with_event_time(fields, F.coalesce(*TIME_KEYS)).drop(*TIME_KEYS)
+    return with_event_time(message_values(envelopes, wire)).drop(*TIME_KEYS)
 
 
-def with_event_time(rows: DataFrame, text: Column) -> DataFrame:
-    """Append `text` as `time_text`, and the UTC time that it spells as `timestamp`."""
-    return expand(rows, F.struct(text.alias("time_text"), parse_iso_time(text).alias("timestamp")))
+def with_event_time(messages: DataFrame) -> DataFrame:
+    """Append each message's `time_text`, and the UTC time that it spells as `timestamp`."""
+    return expand(messages, _event_time(*(key for key in TIME_KEYS if key in messages.columns)))
 
 
 def parse_changes(records: DataFrame) -> DataFrame:
@@ -72,8 +88,3 @@ def encode(messages: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
 def encode_changes(changes: DataFrame, keep_fraction: bool = True) -> DataFrame:
     """Typed changes as messages in the producer's format."""
     return encode(changes.withColumn("time", format_iso_time("timestamp", keep_fraction)))
-
-
-def message_values(records: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
-    """Append each record's message as it was sent, with the time still as text."""
-    return expand(records, read_fields(utf8_text(F.col("value")), schema))

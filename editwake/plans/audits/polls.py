@@ -1,11 +1,12 @@
-"""Audit of the producer's polling."""
+"""Audits of the producer's polling."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editwake.functions.times import to_utc
+from editwake.functions.times import MILLISECOND, day_of, parse_iso_time, to_utc, whole_units
 from editwake.operators.feed import absent_keys, list_entries, read_entries
-from editwake.schemas import LONG, struct
+from editwake.operators.running import blocks_by_range, max_before, with_running
+from editwake.schemas import LONG, TEXT, struct
 from editwake.sources.tables import read_table
 
 
@@ -38,6 +39,59 @@ def summarize_runs(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_ranges(responses: DataFrame) -> DataFrame:
+    """The stretches of `rcid` that no response lists, between the times of their neighbours.
+
+    Those two times are what a request needs in order to fetch the stretch after all.
+    """
+    listed = (
+        read_entries(list_entries(responses), struct(rcid=LONG, timestamp=TEXT))
+        .where(F.col("rcid").isNotNull())
+        .groupBy("rcid")
+        .agg(F.min(parse_iso_time(F.col("timestamp"))).alias("timestamp"))
+    )
+    blocks = blocks_by_range(listed, [], ["rcid"])
+    ordered = with_running(blocks, [], ["rcid"], before=max_before(F.struct("rcid", "timestamp")))
+    first, last = F.col("before.rcid") + 1, F.col("rcid") - 1
+    return ordered.where(first <= last).select(
+        first.alias("first_rcid"),
+        last.alias("last_rcid"),
+        (last - first + 1).alias("missed"),
+        F.col("before.timestamp").alias("missed_from"),
+        F.col("timestamp").alias("missed_until"),
+    )
+
+
+def summarize_endpoints(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per address and UTC day: how its requests ended, and how long the answers took."""
+    answers = responses.select("poll_id", "received_at", "status").distinct()
+    answered, succeeded = F.col("received_at").isNotNull(), F.col("status").between(200, 299)
+    wait = whole_units(F.unix_micros("received_at") - F.unix_micros("sent_at"), MILLISECOND)
+    return (
+        requests.join(answers, "poll_id", "left")
+        .groupBy("url", day_of(to_utc("sent_at")).alias("day"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(~answered).alias("timeouts"),
+            F.count_if(answered & F.col("status").isNull()).alias("broken"),
+            F.count_if(~succeeded).alias("http_errors"),
+            F.avg(wait).alias("mean_wait_ms"),
+            F.max(wait).alias("max_wait_ms"),
+        )
+    )
+
+
+def feed_missed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the changes that slipped past all the landed polls."""
+    return unlisted_ranges(read_table(spark, data_dir, "feed_responses"))
+
+
+def feed_endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the feed's addresses by failures and speed, to choose one and a timeout for it."""
+    requests = read_table(spark, data_dir, "feed_requests")
+    return summarize_endpoints(requests, read_table(spark, data_dir, "feed_responses"))
+
+
 def poll_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report on every recorded producer run."""
     requests = read_table(spark, data_dir, "feed_requests")

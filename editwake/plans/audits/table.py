@@ -6,7 +6,8 @@ from pyspark.sql.types import StructField
 
 from editwake.functions.times import HOUR, SECOND, day_of, from_micros, to_micros, whole_units
 from editwake.operators.calendar import DAYS_PER_WEEK, HOURS_PER_DAY, fill_hours, hourly_counts
-from editwake.operators.changes import complete_changes, complete_edits
+from editwake.operators.changes import complete_changes, complete_edits, distinct_edits
+from editwake.operators.joins import lookup_join
 from editwake.operators.messages import decode
 from editwake.operators.running import blocks_by_range, max_before, with_running
 from editwake.schemas import CHANGE_FIELDS, LENGTH_LIMITS, LONG, TEXT, UTC_TIME
@@ -110,6 +111,28 @@ def missing_revisions(stored: DataFrame) -> DataFrame:
     )
 
 
+def name_aliases(stored: DataFrame) -> DataFrame:
+    """Names under which the same revision was stored, as happens when an account is renamed.
+
+    Such rows pass for different edits and count twice in every report. Each `alias` is tied to
+    the least name on its revision only, so many names on one revision do not multiply.
+    """
+    edits = distinct_edits(stored)
+    revision = edits.drop("username").columns
+    contested = (
+        edits.groupBy(*revision)
+        .agg(F.count("*").alias("names"), F.min("username").alias("least_name"))
+        .where(F.col("names") > 1)
+    )
+    return (
+        lookup_join(complete_edits(stored), save(contested, "contested_revisions"), revision)
+        .where(F.col("username") != F.col("least_name"))
+        .distinct()
+        .groupBy(F.col("least_name").alias("username"), F.col("username").alias("alias"))
+        .agg(F.count("*").alias("edits"), F.max("timestamp").alias("last_edit"))
+    )
+
+
 def volume_anomalies(stored: DataFrame, factor: int = 4) -> DataFrame:
     """Each hour against the median of the same hour on the seven days before.
 
@@ -156,6 +179,11 @@ def revision_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_revisions(read_table(spark, data_dir, "stored_changes"))
 
 
+def renamed_editors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the names in the stored table that stand for one account."""
+    return name_aliases(read_table(spark, data_dir, "stored_changes"))
+
+
 def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the outages and floods in the stored table."""
     return volume_anomalies(read_table(spark, data_dir, "stored_changes"))

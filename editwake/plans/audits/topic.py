@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editwake.functions.json import key_types, utf8_text
+from editwake.functions.json import json_type, members, utf8_text
 from editwake.functions.times import (
     HOUR,
     MILLISECOND,
@@ -42,8 +42,8 @@ def key_census(records: DataFrame) -> DataFrame:
         key.isin([name for name, kind in kinds.items() if kind == TEXT]), "string"
     ).when(key.isin(list(kinds)), "integer")
     return (
-        records.select("timestamp", F.inline(key_types(utf8_text(F.col("value")))))
-        .groupBy("json_key", "json_type")
+        records.select("timestamp", F.inline(members(utf8_text(F.col("value")))))
+        .groupBy(F.col("key").alias("json_key"), json_type(F.col("marked_value")).alias("json_type"))
         .agg(
             F.count("*").alias("records"),
             to_utc(F.min("timestamp")).alias("first_seen"),

@@ -43,8 +43,7 @@ def listed_changes(
 ) -> DataFrame:
     """Every usable entry at a position below `limit`, typed, with its poll and position."""
     usable = flatten(list_entries(responses, layout, limit), layout).where("usable")
-    time = F.col("time") if "time" in usable.columns else F.lit(None).cast(TEXT)
-    return with_event_time(usable, time).select(
+    return with_event_time(usable).select(
         "poll_id", "position", *value_fields(layout.message), "timestamp"
     )
 

@@ -10,6 +10,8 @@ from editwake.sources.topics import Topic, retained_topic
 from editwake.streaming.runs import Run
 from editwake.workspace import new_folder
 
+TAP_EVERY = "2 seconds"
+
 TAPPED_RANGE = struct(
     batch_id=LONG, topic=TEXT, partition=INT, records=LONG, first_offset=LONG, last_offset=LONG
 )
@@ -20,7 +22,7 @@ def tap(
     topic: Topic,
     folder: str,
     rows_shown: int = 20,
-    every: str = "2 seconds",
+    every: str = TAP_EVERY,
     drain: bool = False,
     seconds: float | None = None,
 ) -> AppendTable:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editwake.functions.ids import derived_uid
-from editwake.functions.times import day_of
 from editwake.operators.changes import distinct_changes, is_complete
 from editwake.operators.frames import conform
 from editwake.operators.joins import lookup_join
@@ -64,8 +63,7 @@ def reload(records: DataFrame, target: DayTable, first_day: date, last_day: date
     if last_day < first_day:
         raise ValueError(f"the last day, {last_day}, is before the first, {first_day}")
     days = [first_day + timedelta(step) for step in range((last_day - first_day).days + 1)]
-    chosen = day_of("timestamp").between(first_day, last_day)
-    target.replace(_topic_changes(records).where(chosen), days)
+    target.replace(_topic_changes(records), days)
 
 
 def repair_times(stored: DataFrame, records: DataFrame, path: str) -> DataFrame:

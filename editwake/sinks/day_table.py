@@ -4,7 +4,8 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -19,15 +20,21 @@ _PREFIX = f"{EVENT_DAY}="
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
-def event_days(rows: DataFrame, margin: int = 0) -> set[str]:
-    """The names of the days on which the rows fall, and of `margin` days to either side.
+def event_days(rows: DataFrame) -> set[str]:
+    """The names of the days on which the rows fall. The calendar bounds their number."""
+    names = rows.select(day_of("timestamp").alias(EVENT_DAY)).distinct().select(_day_name())
+    return {name for (name,) in names.collect()}
 
-    The calendar bounds their number. They are text, since Python's dates end where Spark's go on.
-    """
-    days = rows.select(day_of("timestamp").alias("day")).distinct()
-    nearby = F.array(*(F.date_add("day", step) for step in range(-margin, margin + 1)))
-    names = days.select(F.explode(nearby.cast("array<string>")).alias("day"))
-    return {row["day"] or _NO_DAY for row in names.collect()}
+
+def with_neighbours(days: set[str]) -> set[str]:
+    """The named days and those just before and after them."""
+    dated = [np.datetime64(day) for day in days - {_NO_DAY}]
+    return days | {str(day + step) for day in dated for step in (-1, 1)}
+
+
+def _day_name() -> Column:
+    """Days are handled as text, since a wrong date can lie outside the years that Python has."""
+    return F.coalesce(F.col(EVENT_DAY).cast("string"), F.lit(_NO_DAY))
 
 
 @dataclass(frozen=True)
@@ -52,30 +59,31 @@ class DayTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._day_path, sorted(present)))
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+    def append(self, rows: DataFrame) -> set[str]:
+        """Add rows, and return the names of their days."""
+        return self._write(rows, "append")
 
-    def replace(self, rows: DataFrame, days: Collection[date | str] | None = None) -> None:
-        """Make `rows` the content of the given days, by default of all days.
+    def replace(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        """Replace the given days, by default all, with the rows that fall on them.
 
         A day keeps its old rows until the new ones are completely written. Days that get no
         new rows are emptied last. Nothing else in the folder is touched.
         """
-        chosen = self.days() if days is None else self.days().intersection(map(str, days))
-        before = {day: self._file_names(day) for day in chosen}
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
-        for day, names in before.items():
-            if self._file_names(day) == names:
-                no_rows(self.spark, self.schema).write.parquet(self._day_path(day), "overwrite")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers small days into few files and splits large days over many tasks.
+        chosen = self.days()
+        if days is not None:
+            chosen &= set(map(str, days))
+            rows = rows.where(day_of("timestamp").isin(list(days)))
+        for day in chosen - self._write(rows, "overwrite"):
+            no_rows(self.spark, self.schema).write.parquet(self._day_path(day), mode="overwrite")
+
+    def _write(self, rows: DataFrame, mode: str) -> set[str]:
+        written = Observation()
         dated = conform(rows, self.schema).withColumn(EVENT_DAY, day_of("timestamp"))
-        return dated.hint("rebalance", EVENT_DAY).write.partitionBy(EVENT_DAY)
+        # Rebalancing gathers small days into few files and splits large days over many tasks.
+        balanced = dated.hint("rebalance", EVENT_DAY)
+        writer = balanced.observe(written, F.collect_set(_day_name()).alias("days")).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, EVENT_DAY)
+        return set(written.get["days"])
 
     def _day_path(self, day: str) -> str:
         return f"{self.path}/{_PREFIX}{day}"
-
-    def _file_names(self, day: str) -> list[str]:
-        return Folder(self.spark, self._day_path(day)).names()

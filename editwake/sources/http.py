@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from datetime import UTC, datetime
-from http.client import HTTPException
 from typing import Any
 from urllib import error, request
 
@@ -50,7 +49,7 @@ def http_transport(user_agent: str = "editwake") -> Transport:
 
     def get(sent: Mapping[str, Any], timeout: float) -> tuple[int, str]:
         if not sent["request_url"].lower().startswith(("http://", "https://")):
-            raise HTTPException(f"not an HTTP address: {sent['request_url']}")
+            raise ValueError(f"not an HTTP address: {sent['request_url']}")
         call = request.Request(sent["request_url"], headers={"User-Agent": user_agent})
         try:
             reply = request.urlopen(call, timeout=timeout)

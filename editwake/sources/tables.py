@@ -32,17 +32,18 @@ def stream_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same rows as a stream: first the files that are there, then those that land later."""
-    if not Folder(spark, path).exists():
+    source = Folder(spark, path)
+    if not source.exists():
         raise FileNotFoundError(f"nothing to stream at {path}")
+    if source.is_file():
+        # A file stream refuses the path of a single file, but takes a pattern that matches it.
+        path = re.sub(r"[^/]+\Z", r"{\g<0>}", path)
     pace = (
         {"maxFilesPerTrigger": files_per_batch}
         if files_per_batch
         else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
     )
-    # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    pattern = re.sub(r"([^/]+)/*\Z", r"{\1}", path)
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **pace)
-    return reader.parquet(pattern)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **pace).parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:

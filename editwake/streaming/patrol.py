@@ -26,7 +26,7 @@ from editwake.operators.joins import hot_keys, salted_join
 from editwake.operators.messages import decode
 from editwake.schemas import CHANGE, FLAG, LONG, TEXT, UTC_TIME, struct
 from editwake.sinks.batch_tables import AppendTable, UpsertTable
-from editwake.sinks.day_table import EVENT_DAY, DayTable, event_days
+from editwake.sinks.day_table import EVENT_DAY, DayTable, with_neighbours
 from editwake.sources.tables import stream_table
 from editwake.streaming.runs import Run
 from editwake.workspace import cached, new_folder
@@ -72,30 +72,29 @@ def _follow_edits(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(distinct_edits(decode(batch))) as arrived:
-            history.append(arrived)
-            react(arrived, history.read(event_days(arrived, margin=1)).drop(EVENT_DAY), batch_id)
+            days = with_neighbours(history.append(arrived))
+            react(arrived, history.read(days).drop(EVENT_DAY), batch_id)
 
     run.each_batch(records.select("value", "timestamp"), write)
 
 
-def _within_a_day(span: int) -> int:
-    if not 0 < span <= DAY:
-        raise ValueError(f"the span must be above 0 and at most a day, got {span} microseconds")
-    return span
+def _check_span(span: int, longest: int) -> None:
+    if not 0 < span <= longest:
+        raise ValueError(f"the span must be 1 to {longest} microseconds, got {span}")
 
 
 def track_reverts(records: DataFrame, folder: str, run: Run, within: int = HOUR) -> AppendTable:
     """Append each edit that undoes another `within` so many microseconds, once both are in."""
+    _check_span(within, DAY)
     spark = records.sparkSession
     table = AppendTable(spark, f"{folder}/reverts", REVERT)
     elapsed = to_micros("timestamp") - to_micros("undone_timestamp")
-    prompt = elapsed.between(0, _within_a_day(within))
 
     def pair_up(arrived: DataFrame, nearby: DataFrame, batch_id: int) -> None:
         reverts = (
             undo_pairs(arrived, nearby)
             .unionByName(undo_pairs(nearby, arrived))
-            .where(prompt)
+            .where(elapsed.between(0, within))
             .withColumns({"undone_at": F.col("timestamp"), "seconds": whole_units(elapsed, SECOND)})
             .select(*REVERT.names)
             .distinct()
@@ -115,8 +114,7 @@ def track_bursts(
 
     An edit's rate is the number of its editor's edits in the `span` that ends with it.
     """
-    if not 0 < span <= HOUR:
-        raise ValueError(f"the span must be above 0 and at most an hour, got {span} microseconds")
+    _check_span(span, HOUR)
     spark = records.sparkSession
     key = ["username", "hour"]
     table = UpsertTable(spark, f"{folder}/alerts", key, BURST_ALERT)
@@ -165,17 +163,18 @@ def watch_new_pages(records: DataFrame, folder: str, run: Run, grace: int = DAY)
     A page is queued once the newest event time is `grace` past its creation with no edit by
     anyone else in between, even if the page gets no further record. A late edit withdraws it.
     """
+    _check_span(grace, DAY)
     spark = records.sparkSession
     table = UpsertTable(spark, f"{folder}/pages", ["pageId"], NEW_PAGE)
     history = DayTable(spark, f"{folder}/edits", CHANGE)
-    deadline = shifted("created_at", _within_a_day(grace))
+    deadline = shifted("created_at", grace)
 
     def update(arrived: DataFrame, nearby: DataFrame, batch_id: int) -> None:
         watched = table.read(before=batch_id)
         clock = history.read(sorted(history.days())[-1:]).agg(F.max("timestamp")).scalar()
         overdue = ~F.col("attended") & (deadline <= clock)
         creations = _affected_creations(watched, arrived)
-        edits = nearby.withColumnsRenamed({name: f"edit_{name}" for name in _CREATION})
+        edits = nearby.withColumnsRenamed({"title": "edit_title", "revisionId": "edit_revisionId"})
         by_creator = F.col("username") == F.col("creator")
         judged = (
             salted_join(edits, creations, ["pageId"], hot_keys(edits, ["pageId"]))

@@ -13,6 +13,8 @@ from editwake.workspace import new_folder
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+_POLL_SECONDS = 0.05
+
 # State lives on disk and only its changes are saved per batch, unless the session says otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,8 +30,9 @@ class Run:
     """How one start of a stream goes.
 
     `progress` is the durable folder from which the next start resumes. A batch begins `every`
-    so often until the stream fails, is interrupted or has run for `seconds`. With `drain` the
-    stream instead works off what has arrived and ends.
+    so often until the stream fails, is interrupted or has run for `seconds`, in which case
+    the batch under way is finished. With `drain` the stream instead works off what has arrived
+    and ends.
 
     The methods block until the stream has stopped, and raise what made it fail.
     """
@@ -71,11 +74,28 @@ class Run:
 
     def _see_through(self, query: StreamingQuery) -> None:
         try:
-            query.awaitTermination(self.seconds)
+            if not query.awaitTermination(self.seconds):
+                _finish_batch(query)
         finally:
             query.stop()
 
 
+def _finish_batch(query: StreamingQuery) -> None:
+    """Wait for the batch under way, or the first: else a short run might never get anywhere."""
+
+    def last_trigger() -> str | None:
+        progress = query.lastProgress
+        return progress["timestamp"] if progress else None
+
+    seen = last_trigger()
+    while query.isActive and last_trigger() == seen:
+        if seen is not None and not query.status["isTriggerActive"]:
+            break
+        query.awaitTermination(_POLL_SECONDS)
+    if failure := query.exception():
+        raise failure
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them as it starts."""

@@ -11,14 +11,14 @@ from editwake.operators.changes import (
     net_bytes,
     real_page,
 )
-from editwake.operators.joins import lookup_join
+from editwake.operators.joins import broadcast_if_small, lookup_join
 from editwake.operators.messages import decode
 from editwake.schemas import WIDE_CHANGE
 from editwake.sinks.batch_tables import SEED_BATCH, UpsertTable
-from editwake.sinks.day_table import DayTable, event_days
+from editwake.sinks.day_table import DayTable
 from editwake.sources.tables import read_table, stream_table
 from editwake.streaming.runs import Run
-from editwake.workspace import cached, new_folder, save
+from editwake.workspace import Counted, cached, new_folder, save
 
 # What makes one edit of a page later than another, in order of weight.
 _LATEST_EDIT = ("timestamp", "revisionId", "size", "username", "title")
@@ -36,7 +36,8 @@ def track_pages(stored: DataFrame, records: DataFrame, path: str, run: Run) -> U
 
     def apply(states: DataFrame, batch_id: int) -> None:
         with cached(_merge_states(states)) as arrived:
-            known = table.read(batch_id, lambda pages: pages.join(arrived, "pageId", "left_semi"))
+            touched = broadcast_if_small(Counted(arrived.select("pageId"), arrived.count()))
+            known = table.read(batch_id, lambda pages: pages.join(touched, "pageId", "left_semi"))
             table.upsert(_merge_states(known.unionByName(arrived)), batch_id)
 
     run.each_batch(_edit_states(decode(records)), apply)
@@ -93,9 +94,8 @@ def refresh_days(stored: DataFrame, records: DataFrame, folder: str, run: Run) -
         summary.upsert(seed, SEED_BATCH)
 
     def refresh(arrived: DataFrame, batch_id: int) -> None:
-        with cached(arrived):
-            changes.append(arrived)
-            summary.upsert(summarize_days(changes.read(event_days(arrived))), batch_id)
+        touched_days = changes.append(arrived)
+        summary.upsert(summarize_days(changes.read(touched_days)), batch_id)
 
     run.each_batch(complete_changes(decode(records)), refresh)
     return summary
@@ -104,11 +104,10 @@ def refresh_days(stored: DataFrame, records: DataFrame, folder: str, run: Run) -
 def track_newcomers(stored: DataFrame, records: DataFrame, path: str, run: Run) -> UpsertTable:
     """Keep each `username` that the stored table lacks, with their earliest change on the topic.
 
-    The table's names and pages are gathered once per start, not once per batch.
+    The table's names and pages are gathered once per start. A small batch only scans them.
     """
     known_editors = save(stored.select("username").distinct(), "known_editors").rows
-    pages = stored.select("pageId").distinct().withColumn("page_known", F.lit(True))
-    known_pages = save(pages, "known_pages")
+    known_pages = save(stored.select("pageId").distinct(), "known_pages").rows
     change = F.struct(F.col("timestamp").alias("first_change"), "revisionId", "pageId", "change_type")
     firsts = (
         complete_changes(decode(records))
@@ -121,11 +120,14 @@ def track_newcomers(stored: DataFrame, records: DataFrame, path: str, run: Run)
 
     def welcome(editors: DataFrame, batch_id: int) -> None:
         with cached(editors):
-            # Asking which of the batch's names are known scans all names but need not move them.
-            known = known_editors.join(editors, "username", "left_semi")
-            placed = lookup_join(editors, known_pages, ["pageId"], "left")
-            newcomers = placed.join(known, "username", "left_anti")
-            table.upsert(newcomers.fillna({"page_known": False}), batch_id)
+            size = editors.count()
+            names, pages = (
+                known.join(broadcast_if_small(Counted(editors.select(key).distinct(), size)), key)
+                for known, key in ((known_editors, "username"), (known_pages, "pageId"))
+            )
+            marked = Counted(pages.withColumn("page_known", F.lit(True)), size)
+            placed = lookup_join(editors, marked, ["pageId"], "left").fillna({"page_known": False})
+            table.upsert(placed.join(names, "username", "left_anti"), batch_id)
 
     run.each_batch(firsts, welcome)
     return table

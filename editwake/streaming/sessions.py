@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from editwake.functions.times import MINUTE, shifted, start_of
 from editwake.operators.changes import complete_changes, net_bytes
+from editwake.operators.joins import broadcast_if_small
 from editwake.operators.messages import decode
 from editwake.schemas import LONG, TEXT, UTC_TIME, struct
 from editwake.sinks.batch_tables import UpsertTable
 from editwake.sources.tables import stream_table
 from editwake.streaming.runs import Run
 from editwake.streaming.state import first_copies
-from editwake.workspace import cached, new_folder
+from editwake.workspace import Counted, cached, new_folder
 
 SESSION = struct(
     username=TEXT, session_start=UTC_TIME, session_end=UTC_TIME, changes=LONG, net_bytes=LONG
@@ -30,9 +31,10 @@ def track_sessions(
 
     def extend(changes: DataFrame, batch_id: int) -> None:
         with cached(_pieces(changes, gap)) as arrived:
-            reach = arrived.groupBy(F.col("username").alias("editor")).agg(
+            editors = arrived.groupBy(F.col("username").alias("editor")).agg(
                 shifted(F.min("session_start"), -gap).alias("reach")
             )
+            reach = broadcast_if_small(Counted(editors, arrived.count()))
             near = (F.col("username") == F.col("editor")) & (F.col("session_end") >= F.col("reach"))
             stored = table.read(batch_id, lambda sessions: sessions.join(reach, near, "left_semi"))
             pieces = stored.withColumn("is_stored", F.lit(True)).unionByName(

@@ -1,28 +1,46 @@
 """Working storage in the folder that the whole cluster shares."""
 
+from __future__ import annotations
+
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from editwake.folders import ScratchFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-class Counted(NamedTuple):
+@dataclass(frozen=True)
+class Counted:
     """Rows that are known to number at most `size`."""
 
     rows: DataFrame
     size: int
 
-    def renamed(self, *names: str) -> "Counted":
+    def renamed(self, *names: str) -> Counted:
         return Counted(self.rows.toDF(*names), self.size)
 
 
+@dataclass(frozen=True)
+class Saved(Counted):
+    """Rows that `save` has written."""
+
+    files: ScratchFolder
+
+    def replace_with(self, rows: DataFrame) -> Saved:
+        """Save the next pass of a loop and remove this one, which must not be read again."""
+        following = save(rows, "pass")
+        self.files.remove()
+        return following
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one."""
     context = spark.sparkContext
@@ -40,22 +58,26 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex}"
 
 
+def _own_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/editwake"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/editwake/{unique_name(label)}"
+    return f"{_own_folder(spark)}/{unique_name(label)}"
 
 
-def save(rows: DataFrame, label: str) -> Counted:
+def save(rows: DataFrame, label: str) -> Saved:
     """Write `rows` to the shared folder and go on from the files.
 
     This cuts the lineage in a way that outlives any executor, and the rows are counted on the
     way, which tells later joins whether they are few enough to broadcast.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, label)
+    files = ScratchFolder(spark, _own_folder(spark), label)
     written = Observation()
-    rows.observe(written, F.count("*").alias("size")).write.parquet(path)
-    return Counted(spark.read.schema(rows.schema).parquet(path), written.get["size"])
+    rows.observe(written, F.count("*").alias("size")).write.parquet(files.path)
+    return Saved(spark.read.schema(rows.schema).parquet(files.path), written.get["size"], files)
 
 
 @contextmanager
