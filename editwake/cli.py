@@ -4,7 +4,6 @@ import inspect
 import json
 import logging
 import pkgutil
-import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -14,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editwake import models, plans, streaming
 from editwake.plans.ingest import consumer, producer, tap
-from editwake.schemas import TOPIC_NAME
+from editwake.schemas import FEED_REQUEST, TOPIC_NAME
 from editwake.sinks.catalog import CatalogTable
 from editwake.sinks.jdbc import JdbcTable
-from editwake.sources.http import http_transport, poll_requests
+from editwake.sources.http import http_transport
+from editwake.sources.tables import read_files
 from editwake.sources.topics import FolderTopic, KafkaTopic, Topic
-from editwake.streaming.runs import BatchWriter, Run
+from editwake.streaming.runs import Run
+from editwake.workspace import discard_saved
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -58,19 +59,25 @@ def _run(args: Namespace) -> Run:
     return Run(args.progress, args.every, args.drain, args.seconds)
 
 
-def _target(args: Namespace) -> CatalogTable | BatchWriter:
-    if args.jdbc_url:
-        options = _read_options(args.jdbc_options)
-        table = JdbcTable(args.jdbc_url, args.table, args.rows_per_write, args.connections, options)
-        return table.write_batch
+def _database_table(args: Namespace) -> JdbcTable:
+    options = _read_options(args.jdbc_options)
+    return JdbcTable(args.jdbc_url, args.table, args.rows_per_write, args.connections, options)
+
+
+def _catalog_table(args: Namespace) -> CatalogTable:
     database, _, name = args.table.rpartition(".")
     return CatalogTable(database or "default", name, args.location)
 
 
 def poll_command(spark: SparkSession, args: Namespace) -> None:
-    """Ask a wiki for its newest changes and land the answers."""
-    first_id = time.time_ns() // 1_000
-    requests = poll_requests(spark, args.url, range(first_id, first_id + args.polls), args.changes)
+    """Keep asking a wiki for its newest changes, and land the answers."""
+    transport, run = http_transport(args.user_agent), _run(args)
+    producer.follow_feed(spark, args.url, args.landing, transport, run, args.changes, args.timeout)
+
+
+def fetch_command(spark: SparkSession, args: Namespace) -> None:
+    """Send a table of requests in parallel, and land the answers."""
+    requests = read_files(spark, args.requests, FEED_REQUEST)
     transport = http_transport(args.user_agent)
     answers = producer.poll(requests, args.landing, transport, args.timeout, args.at_once)
     answers.groupBy("error").count().show()
@@ -86,8 +93,14 @@ def produce_command(spark: SparkSession, args: Namespace) -> None:
 
 def consume_command(spark: SparkSession, args: Namespace) -> None:
     """Append a topic's changes, or its raw records, to a table."""
-    job = consumer.archive if args.raw else consumer.consume
-    job(spark, open_topic(args.topic, args.kafka_options), _target(args), _run(args))
+    topic, run = open_topic(args.topic, args.kafka_options), _run(args)
+    if args.raw:
+        target = _database_table(args).write_batch if args.jdbc_url else _catalog_table(args)
+        consumer.archive(spark, topic, target, run)
+    elif args.jdbc_url:
+        consumer.consume_once(spark, topic, _database_table(args), run)
+    else:
+        consumer.consume(spark, topic, _catalog_table(args), run)
 
 
 def tap_command(spark: SparkSession, args: Namespace) -> None:
@@ -98,16 +111,45 @@ def tap_command(spark: SparkSession, args: Namespace) -> None:
 
 def job_command(spark: SparkSession, args: Namespace) -> None:
     """Run a job on a data folder, and write its result or show the first rows."""
-    result = args.job(spark, args.data)
+    options = {option.name: getattr(args, option.name) for option in _options_of(args.job)}
+    result = args.job(spark, args.data, **options)
     if args.out:
         result.write.parquet(args.out)
     else:
         result.show(truncate=60)
+    discard_saved(spark)
+
+
+def _options_of(job: Job) -> list[inspect.Parameter]:
+    """What a job takes beyond the session and the data folder."""
+    return list(inspect.signature(job, eval_str=True).parameters.values())[2:]
+
+
+def _add_job_arguments(command: ArgumentParser, job: Job) -> None:
+    command.add_argument("--data", required=True, help="folder with the input tables")
+    command.add_argument("--out", help="new folder for the result, as Parquet")
+    for option in _options_of(job):
+        command.add_argument(
+            f"--{option.name.replace('_', '-')}",
+            type=getattr(option.annotation, "fromisoformat", option.annotation),
+            default=option.default,
+            help="default: %(default)s",
+        )
+    command.set_defaults(job=job)
+
 
+def _add_request_arguments(command: ArgumentParser) -> None:
+    command.add_argument("--landing", required=True, help="folder for the answers")
+    command.add_argument("--timeout", type=float, default=10.0, help="seconds to wait for each")
+    command.add_argument("--user-agent", default="editwake")
 
-def _add_stream_arguments(command: ArgumentParser, every: str = Run.every) -> None:
+
+def _add_topic_arguments(command: ArgumentParser) -> None:
     command.add_argument("--topic", required=True, help="kafka://HOST:PORT/NAME, or a folder")
     command.add_argument("--kafka-options", help="JSON file of further connector options")
+
+
+def _add_run_arguments(command: ArgumentParser, every: str = Run.every) -> None:
     command.add_argument("--progress", required=True, help="folder from which a restart resumes")
     command.add_argument("--every", default=every, help="time between batches (%(default)s)")
     command.add_argument("--drain", action="store_true", help="work off what is there and exit")
@@ -126,17 +168,20 @@ def build_parser() -> ArgumentParser:
 
     command = add("poll", poll_command)
     command.add_argument("--url", required=True, help="the wiki's API address")
-    command.add_argument("--landing", required=True, help="folder for the answers")
-    command.add_argument("--polls", type=int, default=60, help="requests to send (%(default)s)")
-    command.add_argument("--changes", type=int, default=1, help="changes to ask for in each")
+    command.add_argument("--changes", type=int, default=1, help="changes to ask for each time")
+    _add_request_arguments(command)
+    _add_run_arguments(command, every="1 second")
+
+    command = add("fetch", fetch_command)
+    command.add_argument("--requests", required=True, help="Parquet with poll_id, url and params")
     command.add_argument("--at-once", type=int, default=1, help="requests in flight (%(default)s)")
-    command.add_argument("--timeout", type=float, default=10.0, help="seconds to wait for each")
-    command.add_argument("--user-agent", default="editwake")
+    _add_request_arguments(command)
 
     command = add("produce", produce_command)
     command.add_argument("--landing", required=True, help="folder with the answers")
     command.add_argument("--all-changes", action="store_true", help="not just each one's newest")
-    _add_stream_arguments(command)
+    _add_topic_arguments(command)
+    _add_run_arguments(command)
 
     command = add("consume", consume_command)
     command.add_argument("--table", required=True, help="DATABASE.TABLE, created if absent")
@@ -146,17 +191,16 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--jdbc-options", help="JSON file of credentials and connector options")
     command.add_argument("--rows-per-write", type=int, default=JdbcTable.rows_per_write)
     command.add_argument("--connections", type=int, default=JdbcTable.connections)
-    _add_stream_arguments(command)
+    _add_topic_arguments(command)
+    _add_run_arguments(command)
 
     command = add("tap", tap_command)
     command.add_argument("--rows", type=int, default=20, help="records shown per batch")
-    _add_stream_arguments(command, every=tap.TAP_EVERY)
+    _add_topic_arguments(command)
+    _add_run_arguments(command, every=tap.TAP_EVERY)
 
     for name, job in folder_jobs().items():
-        command = add(name, job_command, described_by=job)
-        command.add_argument("--data", required=True, help="folder with the input tables")
-        command.add_argument("--out", help="new folder for the result, as Parquet")
-        command.set_defaults(job=job)
+        _add_job_arguments(add(name, job_command, described_by=job), job)
     return parser
 
 

@@ -8,6 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SCRATCH_NAME = f"scratch_{uuid.uuid4().hex}"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -33,6 +35,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._location).isFile()
 
+    def is_stream_output(self) -> bool:
+        """Whether Spark's file sink logs its files here. Readers then see no other files."""
+        return (self / "_spark_metadata").exists()
+
     def create(self) -> None:
         if not self._files.mkdirs(self._location):
             raise OSError(f"could not create {self.path}")
@@ -61,10 +67,13 @@ class Folder:
 
 
 class ScratchFolder(Folder):
-    """A folder under a name of its own making, and therefore the only kind that can be removed."""
+    """A folder that this process made for itself, and so the only kind that can be removed.
+
+    Without a `name` it is the one that holds all the others below `parent`.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/{label}_{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, name: str = ""):
+        super().__init__(spark, f"{parent}/{_SCRATCH_NAME}/{name}")
 
     def remove(self) -> None:
         self._files.delete(self._location, True)

@@ -64,6 +64,7 @@ def _with_forecasts(hours: DataFrame, first_unknown: int) -> DataFrame:
     number, usual = F.col("hour_number"), F.col("usual")
     known = F.when(number < first_unknown, F.col("changes"))
     same_hour = Window.partitionBy(F.pmod(number, F.lit(HOURS_PER_DAY)))
+    day_by_day = same_hour.orderBy(number)
     weekday = F.pmod(whole_units(number, HOURS_PER_DAY), F.lit(DAYS_PER_WEEK))
 
     middle = F.percentile_approx(known, [0.15, 0.85]).over(same_hour)
@@ -78,7 +79,7 @@ def _with_forecasts(hours: DataFrame, first_unknown: int) -> DataFrame:
     return (
         hours.withColumn("middle", middle)
         .withColumn("usual", F.zeroifnull(F.avg(trimmed).over(same_hour)))
-        .withColumn("week_before", F.lag("changes", DAYS_PER_WEEK, 0).over(same_hour.orderBy(number)))
+        .withColumn("week_before", F.lag("changes", DAYS_PER_WEEK, 0).over(day_by_day))
         .withColumn("forecast", usual * weekday_total(known) / weekday_total(usual))
         .drop("middle", "usual")
     )

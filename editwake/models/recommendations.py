@@ -65,11 +65,12 @@ def _places_to_read(editors: DataFrame, per_editor: int) -> DataFrame:
     """One row per editor, list and place. A prolific editor's places are made in many tasks."""
     last, start = F.col("degree") + per_editor - 1, F.col("start")
     starts = F.sequence(F.lit(0), last, F.lit(_PLACES_PER_CHUNK))
+    places = F.sequence(start, F.least(last, start + _PLACES_PER_CHUNK - 1))
     lists = F.posexplode(F.array("label", F.lit(0))).alias(*_LIST)
     return (
         editors.withColumn("start", F.explode(starts))
         .repartition(editors.sparkSession.sparkContext.defaultParallelism, "username", "start")
-        .withColumn("place", F.explode(F.sequence(start, F.least(last, start + _PLACES_PER_CHUNK - 1))))
+        .withColumn("place", F.explode(places))
         .select("username", "place", lists)
     )
 

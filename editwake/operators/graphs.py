@@ -14,88 +14,104 @@ from editwake.workspace import Counted, save
 
 _STEPS_PER_SAVE = 5
 
-_POOL = ""
-_NODE_MARK = "n"
+# The id of the extra node in `page_rank`; those of real nodes start at 0.
+_POOL = -1
 
 
 def connected_components(edges: DataFrame) -> Counted:
     """Give the nodes of undirected edges (`a`, `b`) a `label` that is one node of their component.
 
-    Each pass merges every node into the one of least hash among itself and its neighbours, until
-    no edge is left (Boegeholz, Brand and Todor, 2020). The graph shrinks by a constant factor per
-    pass whatever its diameter. Nodes that only link to themselves are left out.
+    Each pass merges every node into the one of least hash within two steps of it, until no edge is
+    left (Lacki, Mirrokni and Wlodarczyk, 2018). A star collapses in one pass, and any graph
+    shrinks by a constant factor. Nodes that only link to themselves are left out.
     """
-    a, b = F.col("a"), F.col("b")
-
-    def simple(pairs: DataFrame) -> DataFrame:
-        return pairs.where(a != b).select(F.least(a, b), F.greatest(a, b)).toDF("a", "b").distinct()
-
     merges: list[Counted] = []
-    graph = save(simple(edges), "edges")
+    graph = save(_simple(edges), "edges")
     while graph.size or not merges:
-        hash_a, hash_b = (F.xxhash64(end, F.lit(len(merges))) for end in (a, b))
-        choice = F.min_by(F.when(hash_a <= hash_b, a).otherwise(b), F.least(hash_a, hash_b))
-        ends = graph.rows.withColumn("node", F.explode(F.array(a, b)))
-        merges.append(save(ends.groupBy("node").agg(choice.alias("label")), "merges"))
+        merges.append(save(_least_within_two_steps(graph, seed=len(merges)), "merges"))
         merged = graph.rows
-        for end in "ab":
+        for end in ("a", "b"):
             labels = merges[-1].renamed(end, f"new_{end}")
             merged = lookup_join(merged, labels, [end], keyed_like=graph.rows)
-        graph = graph.replace_with(simple(merged.select("new_a", "new_b").toDF("a", "b")))
+        graph = graph.replace_with(_simple(merged.select("new_a", "new_b")))
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        onward = lookup_join(earlier.rows, labels.renamed("label", "final"), ["label"], "left")
-        final = onward.select("node", F.coalesce("final", "label").alias("label"))
-        labels = Counted(final, earlier.size)
+        labels = _follow(earlier, labels)
     return save(labels.rows, "labels")
 
 
+def _simple(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes once, as `a` < `b`."""
+    ordered = edges.select(F.least(*edges.columns), F.greatest(*edges.columns)).toDF("a", "b")
+    return ordered.where(F.col("a") != F.col("b")).distinct()
+
+
+def _least_within_two_steps(graph: Counted, seed: int) -> DataFrame:
+    """Each `node`, labelled with the node of least hash that is at most two edges away."""
+    steps = graph.rows.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    least = F.min_by("label", F.xxhash64("label", F.lit(seed))).alias("label")
+    near = steps.withColumn("label", F.explode(F.array(*steps.columns))).groupBy("node").agg(least)
+    offers = Counted(near.withColumnRenamed("node", "neighbour"), 2 * graph.size)
+    return lookup_join(steps, offers, ["neighbour"]).groupBy("node").agg(least)
+
+
+def _follow(labels: Counted, onward: Counted) -> Counted:
+    """Each `node` with the label that `onward` gives its `label`, or else the one it has."""
+    found = lookup_join(labels.rows, onward.renamed("label", "next"), ["label"], "left")
+    return Counted(found.select("node", F.coalesce("next", "label").alias("label")), labels.size)
+
+
 def page_rank(
     nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """The PageRank `score` of each text `node`, over distinct links (`source`, `target`).
+    """The PageRank `score` of each `node`, over distinct links (`source`, `target`).
 
     Nodes without links share their score among all. One extra node, the pool, holds what is
     shared out evenly in the next iteration. An iteration is then one join and one sum over fixed
-    weighted edges, and no total has to be fetched in between.
+    weighted edges between numbers, and no total has to be fetched in between.
     """
-    weights = save(_rank_weights(nodes, links, damping), "rank_weights").rows
-    hubs = hot_keys(weights, ["node"])
+    ends = nodes.select("node", F.lit(0).alias("degree")).union(links.select("source", F.lit(1)))
+    degrees = ends.groupBy("node").agg(F.sum("degree").alias("degree"))
+    numbered = save(degrees.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    weights = save(_rank_weights(numbered, links, damping), "rank_weights").rows
+    hubs = hot_keys(weights, ["id"])
 
     def step(scores: DataFrame) -> DataFrame:
-        sent = salted_join(weights, scores, ["node"], hubs)
+        # A hash join spares sorting the same edges again in every iteration.
+        sent = salted_join(weights, scores.hint("shuffle_hash"), ["id"], hubs)
         received = F.sum(F.col("score") * F.col("weight"))
-        return sent.groupBy(F.col("target").alias("node")).agg(received.alias("score"))
+        return sent.groupBy(F.col("target_id").alias("id")).agg(received.alias("score"))
 
     # Sharing out a pool of 1 gives every node its starting score.
-    scores = weights.where(F.col("node") == _POOL).select("target", "weight").toDF("node", "score")
+    scores = weights.where(F.col("id") == _POOL).select("target_id", "weight").toDF("id", "score")
     for done in range(iterations):
         if done and done % _STEPS_PER_SAVE == 0:
             scores = save(scores, "scores").rows
         scores = step(scores)
-    unmarked = F.substr("node", F.lit(len(_NODE_MARK) + 1))
-    return scores.where(F.col("node") != _POOL).withColumn("node", unmarked)
-
-
-def _rank_weights(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """The `weight` with which each `node` passes its score to a `target`, the pool included."""
-    ends = links.select("source", F.lit(1).alias("degree")).union(nodes.select("node", F.lit(0)))
-    degrees = save(ends.groupBy("source").agg(F.sum("degree").alias("degree")), "degrees")
-    mark = F.lit(_NODE_MARK)
-    followed = lookup_join(links, degrees, ["source"]).select(
-        F.concat(mark, "source").alias("node"), "target", (damping / F.col("degree")).alias("weight")
-    )
-    shared = degrees.rows.select(F.lit(_POOL), "source", F.lit(1 / max(degrees.size, 1)))
-    edges = lookup_join(
-        followed.union(shared), degrees.renamed("target", "degree"), ["target"], keyed_like=links
+    return numbered.rows.join(scores, "id").select("node", "score")
+
+
+def _rank_weights(nodes: Counted, links: DataFrame, damping: float) -> DataFrame:
+    """The `weight` with which each `id` passes its score to a `target_id`, the pool included."""
+    ends = links
+    for end in ("source", "target"):
+        numbers = nodes.renamed(end, f"{end}_degree", f"{end}_id")
+        ends = lookup_join(ends, numbers, [end], keyed_like=links)
+    followed = ends.select(
+        F.col("source_id").alias("id"),
+        "target_id",
+        "target_degree",
+        (damping / F.col("source_degree")).alias("weight"),
     )
+    shared = nodes.rows.select(F.lit(_POOL), "id", "degree", F.lit(1 / max(nodes.size, 1)))
     # Of whatever reaches a node, the part that it will not pass along links is due to the pool.
-    pooled = F.col("weight") * F.when(F.col("degree") > 0, 1 - damping).otherwise(1.0)
-    flows = F.stack(F.lit(2), F.concat(mark, "target"), "weight", F.lit(_POOL), pooled)
+    pooled = F.col("weight") * F.when(F.col("target_degree") > 0, 1 - damping).otherwise(1.0)
+    flows = F.stack(F.lit(2), "target_id", "weight", F.lit(_POOL).cast("long"), pooled)
     return (
-        edges.select("node", flows.alias("target", "weight"))
-        .groupBy("node", "target")
+        followed.union(shared)
+        .select("id", flows.alias("target_id", "weight"))
+        .groupBy("id", "target_id")
         .agg(F.sum("weight").alias("weight"))
     )
 

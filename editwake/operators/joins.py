@@ -32,6 +32,12 @@ def broadcast_if_small(table: Counted) -> DataFrame:
     return F.broadcast(table.rows) if _fits_broadcast(table) else table.rows
 
 
+def matching(table: DataFrame, batch: Counted, key: str) -> DataFrame:
+    """The rows of a large table whose `key` is in a batch. A small batch costs only a scan."""
+    keys = Counted(batch.rows.select(key).distinct(), batch.size)
+    return table.join(broadcast_if_small(keys), key, "left_semi")
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
     """Hashes of the keys that would overload a task.
 

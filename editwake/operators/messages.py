@@ -1,4 +1,4 @@
-"""Between topic messages and typed changes. Nothing here shuffles, drops a row or runs Python."""
+"""Between topic messages and typed changes. Nothing here shuffles or runs Python."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,9 +53,15 @@ def with_event_time(messages: DataFrame) -> DataFrame:
     return expand(messages, _event_time(*(key for key in TIME_KEYS if key in messages.columns)))
 
 
-def parse_changes(records: DataFrame) -> DataFrame:
-    """One typed row per topic record, each under a new random `uid`."""
-    return decode(records).withColumn("uid", F.uuid()).select(*PARSED_CHANGE.names)
+def event_times(records: DataFrame) -> DataFrame:
+    """The records that have an event time, decoded no further than that."""
+    return decode(records, struct()).where(F.col("timestamp").isNotNull())
+
+
+def parse_changes(records: DataFrame, uid: Column | None = None) -> DataFrame:
+    """One typed row per topic record, each under its `uid`, by default a new random one."""
+    identified = decode(records).withColumn("uid", F.uuid() if uid is None else uid)
+    return identified.select(*PARSED_CHANGE.names)
 
 
 def placed_changes(records: DataFrame) -> DataFrame:

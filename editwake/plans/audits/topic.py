@@ -16,7 +16,7 @@ from editwake.functions.times import (
     whole_units,
 )
 from editwake.operators.joins import lookup_join
-from editwake.operators.messages import TIME_KEYS, decode
+from editwake.operators.messages import TIME_KEYS, event_times
 from editwake.operators.running import (
     blocks_by_number,
     max_before,
@@ -35,7 +35,7 @@ _WORD_BITS = 6
 
 
 def key_census(records: DataFrame) -> DataFrame:
-    """Every top-level key and JSON type that messages carry, and whether the consumer expects it."""
+    """Every top-level key and JSON type that messages carry, and whether it is declared."""
     kinds = types_of(MESSAGE) | dict.fromkeys(TIME_KEYS, TEXT)
     key = F.col("json_key")
     expected_type = F.when(
@@ -43,7 +43,8 @@ def key_census(records: DataFrame) -> DataFrame:
     ).when(key.isin(list(kinds)), "integer")
     return (
         records.select("timestamp", F.inline(members(utf8_text(F.col("value")))))
-        .groupBy(F.col("key").alias("json_key"), json_type(F.col("marked_value")).alias("json_type"))
+        .withColumns({"json_key": F.col("key"), "json_type": json_type(F.col("marked_value"))})
+        .groupBy("json_key", "json_type")
         .agg(
             F.count("*").alias("records"),
             to_utc(F.min("timestamp")).alias("first_seen"),
@@ -116,8 +117,7 @@ def daily_delays(records: DataFrame, percents: Sequence[int] = (50, 95, 99)) ->
     delay, count = F.col("delay"), F.col("count")
     elapsed = whole_units(to_micros("record_time") - to_micros("timestamp"), MILLISECOND)
     histogram = (
-        decode(records)
-        .where(F.col("timestamp").isNotNull())
+        event_times(records)
         .groupBy(day_of("record_time").alias("day"), elapsed.alias("delay"))
         .count()
     )
@@ -150,11 +150,7 @@ def lateness_losses(
 
     A record is as late as its event time is behind the newest one at an earlier offset.
     """
-    timed = (
-        decode(records)
-        .where(F.col("timestamp").isNotNull())
-        .select(*RECORD_POSITION, to_micros("timestamp").alias("micros"))
-    )
+    timed = event_times(records).select(*RECORD_POSITION, to_micros("timestamp").alias("micros"))
     ordered = with_running(
         blocks_by_number(save(timed, "event_times").rows, "offset"),
         TOPIC_PARTITION,

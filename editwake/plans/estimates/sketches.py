@@ -72,9 +72,8 @@ def size_quantiles(stored: DataFrame, percents: Sequence[int] = PERCENTS) -> Dat
             F.percentile_approx(size_change(), fractions, _QUANTILE_ACCURACY).alias("deltas"),
         )
     )
-    return groups.select("*", F.posexplode("deltas").alias("place", "delta")).select(
-        "day", "change_type", F.get(F.lit(list(percents)), "place").alias("percent"), "edits", "delta"
-    )
+    quantiles = F.inline(F.arrays_zip(F.lit(list(percents)), "deltas")).alias("percent", "delta")
+    return groups.select("*", quantiles).select("day", "change_type", "percent", "edits", "delta")
 
 
 def heavy_hitters(
@@ -102,10 +101,8 @@ def heavy_hitters(
         F.sum("total").alias("total"),
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
-    return (
-        merged.select("field", F.inline(leaders).alias("value", "estimate"), "total")
-        .where(F.col("estimate") >= F.col("total") * threshold)
-    )
+    estimates = merged.select("field", F.inline(leaders).alias("value", "estimate"), "total")
+    return estimates.where(F.col("estimate") >= F.col("total") * threshold)
 
 
 def summarize_stored(stored: DataFrame, path: str) -> None:

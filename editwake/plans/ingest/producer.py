@@ -12,7 +12,7 @@ from editwake.operators.feed import RECENT_CHANGES, FeedLayout, flatten, list_en
 from editwake.operators.messages import encode, message_values
 from editwake.schemas import FEED_RESPONSE, MESSAGE
 from editwake.sinks.batch_tables import current_stream_id
-from editwake.sources.http import ANSWER, Transport, fetch
+from editwake.sources.http import ANSWER, Transport, fetch, poll_requests
 from editwake.sources.tables import read_files, read_table, stream_files
 from editwake.sources.topics import FolderTopic, Topic
 from editwake.streaming.runs import Run
@@ -42,6 +42,26 @@ def poll(
     return read_files(spark, (folder / name).path, ANSWER)
 
 
+def follow_feed(
+    spark: SparkSession,
+    url: str,
+    landing: str,
+    transport: Transport,
+    run: Run,
+    changes_per_poll: int = 1,
+    timeout: float = 10.0,
+) -> None:
+    """Poll the feed once per batch of `run`. Poll ids go on from the recorded progress."""
+
+    def send(requests: DataFrame, batch_id: int) -> None:
+        folder, name = Folder(spark, landing), f"poll-{current_stream_id(spark)}-{batch_id}"
+        folder.add_once(name, fetch(requests, transport, timeout, at_once=1))
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    polls = ticks.select(F.col("value").alias("poll_id"))
+    run.each_batch(poll_requests(polls, url, changes_per_poll), send)
+
+
 def publish_responses(
     responses: DataFrame,
     topic: Topic,

@@ -47,7 +47,8 @@ def rank_by_influence(stored: DataFrame, iterations: int = 20) -> DataFrame:
     edits = complete_edits(stored)
 
     def revisions(role: str, revision: str) -> DataFrame:
-        return edits.select("pageId", revision, "username").toDF("page", "revision", role).distinct()
+        authored = edits.select("pageId", revision, "username").distinct()
+        return authored.toDF("page", "revision", role)
 
     built_on = (
         revisions("source", "old_revisionId")

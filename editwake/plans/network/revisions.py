@@ -1,6 +1,6 @@
 """Unbroken stretches of page history."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editwake.operators.changes import complete_edits
@@ -18,39 +18,23 @@ def trace_chains(stored: DataFrame) -> DataFrame:
     follows the one before it, so such runs are measured by a window, and only their first
     revisions have to be traced by joins.
     """
-    revisions = _in_runs(stored)
-    runs = revisions.rows.where(F.col("steps") == 0)
-    places = revisions.rows.select(
-        "pageId",
-        F.col("revisionId").alias("parent"),
-        F.col("head").alias("ancestor"),
-        (F.col("steps") + 1).alias("distance"),
-    )
-    heads = runs.where(F.col("parent") < F.col("head")).select("pageId", "head", "parent")
-    branches = lookup_join(heads, Counted(places, revisions.size), ["pageId", "parent"])
-    climbed = climb_to_roots(branches.withColumnRenamed("head", "node"), ["pageId"])
+    revisions = save(_in_runs(stored), "revision_runs")
+    roots = climb_to_roots(_links_between_runs(revisions), ["pageId"])
     rooted = lookup_join(
-        runs.withColumn("node", F.col("head")), climbed, ["pageId", "node"], "left"
+        revisions.rows.withColumnRenamed("head", "node"), roots, ["pageId", "node"], "left"
     ).select(
-        "pageId",
-        "head",
-        "length",
-        F.coalesce("ancestor", "head").alias("root_revisionId"),
-        F.zeroifnull("distance").alias("distance"),
-    )
-    chain = ["pageId", "root_revisionId"]
-    sizes = save(rooted.groupBy(*chain).agg(F.sum("length").alias("chain_size")), "chain_sizes")
-    return revisions.rows.join(lookup_join(rooted, sizes, chain), ["pageId", "head"]).select(
         "pageId",
         "revisionId",
-        "root_revisionId",
-        (F.col("distance") + F.col("steps")).alias("depth"),
-        "chain_size",
+        F.coalesce("ancestor", "node").alias("root_revisionId"),
+        (F.zeroifnull("distance") + F.col("steps")).alias("depth"),
     )
+    chain = ["pageId", "root_revisionId"]
+    sizes = save(rooted.groupBy(*chain).agg(F.count("*").alias("chain_size")), "chain_sizes")
+    return lookup_join(rooted, sizes, chain).select(*rooted.columns, "chain_size")
 
 
-def _in_runs(stored: DataFrame) -> Counted:
-    """Each revision with the `head` and `length` of its run, and its `steps` from that head.
+def _in_runs(stored: DataFrame) -> DataFrame:
+    """Each revision with its `parent`, the `head` of its run and its `steps` from that head.
 
     Runs end where blocks do, so none is too long for a task.
     """
@@ -60,16 +44,34 @@ def _in_runs(stored: DataFrame) -> Counted:
         .agg(F.max("old_revisionId").alias("parent"))
     )
     in_block = Window.partitionBy("pageId", BLOCK).orderBy("revisionId")
-    in_run = Window.partitionBy("pageId", BLOCK, "head")
-    continues = F.col("parent").eqNullSafe(F.lag("revisionId").over(in_block))
-    placed = (
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_head = ~F.col("parent").eqNullSafe(F.lag("revisionId").over(in_block))
+
+    def at_head(name: str) -> Column:
+        return F.max(F.when(F.col("is_head"), F.col(name))).over(so_far)
+
+    return (
         blocks_by_range(revisions, ["pageId"], ["revisionId"])
-        .withColumn("head", F.when(~continues, F.col("revisionId")))
-        .withColumn("head", F.max("head").over(in_block))
-        .withColumn("steps", F.row_number().over(in_run.orderBy("revisionId")).cast("long") - 1)
-        .withColumn("length", F.count("*").over(in_run))
+        .withColumns({"is_head": is_head, "place": F.row_number().over(in_block)})
+        .select(
+            *revisions.columns,
+            at_head("revisionId").alias("head"),
+            (F.col("place") - at_head("place")).cast("long").alias("steps"),
+        )
+    )
+
+
+def _links_between_runs(revisions: Counted) -> DataFrame:
+    """Each head that has a parent as `node`, with the head of that parent's run as `ancestor`."""
+    is_branch = (F.col("steps") == 0) & (F.col("parent") < F.col("revisionId"))
+    heads = revisions.rows.where(is_branch).select("pageId", F.col("head").alias("node"), "parent")
+    parents = revisions.rows.select(
+        "pageId",
+        F.col("revisionId").alias("parent"),
+        F.col("head").alias("ancestor"),
+        (F.col("steps") + 1).alias("distance"),
     )
-    return save(placed.drop(BLOCK), "revision_runs")
+    return lookup_join(heads, Counted(parents, revisions.size), ["pageId", "parent"])
 
 
 def revision_chains(spark: SparkSession, data_dir: str) -> DataFrame:

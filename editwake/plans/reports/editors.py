@@ -26,12 +26,8 @@ def leaderboard(stored: DataFrame) -> DataFrame:
     totals = (
         distinct_edits(stored)
         .groupBy("username")
-        .agg(
-            F.count("*").alias("edits"),
-            F.count_distinct("pageId").alias("pages"),
-            net_bytes(),
-            _longest_streak(F.collect_set(F.unix_date(day_of("timestamp")))).alias("streak"),
-        )
+        .agg(F.count("*").alias("edits"), F.count_distinct("pageId").alias("pages"), net_bytes())
+        .join(_longest_streaks(stored), "username")
     )
     editors = save(totals, "editor_totals").rows
     most_first = Window.orderBy(F.desc("edits"))
@@ -47,28 +43,24 @@ def leaderboard(stored: DataFrame) -> DataFrame:
         )
     )
     return lookup_join(editors, save(ranks, "ranks"), ["edits"]).select(
-        "username",
-        "rank",
-        "edits",
-        "pages",
-        "net_bytes",
-        F.col("streak").alias("longest_streak"),
-        "cumulative_share",
+        "username", "rank", "edits", "pages", "net_bytes", "longest_streak", "cumulative_share"
     )
 
 
-def _longest_streak(day_numbers: Column) -> Column:
-    """The length of the longest run of consecutive numbers in a set."""
-
-    def streaks(last: Column, current: Column, best: Column) -> Column:
-        return F.struct(last.alias("last"), current.alias("current"), best.alias("best"))
-
-    def step(so_far: Column, day: Column) -> Column:
-        current = F.when(day == so_far["last"] + 1, so_far["current"] + 1).otherwise(1)
-        return streaks(day, current, F.greatest(current, so_far["best"]))
-
-    start = streaks(F.lit(None).cast("int"), F.lit(0), F.lit(0))
-    return F.aggregate(F.sort_array(day_numbers), start, step)["best"]
+def _longest_streaks(stored: DataFrame) -> DataFrame:
+    """Each editor's most days in a row with an edit."""
+    place = F.row_number().over(Window.partitionBy("username").orderBy("day"))
+    # Along a streak the day and its place rise together, so their difference names the streak.
+    return (
+        complete_edits(stored)
+        .select("username", day_of("timestamp").alias("day"))
+        .distinct()
+        .withColumn("streak", F.date_sub("day", place))
+        .groupBy("username", "streak")
+        .count()
+        .groupBy("username")
+        .agg(F.max("count").cast("int").alias("longest_streak"))
+    )
 
 
 def mutual_undos(stored: DataFrame, least_undos: int = 2) -> DataFrame:

@@ -7,6 +7,7 @@ from editwake.functions.times import day_of
 from editwake.operators.calendar import DAYS_PER_WEEK
 from editwake.operators.changes import complete_edits, distinct_edits, net_bytes
 from editwake.operators.frames import first_per_group
+from editwake.operators.joins import lookup_join
 from editwake.operators.running import (
     blocks_by_range,
     max_before,
@@ -59,9 +60,29 @@ def trending(stored: DataFrame, least_score: int = 3) -> DataFrame:
 
 
 def title_periods(stored: DataFrame) -> DataFrame:
-    """Which title each page had from when to when. A title that comes back is a new version."""
+    """Which title each page had from when to when. A title that comes back is a new version.
+
+    Most pages never move and are summed up by one aggregation. Only the edits of the others
+    are put in order.
+    """
+    edits = complete_edits(stored)
+    titles = edits.groupBy("pageId").agg(F.count_distinct("title").alias("titles"))
+    moved = save(titles.where(F.col("titles") > 1).select("pageId"), "moved_pages")
+    unmoved = (
+        lookup_join(edits, moved, ["pageId"], "left_anti")
+        .distinct()
+        .groupBy("pageId", "title")
+        .agg(F.min("timestamp").alias("valid_from"), F.count("*").alias("edits"))
+        .withColumn("version", F.lit(1))
+    )
+    periods = _ordered_periods(lookup_join(edits, moved, ["pageId"], "left_semi").distinct())
+    return periods.unionByName(unmoved, allowMissingColumns=True)
+
+
+def _ordered_periods(edits: DataFrame) -> DataFrame:
+    """The runs of equal titles among each page's distinct edits."""
     page, order = ["pageId"], ["timestamp", "revisionId", "title"]
-    steps = distinct_edits(stored).groupBy(*page, *order).count()
+    steps = edits.groupBy(*page, *order).count()
     steps = with_running(
         blocks_by_range(steps, page, order),
         page,
@@ -98,11 +119,12 @@ def daily_size(stored: DataFrame) -> DataFrame:
     carried forward without a row per page and day. Both windows see at most a row per day.
     """
     latest = F.max(F.struct("timestamp", "revisionId", "newsize"))
+    page_days = Window.partitionBy("pageId").orderBy("day_number")
     sizes = (
         complete_edits(stored)
         .groupBy("pageId", F.unix_date(day_of("timestamp")).alias("day_number"))
         .agg(latest["newsize"].alias("size"))
-        .withColumn("before", F.lag("size").over(Window.partitionBy("pageId").orderBy("day_number")))
+        .withColumn("before", F.lag("size").over(page_days))
     )
     size, before, day = F.col("size"), F.col("before"), F.col("day_number")
     differences = sizes.groupBy(day).agg(

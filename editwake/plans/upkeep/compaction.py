@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from editwake.operators.changes import is_blank
 from editwake.operators.messages import decode
 from editwake.schemas import CHANGE_FIELDS
-from editwake.sinks.day_table import EVENT_DAY, DayTable
+from editwake.sinks.day_table import DayTable
 from editwake.sources.tables import read_table
 from editwake.workspace import new_folder
 
@@ -57,4 +57,4 @@ def dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the stored table into a new one."""
     stored = read_table(spark, data_dir, "stored_changes")
-    return compact(stored, new_folder(spark, "compacted")).read().drop(EVENT_DAY)
+    return compact(stored, new_folder(spark, "compacted")).read()

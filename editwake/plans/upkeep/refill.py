@@ -19,7 +19,7 @@ from editwake.schemas import (
     struct,
     types_of,
 )
-from editwake.sinks.day_table import EVENT_DAY, DayTable, event_days
+from editwake.sinks.day_table import DayTable, days_in
 from editwake.sources.tables import read_table
 from editwake.workspace import cached, new_folder, save
 
@@ -54,7 +54,7 @@ def _topic_changes(records: DataFrame) -> DataFrame:
 def merge(records: DataFrame, target: DayTable) -> None:
     """Insert the complete changes that `target` does not hold, reading only their days of it."""
     with cached(_topic_changes(records)) as changes:
-        held = distinct_changes(target.read(event_days(changes)))
+        held = distinct_changes(target.read(days_in(changes)))
         target.append(changes.join(held, list(CHANGE_FIELDS), "left_anti"))
 
 
@@ -96,7 +96,7 @@ def merge_topic_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_changes")
     target = split_by_day(stored, new_folder(spark, "merged"))
     merge(read_table(spark, data_dir, "topic_records"), target)
-    return target.read().drop(EVENT_DAY)
+    return target.read()
 
 
 def reload_days(

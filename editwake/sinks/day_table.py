@@ -1,4 +1,4 @@
-"""Parquet tables split by the day of the event time."""
+"""Parquet tables split by day."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -16,14 +16,13 @@ from editwake.schemas import struct, types_of
 
 EVENT_DAY = "event_day"
 
-_PREFIX = f"{EVENT_DAY}="
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
-def event_days(rows: DataFrame) -> set[str]:
+def days_in(rows: DataFrame, time: Column | str = "timestamp") -> set[str]:
     """The names of the days on which the rows fall. The calendar bounds their number."""
-    names = rows.select(day_of("timestamp").alias(EVENT_DAY)).distinct().select(_day_name())
-    return {name for (name,) in names.collect()}
+    days = rows.select(day_of(time).alias("day")).distinct()
+    return {name for (name,) in days.select(_day_name("day")).collect()}
 
 
 def with_neighbours(days: set[str]) -> set[str]:
@@ -32,32 +31,36 @@ def with_neighbours(days: set[str]) -> set[str]:
     return days | {str(day + step) for day in dated for step in (-1, 1)}
 
 
-def _day_name() -> Column:
+def _day_name(day: str) -> Column:
     """Days are handled as text, since a wrong date can lie outside the years that Python has."""
-    return F.coalesce(F.col(EVENT_DAY).cast("string"), F.lit(_NO_DAY))
+    return F.coalesce(F.col(day).cast("string"), F.lit(_NO_DAY))
 
 
 @dataclass(frozen=True)
 class DayTable:
-    """Rows of `schema` in one subfolder per UTC date of `timestamp`, and one for rows without."""
+    """Rows of `schema`, partitioned by `day`: the date of the UTC column `time`, or null."""
 
     spark: SparkSession
     path: str
     schema: StructType
+    time: str = "timestamp"
+    day: str = EVENT_DAY
 
     def days(self) -> set[str]:
         """The names of the days that have a subfolder."""
-        names = Folder(self.spark, self.path).names()
-        return {name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)}
+        names, prefix = Folder(self.spark, self.path).names(), f"{self.day}="
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The rows with their `event_day`. If `days` are given, no other day is even listed."""
-        schema = struct(**types_of(self.schema), **{EVENT_DAY: DateType()})
+    def read(self, days: Collection[str] | None = None, with_day: bool = False) -> DataFrame:
+        """The rows of all days or of the given ones, in which case no other is even listed."""
+        schema = struct(**types_of(self.schema), **{self.day: DateType()})
         present = self.days() if days is None else self.days().intersection(days)
-        if not present:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._day_path, sorted(present)))
+        if present:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = reader.parquet(*map(self._day_path, sorted(present)))
+        else:
+            rows = no_rows(self.spark, schema)
+        return rows if with_day else rows.drop(self.day)
 
     def append(self, rows: DataFrame) -> set[str]:
         """Add rows, and return the names of their days."""
@@ -72,18 +75,18 @@ class DayTable:
         chosen = self.days()
         if days is not None:
             chosen &= set(map(str, days))
-            rows = rows.where(day_of("timestamp").isin(list(days)))
+            rows = rows.where(day_of(self.time).isin(list(days)))
         for day in chosen - self._write(rows, "overwrite"):
             no_rows(self.spark, self.schema).write.parquet(self._day_path(day), mode="overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> set[str]:
         written = Observation()
-        dated = conform(rows, self.schema).withColumn(EVENT_DAY, day_of("timestamp"))
+        dated = conform(rows, self.schema).withColumn(self.day, day_of(self.time))
         # Rebalancing gathers small days into few files and splits large days over many tasks.
-        balanced = dated.hint("rebalance", EVENT_DAY)
-        writer = balanced.observe(written, F.collect_set(_day_name()).alias("days")).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, EVENT_DAY)
+        balanced = dated.hint("rebalance", self.day)
+        writer = balanced.observe(written, F.collect_set(_day_name(self.day)).alias("days")).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, self.day)
         return set(written.get["days"])
 
     def _day_path(self, day: str) -> str:
-        return f"{self.path}/{_PREFIX}{day}"
+        return f"{self.path}/{self.day}={day}"

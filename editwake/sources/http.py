@@ -32,13 +32,11 @@ FEED_PARAMS = {
 _ANSWERS_PER_BATCH = 500
 
 
-def poll_requests(
-    spark: SparkSession, url: str, poll_ids: range, changes_per_poll: int = 1
-) -> DataFrame:
-    """One request for the newest changes of the wiki at `url` for each poll id."""
+def poll_requests(polls: DataFrame, url: str, changes_per_poll: int = 1) -> DataFrame:
+    """For each `poll_id`, one request for the newest changes of the wiki at `url`."""
     params = FEED_PARAMS | {"rclimit": str(changes_per_poll)}
-    return spark.range(poll_ids.start, poll_ids.stop, poll_ids.step).select(
-        F.col("id").alias("poll_id"),
+    return polls.select(
+        "poll_id",
         F.lit(url).alias("url"),
         F.map_from_arrays(F.lit(list(params)), F.lit(list(params.values()))).alias("params"),
     )

@@ -25,8 +25,8 @@ from editwake.operators.changes import distinct_edits, undo_pairs
 from editwake.operators.joins import hot_keys, salted_join
 from editwake.operators.messages import decode
 from editwake.schemas import CHANGE, FLAG, LONG, TEXT, UTC_TIME, struct
-from editwake.sinks.batch_tables import AppendTable, UpsertTable
-from editwake.sinks.day_table import EVENT_DAY, DayTable, with_neighbours
+from editwake.sinks.batch_tables import UpsertTable
+from editwake.sinks.day_table import DayTable, with_neighbours
 from editwake.sources.tables import stream_table
 from editwake.streaming.runs import Run
 from editwake.workspace import cached, new_folder
@@ -66,14 +66,13 @@ def _follow_edits(
     records: DataFrame,
     history: DayTable,
     run: Run,
-    react: Callable[[DataFrame, DataFrame, int], None],
+    react: Callable[[DataFrame, set[str], int], None],
 ) -> None:
-    """Call `react` with each batch's edits, all edits within a day of them, and the batch id."""
+    """Add each batch's edits to `history`, and call `react` with them and the days around them."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(distinct_edits(decode(batch))) as arrived:
-            days = with_neighbours(history.append(arrived))
-            react(arrived, history.read(days).drop(EVENT_DAY), batch_id)
+            react(arrived, with_neighbours(history.append(arrived)), batch_id)
 
     run.each_batch(records.select("value", "timestamp"), write)
 
@@ -83,14 +82,16 @@ def _check_span(span: int, longest: int) -> None:
         raise ValueError(f"the span must be 1 to {longest} microseconds, got {span}")
 
 
-def track_reverts(records: DataFrame, folder: str, run: Run, within: int = HOUR) -> AppendTable:
+def track_reverts(records: DataFrame, folder: str, run: Run, within: int = HOUR) -> DayTable:
     """Append each edit that undoes another `within` so many microseconds, once both are in."""
     _check_span(within, DAY)
     spark = records.sparkSession
-    table = AppendTable(spark, f"{folder}/reverts", REVERT)
+    table = DayTable(spark, f"{folder}/reverts", REVERT, time="undone_at")
+    history = DayTable(spark, f"{folder}/edits", CHANGE)
     elapsed = to_micros("timestamp") - to_micros("undone_timestamp")
 
-    def pair_up(arrived: DataFrame, nearby: DataFrame, batch_id: int) -> None:
+    def pair_up(arrived: DataFrame, days: set[str], batch_id: int) -> None:
+        nearby = history.read(days)
         reverts = (
             undo_pairs(arrived, nearby)
             .unionByName(undo_pairs(nearby, arrived))
@@ -99,11 +100,9 @@ def track_reverts(records: DataFrame, folder: str, run: Run, within: int = HOUR)
             .select(*REVERT.names)
             .distinct()
         )
-        since = arrived.agg(F.min("timestamp")).scalar()
-        listed = table.read(before=batch_id).where(F.col("undone_at") >= since)
-        table.append(reverts.join(listed, REVERT.names, "left_anti"), batch_id)
+        table.append(reverts.join(table.read(days), REVERT.names, "left_anti"))
 
-    _follow_edits(records, DayTable(spark, f"{folder}/edits", CHANGE), run, pair_up)
+    _follow_edits(records, history, run, pair_up)
     return table
 
 
@@ -118,13 +117,15 @@ def track_bursts(
     spark = records.sparkSession
     key = ["username", "hour"]
     table = UpsertTable(spark, f"{folder}/alerts", key, BURST_ALERT)
+    history = DayTable(spark, f"{folder}/edits", CHANGE)
     stretch = span * _SPANS_PER_STRETCH
 
     def counted_in(rows: DataFrame, name: str, unit: int) -> DataFrame:
         ends = [start_of(time, unit) for time in (F.col("timestamp"), shifted("timestamp", span))]
         return rows.withColumn(name, F.explode(F.array_distinct(F.array(*ends))))
 
-    def raise_alerts(arrived: DataFrame, nearby: DataFrame, batch_id: int) -> None:
+    def raise_alerts(arrived: DataFrame, days: set[str], batch_id: int) -> None:
+        nearby = history.read(days)
         touched = counted_in(arrived, "hour", HOUR).select(*key).distinct()
         relevant = counted_in(nearby, "hour", HOUR).join(touched, key, "left_semi").distinct()
         # Each edit raises the rate at its own time and lowers it again one span later.
@@ -153,7 +154,7 @@ def track_bursts(
         )
         table.upsert(alerts, batch_id)
 
-    _follow_edits(records, DayTable(spark, f"{folder}/edits", CHANGE), run, raise_alerts)
+    _follow_edits(records, history, run, raise_alerts)
     return table
 
 
@@ -169,19 +170,24 @@ def watch_new_pages(records: DataFrame, folder: str, run: Run, grace: int = DAY)
     history = DayTable(spark, f"{folder}/edits", CHANGE)
     deadline = shifted("created_at", grace)
 
-    def update(arrived: DataFrame, nearby: DataFrame, batch_id: int) -> None:
+    def update(arrived: DataFrame, days: set[str], batch_id: int) -> None:
         watched = table.read(before=batch_id)
         clock = history.read(sorted(history.days())[-1:]).agg(F.max("timestamp")).scalar()
         overdue = ~F.col("attended") & (deadline <= clock)
         creations = _affected_creations(watched, arrived)
-        edits = nearby.withColumnsRenamed({"title": "edit_title", "revisionId": "edit_revisionId"})
+        edits = history.read(days).withColumnsRenamed(
+            {"title": "edit_title", "revisionId": "edit_revisionId"}
+        )
         by_creator = F.col("username") == F.col("creator")
         judged = (
             salted_join(edits, creations, ["pageId"], hot_keys(edits, ["pageId"]))
             .where(F.col("timestamp").between(F.col("created_at"), deadline))
             .distinct()
             .groupBy("pageId", *_CREATION)
-            .agg(F.count_if(by_creator).alias("own_edits"), F.bool_or(~by_creator).alias("attended"))
+            .agg(
+                F.count_if(by_creator).alias("own_edits"),
+                F.bool_or(~by_creator).alias("attended"),
+            )
         )
         timed_out = watched.where(overdue & ~F.col("queued")).join(creations, "pageId", "left_anti")
         changed = judged.unionByName(timed_out.drop("queued"))

@@ -9,19 +9,23 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from editwake.folders import Folder
 from editwake.workspace import new_folder
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.05
 
-# State lives on disk and only its changes are saved per batch, unless the session says otherwise.
-_STATE_SETTINGS = {
+# What a stream with a batch writer uses unless the session says otherwise.
+_STREAM_SETTINGS = {
+    # State lives on disk, and only its changes are saved per batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A batch is cached too briefly for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -56,18 +60,18 @@ class Run:
     ) -> None:
         """Hand `write` the rows that each batch adds or changes."""
         writer = stream.writeStream.outputMode("update").foreachBatch(write)
-        with _session_defaults(stream.sparkSession, {**_STATE_SETTINGS, **(settings or {})}):
+        with _session_defaults(stream.sparkSession, {**_STREAM_SETTINGS, **(settings or {})}):
             query = self._paced(writer).start()
         self._see_through(query)
 
     def into_folder(self, stream: DataFrame, path: str) -> None:
-        """Append every row exactly once to a Parquet folder."""
+        """Append every row exactly once to a Parquet folder that only this stream writes."""
+        spark = stream.sparkSession
+        # Spark would take a new stream's batches for replays of the old ones, and drop them.
+        if Folder(spark, path).is_stream_output() and not Folder(spark, self.progress).names():
+            raise ValueError(f"{path} was written under another progress record")
         self._see_through(self._paced(stream.writeStream).start(path, format="parquet"))
 
-    def into_table(self, stream: DataFrame, name: str) -> None:
-        """Append every row exactly once to a Parquet table of the catalog."""
-        self._see_through(self._paced(stream.writeStream).toTable(name, format="parquet"))
-
     def _paced(self, writer: DataStreamWriter) -> DataStreamWriter:
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.every}
         return writer.option("checkpointLocation", self.progress).trigger(**trigger)

@@ -11,14 +11,14 @@ from editwake.operators.changes import (
     net_bytes,
     real_page,
 )
-from editwake.operators.joins import broadcast_if_small, lookup_join
+from editwake.operators.joins import lookup_join, matching
 from editwake.operators.messages import decode
 from editwake.schemas import WIDE_CHANGE
 from editwake.sinks.batch_tables import SEED_BATCH, UpsertTable
 from editwake.sinks.day_table import DayTable
 from editwake.sources.tables import read_table, stream_table
 from editwake.streaming.runs import Run
-from editwake.workspace import Counted, cached, new_folder, save
+from editwake.workspace import Counted, new_folder, save
 
 # What makes one edit of a page later than another, in order of weight.
 _LATEST_EDIT = ("timestamp", "revisionId", "size", "username", "title")
@@ -35,10 +35,9 @@ def track_pages(stored: DataFrame, records: DataFrame, path: str, run: Run) -> U
         table.upsert(seed, SEED_BATCH)
 
     def apply(states: DataFrame, batch_id: int) -> None:
-        with cached(_merge_states(states)) as arrived:
-            touched = broadcast_if_small(Counted(arrived.select("pageId"), arrived.count()))
-            known = table.read(batch_id, lambda pages: pages.join(touched, "pageId", "left_semi"))
-            table.upsert(_merge_states(known.unionByName(arrived)), batch_id)
+        with save(_merge_states(states), "page_states") as arrived:
+            known = table.read(batch_id, lambda pages: matching(pages, arrived, "pageId"))
+            table.upsert(_merge_states(known.unionByName(arrived.rows)), batch_id)
 
     run.each_batch(_edit_states(decode(records)), apply)
     return table
@@ -94,8 +93,9 @@ def refresh_days(stored: DataFrame, records: DataFrame, folder: str, run: Run) -
         summary.upsert(seed, SEED_BATCH)
 
     def refresh(arrived: DataFrame, batch_id: int) -> None:
-        touched_days = changes.append(arrived)
-        summary.upsert(summarize_days(changes.read(touched_days)), batch_id)
+        if not summary.has_batch(batch_id):
+            touched_days = changes.append(arrived)
+            summary.upsert(summarize_days(changes.read(touched_days)), batch_id)
 
     run.each_batch(complete_changes(decode(records)), refresh)
     return summary
@@ -108,9 +108,10 @@ def track_newcomers(stored: DataFrame, records: DataFrame, path: str, run: Run)
     """
     known_editors = save(stored.select("username").distinct(), "known_editors").rows
     known_pages = save(stored.select("pageId").distinct(), "known_pages").rows
-    change = F.struct(F.col("timestamp").alias("first_change"), "revisionId", "pageId", "change_type")
+    change = F.struct("first_change", "revisionId", "pageId", "change_type")
     firsts = (
         complete_changes(decode(records))
+        .withColumnRenamed("timestamp", "first_change")
         .groupBy("username")
         .agg(F.min(change).alias("first"))
         .select("username", "first.*")
@@ -118,16 +119,15 @@ def track_newcomers(stored: DataFrame, records: DataFrame, path: str, run: Run)
     schema = firsts.withColumn("page_known", F.lit(True)).schema
     table = UpsertTable(stored.sparkSession, path, ["username"], schema)
 
-    def welcome(editors: DataFrame, batch_id: int) -> None:
-        with cached(editors):
-            size = editors.count()
-            names, pages = (
-                known.join(broadcast_if_small(Counted(editors.select(key).distinct(), size)), key)
-                for known, key in ((known_editors, "username"), (known_pages, "pageId"))
+    def welcome(batch: DataFrame, batch_id: int) -> None:
+        with save(batch, "first_changes") as editors:
+            pages = matching(known_pages, editors, "pageId").withColumn("page_known", F.lit(True))
+            newcomers = (
+                lookup_join(editors.rows, Counted(pages, editors.size), ["pageId"], "left")
+                .fillna({"page_known": False})
+                .join(matching(known_editors, editors, "username"), "username", "left_anti")
             )
-            marked = Counted(pages.withColumn("page_known", F.lit(True)), size)
-            placed = lookup_join(editors, marked, ["pageId"], "left").fillna({"page_known": False})
-            table.upsert(placed.join(names, "username", "left_anti"), batch_id)
+            table.upsert(newcomers, batch_id)
 
     run.each_batch(firsts, welcome)
     return table

@@ -12,7 +12,7 @@ from editwake.sinks.batch_tables import UpsertTable
 from editwake.sources.tables import stream_table
 from editwake.streaming.runs import Run
 from editwake.streaming.state import first_copies
-from editwake.workspace import Counted, cached, new_folder
+from editwake.workspace import Counted, new_folder, save
 
 SESSION = struct(
     username=TEXT, session_start=UTC_TIME, session_end=UTC_TIME, changes=LONG, net_bytes=LONG
@@ -30,15 +30,15 @@ def track_sessions(
     table = UpsertTable(records.sparkSession, path, ["username", "session_start"], SESSION)
 
     def extend(changes: DataFrame, batch_id: int) -> None:
-        with cached(_pieces(changes, gap)) as arrived:
-            editors = arrived.groupBy(F.col("username").alias("editor")).agg(
+        with save(_pieces(changes, gap), "pieces") as arrived:
+            editors = arrived.rows.groupBy(F.col("username").alias("editor")).agg(
                 shifted(F.min("session_start"), -gap).alias("reach")
             )
-            reach = broadcast_if_small(Counted(editors, arrived.count()))
+            reach = broadcast_if_small(Counted(editors, arrived.size))
             near = (F.col("username") == F.col("editor")) & (F.col("session_end") >= F.col("reach"))
             stored = table.read(batch_id, lambda sessions: sessions.join(reach, near, "left_semi"))
             pieces = stored.withColumn("is_stored", F.lit(True)).unionByName(
-                arrived.withColumn("is_stored", F.lit(False))
+                arrived.rows.withColumn("is_stored", F.lit(False))
             )
             table.upsert(_join_pieces(pieces, gap), batch_id, removed=~F.col("opens"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from editwake.folders import ScratchFolder
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,10 +33,16 @@ class Counted:
 
 @dataclass(frozen=True)
 class Saved(Counted):
-    """Rows that `save` has written."""
+    """Rows that `save` has written. A `with` block removes them at its end."""
 
     files: ScratchFolder
 
+    def __enter__(self) -> Saved:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.files.remove()
+
     def replace_with(self, rows: DataFrame) -> Saved:
         """Save the next pass of a loop and remove this one, which must not be read again."""
         following = save(rows, "pass")
@@ -63,8 +72,10 @@ def _own_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{_own_folder(spark)}/{unique_name(label)}"
+    """An unused path in the shared folder, for a table, model or progress record that stays."""
+    path = f"{_own_folder(spark)}/{unique_name(label)}"
+    log.info("%s: %s", label, path)
+    return path
 
 
 def save(rows: DataFrame, label: str) -> Saved:
@@ -74,12 +85,17 @@ def save(rows: DataFrame, label: str) -> Saved:
     way, which tells later joins whether they are few enough to broadcast.
     """
     spark = rows.sparkSession
-    files = ScratchFolder(spark, _own_folder(spark), label)
+    files = ScratchFolder(spark, _own_folder(spark), unique_name(label))
     written = Observation()
     rows.observe(written, F.count("*").alias("size")).write.parquet(files.path)
     return Saved(spark.read.schema(rows.schema).parquet(files.path), written.get["size"], files)
 
 
+def discard_saved(spark: SparkSession) -> None:
+    """Remove everything that this process has saved, once no result needs it any more."""
+    ScratchFolder(spark, _own_folder(spark)).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several actions read them. Lost blocks are recomputed."""

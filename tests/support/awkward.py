@@ -16,8 +16,12 @@ _TYPES = ["edit"] * 8 + ["new", "new", "log", "categorize", "board-reply"]
 
 # The last is an hour that the clocks of the test session skip.
 _MOMENTS = [
-    datetime(2024, 9, 2), datetime(2024, 9, 10, 23, 59, 30), datetime(2024, 9, 23, 23, 59, 30),
-    datetime(2024, 9, 26, 23, 59, 30), datetime(2024, 9, 29, 23, 30), datetime(2024, 10, 6, 2, 9, 30),
+    datetime(2024, 9, 2),
+    datetime(2024, 9, 10, 23, 59, 30),
+    datetime(2024, 9, 23, 23, 59, 30),
+    datetime(2024, 9, 26, 23, 59, 30),
+    datetime(2024, 9, 29, 23, 30),
+    datetime(2024, 10, 6, 2, 9, 30),
 ]
 _SECONDS = [0, 0, 0.000001, 10, 30, 59.999999, 60, 60, 61, 1800, 3600, 3600.000001, 5401, 86400]
 _DELAYS = [-0.0005, 0, 0.0015, 3, 600, 600.001, 3600, 3600.001, 86400, 86400.000001]
@@ -94,6 +98,7 @@ def _responses(draw: random.Random, changes: list[dict]) -> list[dict]:
         dropped = draw.choice([()] * 9 + [("user",), ("oldlen", "title")])
         return without(fields | flags | log, *dropped) if draw.random() < 0.95 else None
 
+    bodies = [body(*(listed() for _ in range(draw.randint(1, 4)))) for _ in range(120)]
     rows = [
         response(
             text,
@@ -101,9 +106,7 @@ def _responses(draw: random.Random, changes: list[dict]) -> list[dict]:
             status=draw.choice([200, 200, 299, 199, 503, None]),
             received_at=draw.choice(_MOMENTS),
         )
-        for poll_id, text in enumerate(
-            _BROKEN_BODIES + [body(*(listed() for _ in range(draw.randint(1, 4)))) for _ in range(120)]
-        )
+        for poll_id, text in enumerate(_BROKEN_BODIES + bodies)
     ]
     return rows + rows[::9]
 

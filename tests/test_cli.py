@@ -3,20 +3,40 @@
 import pytest
 
 from editwake import cli
+from editwake.schemas import FEED_REQUEST, FEED_RESPONSE
 from editwake.sinks.catalog import CatalogTable
+from editwake.sinks.jdbc import JdbcTable
+from editwake.sources.tables import read_files
 from editwake.sources.topics import FolderTopic, KafkaTopic
 from tests.support.compare import column
-from tests.support.rows import body, entry
+from tests.support.rows import NOON, body, entry, land, message, record, write_tables
 
 
-def test_poll_produce_consume(spark, tmp_path, monkeypatch, capsys):
+@pytest.fixture
+def wiki(monkeypatch):
+    """Answers every request with two changes."""
     answer = body(entry(pageid=1), entry(pageid=2))
     monkeypatch.setattr(cli, "http_transport", lambda agent: lambda *_: (200, answer))
+
+
+def test_polling_goes_on_from_the_recorded_progress(spark, tmp_path, wiki):
+    places = f"--landing {tmp_path}/landing --progress {tmp_path}/poller"
+    for _ in range(2):
+        cli.main(f"poll --url https://wiki.example/api {places} --seconds 0.1".split())
+    polls = column(read_files(spark, f"{tmp_path}/landing", FEED_RESPONSE), "poll_id")
+    assert len(polls) >= 2 and polls == list(range(len(polls)))
+
+
+def test_fetch_produce_consume(spark, tmp_path, wiki, capsys):
+    requests = [{"poll_id": n, "url": "https://wiki.example/api", "params": {}} for n in (1, 2)]
+    land(tmp_path / "requests", requests, FEED_REQUEST)
+    database = f"jdbc:derby:{tmp_path}/derby;create=true"
     stream = f"--topic {tmp_path}/topic --drain --progress {tmp_path}"
     for command in (
-        f"poll --url https://wiki.example/api --landing {tmp_path}/landing --polls 2 --changes 2",
+        f"fetch --requests {tmp_path}/requests --landing {tmp_path}/landing",
         f"produce --landing {tmp_path}/landing --all-changes {stream}/producer",
         f"consume --table from_cli.changes --location {tmp_path}/db {stream}/consumer",
+        f"consume --table changes --jdbc-url {database} {stream}/loader",
         f"consume --table from_cli.records --raw {stream}/archiver",
         f"tap {stream}/tap",
     ):
@@ -24,6 +44,7 @@ def test_poll_produce_consume(spark, tmp_path, monkeypatch, capsys):
     printed = capsys.readouterr().out
     assert "published 4, skipped 0" in printed and printed.count('"title":"Heron"') == 4
     assert column(CatalogTable("from_cli", "changes").read(spark), "pageId") == [1, 1, 2, 2]
+    assert column(JdbcTable(database, "changes").read(spark), "pageId") == [1, 1, 2, 2]
     assert column(CatalogTable("from_cli", "records").read(spark), "key") == [None] * 4
 
 
@@ -32,10 +53,18 @@ def test_a_folder_job_writes_its_result(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 10
 
 
+def test_a_folder_job_takes_its_options(spark, tmp_path):
+    times = ["2024-09-24T12:00:00Z", "2024-09-25T12:00:00Z"]
+    records = [record(message(time=time), at) for at, time in enumerate(times)]
+    data = write_tables(tmp_path, topic_records=records)
+    cli.main(f"reload_days --data {data} --first-day 2024-09-25 --out {tmp_path}/out".split())
+    assert column(spark.read.parquet(f"{tmp_path}/out"), "timestamp") == [NOON]
+
+
 @pytest.mark.parametrize(
     "address, topic",
     [
-        ("kafka://a.example:9092,b.example:9092/t", KafkaTopic("a.example:9092,b.example:9092", "t")),
+        ("kafka://a.example:1,b.example:2/t", KafkaTopic("a.example:1,b.example:2", "t")),
         ("kafka://a.example:9092", KafkaTopic("a.example:9092", "recent_changes")),
         ("hdfs:///topics/changes", FolderTopic("hdfs:///topics/changes")),
     ],

@@ -30,7 +30,8 @@ def test_active_editors(spark, data_dir):
                count(DISTINCT username), count(DISTINCT pageId)
         FROM (SELECT DISTINCT made AS day FROM edits) JOIN edits ON day - made BETWEEN 0 AND 6
         GROUP BY day ORDER BY day"""
-    assert_close_counts(tuples(sketches.approx_active_editors(spark, data_dir)), ask(data_dir, exact))
+    estimates = tuples(sketches.approx_active_editors(spark, data_dir))
+    assert_close_counts(estimates, ask(data_dir, exact))
 
 
 def test_streamed_editors(spark, data_dir):
@@ -62,7 +63,8 @@ def test_heavy_hitters(spark, data_dir, field):
     exact = f"SELECT {field}, count(*) FROM stored_changes WHERE {field} IS NOT NULL GROUP BY ALL"
     counts = dict(ask(data_dir, exact))
     total = sum(counts.values())
-    rows = [row for row in tuples(sketches.approx_heavy_hitters(spark, data_dir)) if row[0] == field]
+    hitters = tuples(sketches.approx_heavy_hitters(spark, data_dir))
+    rows = [row for row in hitters if row[0] == field]
     assert {value for value, n in counts.items() if n >= 0.002 * total} <= {row[1] for row in rows}
     for _, value, estimate, reported_total in rows:
         assert reported_total == total and counts[value] >= 0.001 * total
@@ -70,7 +72,7 @@ def test_heavy_hitters(spark, data_dir, field):
 
 
 def test_heavy_hitters_among_far_more_values_than_counters(spark):
-    value = "CASE WHEN id % 500 = 0 THEN 'heavy' WHEN id % 1001 = 1 THEN 'light' ELSE string(id) END"
+    value = "if(id % 500 = 0, 'heavy', if(id % 1001 = 1, 'light', string(id)))"
     rows = spark.range(500_000).selectExpr(f"{value} AS title")
     ((_, found, estimate, total),) = tuples(sketches.heavy_hitters(rows, ["title"]))
     assert (found, total) == ("heavy", 500_000) and abs(estimate - 1_000) <= 250

@@ -36,7 +36,11 @@ CASES = {
     "null entry": (body(None, entry()), "bad_entry", None),
     "list as entry": (body([entry()]), "bad_entry", None),
     "entry spelled as text": (body(json.dumps(entry())), "bad_entry", None),
-    "absent keys": (body(without(entry(), "oldlen", "user"), entry()), "missing_keys", "user,oldlen"),
+    "absent keys": (
+        body(without(entry(), "oldlen", "user"), entry()),
+        "missing_keys",
+        "user,oldlen",
+    ),
     "key in other case": (body(without(entry(User="Ann"), "user")), "missing_keys", "user"),
 }
 

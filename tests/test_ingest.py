@@ -6,19 +6,29 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from editwake.functions.ids import derived_uid
 from editwake.operators.messages import parse_changes
 from editwake.plans.ingest import consumer, handover, loads, producer, quarantine, tap
-from editwake.schemas import CONSUMER_COMMIT, FEED_RESPONSE, PARSED_CHANGE, TEXT, struct
+from editwake.schemas import (
+    CONSUMER_COMMIT,
+    DECLARED_CHANGE,
+    FEED_RESPONSE,
+    PARSED_CHANGE,
+    TEXT,
+    TOPIC_RECORD,
+    struct,
+)
 from editwake.sinks.batch_tables import AppendTable
 from editwake.sinks.catalog import CatalogTable
-from editwake.sinks.day_table import DayTable
 from editwake.sinks.jdbc import JdbcTable
 from editwake.sources.topics import FolderTopic
 from editwake.streaming.runs import Run
 from tests.support.compare import column, tuples
 from tests.support.rows import (
     NOON,
+    after,
     body,
+    change,
     entry,
     frame,
     land,
@@ -66,7 +76,58 @@ def test_the_consumer_streams_into_a_database(spark, tmp_path, topic, run, send)
     for page in (1, 2):
         send(page)
         consumer.consume(spark, topic, target.write_batch, run)
-    assert sorted(tuples(target.read(spark).select("pageId", "timestamp"))) == [(1, NOON), (2, NOON)]
+    stored = target.read(spark).select("pageId", "timestamp")
+    assert sorted(tuples(stored)) == [(1, NOON), (2, NOON)]
+
+
+def test_a_batch_that_partly_reached_the_database_is_completed(spark, tmp_path, topic, run, send):
+    target = JdbcTable(f"jdbc:derby:{tmp_path}/db;create=true", "changes")
+    # The first time lies in an hour that the clocks of the test session skip.
+    times = ["2024-10-06T02:30:00.000001Z", None, "2024-10-07T00:00:00Z", None]
+    records = [record(message(pageId=at, time=text), at) for at, text in enumerate(times)]
+    land(tmp_path / "topic", records)
+    target.append(parse_changes(topic.read(spark).where("offset < 2"), derived_uid()))
+    consumer.consume_once(spark, topic, target, run)
+    forget_last_batch(run)
+    send(4)
+    consumer.consume_once(spark, topic, target, run)
+    assert column(target.read(spark), "pageId") == [0, 1, 2, 3, 4]
+
+
+def test_the_consumer_adds_to_a_table_that_already_has_rows(spark, topic, run, send):
+    target = CatalogTable.in_new_database(spark, "changes")
+    target.create(spark, PARSED_CHANGE)
+    target.append(parse_changes(records_of(spark, [message(pageId=1)])))
+    for page in (2, 3):
+        send(page)
+        consumer.consume(spark, topic, target, run)
+    assert column(target.read(spark), "pageId") == [1, 2, 3]
+
+
+def test_the_consumer_cannot_get_around_declared_lengths(spark, tmp_path, topic, run):
+    target = CatalogTable.in_new_database(spark, "changes")
+    target.create(spark, DECLARED_CHANGE)
+    land(tmp_path / "topic", [record(message(username="x" * 26))])
+    with pytest.raises(StreamingQueryException, match="EXCEED_LIMIT_LENGTH"):
+        consumer.consume(spark, topic, target, run)
+
+
+def test_a_streams_own_table_refuses_rows_that_it_would_hide(spark, topic, run, send):
+    target = CatalogTable.in_new_database(spark, "changes")
+    send(1)
+    consumer.consume(spark, topic, target, run)
+    with pytest.raises(ValueError, match="another progress record"):
+        consumer.consume(spark, topic, target, Run.once(spark))
+    with pytest.raises(ValueError, match="only the rows that its stream writes"):
+        target.append(parse_changes(topic.read(spark)))
+
+
+def test_the_consumer_resumes_under_a_catalog_that_forgot_its_table(spark, topic, run, send):
+    target = CatalogTable.in_new_database(spark, "changes")
+    for page, table in enumerate([target, replace(target, database="forgetful")]):
+        send(page)
+        consumer.consume(spark, topic, table, run)
+    assert column(table.read(spark), "pageId") == [0, 1]
 
 
 def test_a_failing_writer_fails_the_job_and_gets_the_batch_again(spark, topic, run, send):
@@ -189,33 +250,33 @@ def test_overlong_rows_go_whole_to_the_rejects(spark):
 
 
 def test_loading_once_by_another_key_looks_at_all_days(spark, tmp_path):
-    target = DayTable(spark, str(tmp_path), PARSED_CHANGE)
-    later = [message(pageId=page, time="2025-01-01T00:00:00Z") for page in (1, 2, 2)]
-    for values in ([message(pageId=1)], later):
-        loads.load_once(records_of(spark, values), target, key=["pageId"])
-    assert sorted(tuples(target.read().selectExpr("pageId", "year(event_day)"))) == [
-        (1, 2024),
-        (2, 2025),
-    ]
+    for pages, moment in (([1], NOON), ([1, 2, 2], after(days=365))):
+        changes = [change(pageId=page, timestamp=moment) for page in pages]
+        rows = [record(message(fields), timestamp=moment) for fields in changes]
+        target = loads.load_once(frame(spark, rows, TOPIC_RECORD), str(tmp_path), key=["pageId"])
+    years = target.read().selectExpr("pageId", "year(timestamp)")
+    assert sorted(tuples(years)) == [(1, 2024), (2, 2025)]
 
 
 def test_loading_once_fails_on_a_null_key(spark, tmp_path):
-    target = DayTable(spark, str(tmp_path), PARSED_CHANGE)
+    records = records_of(spark, [message(), None])
     with pytest.raises(Exception, match="id key column pageId is null"):
-        loads.load_once(records_of(spark, [message(), None]), target, key=["topic", "pageId"])
-    assert target.read().isEmpty()
+        loads.load_once(records, str(tmp_path), key=["topic", "pageId"])
+    assert not list(tmp_path.rglob("*.parquet"))
 
 
 def test_a_second_backfill_replaces_the_first(spark, tmp_path):
     records = records_of(spark, [message(note="a"), message(note="b", time=None)])
     for rows, notes in ((records, ["a", "b"]), (records, ["a", "b"]), (records.limit(1), ["a"])):
-        assert column(loads.backfill(rows, str(tmp_path), struct(note=TEXT)).read(), "note") == notes
+        table = loads.backfill(rows, str(tmp_path), struct(note=TEXT))
+        assert column(table.read(), "note") == notes
 
 
 def test_rejected_records_keep_their_bytes(spark, tmp_path):
-    screened = quarantine.screen_records(records_of(spark, [message(), b"\xff{"]), str(tmp_path))
-    assert tuples(screened.accepted.select("offset", "title", "timestamp")) == [(0, "Heron", NOON)]
-    assert tuples(screened.rejected.select("offset", "value", "reason")) == [(1, b"\xff{", "corrupt")]
+    records = records_of(spark, [message(), b"\xff{"])
+    accepted, rejected = quarantine.screen_records(records, str(tmp_path))
+    assert tuples(accepted.select("offset", "title", "timestamp")) == [(0, "Heron", NOON)]
+    assert tuples(rejected.select("offset", "value", "reason")) == [(1, b"\xff{", "corrupt")]
 
 
 def test_rejected_responses_keep_their_body(spark):

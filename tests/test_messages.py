@@ -62,7 +62,11 @@ CASES = {
     "first time key wins": (message(time_stamp="soon"), change(timestamp=None), "bad_timestamp"),
     "first time key null": (message(time_stamp=None), change(), "accepted"),
     "25 code points": (message(username="🦉" * 25), change(username="🦉" * 25), "accepted"),
-    "trailing space": (message(change_type="x" * 10 + " "), change(change_type="x" * 10 + " "), "too_long"),
+    "trailing space": (
+        message(change_type="x" * 10 + " "),
+        change(change_type="x" * 10 + " "),
+        "too_long",
+    ),
 }
 
 

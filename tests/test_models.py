@@ -164,7 +164,9 @@ def test_suggestions_beat_the_most_popular_pages(spark, sample_dir):
     later = pages_by_editor(sample_dir, f"timestamp >= '{CUT}'")
     editors = Counter(page for pages in known.values() for page in pages)
     ranked = sorted(editors, key=lambda page: (-editors[page], page))
-    popular = {name: [page for page in ranked if page not in known[name]][:10] for name in suggested}
+    popular = {
+        name: [page for page in ranked if page not in known[name]][:10] for name in suggested
+    }
 
     def hits(lists) -> int:
         return sum(not later.get(name, set()).isdisjoint(pages) for name, pages in lists.items())

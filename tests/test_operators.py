@@ -82,14 +82,16 @@ def test_running_values_carry_across_blocks(spark, by_range):
         known = [(place, v) for other, place, v in rows if other == name and v is not None]
         before = [v for place, v in known if place < at]
         after = [v for place, v in known if place > at]
-        return name, at, sum(before), sum(after), max(before, default=None), min(after, default=None)
+        extremes = max(before, default=None), min(after, default=None)
+        return name, at, sum(before), sum(after), *extremes
 
     assert Counter(actual) == Counter(expected(name, at) for name, at, _ in rows)
 
 
 def test_components_of_a_long_path_a_star_and_a_pair(spark):
     groups = [list(range(200)), list(range(300, 340)), [-5, 900]]
-    edges = [*pairwise(groups[0]), *((leaf, 339) for leaf in groups[1]), groups[2], (900, -5), (7e2, 7e2)]
+    star = [(leaf, 339) for leaf in groups[1]]
+    edges = [*pairwise(groups[0]), *star, groups[2], (900, -5), (700, 700)]
     labels = graphs.connected_components(table_of(spark, edges, "a LONG, b LONG")).rows
     found = tuples(labels.groupBy("label").agg(F.sort_array(F.collect_list("node"))))
     assert sorted(members for _, members in found) == sorted(groups)

@@ -22,7 +22,8 @@ def plan_of(rows) -> str:
     "table, step", [("topic_records", parse_changes), ("feed_responses", listed_changes)]
 )
 def test_parsing_needs_no_shuffle_and_no_python(spark, sample_dir, table, step):
-    assert not re.search("Exchange|Python|Arrow", plan_of(step(read_table(spark, sample_dir, table))))
+    plan = plan_of(step(read_table(spark, sample_dir, table)))
+    assert not re.search("Exchange|Python|Arrow", plan)
 
 
 def test_filters_on_decoded_fields_add_no_parse_and_read_only_the_value(spark, sample_dir):

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from editwake.schemas import DECLARED_CHANGE, LONG, STORED_CHANGE, TEXT, struct
 from editwake.sinks.batch_tables import AppendTable, UpsertTable
 from editwake.sinks.catalog import CatalogTable
-from editwake.sinks.day_table import DayTable, event_days, with_neighbours
+from editwake.sinks.day_table import DayTable, days_in, with_neighbours
 from editwake.sinks.jdbc import JdbcTable
 from editwake.sources.topics import FolderTopic
 from editwake.streaming.runs import Run
-from editwake.workspace import save, shared_folder
+from editwake.workspace import discard_saved, new_folder, save, shared_folder
 from tests.support.compare import column, tuples
 from tests.support.rows import after, change, land, record, stored_of, table_of
 
@@ -63,11 +63,12 @@ def test_day_table_reads_only_the_days_asked_for(spark, tmp_path):
     table = DayTable(spark, str(tmp_path), STORED_CHANGE)
     assert table.read().isEmpty()
     rows = stored_of(spark, [change(timestamp=t) for t in (after(), after(hours=12), None)])
-    assert table.append(rows) == table.days() == event_days(rows)
-    assert column(table.read(), "event_day") == [None, date(2024, 9, 25), date(2024, 9, 26)]
+    assert table.append(rows) == table.days() == days_in(rows)
+    days = column(table.read(with_day=True), "event_day")
+    assert days == [None, date(2024, 9, 25), date(2024, 9, 26)]
     chosen = table.read({"2024-09-26", "2024-09-27"})
     assert column(chosen, "uid") == ["uid-1"] and len(chosen.inputFiles()) == 1
-    assert column(table.read(event_days(rows.where("timestamp IS NULL"))), "uid") == ["uid-2"]
+    assert column(table.read(days_in(rows.where("timestamp IS NULL"))), "uid") == ["uid-2"]
 
 
 def test_replacing_all_days_empties_stale_ones_and_spares_other_files(spark, tmp_path):
@@ -122,7 +123,17 @@ def test_a_saved_pass_lies_in_the_shared_folder_and_gives_way_to_the_next(spark)
     assert second.files.path.startswith(shared_folder(spark)) and not first.files.exists()
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://master.example:7077", "local-cluster[2,1,512]"])
+def test_discarding_removes_saved_rows_and_spares_results(spark):
+    result = new_folder(spark, "numbers")
+    with save(spark.range(5), "numbers") as brief:
+        brief.rows.write.parquet(result)
+    lasting = save(spark.range(5), "numbers")
+    assert lasting.files.exists() and not brief.files.exists()
+    discard_saved(spark)
+    assert not lasting.files.exists() and spark.read.parquet(result).count() == 5
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://m.example:7077", "local-cluster[2,1,512]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     spark = mock.Mock(**{"conf.get.return_value": None})
     spark.sparkContext.configure_mock(master=master, **{"getCheckpointDir.return_value": None})

@@ -104,7 +104,8 @@ def test_kafka_gets_keyless_messages_and_options_stay_private():
 def test_folder_topic_orders_sends_and_ignores_a_repeated_one(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
     for send_id in ("b-0", "a-1", "b-0"):
-        topic.publish(spark.range(6, numPartitions=2).select(F.lit(send_id).alias("value")), send_id)
+        messages = spark.range(6, numPartitions=2).select(F.lit(send_id).alias("value"))
+        topic.publish(messages, send_id)
     records = topic.read(spark)
     assert records.schema == TOPIC_RECORD
     assert set(tuples(records.select("key", "topic"))) == {(None, "recent_changes")}

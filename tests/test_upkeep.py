@@ -38,7 +38,8 @@ def test_a_second_merge_changes_nothing(spark, tmp_path):
 
 def test_reloading_empties_days_without_records_and_rewrites_no_others(spark, tmp_path):
     times = [after(days=-1), after(), after(days=1), None]
-    target = refill.split_by_day(stored_of(spark, [change(timestamp=t) for t in times]), str(tmp_path))
+    stored = stored_of(spark, [change(timestamp=t) for t in times])
+    target = refill.split_by_day(stored, str(tmp_path))
     others = target.days() - {"2024-09-25", "2024-09-26"}
     untouched = set(target.read(others).inputFiles())
     records = records_of(spark, [message(change(timestamp=t)) for t in times[:2] * 2])
