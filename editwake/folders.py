@@ -47,7 +47,16 @@ class Folder:
         """The names directly inside the folder, sorted."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # Joined in the JVM, because a stream's folder comes to hold many thousands of names.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._location))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder. The target's parent must exist, and the target must not."""
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"could not rename {self.path} to {target.path}")
 
     def add_once(self, name: str, rows: DataFrame) -> None:
         """Write `rows` as the subfolder `name`, unless an earlier attempt already did.
@@ -62,8 +71,7 @@ class Folder:
             return
         pending = self / f"_pending-{uuid.uuid4().hex}"
         rows.write.parquet(pending.path)
-        if not self._files.rename(pending._location, target._location):
-            raise OSError(f"could not rename {pending.path} to {target.path}")
+        pending.move_to(target)
 
 
 class ScratchFolder(Folder):

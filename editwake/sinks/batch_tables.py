@@ -32,7 +32,7 @@ class _BatchFolders:
         self._schema = schema
 
     def numbers(self, kind: str, before: int | None = None) -> list[int]:
-        found = map(int, self._suffixes(f"{kind}="))
+        found = map(int, self.suffixes(f"{kind}="))
         return sorted(number for number in found if before is None or number < before)
 
     def add(self, name: str, rows: DataFrame) -> None:
@@ -48,20 +48,19 @@ class _BatchFolders:
             return no_rows(spark, self._schema)
         return spark.read.schema(self._schema).parquet(*paths)
 
-    def _suffixes(self, prefix: str) -> list[str]:
+    def suffixes(self, prefix: str) -> list[str]:
         names = self._folder.names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def _claim(self) -> None:
         """Refuse a second stream: it would count from 0 again, and its batches pass for replays."""
         stream = current_stream_id(self._folder.spark)
-        if stream is None:
+        claim = self._folder / f"_stream-{stream}"
+        if stream is None or claim.exists():
             return
-        owners = self._suffixes("_stream-")
-        if not owners:
-            (self._folder / f"_stream-{stream}").create()
-        elif stream not in owners:
+        if self.suffixes("_stream-"):
             raise ValueError(f"{self._folder.path} was written under another progress record")
+        claim.create()
 
 
 class AppendTable:
@@ -84,8 +83,9 @@ class AppendTable:
 class UpsertTable:
     """A table with one row per key, to which each batch writes only the rows that it changes.
 
-    Reading takes the newest version of each key. Every `snapshot_every` batches the whole table
-    is written out, and readers start from there, so reading does not slow down with age.
+    Reading takes the newest version of each key. To keep that quick, every `merge_every` batches
+    are merged into one folder, and so are every `merge_every` of those. After n batches a row
+    has been rewritten about log(n) times, and the seed, usually the bulk of the table, never.
     """
 
     def __init__(
@@ -94,23 +94,27 @@ class UpsertTable:
         path: str,
         key: Sequence[str],
         schema: StructType | None = None,
-        snapshot_every: int = 30,
+        merge_every: int = 30,
     ):
+        if merge_every < 2:
+            raise ValueError(f"merge_every must be at least 2, got {merge_every}")
         self._key = list(key)
-        self._snapshot_every = snapshot_every
+        self._merge_every = merge_every
         versioned = struct(**types_of(schema), removed=FLAG, version=LONG) if schema else None
         self._folders = _BatchFolders(spark, path, versioned)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the table has been written up to that batch."""
-        written = self._folders.numbers("batch") + self._folders.numbers("snapshot")
-        return any(number >= batch_id for number in written)
+        return any(number >= batch_id for number in self._folders.numbers("batch"))
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: Column | bool = False) -> None:
         """Write one row per changed key. Where `removed` holds, the key leaves the table."""
-        self._write("batch", rows, batch_id, removed)
-        if len(self._sources(batch_id + 1)) > self._snapshot_every:
-            self._write("snapshot", self.read(batch_id + 1), batch_id, False)
+        versions = rows.withColumns({"removed": F.lit(removed), "version": F.lit(batch_id)})
+        self._folders.add(f"batch={batch_id}", versions)
+        first = self._merged_from(batch_id)
+        if first < batch_id:
+            recent = self._folders.read(self._sources(before=batch_id + 1, first=first))
+            self._folders.add(f"merged={first}-{batch_id}", self._newest(recent))
 
     def read(
         self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
@@ -125,22 +129,33 @@ class UpsertTable:
         if narrow:
             versions = narrow(versions)
         if len(sources) > 1:
-            values = [name for name in versions.columns if name not in self._key]
-            newest = F.max_by(F.struct(*values), "version").alias("newest")
-            versions = versions.groupBy(*self._key).agg(newest).select(*self._key, "newest.*")
+            versions = self._newest(versions)
         return versions.where(~F.col("removed")).drop("removed", "version")
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote, with `removed`, for readers that follow the table."""
         return self._folders.read([f"batch={batch_id}"]).drop("version")
 
-    def _write(self, kind: str, rows: DataFrame, batch_id: int, removed: Column | bool) -> None:
-        versions = rows.withColumns({"removed": F.lit(removed), "version": F.lit(batch_id)})
-        self._folders.add(f"{kind}={batch_id}", versions)
-
-    def _sources(self, before: int | None) -> list[str]:
-        """The latest snapshot, if there is one, and the batches since."""
-        snapshot = self._folders.numbers("snapshot", before)[-1:]
-        batches = self._folders.numbers("batch", before)
-        since = [number for number in batches if not snapshot or number > snapshot[0]]
-        return [f"snapshot={n}" for n in snapshot] + [f"batch={n}" for n in since]
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in versions.columns if name not in self._key]
+        newest = F.max_by(F.struct(*values), "version").alias("newest")
+        return versions.groupBy(*self._key).agg(newest).select(*self._key, "newest.*")
+
+    def _merged_from(self, last: int) -> int:
+        """The first of the batches that are merged once batch `last` is written."""
+        span = 1
+        while last != SEED_BATCH and (last + 1) % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        return last + 1 - span
+
+    def _sources(self, before: int | None, first: int = SEED_BATCH) -> list[str]:
+        """The fewest folders that hold the batches from `first` until `before`."""
+        spans = [(n, n, f"batch={n}") for n in self._folders.numbers("batch")]
+        for name in self._folders.suffixes("merged="):
+            spans.append((*map(int, name.split("-")), f"merged={name}"))
+        sources = []
+        for start, end, name in sorted(spans, key=lambda span: (span[0], -span[1])):
+            if start >= first and (before is None or end < before):
+                sources.append(name)
+                first = end + 1
+        return sources

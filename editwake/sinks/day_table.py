@@ -13,6 +13,7 @@ from editwake.folders import Folder
 from editwake.functions.times import day_of
 from editwake.operators.frames import conform, no_rows
 from editwake.schemas import struct, types_of
+from editwake.workspace import unique_name
 
 EVENT_DAY = "event_day"
 
@@ -48,45 +49,55 @@ class DayTable:
 
     def days(self) -> set[str]:
         """The names of the days that have a subfolder."""
-        names, prefix = Folder(self.spark, self.path).names(), f"{self.day}="
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        prefix = self._subfolder("")
+        return {name.removeprefix(prefix) for name in self._root.names() if name.startswith(prefix)}
 
     def read(self, days: Collection[str] | None = None, with_day: bool = False) -> DataFrame:
         """The rows of all days or of the given ones, in which case no other is even listed."""
         schema = struct(**types_of(self.schema), **{self.day: DateType()})
         present = self.days() if days is None else self.days().intersection(days)
         if present:
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            rows = reader.parquet(*map(self._day_path, sorted(present)))
+            paths = [(self._root / self._subfolder(day)).path for day in sorted(present)]
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         else:
             rows = no_rows(self.spark, schema)
         return rows if with_day else rows.drop(self.day)
 
     def append(self, rows: DataFrame) -> set[str]:
         """Add rows, and return the names of their days."""
-        return self._write(rows, "append")
+        return self._write(rows, self._root)
 
     def replace(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Replace the given days, by default all, with the rows that fall on them.
 
-        A day keeps its old rows until the new ones are completely written. Days that get no
-        new rows are emptied last. Nothing else in the folder is touched.
+        No day changes before all new rows are written. Nothing is deleted: the old days stay in
+        a folder `_replaced_*`, which readers skip, so that a mistaken reload can be undone.
         """
-        chosen = self.days()
+        outdated = self.days()
         if days is not None:
-            chosen &= set(map(str, days))
+            outdated &= set(map(str, days))
             rows = rows.where(day_of(self.time).isin(list(days)))
-        for day in chosen - self._write(rows, "overwrite"):
-            no_rows(self.spark, self.schema).write.parquet(self._day_path(day), mode="overwrite")
-
-    def _write(self, rows: DataFrame, mode: str) -> set[str]:
+        aside = self._root / unique_name("_replaced")
+        written = self._write(rows, aside / "pending")
+        for day in sorted(outdated | written):
+            name = self._subfolder(day)
+            if day in outdated:
+                (self._root / name).move_to(aside / name)
+            if day in written:
+                (aside / "pending" / name).move_to(self._root / name)
+
+    @property
+    def _root(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    def _subfolder(self, day: str) -> str:
+        return f"{self.day}={day}"
+
+    def _write(self, rows: DataFrame, folder: Folder) -> set[str]:
         written = Observation()
         dated = conform(rows, self.schema).withColumn(self.day, day_of(self.time))
         # Rebalancing gathers small days into few files and splits large days over many tasks.
         balanced = dated.hint("rebalance", self.day)
-        writer = balanced.observe(written, F.collect_set(_day_name(self.day)).alias("days")).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, self.day)
+        observed = balanced.observe(written, F.collect_set(_day_name(self.day)).alias("days"))
+        observed.write.parquet(folder.path, "append", partitionBy=self.day)
         return set(written.get["days"])
-
-    def _day_path(self, day: str) -> str:
-        return f"{self.path}/{self.day}={day}"

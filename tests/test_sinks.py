@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from editwake.schemas import DECLARED_CHANGE, LONG, STORED_CHANGE, TEXT, struct
-from editwake.sinks.batch_tables import AppendTable, UpsertTable
+from editwake.sinks.batch_tables import SEED_BATCH, AppendTable, UpsertTable
 from editwake.sinks.catalog import CatalogTable
 from editwake.sinks.day_table import DayTable, days_in, with_neighbours
 from editwake.sinks.jdbc import JdbcTable
@@ -80,6 +80,23 @@ def test_replacing_all_days_empties_stale_ones_and_spares_other_files(spark, tmp
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_replaced_days_are_kept_where_no_reader_sees_them(spark, tmp_path):
+    table = DayTable(spark, str(tmp_path), STORED_CHANGE)
+    table.append(stored_of(spark, [change(uid="old")]))
+    table.replace(table.read().withColumn("uid", F.lit("new")))
+    assert column(spark.read.parquet(str(tmp_path)), "uid") == ["new"]
+    (kept,) = tmp_path.glob("_replaced_*/event_day=*")
+    assert column(spark.read.parquet(str(kept)), "uid") == ["old"]
+
+
+def test_a_replacement_that_fails_changes_no_day(spark, tmp_path):
+    table = DayTable(spark, str(tmp_path), STORED_CHANGE)
+    table.append(stored_of(spark, [change(uid="old")]))
+    with pytest.raises(Exception, match="unreadable"):
+        table.replace(table.read().withColumn("uid", F.raise_error("unreadable")))
+    assert column(table.read(), "uid") == ["old"]
+
+
 def test_neighbours_of_days_at_the_ends_of_months_and_of_the_calendar():
     assert with_neighbours({"2024-03-01"}) == {"2024-02-29", "2024-03-01", "2024-03-02"}
     assert with_neighbours({"0001-01-01"}) == {"0000-12-31", "0001-01-01", "0001-01-02"}
@@ -94,17 +111,20 @@ def test_append_table_ignores_a_replayed_batch(spark, tmp_path):
     assert column(AppendTable(spark, str(tmp_path)).read(), "size") == [0, 1]
 
 
-def test_upsert_table_keeps_the_newest_version_across_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["name"], PAIR, snapshot_every=2)
-    batches = [{"a": 1, "b": 1, "c": 1}, {"a": None, "b": -1}, {"c": -1}, {"b": 4}]
-    for batch_id, sizes in enumerate(batches):
+def test_upsert_table_keeps_the_newest_version_across_merges(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["name"], PAIR, merge_every=2)
+    seed = {"a": 0, "c": 0, "d": 0}
+    batches = [{"a": 1, "b": 1, "c": 1}, {"a": None, "b": -1}, {"c": -1}, {"b": 4}, {"e": 5}]
+    for batch_id, sizes in enumerate([seed, *batches], start=SEED_BATCH):
         for _ in range(2):
             table.upsert(pairs(spark, **sizes), batch_id, removed=F.col("size").eqNullSafe(-1))
-    assert dict(tuples(table.read(before=2))) == {"a": None, "c": 1}
+    assert dict(tuples(table.read(before=2))) == {"a": None, "c": 1, "d": 0}
+    assert dict(tuples(table.read(before=3))) == {"a": None, "d": 0}
     assert tuples(table.changes(2)) == [("c", -1, True)]
     current = UpsertTable(spark, str(tmp_path), ["name"]).read()
-    assert dict(tuples(current)) == {"a": None, "b": 4}
-    assert {Path(path).parent.name for path in current.inputFiles()} == {"snapshot=2", "batch=3"}
+    assert dict(tuples(current)) == {"a": None, "b": 4, "d": 0, "e": 5}
+    folders = {Path(path).parent.name for path in current.inputFiles()}
+    assert folders == {f"batch={SEED_BATCH}", "merged=0-3", "batch=4"}
 
 
 def test_a_batch_table_refuses_a_stream_with_other_progress(spark, tmp_path):
