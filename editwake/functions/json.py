@@ -8,8 +8,6 @@ from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, Struct
 
 from editwake.schemas import FLAG, TEXT, struct, types_of
 
-MISTYPED = "mistyped"
-
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -50,28 +48,35 @@ def parse_object(text: Column, schema: StructType | MapType) -> Column:
 def read_fields(text: Column, schema: StructType) -> Column:
     """Read the fields of one JSON object, where a value of the wrong type nulls its field only.
 
-    The struct has one more field, `mistyped`, which says whether that happened. Keys are
-    case-sensitive and a repeated key counts by its last value. Text that is no complete object
-    gives null. A well-typed object is parsed once; only the others are parsed again.
+    Keys are case-sensitive and a repeated key counts by its last value. Text that is no complete
+    object gives null. A well-typed object is parsed once; only the others are parsed again.
     """
-    kinds = types_of(schema)
-    any_values = struct(
-        **{name: TEXT if kind == TEXT else VariantType() for name, kind in kinds.items()}
-    )
 
-    def salvage(values: Column) -> Column:
-        fields = {name: _if_of_type(values[name], kind) for name, kind in kinds.items()}
-        mistyped = F.lit(False)
-        for name in (name for name, kind in kinds.items() if kind != TEXT):
-            given = values[name].isNotNull() & ~F.is_variant_null(values[name])
-            mistyped |= given & fields[name].isNull()
-        columns = [field.alias(name) for name, field in fields.items()]
-        return F.when(values.isNotNull(), F.struct(*columns, mistyped.alias(MISTYPED)))
-
-    return F.coalesce(
-        _using(parse_object(text, schema), lambda fields: fields.withField(MISTYPED, F.lit(False))),
-        _using(parse_object(text, any_values), salvage),
-    )
+    def well_typed(values: Column) -> Column:
+        fields = (_if_of_type(values[c.name], c.dataType).alias(c.name) for c in schema)
+        return F.when(values.isNotNull(), F.struct(*fields))
+
+    return F.coalesce(parse_object(text, schema), _using(_any_values(text, schema), well_typed))
+
+
+def misfits(text: Column, schema: StructType) -> Column:
+    """Whether the text is no complete JSON object, or has a value that `read_fields` nulls."""
+
+    def any_mistyped(values: Column) -> Column:
+        found = values.isNull()
+        for name, kind in types_of(schema).items():
+            if kind != TEXT:
+                given = values[name].isNotNull() & ~F.is_variant_null(values[name])
+                found |= given & _if_of_type(values[name], kind).isNull()
+        return found
+
+    return _using(_any_values(text, schema), any_mistyped)
+
+
+def _any_values(text: Column, schema: StructType) -> Column:
+    """The object's values under the schema's keys, whatever their types."""
+    lenient = {c.name: TEXT if c.dataType == TEXT else VariantType() for c in schema}
+    return parse_object(text, struct(**lenient))
 
 
 def _if_of_type(value: Column, kind: DataType) -> Column:

@@ -102,5 +102,5 @@ def parse_iso_time(text: Column) -> Column:
 
 def format_iso_time(time: Column | str, keep_fraction: bool = True) -> Column:
     """Write a zone-less UTC time like `2024-09-02T08:05:00Z`."""
-    text = F.translate(_column(time).cast("string"), " ", "T")
+    text = F.replace(_column(time).cast("string"), F.lit(" "), F.lit("T"))
     return F.concat(text if keep_fraction else F.substring_index(text, ".", 1), F.lit("Z"))

@@ -1,17 +1,16 @@
 """From the nested bodies of feed responses to flat rows, without a shuffle or Python."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from editwake.functions.json import parse_object, read_fields
 from editwake.functions.reuse import built_once
-from editwake.operators.changes import is_complete
-from editwake.operators.frames import expand
 from editwake.schemas import FEED_KEYS, MESSAGE, TEXT, struct
 
 
@@ -34,84 +33,96 @@ class FeedLayout:
 RECENT_CHANGES = FeedLayout(("query", "recentchanges"), FEED_KEYS, MESSAGE)
 
 
+def value_at(body: Column, path: Sequence[str], kind: DataType = TEXT) -> Column:
+    """The value that nested keys lead to; null if the body is broken or has no such value."""
+    schema = reduce(lambda inner, key: struct(**{key: inner}), reversed(path), kind)
+    return reduce(operator.getitem, path, parse_object(body, schema))
+
+
 @built_once
-def _entry_list(*path: str) -> Column:
-    """The entries of a response, each as JSON text; null if the body is broken or has no list.
+def _entries(path: tuple[str, ...], schema: StructType, limit: int | None) -> Column:
+    """A body's entries, each as its `values` and, if one of those may be a JSON null, its `keys`.
 
-    Entries stay text so that one odd entry cannot spoil the others, and so that an absent key
-    can be told from one that holds null.
+    Most bodies are parsed in one go. One with a null or a value of the wrong type is read entry
+    by entry, so that an odd entry spoils no other and an absent key differs from a null.
     """
     body = F.col("body")
-    schema = reduce(lambda inner, key: struct(**{key: inner}), reversed(path), ArrayType(TEXT))
-    # A listed string that spells out an object must not pass for one once its quotes are gone.
-    defused = F.when(body.contains('"{'), F.regexp_replace(body, r'([\[,]\s*")\{', "$1 {"))
-    parsed = parse_object(defused.otherwise(body), schema)
-    return reduce(lambda inner, key: inner[key], path, parsed)
 
+    def listed(text: Column, kind: DataType) -> Column:
+        entries = value_at(text, path, ArrayType(kind))
+        return entries if limit is None else F.slice(entries, 1, limit)
 
-@built_once
-def _entry_fields(schema: StructType) -> Column:
-    return read_fields(F.col("entry"), schema)
+    def read_singly(entry: Column) -> Column:
+        text = F.when(entry.startswith("{"), entry)
+        values, keys = read_fields(text, schema), F.json_object_keys(text)
+        return F.struct(values.alias("values"), keys.alias("keys"))
 
+    in_one_go = F.arrays_zip(
+        listed(F.when(~body.contains("null"), body), schema).alias("values"),
+        F.array().cast(ArrayType(ArrayType(TEXT))).alias("keys"),
+    )
+    # A listed string that spells out an object must not pass for one once its quotes are gone.
+    defused = F.when(body.contains('"{'), F.regexp_replace(body, r'([\[,]\s*")\{', "$1 {"))
+    return F.coalesce(in_one_go, F.transform(listed(defused.otherwise(body), TEXT), read_singly))
 
-def list_entries(
-    responses: DataFrame, layout: FeedLayout = RECENT_CHANGES, limit: int | None = None
+
+def read_entries(
+    responses: DataFrame,
+    schema: StructType,
+    limit: int | None = None,
+    path: Sequence[str] = RECENT_CHANGES.list_path,
 ) -> DataFrame:
-    """One row for each of a response's first `limit` entries, with `position` and `entry`.
+    """One row for each of a response's first `limit` entries, with its `position` and values.
 
-    `entry` is null unless it is an object. A response without entries keeps one row of nulls.
+    A response without entries keeps one row of nulls. The column `entry` serves `has_key`.
     """
     if limit is not None and limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
-    entries = _entry_list(*layout.list_path)
-    kept = entries if limit is None else F.slice(entries, 1, limit)
-    listed = responses.select("*", F.posexplode_outer(kept).alias("position", "entry"))
-    return listed.withColumn("entry", F.when(F.col("entry").startswith("{"), F.col("entry")))
+    entries = F.posexplode_outer(_entries(tuple(path), schema, limit))
+    return responses.select("*", entries.alias("position", "entry")).select("*", "entry.values.*")
 
 
-def read_entries(entries: DataFrame, schema: StructType) -> DataFrame:
-    """Append the values that each entry holds under the schema's keys."""
-    return expand(entries, _entry_fields(schema))
+def has_key(key: str) -> Column:
+    """Whether the entry has this key of the schema that it was read by, even with a null."""
+    return F.col(key).isNotNull() | F.array_contains("entry.keys", key).eqNullSafe(True)
 
 
-def absent_keys(layout: FeedLayout = RECENT_CHANGES) -> Column:
-    """The required keys that the entry lacks, in the layout's order; null without an entry."""
-    return F.array_except(F.lit(list(layout.keys)), F.json_object_keys("entry"))
+def is_usable(layout: FeedLayout = RECENT_CHANGES) -> Column:
+    """Whether the entry is an object with every key that a message needs."""
+    return reduce(operator.and_, map(has_key, layout.keys))
 
 
-def flatten(entries: DataFrame, layout: FeedLayout = RECENT_CHANGES) -> DataFrame:
-    """Append each entry's message fields, and `usable`: whether it has every required key."""
-    values = read_entries(entries, layout.entry)
-    # Only an entry with a null value needs a second look at its keys.
-    usable = is_complete(list(layout.keys)) | (F.size(absent_keys(layout)) == 0)
-    return values.select(
-        *entries.columns,
+def flatten(
+    responses: DataFrame, layout: FeedLayout = RECENT_CHANGES, limit: int | None = None
+) -> DataFrame:
+    """Each response's first `limit` entries as message fields, with `position` and `usable`."""
+    return read_entries(responses, layout.entry, limit, layout.list_path).select(
+        *responses.columns,
+        "position",
         *(F.col(key).alias(name) for key, name in layout.keys.items()),
-        F.coalesce(usable, F.lit(False)).alias("usable"),
+        is_usable(layout).alias("usable"),
     )
 
 
 def unusable_responses(responses: DataFrame, layout: FeedLayout = RECENT_CHANGES) -> DataFrame:
     """The responses whose newest entry cannot be published, with `reason` and `detail`."""
-    body, absent = F.col("body"), F.col("absent")
-    unusable = (
-        list_entries(responses, layout, limit=1)
-        .withColumn("absent", absent_keys(layout))
-        .where(~F.size(absent).eqNullSafe(0))
-        .withColumn("top", parse_object(body, struct(error=TEXT)))
-    )
-    no_list = _entry_list(*layout.list_path).isNull()
-    reason = (
-        F.when(body.isNull() | (body == ""), "empty")
-        .when(F.col("top").isNull(), "not_json")
-        .when(no_list & F.array_contains(F.json_object_keys(body), "error"), "api_error")
-        .when(no_list, "no_list")
-        .when(F.col("position").isNull(), "no_changes")
-        .when(absent.isNull(), "bad_entry")
-        .otherwise("missing_keys")
+    body, reason = F.col("body"), F.col("reason")
+    no_list = value_at(body, layout.list_path, ArrayType(TEXT)).isNull()
+    first_fault = (
+        F.when(F.col("entry.values").isNotNull(), "missing_keys")
+        .when(F.col("position").isNotNull(), "bad_entry")
+        .when(body.isNull() | (body == ""), "empty")
+        .when(parse_object(body, struct(error=TEXT)).isNull(), "not_json")
+        .when(~no_list, "no_changes")
+        .when(F.array_contains(F.json_object_keys(body), "error"), "api_error")
+        .otherwise("no_list")
     )
-    error_code = parse_object(F.col("top.error"), struct(code=TEXT))["code"]
-    detail = F.when(F.col("reason") == "api_error", error_code).otherwise(F.array_join(absent, ","))
-    return unusable.withColumn("reason", reason).select(
-        *responses.columns, "reason", detail.alias("detail")
+    absent_keys = F.concat_ws(",", *(F.when(~has_key(key), key) for key in layout.keys))
+    error_code = value_at(body, ("error", "code"))
+    detail = F.when(reason == "missing_keys", absent_keys).when(reason == "api_error", error_code)
+    return (
+        read_entries(responses, layout.entry, 1, layout.list_path)
+        .where(~is_usable(layout))
+        .withColumn("reason", first_fault)
+        .select(*responses.columns, "reason", detail.alias("detail"))
     )

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from editwake.functions.json import MISTYPED, read_fields, utf8_text, write_object
+from editwake.functions.json import misfits, read_fields, utf8_text, write_object
 from editwake.functions.reuse import built_once
 from editwake.functions.times import format_iso_time, parse_iso_time, shifted, to_utc
 from editwake.operators.changes import is_complete, is_too_long
 from editwake.operators.frames import expand
-from editwake.schemas import MESSAGE, PARSED_CHANGE, PLACED_CHANGE, TEXT, struct, types_of
+from editwake.schemas import BYTES, MESSAGE, PARSED_CHANGE, PLACED_CHANGE, TEXT, struct, types_of
 
 # The keys that may hold a message's event time, in order of precedence.
 TIME_KEYS = ("time_stamp", "time")
@@ -41,7 +41,7 @@ def decode(records: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
 
     The record's own time becomes `record_time` and the event time takes the name `timestamp`;
     both are zone-less UTC. A value that is no complete UTF-8 JSON object gives null fields.
-    `time_text` and `mistyped` are kept for `verdict`.
+    `time_text` is kept for `verdict`.
     """
     wire = struct(**types_of(schema) | dict.fromkeys(TIME_KEYS, TEXT))
     envelopes = records.withColumn("record_time", to_utc("timestamp")).drop("timestamp")
@@ -69,12 +69,14 @@ def placed_changes(records: DataFrame) -> DataFrame:
     return decode(records).select(*PLACED_CHANGE.names)
 
 
+@built_once
 def verdict() -> Column:
-    """The first fault of a decoded record, or `accepted`."""
+    """The first fault of a decoded record, or `accepted`. Only faulty values are parsed again."""
+    lacks_field = ~is_complete([*value_fields(), "time_text"])
     return (
         F.when(F.coalesce(F.octet_length("value"), F.lit(0)) == 0, "empty")
-        .when(F.coalesce(MISTYPED, F.lit(True)), "corrupt")
-        .when(~is_complete([*value_fields(), "time_text"]), "missing_field")
+        .when(lacks_field & misfits(utf8_text(F.col("value")), MESSAGE), "corrupt")
+        .when(lacks_field, "missing_field")
         .when(F.col("timestamp").isNull(), "bad_timestamp")
         .when(is_too_long(), "too_long")
         .otherwise("accepted")
@@ -88,7 +90,7 @@ def is_late(allowance: int) -> Column:
 
 def encode(messages: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
     """Each row's message fields as one UTF-8 JSON `value`."""
-    return messages.select(F.encode(write_object(*schema.names), "UTF-8").alias("value"))
+    return messages.select(write_object(*schema.names).cast(BYTES).alias("value"))
 
 
 def encode_changes(changes: DataFrame, keep_fraction: bool = True) -> DataFrame:

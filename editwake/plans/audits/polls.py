@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editwake.functions.times import MILLISECOND, day_of, parse_iso_time, to_utc, whole_units
-from editwake.operators.feed import absent_keys, list_entries, read_entries
+from editwake.operators.feed import RECENT_CHANGES, is_usable, read_entries
 from editwake.operators.running import blocks_by_range, max_before, with_running
-from editwake.schemas import LONG, TEXT, struct
+from editwake.schemas import LONG, TEXT, struct, types_of
 from editwake.sources.tables import read_table
 
 
@@ -16,10 +16,9 @@ def summarize_runs(requests: DataFrame, responses: DataFrame) -> DataFrame:
     The feed numbers its changes in `rcid`, so those between a run's first and last that no poll
     had as its newest entry slipped past.
     """
-    usable = F.size(absent_keys()).eqNullSafe(0)
     outcomes = (
-        read_entries(list_entries(responses, limit=1), struct(rcid=LONG))
-        .select("poll_id", usable.alias("usable"), "rcid")
+        read_entries(responses, struct(rcid=LONG, **types_of(RECENT_CHANGES.entry)), limit=1)
+        .select("poll_id", is_usable().alias("usable"), "rcid")
         .distinct()
         .withColumn("rcid", F.when(F.col("usable"), F.col("rcid")))
     )
@@ -45,7 +44,7 @@ def unlisted_ranges(responses: DataFrame) -> DataFrame:
     Those two times are what a request needs in order to fetch the stretch after all.
     """
     listed = (
-        read_entries(list_entries(responses), struct(rcid=LONG, timestamp=TEXT))
+        read_entries(responses, struct(rcid=LONG, timestamp=TEXT))
         .where(F.col("rcid").isNotNull())
         .groupBy("rcid")
         .agg(F.min(parse_iso_time(F.col("timestamp"))).alias("timestamp"))

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from editwake.functions.json import parse_object
 from editwake.functions.times import day_of, parse_iso_time
-from editwake.operators.feed import (
-    RECENT_CHANGES,
-    FeedLayout,
-    flatten,
-    list_entries,
-    read_entries,
-)
+from editwake.operators.feed import RECENT_CHANGES, FeedLayout, flatten, has_key, read_entries
 from editwake.operators.messages import value_fields, with_event_time
 from editwake.schemas import LONG, TEXT, struct
 from editwake.sinks.catalog import CatalogTable
@@ -37,12 +31,14 @@ _FLAG_COLUMNS = {
     "userhidden": "hidden_changes",
 }
 
+_FLAGGED_ENTRY = struct(rcid=LONG, type=TEXT, timestamp=TEXT, **dict.fromkeys(_FLAG_COLUMNS, TEXT))
+
 
 def listed_changes(
     responses: DataFrame, layout: FeedLayout = RECENT_CHANGES, limit: int | None = None
 ) -> DataFrame:
     """Every usable entry at a position below `limit`, typed, with its poll and position."""
-    usable = flatten(list_entries(responses, layout, limit), layout).where("usable")
+    usable = flatten(responses, layout, limit).where("usable")
     return with_event_time(usable).select(
         "poll_id", "position", *value_fields(layout.message), "timestamp"
     )
@@ -50,8 +46,9 @@ def listed_changes(
 
 def log_events(responses: DataFrame) -> DataFrame:
     """One row per logged move, deletion, block or other action, as the latest poll listed it."""
-    # Few entries are logs, and looking for the key is much cheaper than parsing them all.
-    candidates = list_entries(responses).where(F.col("entry").contains('"logid"'))
+    # Few bodies list a log. Looking for its key, or an escape that may hide it, spares a parse.
+    body = F.col("body")
+    candidates = responses.where(body.contains('"logid"') | body.contains(r"\u006"))
     logs = read_entries(candidates, _LOG_ENTRY).where(
         (F.col("type") == "log") & F.col("logid").isNotNull()
     )
@@ -75,15 +72,14 @@ def log_events(responses: DataFrame) -> DataFrame:
 
 def flag_counts(responses: DataFrame) -> DataFrame:
     """Changes per day and kind, and how many carry each flag. A change is one `rcid`."""
-    entries = read_entries(list_entries(responses), struct(rcid=LONG, type=TEXT, timestamp=TEXT))
-    sightings = entries.select(
+    sightings = read_entries(responses, _FLAGGED_ENTRY).select(
         day_of(parse_iso_time(F.col("timestamp"))).alias("day"),
         F.col("type").alias("change_type"),
         "rcid",
-        F.json_object_keys("entry").alias("keys"),
+        *(has_key(key).alias(key) for key in _FLAG_COLUMNS),
     ).dropna(subset=["day", "change_type", "rcid"])
     changes = sightings.groupBy("day", "change_type", "rcid").agg(
-        *(F.bool_or(F.array_contains("keys", key)).alias(key) for key in _FLAG_COLUMNS)
+        *(F.bool_or(key).alias(key) for key in _FLAG_COLUMNS)
     )
     return changes.groupBy("day", "change_type").agg(
         F.count("*").alias("changes"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from editwake.folders import Folder
-from editwake.operators.feed import RECENT_CHANGES, FeedLayout, flatten, list_entries
+from editwake.operators.feed import RECENT_CHANGES, FeedLayout, flatten
 from editwake.operators.messages import encode, message_values
 from editwake.schemas import FEED_RESPONSE, MESSAGE
 from editwake.sinks.batch_tables import current_stream_id
@@ -76,7 +76,7 @@ def publish_responses(
     """
     usable = F.col("usable")
     counts = Observation()
-    entries = flatten(list_entries(responses.select("body"), layout, limit), layout).observe(
+    entries = flatten(responses.select("body"), layout, limit).observe(
         counts, F.count_if(usable).alias("published"), F.count_if(~usable).alias("skipped")
     )
     topic.publish(encode(entries.where(usable), layout.message), send_id)

@@ -12,11 +12,13 @@ from editwake.operators.joins import HOT_KEY_ROWS_SETTING
 def open_session(folder: Path) -> SparkSession:
     """A local session in a zone with a half-hour offset and daylight saving, to expose any use."""
     spark = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[8]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -4,9 +4,9 @@ import json
 
 import pytest
 
-from editwake.operators.feed import FeedLayout, flatten, list_entries, unusable_responses
-from editwake.plans.ingest.extracts import listed_changes
-from editwake.schemas import LONG, TEXT, struct
+from editwake.operators.feed import FeedLayout, flatten, unusable_responses
+from editwake.plans.ingest.extracts import listed_changes, log_events
+from editwake.schemas import FEED_KEYS, LONG, TEXT, struct
 from tests.support.compare import column, tuples
 from tests.support.rows import NOON, body, entry, responses_of, without
 
@@ -34,6 +34,7 @@ CASES = {
     "text for the list": (json.dumps({"query": {"recentchanges": "[]"}}), "no_list", None),
     "empty list": (body(), "no_changes", None),
     "null entry": (body(None, entry()), "bad_entry", None),
+    "empty text as entry": (body(""), "bad_entry", None),
     "list as entry": (body([entry()]), "bad_entry", None),
     "entry spelled as text": (body(json.dumps(entry())), "bad_entry", None),
     "absent keys": (
@@ -41,6 +42,8 @@ CASES = {
         "missing_keys",
         "user,oldlen",
     ),
+    "no keys": (body({}), "missing_keys", ",".join(FEED_KEYS)),
+    "absent beside null": (body(without(entry(user=None), "type")), "missing_keys", "type"),
     "key in other case": (body(without(entry(User="Ann"), "user")), "missing_keys", "user"),
 }
 
@@ -49,7 +52,7 @@ CASES = {
 def outcomes(spark):
     responses = responses_of(spark, [text for text, _, _ in CASES.values()])
     rejected = {row["poll_id"]: row for row in unusable_responses(responses).collect()}
-    usable = dict(tuples(flatten(list_entries(responses, limit=1)).select("poll_id", "usable")))
+    usable = dict(tuples(flatten(responses, limit=1).select("poll_id", "usable")))
     return {case: (usable[at], rejected.get(at)) for at, case in enumerate(CASES)}
 
 
@@ -84,3 +87,8 @@ def test_another_layout(spark):
     changes = listed_changes(responses_of(spark, [text]), layout)
     assert changes.columns == ["poll_id", "position", "itemId", "timestamp"]
     assert tuples(changes) == [(0, 1, 2, NOON)]
+
+
+def test_a_log_is_found_although_its_key_is_escaped(spark):
+    text = body(entry(type="log", logid=5)).replace("logid", r"l\u006fgid")
+    assert column(log_events(responses_of(spark, [text])), "logid") == [5]

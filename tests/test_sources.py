@@ -25,7 +25,8 @@ def test_every_request_lands_whatever_becomes_of_it(spark, tmp_path):
             raise failure[sent["poll_id"]]
         return {3: 503, 4: 200}[sent["poll_id"]], f"waited {timeout}"
 
-    answers = poll(poll_requests(spark, URL, range(5), 50), str(tmp_path), transport, timeout=2.5)
+    requests = poll_requests(spark.range(5).toDF("poll_id"), URL, changes_per_poll=50)
+    answers = poll(requests, str(tmp_path), transport, timeout=2.5)
     assert tuples(answers.orderBy("poll_id").select("status", "body", "error")) == [
         (None, None, "timeout"),
         (None, None, "broken"),
@@ -40,7 +41,8 @@ def test_every_request_lands_whatever_becomes_of_it(spark, tmp_path):
 
 
 def test_requests_in_flight_are_limited_by_the_number_of_tasks(spark):
-    answers = fetch(poll_requests(spark, URL, range(1_200)), lambda *_: (200, ""), at_once=2)
+    requests = poll_requests(spark.range(1_200).toDF("poll_id"), URL)
+    answers = fetch(requests, lambda *_: (200, ""), at_once=2)
     per_task = column(answers.groupBy(F.spark_partition_id()).count(), "count")
     assert len(per_task) == 2 and sum(per_task) == 1_200
 
