@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editwake.functions.json import json_type, members, utf8_text
@@ -11,6 +11,7 @@ from editwake.functions.times import (
     MILLISECOND,
     SECOND,
     day_of,
+    start_of,
     to_micros,
     to_utc,
     whole_units,
@@ -108,6 +109,39 @@ def _rewinds(commits: DataFrame) -> DataFrame:
     return ordered.groupBy(*TOPIC_PARTITION).agg(F.count_if(set_back).alias("rewinds"))
 
 
+def hourly_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """How many offsets the consumer was behind each partition at the end of each active hour.
+
+    Until its first commit the consumer is behind by the whole retained range. The windows see
+    one row per hour, however large the partition is.
+    """
+
+    def hour(time: str) -> Column:
+        return start_of(to_utc(time), HOUR).alias("hour")
+
+    commit = F.struct("epoch_id", "next_offset").alias("commit")
+    events = records.select(*RECORD_POSITION, hour("timestamp")).unionByName(
+        commits.select(*TOPIC_PARTITION, hour("committed_at"), commit), allowMissingColumns=True
+    )
+    hours = events.groupBy(*TOPIC_PARTITION, "hour").agg(
+        F.count("offset").alias("records"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.max("commit").alias("commit"),
+    )
+    so_far = Window.partitionBy(*TOPIC_PARTITION).orderBy("hour")
+    end, committed = F.max("last_offset").over(so_far) + 1, F.max("commit").over(so_far)
+    read_until = F.greatest(committed["next_offset"], F.min("first_offset").over(so_far))
+    return hours.select(
+        *TOPIC_PARTITION,
+        "hour",
+        "records",
+        end.alias("end_offset"),
+        committed["next_offset"].alias("next_offset"),
+        F.greatest(end - read_until, F.lit(0)).alias("lag"),
+    )
+
+
 def daily_delays(records: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Exact percentiles of the time from event to record, in milliseconds, per record day.
 
@@ -184,6 +218,12 @@ def partition_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog(read_table(spark, data_dir, "topic_records"), commits)
 
 
+def consumer_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when the consumer fell behind the retained topic, and how fast it caught up."""
+    commits = read_table(spark, data_dir, "consumer_commits")
+    return hourly_lag(read_table(spark, data_dir, "topic_records"), commits)
+
+
 def ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long changes took to reach the retained topic."""
     return daily_delays(read_table(spark, data_dir, "topic_records"))

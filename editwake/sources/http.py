@@ -6,7 +6,7 @@ from typing import Any
 from urllib import error, request
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -32,14 +32,13 @@ FEED_PARAMS = {
 _ANSWERS_PER_BATCH = 500
 
 
-def poll_requests(polls: DataFrame, url: str, changes_per_poll: int = 1) -> DataFrame:
+def poll_requests(
+    polls: DataFrame, url: str, changes_per_poll: int = 1, **more_params: Column
+) -> DataFrame:
     """For each `poll_id`, one request for the newest changes of the wiki at `url`."""
-    params = FEED_PARAMS | {"rclimit": str(changes_per_poll)}
-    return polls.select(
-        "poll_id",
-        F.lit(url).alias("url"),
-        F.map_from_arrays(F.lit(list(params)), F.lit(list(params.values()))).alias("params"),
-    )
+    params = FEED_PARAMS | {"rclimit": str(changes_per_poll)} | more_params
+    pairs = (F.lit(part) for pair in params.items() for part in pair)
+    return polls.select("poll_id", F.lit(url).alias("url"), F.create_map(*pairs).alias("params"))
 
 
 def http_transport(user_agent: str = "editwake") -> Transport:

@@ -19,7 +19,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
             database.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:

@@ -3,20 +3,32 @@
 import pytest
 
 from editwake import cli
-from editwake.schemas import FEED_REQUEST, FEED_RESPONSE
+from editwake.cli.options import open_topic
+from editwake.schemas import FEED_REQUEST, FEED_RESPONSE, STORED_CHANGE
+from editwake.sinks.batch_tables import UpsertTable
 from editwake.sinks.catalog import CatalogTable
 from editwake.sinks.jdbc import JdbcTable
 from editwake.sources.tables import read_files
 from editwake.sources.topics import FolderTopic, KafkaTopic
 from tests.support.compare import column
-from tests.support.rows import NOON, body, entry, land, message, record, write_tables
+from tests.support.rows import (
+    NOON,
+    body,
+    change,
+    entry,
+    land,
+    message,
+    record,
+    response,
+    write_tables,
+)
 
 
 @pytest.fixture
 def wiki(monkeypatch):
     """Answers every request with two changes."""
     answer = body(entry(pageid=1), entry(pageid=2))
-    monkeypatch.setattr(cli, "http_transport", lambda agent: lambda *_: (200, answer))
+    monkeypatch.setattr(cli.ingest, "http_transport", lambda agent: lambda *_: (200, answer))
 
 
 def test_polling_goes_on_from_the_recorded_progress(spark, tmp_path, wiki):
@@ -48,6 +60,25 @@ def test_fetch_produce_consume(spark, tmp_path, wiki, capsys):
     assert column(CatalogTable("from_cli", "records").read(spark), "key") == [None] * 4
 
 
+def test_catching_up_reports_its_requests(spark, tmp_path, wiki, capsys):
+    land(tmp_path, [response(body(entry(rcid=9), entry(rcid=1)))], FEED_RESPONSE)
+    cli.main(f"catch_up --url https://wiki.example/api --landing {tmp_path}".split())
+    assert "sent 1 requests" in capsys.readouterr().out
+
+
+def test_following_a_topic_with_a_horizon_and_with_a_seed(spark, tmp_path):
+    land(tmp_path / "stored", [change(uid="a")], STORED_CHANGE)
+    land(tmp_path / "topic", [record(message()), record(message(username="Bo"), 1)])
+    for table, options, names in (
+        ("editors", ["--horizon", "7 days"], ["Ann", "Bo"]),
+        ("newcomers", ["--stored", f"{tmp_path}/stored"], ["Bo"]),
+    ):
+        into = f"{tmp_path}/{table}"
+        places = f"--topic {tmp_path}/topic --into {into} --progress {into}-progress"
+        cli.main([*f"follow {table} {places} --drain".split(), *options])
+        assert column(UpsertTable(spark, into, ["username"]).read(), "username") == names
+
+
 def test_a_folder_job_writes_its_result(spark, awkward_dir, tmp_path):
     cli.main(["stored_column_profile", "--data", awkward_dir, "--out", f"{tmp_path}/profile"])
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 10
@@ -70,4 +101,4 @@ def test_a_folder_job_takes_its_options(spark, tmp_path):
     ],
 )
 def test_topic_addresses(address, topic):
-    assert cli.open_topic(address) == topic
+    assert open_topic(address) == topic

@@ -5,7 +5,7 @@ from importlib.resources import files
 
 import pytest
 
-from editwake.cli import folder_jobs
+from editwake.cli.jobs import folder_jobs
 from editwake.definitions import definition
 from tests.support.compare import assert_matches
 from tests.support.session import as_if_large

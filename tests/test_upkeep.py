@@ -1,13 +1,17 @@
 """What the upkeep jobs leave behind, and that running them again is harmless."""
 
+import json
 from collections import Counter
 from datetime import date
+from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
-from editwake.plans.upkeep import compaction, refill, republish
-from editwake.schemas import CHANGE_FIELDS
+from editwake.plans.ingest.extracts import listed_changes
+from editwake.plans.upkeep import catch_up, compaction, refill, republish, salvage
+from editwake.schemas import CHANGE_FIELDS, FEED_RESPONSE
 from editwake.sinks.day_table import DayTable
+from editwake.sources.tables import read_files
 from editwake.sources.topics import FolderTopic
 from tests.support.compare import column, tuples
 from tests.support.rows import (
@@ -16,10 +20,13 @@ from tests.support.rows import (
     body,
     change,
     entry,
+    land,
     message,
     records_of,
+    response,
     responses_of,
     stored_of,
+    without,
 )
 
 
@@ -88,3 +95,38 @@ def test_republished_changes_are_not_lost_a_second_time(spark, tmp_path):
     for _ in range(2):
         republish.publish_lost(responses, topic.read(spark), topic)
         assert topic.read(spark).count() == 2
+
+
+def test_only_numbers_that_are_beyond_doubt_are_salvaged(spark):
+    recoverable = [message(pageId="7", newsize=120.0), without(message(pageid=7), "pageId")]
+    hopeless = [message(newsize=1.5), message(oldsize=str(2**31)), message(pageId="7", title=None)]
+    found = salvage.salvage(records_of(spark, [*recoverable, *hopeless, message(), "{", None]))
+    assert set(tuples(found.select(*CHANGE_FIELDS))) == {tuple(change().values())}
+    assert dict(tuples(found.select("offset", "repaired"))) == {0: "pageId,newsize", 1: "pageId"}
+
+
+def test_catching_up_pages_through_each_gap_and_resumes_after_a_failure(spark, tmp_path):
+    feed = [entry(change(pageId=n, timestamp=after(seconds=n)), rcid=n) for n in range(12)]
+    land(tmp_path, [response(body(feed[n]), n) for n in (0, 2, 3, 11)], FEED_RESPONSE)
+
+    def run(failing_cursor: str) -> int:
+        def three_at_a_time(sent, timeout):
+            asked = dict(parse_qsl(urlsplit(sent["request_url"]).query))
+            if asked.get("rccontinue") == failing_cursor:
+                raise TimeoutError
+            listed = [e for e in feed[::-1] if asked["rcend"] <= e["timestamp"] <= asked["rcstart"]]
+            start = int(asked.get("rccontinue", 0))
+            more = {"continue": {"rccontinue": str(start + 3)}} if listed[start + 3 :] else {}
+            return 200, json.dumps({"query": {"recentchanges": listed[start : start + 3]}} | more)
+
+        return catch_up.catch_up(spark, "https://wiki.example/api", str(tmp_path), three_at_a_time)
+
+    assert [run(failing_cursor) for failing_cursor in ("6", "none", "none")] == [4, 2, 0]
+    landed = listed_changes(read_files(spark, str(tmp_path), FEED_RESPONSE))
+    assert set(column(landed, "pageId")) == set(range(12))
+
+
+def test_catching_up_ends_although_the_feed_repeats_its_cursor(spark, tmp_path):
+    land(tmp_path, [response(body(entry(rcid=9), entry(rcid=1)))], FEED_RESPONSE)
+    url, stuck = "https://wiki.example/api", json.dumps({"continue": {"rccontinue": "x"}})
+    assert catch_up.catch_up(spark, url, str(tmp_path), lambda *_: (200, stuck)) == 2
