@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from editwake.cli import options
 from editwake.operators.frames import conform
 from editwake.schemas import STORED_CHANGE
-from editwake.streaming import cleaning, dashboards, patrol, seeded, sessions
+from editwake.streaming import bursts, cleaning, dashboards, new_pages, reverts, seeded, sessions
 from editwake.workspace import discard_saved
 
 # Each takes a topic's records, a folder and a `Run`; the seeded ones the stored table before them.
@@ -21,9 +21,9 @@ STREAMS = {
     "distinct_counts": dashboards.track_distinct_counts,
     "health": dashboards.track_health,
     "sessions": sessions.track_sessions,
-    "reverts": patrol.track_reverts,
-    "bursts": patrol.track_bursts,
-    "new_pages": patrol.watch_new_pages,
+    "reverts": reverts.track_reverts,
+    "bursts": bursts.track_bursts,
+    "new_pages": new_pages.watch_new_pages,
     "pages": seeded.track_pages,
     "days": seeded.refresh_days,
     "newcomers": seeded.track_newcomers,

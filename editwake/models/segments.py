@@ -36,10 +36,9 @@ def segment_editors(stored: DataFrame, segments: int = 5, starts: int = 2) -> Da
 
     point = _standardised(editors)
     weighted = points.rows.withColumn("features", point)
-    fits = (
-        KMeans(k=segments, weightCol="count", maxIter=50, tol=0.01, seed=seed).fit(weighted)
-        for seed in range(starts)
-    )
+    # The other solver fails if there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, weightCol="count", maxIter=50, tol=0.01, solver="row")
+    fits = (k_means.fit(weighted, {k_means.seed: seed}) for seed in range(starts))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     levels = [(centre.sum(), number) for number, centre in enumerate(model.clusterCenters())]
     places = F.lit([sorted(levels).index(level) for level in levels])

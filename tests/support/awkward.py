@@ -67,6 +67,7 @@ def _records(draw: random.Random, changes: list[dict]) -> list[dict]:
     variations = [{}] * 30 + [
         {"pageId": "1"}, {"newsize": 1.5}, {"oldsize": 2**31}, {"title": 12}, {"time": "soon"},
         {"time_stamp": "2024-09-25T01:00:00+02:00"}, {"tags": [1], "minor": True, "meta": {}},
+        {"username": "ANN"}, {"username": "Ed", "pageId": 500},
     ]
     rows, offset = [], 0
     for fields in draw.choices(changes, k=len(changes)):

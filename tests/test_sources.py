@@ -77,14 +77,14 @@ def test_http_transport_reads_no_local_files():
 
 def test_kafka_is_read_from_the_earliest_record():
     spark = mock.Mock()
-    KafkaTopic("broker.example:9092", records_per_batch=1_000, min_partitions=64).stream(spark)
+    KafkaTopic("broker.example:9092", records_per_batch=1_000, records_per_task=64).stream(spark)
     assert spark.readStream.load.call_args.kwargs == {
         "format": "kafka",
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "recent_changes",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "1000",
-        "minPartitions": "64",
+        "maxRecordsPerPartition": "64",
     }
 
 
