@@ -14,11 +14,12 @@ from editwake.functions.names import is_anonymous
 from editwake.functions.times import utc_literal
 from editwake.models.classifier import report_quality, train, with_scores
 from editwake.operators.changes import is_complete, size_change
+from editwake.operators.joins import lookup_join
 from editwake.operators.messages import decode
 from editwake.schemas import RECORD_POSITION
 from editwake.sources.tables import read_table, stream_table
 from editwake.streaming.runs import Run
-from editwake.workspace import new_folder, save
+from editwake.workspace import Counted, new_folder, save
 
 FEATURES = ("anonymous", "size_step", "size_kept")
 
@@ -40,26 +41,25 @@ def with_features(edits: DataFrame) -> DataFrame:
     )
 
 
-def verdicts(labels: DataFrame) -> DataFrame:
+def verdicts(labels: DataFrame) -> Counted:
     """The majority verdict `damaging` on each revision that has one; repeated rows vote once."""
     lead = F.count_if("damaging") - F.count_if(~F.col("damaging"))
-    return (
+    decided = (
         labels.distinct()
         .groupBy("revisionId")
         .agg(lead.alias("lead"))
         .where(F.col("lead") != 0)
         .select("revisionId", (F.col("lead") > 0).alias("damaging"))
     )
+    return save(decided, "verdicts")
 
 
-def learn_damage(stored: DataFrame, labels: DataFrame, until: datetime, path: str) -> PipelineModel:
-    """Train on the labelled edits made before `until`, and save the model at `path`."""
+def learn_damage(stored: DataFrame, judged: Counted, until: datetime, path: str) -> PipelineModel:
+    """Train on the `verdicts` on edits made before `until`, and save the model at `path`."""
     edits = stored.where(_is_edit() & (F.col("timestamp") < utc_literal(until)))
+    revisions = with_features(edits).select("revisionId", *FEATURES).distinct()
     examples = (
-        with_features(edits)
-        .select("revisionId", *FEATURES)
-        .distinct()
-        .join(verdicts(labels), "revisionId")
+        lookup_join(revisions, judged, ["revisionId"], keyed_like=edits)
         .groupBy(*FEATURES, "damaging")
         .agg(F.count("*").alias("examples"))
     )
@@ -73,16 +73,16 @@ def score_later_edits(
 
     The `model` and its `quality` on the later labels are saved in `folder`.
     """
-    model = learn_damage(stored, labels, until, f"{folder}/model")
+    judged = verdicts(labels)
+    model = learn_damage(stored, judged, until, f"{folder}/model")
     edits = stored.where(_is_edit() & (F.col("timestamp") >= utc_literal(until)))
     revisions = (
         with_scores(with_features(edits), model)
         .groupBy("pageId", "revisionId")
         .agg(F.max("score").alias("score"))
-        .join(verdicts(labels), "revisionId", "left")
-        .select("pageId", "revisionId", "damaging", "score")
     )
-    scored = save(revisions, "scored_edits").rows
+    labelled = lookup_join(revisions, judged, ["revisionId"], "left", keyed_like=edits)
+    scored = save(labelled.select("pageId", "revisionId", "damaging", "score"), "scored_edits").rows
     report_quality(scored, "damaging", f"{folder}/quality")
     return scored
 
@@ -120,6 +120,7 @@ def stream_damage_scoring(
     """Score the edits of the retained topic, as a stream, with a model of the stored table."""
     folder = new_folder(spark, "damage")
     stored = read_table(spark, data_dir, "stored_changes")
-    learn_damage(stored, read_table(spark, data_dir, "revision_labels"), until, f"{folder}/model")
+    judged = verdicts(read_table(spark, data_dir, "revision_labels"))
+    learn_damage(stored, judged, until, f"{folder}/model")
     records = stream_table(spark, data_dir, "topic_records")
     return score_stream(records, f"{folder}/model", until, f"{folder}/scores", Run.once(spark))

@@ -77,22 +77,24 @@ def byte_flows() -> list[Column]:
     ]
 
 
-def undo_pairs(undoing: DataFrame, undone: DataFrame) -> DataFrame:
-    """The edits of `undoing`, each with the edit of `undone` that it takes back.
+def undoable(edits: DataFrame, *more: str) -> DataFrame:
+    """The edits that changed their page's size, each with the `newsize` that would take it back.
 
-    An edit undoes its parent revision if that is someone else's and changed the page's size,
-    and the edit restores the size from before. The parent is in the `undone_` columns. The
-    join is on the revision, so a busy page spreads over all tasks.
+    Their revision, editor and any `more` fields get the prefix `undone_`.
+    """
+    fields = (F.col(name).alias(f"undone_{name}") for name in ("revisionId", "username", *more))
+    resizing = edits.where(F.col("oldsize") != F.col("newsize"))
+    return resizing.select("pageId", F.col("oldsize").alias("newsize"), *fields)
+
+
+def undo_pairs(edits: DataFrame, parents: DataFrame) -> DataFrame:
+    """The edits that undo one of the `undoable` parents, each with that parent.
+
+    An edit undoes its parent revision if that is someone else's and the edit restores the size
+    from before. The join is on the revision, so a busy page spreads over all tasks.
     """
-    parents = undone.where(F.col("oldsize") != F.col("newsize")).select(
-        "pageId",
-        F.col("revisionId").alias("undone_revisionId"),
-        F.col("oldsize").alias("newsize"),
-        F.col("username").alias("undone_username"),
-        F.col("timestamp").alias("undone_timestamp"),
-    )
     return (
-        undoing.withColumnRenamed("old_revisionId", "undone_revisionId")
+        edits.withColumnRenamed("old_revisionId", "undone_revisionId")
         .join(parents, ["pageId", "undone_revisionId", "newsize"])
         .where(F.col("username") != F.col("undone_username"))
     )

@@ -11,6 +11,7 @@ from editwake.operators.changes import (
     distinct_edits,
     net_bytes,
     undo_pairs,
+    undoable,
 )
 from editwake.operators.joins import lookup_join
 from editwake.sources.tables import read_table
@@ -65,10 +66,10 @@ def _longest_streaks(stored: DataFrame) -> DataFrame:
 
 def mutual_undos(stored: DataFrame, least_undos: int = 2) -> DataFrame:
     """The pairs of editors who each undid the other at least that often on one page."""
-    edits = complete_edits(stored).drop("title", "change_type").distinct()
+    edits = complete_edits(stored).drop("title", "change_type")
     names = ("username", "undone_username")
     undos = (
-        undo_pairs(edits, edits)
+        undo_pairs(edits.drop("oldsize").distinct(), undoable(edits).distinct())
         .groupBy(
             "pageId",
             F.least(*names).alias("editor_a"),

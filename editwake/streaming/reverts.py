@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editwake.functions.times import DAY, HOUR, SECOND, to_micros, whole_units
-from editwake.operators.changes import undo_pairs
+from editwake.operators.changes import undo_pairs, undoable
 from editwake.schemas import CHANGE, LONG, TEXT, UTC_TIME, struct
 from editwake.sinks.day_table import DayTable
 from editwake.sources.tables import stream_table
@@ -34,8 +34,8 @@ def track_reverts(records: DataFrame, folder: str, run: Run, within: int = HOUR)
     def pair_up(arrived: DataFrame, days: set[str], batch_id: int) -> None:
         nearby = history.read(days)
         reverts = (
-            undo_pairs(arrived, nearby)
-            .unionByName(undo_pairs(nearby, arrived))
+            undo_pairs(arrived, undoable(nearby, "timestamp"))
+            .unionByName(undo_pairs(nearby, undoable(arrived, "timestamp")))
             .where(elapsed.between(0, within))
             .withColumns({"undone_at": F.col("timestamp"), "seconds": whole_units(elapsed, SECOND)})
             .select(*REVERT.names)

@@ -63,7 +63,8 @@ def test_streamed_damage_scores_rank_unseen_verdicts(spark, sample_dir):
 
 def test_a_model_without_labels_still_scores_each_record_once(spark, tmp_path):
     model, scores = str(tmp_path / "model"), str(tmp_path / "scores")
-    damage.learn_damage(stored_of(spark, [change()]), frame(spark, [], REVISION_LABEL), CUT, model)
+    no_verdicts = damage.verdicts(frame(spark, [], REVISION_LABEL))
+    damage.learn_damage(stored_of(spark, [change()]), no_verdicts, CUT, model)
     run = Run(str(tmp_path / "progress"), drain=True)
     for offset, sizes in enumerate([(0, 0), (2**31 - 1, -(2**31))]):
         land(tmp_path / "topic", [record(message(oldsize=sizes[0], newsize=sizes[1]), offset)])
