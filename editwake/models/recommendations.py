@@ -10,7 +10,7 @@ from editwake.operators.changes import editor_pages
 from editwake.operators.communities import find_communities
 from editwake.operators.frames import first_per_group
 from editwake.operators.joins import lookup_join
-from editwake.operators.running import blocks_by_range, sum_before, with_running
+from editwake.operators.running import sum_before, with_running
 from editwake.sources.tables import read_table
 from editwake.workspace import Counted, save
 
@@ -55,8 +55,7 @@ def _page_lists(links: Counted, editors: Counted) -> DataFrame:
         in_community, Counted(pages, links.size), ["pageId"], keyed_like=links.rows
     ).unionByName(pages.withColumns({"tier": F.lit(1), "label": F.lit(0), "by_members": F.lit(0)}))
     order = ["by_members", "by_editors", "pageId"]
-    blocks = blocks_by_range(listed, _LIST, order)
-    return with_running(blocks, _LIST, order, place=sum_before(F.lit(1))).select(
+    return with_running(listed, _LIST, order, place=sum_before(F.lit(1))).select(
         *_LIST, "place", "pageId"
     )
 

@@ -14,8 +14,6 @@ from editwake.workspace import save
 
 BLOCK = "block"
 
-_BLOCK_BITS = 14
-
 
 @dataclass(frozen=True)
 class Running:
@@ -37,27 +35,26 @@ def _add(left: Column, right: Column) -> Column:
 
 
 def sum_before(value: Column | str) -> Running:
+    """The sum over the earlier rows; 0 for the first."""
     return Running(value, F.sum, _add)
 
 
 def sum_after(value: Column | str) -> Running:
+    """The sum over the later rows; 0 for the last."""
     return Running(value, F.sum, _add, after=True)
 
 
 def max_before(value: Column | str) -> Running:
+    """The greatest earlier value. Of a struct that starts with the order, it is the last one."""
     return Running(value, F.max, F.greatest)
 
 
 def min_after(value: Column | str) -> Running:
+    """The least later value. Of a struct that starts with the order, it is the next one."""
     return Running(value, F.min, F.least, after=True)
 
 
-def blocks_by_number(rows: DataFrame, number: str) -> DataFrame:
-    """Cut groups into blocks along an integer that is unique in a group and fairly dense."""
-    return rows.withColumn(BLOCK, F.shiftright(number, _BLOCK_BITS))
-
-
-def blocks_by_range(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def in_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut groups into blocks of at most a task's share of rows, however they are distributed.
 
     Most groups stay in one block. The cuts come from a sample, so the result is saved: every
@@ -68,13 +65,13 @@ def blocks_by_range(rows: DataFrame, group: Sequence[str], order: Sequence[str])
 
 
 def with_running(
-    blocks: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Running
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Running
 ) -> DataFrame:
-    """Append the named measures to rows that were cut into blocks.
+    """Append the named measures, each taken within the row's group.
 
     The `group` columns must not be null, and `order` must be unique within a group.
     """
-    block = [*group, BLOCK]
+    blocks, block = in_blocks(rows, group, order), [*group, BLOCK]
     carries = {name: f"{name}_carried" for name in measures}
     totals = blocks.groupBy(*block).agg(
         *(each.aggregate(each.value).alias(name) for name, each in measures.items())
@@ -95,4 +92,4 @@ def with_running(
     combined = {
         name: each.combine(F.col(name), F.col(carries[name])) for name, each in measures.items()
     }
-    return within.join(carried, block, "left").withColumns(combined).drop(*carries.values())
+    return within.join(carried, block, "left").withColumns(combined).drop(BLOCK, *carries.values())

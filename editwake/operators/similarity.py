@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editwake.operators.joins import hot_keys, lookup_join, salted_join
-from editwake.operators.running import BLOCK, blocks_by_range, sum_after, sum_before, with_running
+from editwake.operators.running import sum_after, sum_before, with_running
 from editwake.workspace import save
 
 
@@ -60,11 +60,13 @@ def _rarest_first(members: DataFrame, least_size: int) -> DataFrame:
     """Each shared item of a large enough set, with the set's size and the items left from it on."""
     members = save(members, "members").rows
     frequencies = save(members.groupBy("item").count(), "frequencies")
-    order = ["count", "item"]
-    blocks = blocks_by_range(lookup_join(members, frequencies, ["item"]), ["owner"], order)
     placed = with_running(
-        blocks, ["owner"], order, before=sum_before(F.lit(1)), after=sum_after(F.lit(1))
-    ).drop(BLOCK)
+        lookup_join(members, frequencies, ["item"]),
+        ["owner"],
+        ["count", "item"],
+        before=sum_before(F.lit(1)),
+        after=sum_after(F.lit(1)),
+    )
     left = F.col("after") + 1
     size = F.col("before") + left
     return placed.where((size >= least_size) & (F.col("count") > 1)).select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from editwake.functions.times import MILLISECOND, day_of, parse_iso_time, to_utc, whole_units
 from editwake.operators.feed import RECENT_CHANGES, is_usable, read_entries
-from editwake.operators.running import blocks_by_range, max_before, with_running
+from editwake.operators.running import max_before, with_running
 from editwake.schemas import LONG, TEXT, struct, types_of
 from editwake.sources.tables import read_table
 
@@ -49,8 +49,7 @@ def unlisted_ranges(responses: DataFrame) -> DataFrame:
         .groupBy("rcid")
         .agg(F.min(parse_iso_time(F.col("timestamp"))).alias("timestamp"))
     )
-    blocks = blocks_by_range(listed, [], ["rcid"])
-    ordered = with_running(blocks, [], ["rcid"], before=max_before(F.struct("rcid", "timestamp")))
+    ordered = with_running(listed, [], ["rcid"], before=max_before(F.struct("rcid", "timestamp")))
     first, last = F.col("before.rcid") + 1, F.col("rcid") - 1
     return ordered.where(first <= last).select(
         first.alias("first_rcid"),

@@ -9,7 +9,7 @@ from editwake.operators.calendar import DAYS_PER_WEEK, HOURS_PER_DAY, fill_hours
 from editwake.operators.changes import complete_changes, complete_edits, distinct_edits
 from editwake.operators.joins import lookup_join
 from editwake.operators.messages import decode
-from editwake.operators.running import blocks_by_range, max_before, with_running
+from editwake.operators.running import max_before, with_running
 from editwake.schemas import CHANGE_FIELDS, LENGTH_LIMITS, LONG, TEXT, UTC_TIME
 from editwake.sources.tables import read_table
 from editwake.workspace import save
@@ -101,10 +101,7 @@ def missing_revisions(stored: DataFrame) -> DataFrame:
     )
     known, revision = F.col("known"), F.col("revision")
     ordered = with_running(
-        blocks_by_range(revisions, ["pageId"], ["revision"]),
-        ["pageId"],
-        ["revision"],
-        known_before=max_before(F.when(known, revision)),
+        revisions, ["pageId"], ["revision"], known_before=max_before(F.when(known, revision))
     )
     return ordered.where(~known & (revision > 0) & F.col("known_before").isNotNull()).select(
         "pageId", revision.alias("missing_revisionId"), "known_before", "needed_by", "noticed_at"

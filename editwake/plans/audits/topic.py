@@ -18,13 +18,7 @@ from editwake.functions.times import (
 )
 from editwake.operators.joins import lookup_join
 from editwake.operators.messages import TIME_KEYS, event_times
-from editwake.operators.running import (
-    blocks_by_number,
-    max_before,
-    sum_after,
-    sum_before,
-    with_running,
-)
+from editwake.operators.running import max_before, sum_after, sum_before, with_running
 from editwake.plans.ingest.handover import is_unread, last_commits
 from editwake.schemas import MESSAGE, RECORD_POSITION, TEXT, TOPIC_PARTITION, types_of
 from editwake.sources.tables import read_table
@@ -75,12 +69,7 @@ def backlog(records: DataFrame, commits: DataFrame) -> DataFrame:
             F.min(F.when(is_unread(), F.col("timestamp"))).alias("oldest_waiting"),
         )
     )
-    words = with_running(
-        blocks_by_number(save(words, "offset_words").rows, "word"),
-        TOPIC_PARTITION,
-        ["word"],
-        offset_before=max_before("last_offset"),
-    )
+    words = with_running(words, TOPIC_PARTITION, ["word"], offset_before=max_before("last_offset"))
     zero_runs = F.split(F.btrim(F.bin("bits"), F.lit("0")), "1")
     gap = F.greatest(
         F.length(F.array_max(zero_runs)), F.col("first_offset") - F.col("offset_before") - 1
@@ -99,12 +88,8 @@ def backlog(records: DataFrame, commits: DataFrame) -> DataFrame:
 
 def _rewinds(commits: DataFrame) -> DataFrame:
     once = commits.select(*TOPIC_PARTITION, "epoch_id", "next_offset").distinct()
-    ordered = with_running(
-        blocks_by_number(once, "epoch_id"),
-        TOPIC_PARTITION,
-        ["epoch_id"],
-        previous=max_before(F.struct("epoch_id", "next_offset")),
-    )
+    previous = max_before(F.struct("epoch_id", "next_offset"))
+    ordered = with_running(once, TOPIC_PARTITION, ["epoch_id"], previous=previous)
     set_back = F.col("next_offset") < F.col("previous.next_offset")
     return ordered.groupBy(*TOPIC_PARTITION).agg(F.count_if(set_back).alias("rewinds"))
 
@@ -156,11 +141,7 @@ def daily_delays(records: DataFrame, percents: Sequence[int] = (50, 95, 99)) ->
         .count()
     )
     ranked = with_running(
-        blocks_by_number(save(histogram, "delays").rows, "delay"),
-        ["day"],
-        ["delay"],
-        shorter=sum_before(count),
-        longer=sum_after(count),
+        histogram, ["day"], ["delay"], shorter=sum_before(count), longer=sum_after(count)
     )
     covered = F.col("shorter") + count
 
@@ -185,12 +166,9 @@ def lateness_losses(
     A record is as late as its event time is behind the newest one at an earlier offset.
     """
     timed = event_times(records).select(*RECORD_POSITION, to_micros("timestamp").alias("micros"))
-    ordered = with_running(
-        blocks_by_number(save(timed, "event_times").rows, "offset"),
-        TOPIC_PARTITION,
-        ["offset"],
-        newest=max_before("micros"),
-    )
+    # Cutting rows into blocks reads them twice, and they should be decoded only once.
+    timed = save(timed, "event_times").rows
+    ordered = with_running(timed, TOPIC_PARTITION, ["offset"], newest=max_before("micros"))
     lateness = F.col("newest") - F.col("micros")
     losses = [
         F.struct(

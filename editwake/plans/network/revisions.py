@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from editwake.operators.changes import complete_edits
 from editwake.operators.graphs import climb_to_roots
 from editwake.operators.joins import lookup_join
-from editwake.operators.running import BLOCK, blocks_by_range
+from editwake.operators.running import BLOCK, in_blocks
 from editwake.sources.tables import read_table
 from editwake.workspace import Counted, save
 
@@ -51,7 +51,7 @@ def _in_runs(stored: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("is_head"), F.col(name))).over(so_far)
 
     return (
-        blocks_by_range(revisions, ["pageId"], ["revisionId"])
+        in_blocks(revisions, ["pageId"], ["revisionId"])
         .withColumns({"is_head": is_head, "place": F.row_number().over(in_block)})
         .select(
             *revisions.columns,

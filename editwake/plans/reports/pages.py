@@ -8,14 +8,7 @@ from editwake.operators.calendar import DAYS_PER_WEEK
 from editwake.operators.changes import complete_edits, distinct_edits, net_bytes
 from editwake.operators.frames import first_per_group
 from editwake.operators.joins import lookup_join
-from editwake.operators.running import (
-    blocks_by_range,
-    max_before,
-    min_after,
-    sum_after,
-    sum_before,
-    with_running,
-)
+from editwake.operators.running import max_before, min_after, sum_after, sum_before, with_running
 from editwake.sources.tables import read_table
 from editwake.workspace import save
 
@@ -82,9 +75,8 @@ def title_periods(stored: DataFrame) -> DataFrame:
 def _ordered_periods(edits: DataFrame) -> DataFrame:
     """The runs of equal titles among each page's distinct edits."""
     page, order = ["pageId"], ["timestamp", "revisionId", "title"]
-    steps = edits.groupBy(*page, *order).count()
     steps = with_running(
-        blocks_by_range(steps, page, order),
+        edits.groupBy(*page, *order).count(),
         page,
         order,
         previous=max_before(F.struct(*order)),
@@ -96,7 +88,7 @@ def _ordered_periods(edits: DataFrame) -> DataFrame:
         .drop("previous", "count", "later_edits")
     )
     periods = with_running(
-        save(renamings, "renamings").rows,
+        renamings,
         page,
         order,
         earlier_versions=sum_before(F.lit(1)),

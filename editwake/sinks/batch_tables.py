@@ -31,9 +31,8 @@ class _BatchFolders:
         self._folder = Folder(spark, path)
         self._schema = schema
 
-    def numbers(self, kind: str, before: int | None = None) -> list[int]:
-        found = map(int, self.suffixes(f"{kind}="))
-        return sorted(number for number in found if before is None or number < before)
+    def batches(self) -> list[int]:
+        return sorted(map(int, self.suffixes("batch=")))
 
     def add(self, name: str, rows: DataFrame) -> None:
         self._claim()
@@ -72,9 +71,8 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self._folders.add(f"batch={batch_id}", rows)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those that were there when batch `before` first started."""
-        return self._folders.read([f"batch={n}" for n in self._folders.numbers("batch", before)])
+    def read(self) -> DataFrame:
+        return self._folders.read(["batch=*"] if self._folders.batches() else [])
 
     def read_batch(self, batch_id: int) -> DataFrame:
         return self._folders.read([f"batch={batch_id}"])
@@ -105,7 +103,7 @@ class UpsertTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the table has been written up to that batch."""
-        return any(number >= batch_id for number in self._folders.numbers("batch"))
+        return any(number >= batch_id for number in self._folders.batches())
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: Column | bool = False) -> None:
         """Write one row per changed key. Where `removed` holds, the key leaves the table."""
@@ -150,7 +148,7 @@ class UpsertTable:
 
     def _sources(self, before: int | None, first: int = SEED_BATCH) -> list[str]:
         """The fewest folders that hold the batches from `first` until `before`."""
-        spans = [(n, n, f"batch={n}") for n in self._folders.numbers("batch")]
+        spans = [(n, n, f"batch={n}") for n in self._folders.batches()]
         for name in self._folders.suffixes("merged="):
             spans.append((*map(int, name.split("-")), f"merged={name}"))
         sources = []

@@ -54,21 +54,18 @@ def test_only_a_small_lookup_table_is_marked_for_broadcast(spark):
         assert is_marked(10) and not is_marked(11)
 
 
-@pytest.mark.parametrize("by_range", [True, False])
-def test_running_values_carry_across_blocks(spark, by_range):
+@pytest.mark.parametrize("reach", [100, 10**18], ids=["dense", "sparse"])
+def test_running_values_carry_across_blocks(spark, reach):
     draw = random.Random(2)
-    places = draw.sample(range(-100_000, 100_000), k=200)
+    places = draw.sample(range(-reach, reach), k=200)
     rows = [(draw.choice("aaaabc"), at, draw.choice([None, draw.randint(-9, 9)])) for at in places]
     table = table_of(spark, rows, "name STRING, at LONG, value LONG")
     with as_if_large(spark):
-        blocks = (
-            running.blocks_by_range(table, ["name"], ["at"])
-            if by_range
-            else running.blocks_by_number(table, "at")
-        )
+        blocks = running.in_blocks(table, ["name"], ["at"])
+        assert len(set(column(blocks, running.BLOCK))) == 8
         assert largest_share(blocks, F.struct("name", running.BLOCK)) < 0.2
         result = running.with_running(
-            blocks,
+            table,
             ["name"],
             ["at"],
             sum_before=running.sum_before("value"),
@@ -76,7 +73,7 @@ def test_running_values_carry_across_blocks(spark, by_range):
             max_before=running.max_before("value"),
             min_after=running.min_after("value"),
         )
-        actual = tuples(result.drop(running.BLOCK).select("name", "at", *result.columns[-4:]))
+        actual = tuples(result.select("name", "at", *result.columns[-4:]))
 
     def expected(name, at):
         known = [(place, v) for other, place, v in rows if other == name and v is not None]

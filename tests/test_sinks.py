@@ -107,7 +107,7 @@ def test_append_table_ignores_a_replayed_batch(spark, tmp_path):
     assert table.read().isEmpty()
     for batch_id in (0, 1, 1):
         table.append(pairs(spark, a=batch_id), batch_id)
-    assert column(table.read(before=1), "size") == [0]
+    assert column(table.read_batch(0), "size") == [0]
     assert column(AppendTable(spark, str(tmp_path)).read(), "size") == [0, 1]
 
 
