@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 import editwake
-from editwake.cli import ingest, jobs, streams
+from editwake.cli import ingest, jobs, streams, upkeep
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="editwake", description=editwake.__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for group in (ingest, streams, jobs):
+    for group in (ingest, streams, upkeep, jobs):
         group.add_commands(commands)
     return parser
 

@@ -6,7 +6,10 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from pathlib import Path
 
-from editwake.schemas import TOPIC_NAME
+from pyspark.sql import DataFrame, SparkSession
+
+from editwake.operators.frames import conform
+from editwake.schemas import STORED_CHANGE, TOPIC_NAME
 from editwake.sinks.catalog import CatalogTable
 from editwake.sinks.jdbc import JdbcTable
 from editwake.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -70,3 +73,11 @@ def table_of(args: Namespace) -> CatalogTable | JdbcTable:
         return JdbcTable(args.jdbc_url, args.table, args.rows_per_write, args.connections, options)
     database, _, name = args.table.rpartition(".")
     return CatalogTable(database or "default", name, args.location)
+
+
+def add_stored_option(command: ArgumentParser) -> None:
+    command.add_argument("--stored", required=True, help="Parquet with the stored changes")
+
+
+def stored_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    return conform(spark.read.parquet(args.stored), STORED_CHANGE)

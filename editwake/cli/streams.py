@@ -6,8 +6,6 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from editwake.cli import options
-from editwake.operators.frames import conform
-from editwake.schemas import STORED_CHANGE
 from editwake.streaming import bursts, cleaning, dashboards, new_pages, reverts, seeded, sessions
 from editwake.workspace import discard_saved
 
@@ -34,7 +32,7 @@ def follow_command(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from a topic."""
     inputs = [options.topic_of(args).stream(spark)]
     if "stored" in args:
-        inputs.insert(0, conform(spark.read.parquet(args.stored), STORED_CHANGE))
+        inputs.insert(0, options.stored_of(spark, args))
     limits = {"horizon": args.horizon} if "horizon" in args else {}
     args.stream(*inputs, args.into, options.run_of(args), **limits)
     discard_saved(spark)
@@ -50,6 +48,6 @@ def add_commands(commands) -> None:
         options.add_run_options(command)
         parameters = inspect.signature(stream).parameters
         if "stored" in parameters:
-            command.add_argument("--stored", required=True, help="Parquet with the stored changes")
+            options.add_stored_option(command)
         if "horizon" in parameters:
             command.add_argument("--horizon", help="forget changes after this long, e.g. '7 days'")

@@ -1,6 +1,7 @@
 """Joins against lookup tables that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +39,17 @@ def matching(table: DataFrame, batch: Counted, key: str) -> DataFrame:
     return table.join(broadcast_if_small(keys), key, "left_semi")
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[int, ...]:
     """Hashes of the keys that would overload a task.
 
     They are found in a sample and only steer where rows are sent, never which rows match.
     """
-    hot_rows = _setting(rows, HOT_KEY_ROWS_SETTING)
+    return _busiest_keys(rows, tuple(key), _setting(rows, HOT_KEY_ROWS_SETTING))
+
+
+@lru_cache(maxsize=8)
+def _busiest_keys(rows: DataFrame, key: tuple[str, ...], hot_rows: int) -> tuple[int, ...]:
+    """The answer is remembered, because a loop joins the same rows in every pass."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     busiest = (
         rows.select(F.xxhash64(*key).alias("hash"))
@@ -54,7 +60,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
         .orderBy(F.desc("count"))
         .limit(_MOST_HOT_KEYS)
     )
-    return [row["hash"] for row in busiest.collect()]
+    return tuple(row["hash"] for row in busiest.collect())
 
 
 def salted_join(

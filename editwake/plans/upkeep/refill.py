@@ -62,7 +62,7 @@ def reload(records: DataFrame, target: DayTable, first_day: date, last_day: date
     """Replace the days from first to last with the topic's changes, even where it has none."""
     if last_day < first_day:
         raise ValueError(f"the last day, {last_day}, is before the first, {first_day}")
-    days = [first_day + timedelta(step) for step in range((last_day - first_day).days + 1)]
+    days = [str(first_day + timedelta(step)) for step in range((last_day - first_day).days + 1)]
     target.replace(_topic_changes(records), days)
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,7 +22,7 @@ _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 def days_in(rows: DataFrame, time: Column | str = "timestamp") -> set[str]:
     """The names of the days on which the rows fall. The calendar bounds their number."""
     days = rows.select(day_of(time).alias("day")).distinct()
-    return {name for (name,) in days.select(_day_name("day")).collect()}
+    return {name for (name,) in days.select(_day_name(F.col("day"))).collect()}
 
 
 def with_neighbours(days: set[str]) -> set[str]:
@@ -32,9 +31,9 @@ def with_neighbours(days: set[str]) -> set[str]:
     return days | {str(day + step) for day in dated for step in (-1, 1)}
 
 
-def _day_name(day: str) -> Column:
+def _day_name(day: Column) -> Column:
     """Days are handled as text, since a wrong date can lie outside the years that Python has."""
-    return F.coalesce(F.col(day).cast("string"), F.lit(_NO_DAY))
+    return F.coalesce(day.cast("string"), F.lit(_NO_DAY))
 
 
 @dataclass(frozen=True)
@@ -67,16 +66,16 @@ class DayTable:
         """Add rows, and return the names of their days."""
         return self._write(rows, self._root)
 
-    def replace(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
-        """Replace the given days, by default all, with the rows that fall on them.
+    def replace(self, rows: DataFrame, days: Collection[str] | None = None) -> None:
+        """Replace the named days, by default all, with the rows that fall on them.
 
         No day changes before all new rows are written. Nothing is deleted: the old days stay in
         a folder `_replaced_*`, which readers skip, so that a mistaken reload can be undone.
         """
         outdated = self.days()
         if days is not None:
-            outdated &= set(map(str, days))
-            rows = rows.where(day_of(self.time).isin(list(days)))
+            outdated &= set(days)
+            rows = rows.where(_day_name(day_of(self.time)).isin(list(days)))
         aside = self._root / unique_name("_replaced")
         written = self._write(rows, aside / "pending")
         for day in sorted(outdated | written):
@@ -98,6 +97,6 @@ class DayTable:
         dated = conform(rows, self.schema).withColumn(self.day, day_of(self.time))
         # Rebalancing gathers small days into few files and splits large days over many tasks.
         balanced = dated.hint("rebalance", self.day)
-        observed = balanced.observe(written, F.collect_set(_day_name(self.day)).alias("days"))
-        observed.write.parquet(folder.path, "append", partitionBy=self.day)
+        days = F.collect_set(_day_name(F.col(self.day))).alias("days")
+        balanced.observe(written, days).write.parquet(folder.path, "append", partitionBy=self.day)
         return set(written.get["days"])

@@ -15,7 +15,7 @@ from editwake.operators.joins import lookup_join, matching
 from editwake.operators.messages import decode
 from editwake.schemas import WIDE_CHANGE
 from editwake.sinks.batch_tables import SEED_BATCH, UpsertTable
-from editwake.sinks.day_table import DayTable
+from editwake.sinks.day_table import DayTable, days_in
 from editwake.sources.tables import read_table, stream_table
 from editwake.streaming.runs import Run
 from editwake.workspace import Counted, new_folder, save
@@ -81,21 +81,25 @@ def summarize_days(rows: DataFrame) -> DataFrame:
 def refresh_days(stored: DataFrame, records: DataFrame, folder: str, run: Run) -> UpsertTable:
     """Keep `summarize_days` of the table and the topic together, by `day` and `change_type`.
 
-    Exact distinct counts cannot be added up, so the changes are kept split by day, and a batch
-    summarises again just the days that it touches.
+    Exact distinct counts cannot be added up, so changes are kept split by day, and a batch
+    summarises again just the days that it touches. A stored day is copied out of the table
+    when the stream first touches it; most never are.
     """
     spark = stored.sparkSession
-    changes = DayTable(spark, f"{folder}/changes", WIDE_CHANGE)
+    copied, streamed = (DayTable(spark, f"{folder}/{n}", WIDE_CHANGE) for n in ("stored", "topic"))
     seed = summarize_days(stored)
     summary = UpsertTable(spark, f"{folder}/summary", ["day", "change_type"], seed.schema)
     if not summary.has_batch(SEED_BATCH):
-        changes.append(complete_changes(stored))
         summary.upsert(seed, SEED_BATCH)
+    stored_days = days_in(summary.changes(SEED_BATCH), "day")
 
     def refresh(arrived: DataFrame, batch_id: int) -> None:
-        if not summary.has_batch(batch_id):
-            touched_days = changes.append(arrived)
-            summary.upsert(summarize_days(changes.read(touched_days)), batch_id)
+        if summary.has_batch(batch_id):
+            return
+        days = streamed.append(arrived)
+        if first_touched := (days & stored_days) - copied.days():
+            copied.replace(complete_changes(stored), first_touched)
+        summary.upsert(summarize_days(copied.read(days).union(streamed.read(days))), batch_id)
 
     run.each_batch(complete_changes(decode(records)), refresh)
     return summary

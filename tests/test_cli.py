@@ -79,6 +79,22 @@ def test_following_a_topic_with_a_horizon_and_with_a_seed(spark, tmp_path):
         assert column(UpsertTable(spark, into, ["username"]).read(), "username") == names
 
 
+def test_compact_merge_republish_backfill_reload(spark, tmp_path):
+    land(tmp_path / "stored", [change(pageId=1, uid=uid) for uid in "ab"], STORED_CHANGE)
+    land(tmp_path / "topic", [record(message(pageId=2))])
+    table, days = f"{tmp_path}/table", "--first-day 2024-09-25 --last-day 2024-09-25"
+
+    def pages_after(command: str, into: str = table) -> list[int]:
+        cli.main(f"{command} --into {into}".split())
+        return column(spark.read.parquet(into), "pageId")
+
+    assert pages_after(f"compact --stored {tmp_path}/stored") == [1]
+    assert pages_after(f"merge --topic {tmp_path}/topic") == [1, 2]
+    cli.main(f"republish --stored {table} --topic {tmp_path}/again".split())
+    assert pages_after(f"backfill --topic {tmp_path}/again", f"{tmp_path}/copy") == [1, 2]
+    assert pages_after(f"reload --topic {tmp_path}/topic {days}") == [2]
+
+
 def test_a_folder_job_writes_its_result(spark, awkward_dir, tmp_path):
     cli.main(["stored_column_profile", "--data", awkward_dir, "--out", f"{tmp_path}/profile"])
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 10
