@@ -60,7 +60,7 @@ def utc_literal(moment: datetime) -> Column:
     return F.lit(clock.isoformat()).cast(UTC_TIME)
 
 
-def shifted(time: Column | str, micros: int) -> Column:
+def shifted(time: Column | str, micros: Column | int) -> Column:
     """`time` moved by a number of microseconds."""
     return F.timestamp_add("MICROSECOND", F.lit(micros), time)
 

@@ -51,8 +51,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the `TABLES` of a data folder."""
     return read_files(spark, table_path(data_dir, name), TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the `TABLES` of a data folder, as a stream."""
     return stream_files(spark, table_path(data_dir, name), TABLES[name])

@@ -23,6 +23,9 @@ from editwake.streaming.runs import Run
 from editwake.streaming.state import INSTANT, first_copies, keep_current
 from editwake.workspace import new_folder
 
+# The time between the starts of two hour-long windows.
+_SLIDE = 15 * MINUTE
+
 
 def track_minutes(
     records: DataFrame, path: str, run: Run, horizon: str | None = None
@@ -64,29 +67,15 @@ def track_hot_pages(
     would grow with a page's crowd. So every edit also yields a visit of its editor to each of
     its windows; with repeats removed, the editors are a plain count of visits.
     """
-    step = 15 * MINUTE
-    edits = complete_edits(decode(records))
-    is_visit = F.col("steps_ahead") > 0
-    # A visit is timed at its window's last moment, so that it outlives the window's edits.
-    closing = F.timestamp_add(
-        "MICROSECOND", F.col("steps_ahead").cast("long") * step - 1, start_of("timestamp", step)
-    )
-    shared = ["pageId", "username", "timestamp"]
-    facts = edits.withColumn("steps_ahead", F.explode(F.lit(list(range(HOUR // step + 1))))).select(
-        "pageId",
-        "username",
-        F.when(is_visit, closing).otherwise(F.col("timestamp")).alias("timestamp"),
-        is_visit.alias("is_visit"),
-        *(F.when(~is_visit, F.col(name)).alias(name) for name in edits.drop(*shared).columns),
-    )
+    is_visit = F.col("is_visit")
     windows = (
-        first_copies(facts, horizon)
-        .withColumn("window", F.window(INSTANT, "1 hour", f"{step} microseconds"))
-        .where(~F.col("is_visit") | (to_utc("window.end") == shifted("timestamp", 1)))
+        first_copies(_with_visits(complete_edits(decode(records))), horizon)
+        .withColumn("window", F.window(INSTANT, "1 hour", f"{_SLIDE} microseconds"))
+        .where(~is_visit | (to_utc("window.end") == shifted("timestamp", 1)))
         .groupBy("window", "pageId")
         .agg(
-            F.count_if(~F.col("is_visit")).alias("edits"),
-            F.count_if("is_visit").alias("editors"),
+            F.count_if(~is_visit).alias("edits"),
+            F.count_if(is_visit).alias("editors"),
             net_bytes(),
         )
         .where(F.col("editors") >= least_editors)
@@ -96,6 +85,24 @@ def track_hot_pages(
     return keep_current(windows, ["window_start", "pageId"], path, run)
 
 
+def _with_visits(edits: DataFrame) -> DataFrame:
+    """Each edit, and for each of its windows a row that has only page, editor and a time.
+
+    That time is the window's last moment, so that a visit outlives the window's edits in state.
+    """
+    slides = F.col("slides_ahead")
+    is_visit = slides > 0
+    closing = shifted(start_of("timestamp", _SLIDE), slides.cast("long") * _SLIDE - 1)
+    details = edits.drop("pageId", "username", "timestamp").columns
+    return edits.withColumn("slides_ahead", F.explode(F.lit([*range(HOUR // _SLIDE + 1)]))).select(
+        "pageId",
+        "username",
+        F.when(is_visit, closing).otherwise(F.col("timestamp")).alias("timestamp"),
+        is_visit.alias("is_visit"),
+        *(F.when(~is_visit, F.col(name)).alias(name) for name in details),
+    )
+
+
 def track_distinct_counts(records: DataFrame, path: str, run: Run) -> UpsertTable:
     """Keep estimates of the distinct editors and pages per `hour`, from two sketches an hour."""
     hours = (

@@ -71,6 +71,14 @@ def test_the_consumer_stores_each_record_once_over_restarts_and_a_crash(spark, t
     assert not spark.streams.active
 
 
+def test_ids_differ_from_batch_to_batch(spark, topic, run, send):
+    target = CatalogTable.in_new_database(spark, "changes")
+    for page in range(3):
+        send(page)
+    consumer.consume(spark, replace(topic, files_per_batch=1), target, run)
+    assert len(set(column(target.read(spark), "uid"))) == 3
+
+
 def test_the_consumer_streams_into_a_database(spark, tmp_path, topic, run, send):
     target = JdbcTable(f"jdbc:derby:{tmp_path}/db;create=true", "changes")
     for page in (1, 2):
