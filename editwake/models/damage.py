@@ -15,6 +15,7 @@ from editwake.functions.times import utc_literal
 from editwake.models.classifier import report_quality, train, with_scores
 from editwake.operators.changes import is_complete, size_change
 from editwake.operators.joins import lookup_join
+from editwake.operators.labels import verdicts
 from editwake.operators.messages import decode
 from editwake.schemas import RECORD_POSITION
 from editwake.sources.tables import read_table, stream_table
@@ -41,19 +42,6 @@ def with_features(edits: DataFrame) -> DataFrame:
     )
 
 
-def verdicts(labels: DataFrame) -> Counted:
-    """The majority verdict `damaging` on each revision that has one; repeated rows vote once."""
-    lead = F.count_if("damaging") - F.count_if(~F.col("damaging"))
-    decided = (
-        labels.distinct()
-        .groupBy("revisionId")
-        .agg(lead.alias("lead"))
-        .where(F.col("lead") != 0)
-        .select("revisionId", (F.col("lead") > 0).alias("damaging"))
-    )
-    return save(decided, "verdicts")
-
-
 def learn_damage(stored: DataFrame, judged: Counted, until: datetime, path: str) -> PipelineModel:
     """Train on the `verdicts` on edits made before `until`, and save the model at `path`."""
     edits = stored.where(_is_edit() & (F.col("timestamp") < utc_literal(until)))

@@ -142,6 +142,17 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
             for epoch in range(12)
             for partition in (0, 2, 5, 11)
         ] * 2,
+        revision_labels=[
+            {
+                "revisionId": draw.randrange(50),
+                "damaging": draw.choice([True, False, None]),
+                "reviewed_at": draw.choice(_MOMENTS[:3]),
+            }
+            for _ in range(250)
+        ],
+        account_labels=[
+            {"username": name, "is_bot": draw.choice([True, False, None])} for name in _NAMES[2:]
+        ],
         wiki_namespaces=[
             {"prefix": "", "ns": 0, "is_talk": False},
             {"prefix": "Talk", "ns": 1, "is_talk": True},

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from editwake.models import bots, damage, forecast, recommendations, segments
+from editwake.operators.labels import verdicts
 from editwake.plans.network.editors import communities, editor_communities
 from editwake.schemas import REVISION_LABEL
 from editwake.sources.tables import read_table
@@ -27,6 +28,19 @@ VERDICTS = """
     FROM (SELECT DISTINCT * FROM revision_labels)
     GROUP BY revisionId HAVING avg(damaging::INT) <> 0.5"""
 
+# What each scoring job returns, apart from the score.
+LATER_EDITS = f"""
+    SELECT DISTINCT pageId, revisionId, damaging
+    FROM table_edits LEFT JOIN ({VERDICTS}) USING (revisionId)
+    WHERE change_type = 'edit' AND "timestamp" >= '{CUT}' ORDER BY ALL"""
+STREAMED_EDITS = """
+    SELECT topic, "partition", "offset", revisionId, "timestamp" >= '2024-09-30'
+    FROM decoded_records NATURAL JOIN topic_changes WHERE change_type = 'edit' ORDER BY ALL"""
+ACCOUNTS = """
+    SELECT username, count(*), is_bot, md5(username) < '4'
+    FROM table_edits LEFT JOIN account_labels USING (username)
+    GROUP BY ALL HAVING count(*) >= 5 ORDER BY ALL"""
+
 
 def reported_area(folder) -> float:
     (report,) = (folder / "quality").glob("*.json")
@@ -37,11 +51,7 @@ def test_damage_scores_rank_later_verdicts_without_having_seen_them(spark, sampl
     stored = read_table(spark, sample_dir, "stored_changes")
     labels = read_table(spark, sample_dir, "revision_labels")
     rows = sorted(tuples(damage.score_later_edits(stored, labels, CUT, str(tmp_path))))
-    later = f"""
-        SELECT DISTINCT pageId, revisionId, damaging
-        FROM table_edits LEFT JOIN ({VERDICTS}) USING (revisionId)
-        WHERE change_type = 'edit' AND "timestamp" >= '{CUT}' ORDER BY ALL"""
-    assert [row[:3] for row in rows] == ask(sample_dir, later)
+    assert [row[:3] for row in rows] == ask(sample_dir, LATER_EDITS)
     area = area_under_roc([row[2:] for row in rows])
     assert area >= 0.75 and reported_area(tmp_path) == pytest.approx(area, abs=0.01)
 
@@ -52,10 +62,7 @@ def test_damage_scores_rank_later_verdicts_without_having_seen_them(spark, sampl
 
 def test_streamed_damage_scores_rank_unseen_verdicts(spark, sample_dir):
     rows = sorted(tuples(damage.stream_damage_scoring(spark, sample_dir)))
-    edits = """
-        SELECT topic, "partition", "offset", revisionId, "timestamp" >= '2024-09-30'
-        FROM decoded_records NATURAL JOIN topic_changes WHERE change_type = 'edit' ORDER BY ALL"""
-    assert [row[:5] for row in rows] == ask(sample_dir, edits)
+    assert [row[:5] for row in rows] == ask(sample_dir, STREAMED_EDITS)
     verdicts = dict(ask(sample_dir, VERDICTS))
     unseen = {(revision, score) for *_, revision, is_unseen, score in rows if is_unseen}
     assert area_under_roc([(verdicts.get(revision), score) for revision, score in unseen]) >= 0.75
@@ -63,7 +70,7 @@ def test_streamed_damage_scores_rank_unseen_verdicts(spark, sample_dir):
 
 def test_a_model_without_labels_still_scores_each_record_once(spark, tmp_path):
     model, scores = str(tmp_path / "model"), str(tmp_path / "scores")
-    no_verdicts = damage.verdicts(frame(spark, [], REVISION_LABEL))
+    no_verdicts = verdicts(frame(spark, [], REVISION_LABEL))
     damage.learn_damage(stored_of(spark, [change()]), no_verdicts, CUT, model)
     run = Run(str(tmp_path / "progress"), drain=True)
     for offset, sizes in enumerate([(0, 0), (2**31 - 1, -(2**31))]):
@@ -78,11 +85,7 @@ def test_bot_scores_rank_held_out_accounts_without_having_seen_them(spark, sampl
     stored = read_table(spark, sample_dir, "stored_changes")
     labels = read_table(spark, sample_dir, "account_labels")
     rows = sorted(tuples(bots.score_accounts(stored, labels, str(tmp_path))))
-    accounts = """
-        SELECT username, count(*), is_bot, md5(username) < '4'
-        FROM table_edits LEFT JOIN account_labels USING (username)
-        GROUP BY ALL HAVING count(*) >= 5 ORDER BY ALL"""
-    assert [row[:4] for row in rows] == ask(sample_dir, accounts)
+    assert [row[:4] for row in rows] == ask(sample_dir, ACCOUNTS)
     area = area_under_roc([(is_bot, score) for _, _, is_bot, held_out, score in rows if held_out])
     assert area >= 0.85 and reported_area(tmp_path) == pytest.approx(area, abs=0.01)
 
@@ -90,6 +93,22 @@ def test_bot_scores_rank_held_out_accounts_without_having_seen_them(spark, sampl
     assert [row[4] for row in sorted(tuples(blind))] == pytest.approx([row[4] for row in rows])
 
 
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (damage.damaging_edit_model, LATER_EDITS),
+        (damage.stream_damage_scoring, STREAMED_EDITS),
+        (bots.bot_account_model, ACCOUNTS),
+    ],
+    ids=["stored edits", "streamed edits", "accounts"],
+)
+def test_every_awkward_row_gets_a_score(spark, awkward_dir, job, statement):
+    with as_if_large(spark):
+        rows = sorted(tuples(job(spark, awkward_dir)))
+    assert rows and [row[:-1] for row in rows] == ask(awkward_dir, statement)
+    assert all(0 <= row[-1] <= 1 for row in rows)
+
+
 def test_segments_are_tight(spark, sample_dir):
     rows = sorted(tuples(segments.editor_segments(spark, sample_dir)))
     activity = """
