@@ -1,6 +1,7 @@
 """The steps that the stateful jobs share."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from editwake.streaming.runs import Run
 
 INSTANT = "instant"
 
+_CLOCK_TOLERANCE = timedelta(minutes=10)
+
 # Spark refuses to aggregate the updates of an aggregation, since a key that is updated twice
 # would count twice. `first_copies` lets each key through once, so that cannot happen.
 _AFTER_FIRST_COPIES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
@@ -20,15 +23,17 @@ def first_copies(changes: DataFrame, horizon: str | None = None) -> DataFrame:
     """Let each distinct row of a stream through once, in the batch that first brings it.
 
     Without a `horizon` every row is remembered for good. With one, such as "7 days", rows that
-    far behind the newest event time are forgotten, and dropped if they still come. The result
-    has the event time once more as `instant`, for windows that the horizon should expire too.
+    far behind the newest event time are forgotten, and dropped if they still come. So are rows
+    dated in the future, one of which would make all others look late. The result has the event
+    time once more as `instant`, for windows that the horizon should expire too.
 
     `dropDuplicates` would send every copy of a row to the same task. An aggregation merges
     copies before the shuffle. A row is new if all its copies so far share one batch's clock.
     """
     timed = changes.withColumn(INSTANT, to_instant("timestamp")).drop("timestamp")
     if horizon:
-        timed = timed.withWatermark(INSTANT, horizon)
+        has_happened = F.col(INSTANT) <= F.current_timestamp() + _CLOCK_TOLERANCE
+        timed = timed.where(has_happened).withWatermark(INSTANT, horizon)
     return (
         timed.withColumn("batch_clock", F.current_timestamp())
         .groupBy(*timed.columns)
