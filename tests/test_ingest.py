@@ -102,6 +102,15 @@ def test_a_batch_that_partly_reached_the_database_is_completed(spark, tmp_path,
     assert column(target.read(spark), "pageId") == [0, 1, 2, 3, 4]
 
 
+def test_lost_progress_repeats_nothing_in_the_database(spark, tmp_path, topic, send):
+    target = JdbcTable(f"jdbc:derby:{tmp_path}/db;create=true", "changes")
+    for batches in ([[1], [], [2]], [[3], [4]]):
+        for pages in batches:
+            send(*pages)
+        consumer.consume_once(spark, replace(topic, files_per_batch=1), target, Run.once(spark))
+    assert column(target.read(spark), "pageId") == [1, 2, 3, 4]
+
+
 def test_the_consumer_adds_to_a_table_that_already_has_rows(spark, topic, run, send):
     target = CatalogTable.in_new_database(spark, "changes")
     target.create(spark, PARSED_CHANGE)
