@@ -22,15 +22,10 @@ def find_communities(links: Counted, passes: int = 3, scale: int | None = None)
     them, and communities grow with the wiki; a fixed number keeps them the same size.
     """
     scale = scale or max(links.size, 1)
-    ends = links.rows
-    for side in (_EDITOR, _PAGE):
-        degrees = links.rows.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        ends = lookup_join(ends, Counted(degrees, links.size), [side], keyed_like=links.rows)
-    ends = save(ends, "links").rows
-
-    alone = ends.withColumns({"label": F.xxhash64(_EDITOR), "volume": F.col(f"{_EDITOR}_degree")})
-    editors = Counted(alone.select(_EDITOR, "volume", "label").distinct(), links.size)
-    editors = editors.renamed(_EDITOR, "degree", "label")
+    ends = save(_with_degrees(links), "links").rows
+    degree = F.col(f"{_EDITOR}_degree")
+    alone = ends.withColumns({"label": F.xxhash64(_EDITOR), "volume": degree})
+    editors = Counted(alone.select(_EDITOR, degree.alias("degree"), "label").distinct(), links.size)
     pages = _choose(alone, _PAGE, scale)
     for _ in range(passes):
         editors = _merge(ends, editors, pages, scale)
@@ -39,6 +34,15 @@ def find_communities(links: Counted, passes: int = 3, scale: int | None = None)
     return editors
 
 
+def _with_degrees(links: Counted) -> DataFrame:
+    """Each link with the number of links that its editor has, and that its page has."""
+    ends = links.rows
+    for side in (_EDITOR, _PAGE):
+        degrees = links.rows.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
+        ends = lookup_join(ends, Counted(degrees, links.size), [side], keyed_like=links.rows)
+    return ends
+
+
 def _with_volumes(nodes: Counted, members: Counted) -> Counted:
     """The nodes with the `volume` of their community, which is the links of its `members`."""
     volumes = members.rows.groupBy("label").agg(F.sum("degree").alias("volume"))
@@ -66,29 +70,30 @@ def _choose(offers: DataFrame, side: str, scale: int) -> Counted:
 
 def _merge(ends: DataFrame, editors: Counted, pages: Counted, scale: int) -> Counted:
     """The editors after each community has joined its closest neighbour, if that is the larger."""
-    nodes = editors.rows.drop(_EDITOR).union(pages.rows.drop(_PAGE))
-    members = Counted(nodes, editors.size + pages.size)
-    linked = ends
-    for side, labels in ((_EDITOR, editors), (_PAGE, pages)):
-        sized = _with_volumes(labels, members).rows
-        sized = sized.select(side, F.struct("volume", "label").alias(f"{side}_community"))
-        linked = lookup_join(linked, Counted(sized, labels.size), [side], keyed_like=ends)
-
-    first, second = F.col(f"{_EDITOR}_community"), F.col(f"{_PAGE}_community")
-    ways = [(first, second), (second, first)]
-    both_ways = F.inline(F.array(*(F.struct(a.alias("own"), b.alias("other")) for a, b in ways)))
     gain = F.col("count") - F.col("own.volume") * (F.col("other.volume") / (2 * scale))
     moves = (
-        linked.where(first != second)
-        .select(both_ways)
-        .groupBy("own", "other")
-        .count()
+        _links_between(ends, editors, pages)
         .where(gain > 0)
         .groupBy("own")
         .agg(F.max(F.struct(gain, "other"))["other"].alias("other"))
         .where(F.col("own") < F.col("other"))
         .select("own.label", F.col("other.label").alias("joins"))
     )
-    moved = lookup_join(editors.rows, Counted(moves, members.size), ["label"], "left")
+    moved = lookup_join(editors.rows, Counted(moves, editors.size + pages.size), ["label"], "left")
     label = F.coalesce("joins", "label").alias("label")
     return save(moved.select(_EDITOR, "degree", label), "communities")
+
+
+def _links_between(ends: DataFrame, editors: Counted, pages: Counted) -> DataFrame:
+    """The `count` of links between an `own` and an `other` community, each as (volume, label)."""
+    nodes = editors.rows.drop(_EDITOR).unionByName(pages.rows.drop(_PAGE))
+    members = Counted(nodes, editors.size + pages.size)
+    linked = ends
+    for side, labels in ((_EDITOR, editors), (_PAGE, pages)):
+        community = F.struct("volume", "label").alias(f"{side}_community")
+        sized = _with_volumes(labels, members).rows.select(side, community)
+        linked = lookup_join(linked, Counted(sized, labels.size), [side], keyed_like=ends)
+    first, second = F.col(f"{_EDITOR}_community"), F.col(f"{_PAGE}_community")
+    ways = [(first, second), (second, first)]
+    both_ways = F.inline(F.array(*(F.struct(a.alias("own"), b.alias("other")) for a, b in ways)))
+    return linked.where(first != second).select(both_ways).groupBy("own", "other").count()

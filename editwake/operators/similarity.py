@@ -1,6 +1,7 @@
 """An exact join of sets by Jaccard similarity, without comparing all that share an item."""
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,44 +19,50 @@ def similar_sets(members: DataFrame, least_size: int, threshold: Fraction) -> Da
     threshold (Xiao, Wang, Lin and Yu, 2008). Popular items come last, so they propose no pairs,
     yet they count in full when a proposed pair is measured.
     """
-    ranked = save(_rarest_first(members, least_size), "ranked_members")
-
-    def side(name: str) -> DataFrame:
-        return ranked.rows.toDF(name, "item", f"{name}_size", f"{name}_left")
-
-    def reaches(shared: Column, size: Column, other_size: Column) -> Column:
-        return shared * threshold.denominator >= (size + other_size - shared) * threshold.numerator
-
-    small_size, small_left = F.col("small_size"), F.col("small_left")
-    large_size, large_left = F.col("large_size"), F.col("large_left")
-    # At best the smaller set meets one of its own size, and the larger one a subset of itself.
-    small_heads = side("small").where(reaches(small_left, small_size, small_size))
-    large_heads = side("large").where(reaches(large_left, large_size, large_left))
-    pair = ["small", "small_size", "large", "large_size"]
-    proposed = save(
-        salted_join(large_heads, small_heads, ["item"], hot_keys(large_heads, ["item"]))
-        .where(F.struct(small_size, "small") < F.struct(large_size, "large"))
-        .where(reaches(F.least(small_left, large_left), small_size, large_size))
-        .select(*pair)
-        .distinct(),
-        "proposed_pairs",
-    )
+    ranked = save(_rarest_first(members, least_size), "ranked_members").rows
+    proposed = save(_proposed_pairs(ranked, threshold), "proposed_pairs")
     shared = F.col("count")
     return (
-        lookup_join(side("small").select("small", "item"), proposed, ["small"])
-        .join(side("large"), ["large", "item"], "left_semi")
-        .groupBy(*pair)
+        lookup_join(_side(ranked, "small").select("small", "item"), proposed, ["small"])
+        .join(_side(ranked, "large"), ["large", "item"], "left_semi")
+        .groupBy(*proposed.rows.columns)
         .count()
-        .where(reaches(shared, small_size, large_size))
+        .where(_reaches(threshold, "count", "small_size", "large_size"))
         .select(
             F.least("small", "large").alias("a"),
             F.greatest("small", "large").alias("b"),
             shared.alias("shared"),
-            (shared / (small_size + large_size - shared)).alias("similarity"),
+            (shared / (F.col("small_size") + F.col("large_size") - shared)).alias("similarity"),
         )
     )
 
 
+def _proposed_pairs(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `small` and `large` set that share an item early enough to reach the threshold."""
+    reaches = partial(_reaches, threshold)
+    # At best the smaller set meets one of its own size, and the larger one a subset of itself.
+    small_heads = _side(ranked, "small").where(reaches("small_left", "small_size", "small_size"))
+    large_heads = _side(ranked, "large").where(reaches("large_left", "large_size", "large_left"))
+    return (
+        salted_join(large_heads, small_heads, ["item"], hot_keys(large_heads, ["item"]))
+        .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
+        .withColumn("most_shared", F.least("small_left", "large_left"))
+        .where(reaches("most_shared", "small_size", "large_size"))
+        .select("small", "small_size", "large", "large_size")
+        .distinct()
+    )
+
+
+def _side(ranked: DataFrame, name: str) -> DataFrame:
+    return ranked.toDF(name, "item", f"{name}_size", f"{name}_left")
+
+
+def _reaches(threshold: Fraction, shared: str, size: str, other_size: str) -> Column:
+    """Whether sets of these sizes that share so many items are similar, in exact arithmetic."""
+    either = F.col(size) + F.col(other_size) - F.col(shared)
+    return F.col(shared) * threshold.denominator >= either * threshold.numerator
+
+
 def _rarest_first(members: DataFrame, least_size: int) -> DataFrame:
     """Each shared item of a large enough set, with the set's size and the items left from it on."""
     members = save(members, "members").rows

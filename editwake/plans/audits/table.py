@@ -22,26 +22,11 @@ def profile_columns(stored: DataFrame) -> DataFrame:
     columns are profiled in one scan, from the counts of their distinct values.
     """
     place, text, number, rows = map(F.col, ("place", "text", "number", "count"))
-    cells = stored.select(
-        F.stack(
-            F.lit(len(stored.columns)),
-            *(part for at, column in enumerate(stored.schema) for part in _cell(at, column)),
-        ).alias("place", "text", "number")
-    )
-    # One row of weight 0 per column gives an empty table a profile too.
-    places = stored.sparkSession.range(len(stored.columns), numPartitions=1)
-    values = (
-        cells.groupBy(place, text, number)
-        .count()
-        .unionByName(
-            places.select(F.col("id").cast("int").alias("place"), F.lit(0).alias("count")),
-            allowMissingColumns=True,
-        )
-    )
     is_time = F.lit([column.dataType == UTC_TIME for column in stored.schema])[place]
     limit = F.lit([LENGTH_LIMITS.get(name) for name in stored.columns])[place]
     measure = F.coalesce(F.char_length(text), F.when(is_time, whole_units(number, SECOND)), number)
-    return values.groupBy(F.lit(stored.columns)[place].alias("column_name")).agg(
+    by_column = _value_counts(stored).groupBy(F.lit(stored.columns)[place].alias("column_name"))
+    return by_column.agg(
         F.sum(rows).alias("total_rows"),
         F.sum(F.when(measure.isNull(), rows)).alias("null_rows"),
         F.count(measure).alias("distinct_values"),
@@ -51,6 +36,16 @@ def profile_columns(stored: DataFrame) -> DataFrame:
     )
 
 
+def _value_counts(stored: DataFrame) -> DataFrame:
+    """The `count` of each distinct cell. Every column has a row for null, even if it counts 0."""
+    parts = (part for place, column in enumerate(stored.schema) for part in _cell(place, column))
+    cells = F.stack(F.lit(len(stored.columns)), *parts).alias("place", "text", "number")
+    counts = stored.select(cells).groupBy("place", "text", "number").count()
+    places = stored.sparkSession.range(len(stored.columns), numPartitions=1)
+    zeros = places.select(F.col("id").cast("int").alias("place"), F.lit(0).alias("count"))
+    return counts.unionByName(zeros, allowMissingColumns=True)
+
+
 def _cell(place: int, column: StructField) -> tuple[Column, Column, Column]:
     """A column's place in the table, and its value as either text or a number."""
     if column.dataType == TEXT:
