@@ -1,8 +1,13 @@
 """The command line. Addresses are made up; nothing is contacted."""
 
+import re
+import shlex
+from pathlib import Path
+
 import pytest
 
 from editwake import cli
+from editwake.cli.jobs import folder_jobs
 from editwake.cli.options import open_topic
 from editwake.schemas import FEED_REQUEST, FEED_RESPONSE, STORED_CHANGE
 from editwake.sinks.batch_tables import UpsertTable
@@ -118,3 +123,11 @@ def test_a_folder_job_takes_its_options(spark, tmp_path):
 )
 def test_topic_addresses(address, topic):
     assert open_topic(address) == topic
+
+
+def test_the_readme_names_every_job_and_its_commands_parse():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert not [name for name in folder_jobs() if f"`{name}`" not in readme]
+    commands = re.findall(r"^python -m editwake (.*)", readme.replace("\\\n", ""), re.MULTILINE)
+    parser = cli.build_parser()
+    assert commands and all(parser.parse_args(shlex.split(c, comments=True)) for c in commands)
