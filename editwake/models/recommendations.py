@@ -52,7 +52,7 @@ def _page_lists(links: Counted, editors: Counted) -> DataFrame:
         .agg((-F.count("*")).alias("by_members"), F.lit(0).alias("tier"))
     )
     listed = lookup_join(
-        in_community, Counted(pages, links.size), ["pageId"], keyed_like=links.rows
+        in_community, links.bounding(pages), ["pageId"], keyed_like=links.rows
     ).unionByName(pages.withColumns({"tier": F.lit(1), "label": F.lit(0), "by_members": F.lit(0)}))
     order = ["by_members", "by_editors", "pageId"]
     return with_running(listed, _LIST, order, place=sum_before(F.lit(1))).select(

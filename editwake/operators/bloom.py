@@ -55,6 +55,7 @@ def might_contain(bloom: DataFrame, rows: DataFrame, key: Sequence[str], answer:
     if shape is None:
         return rows.drop(*key).withColumn(answer, F.lit(False))
     probes = save(_addressed(rows, key, shape["words"]), "probes").rows
-    found = lookup_join(probes, Counted(bloom.drop("words"), shape["words"]), ["word"], "left")
+    words = Counted(bloom.drop("words"), shape["words"], text_bytes=0)
+    found = lookup_join(probes, words, ["word"], "left")
     all_set = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
     return found.withColumn(answer, all_set).drop("word", "mask", "bits")

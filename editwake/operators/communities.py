@@ -25,7 +25,7 @@ def find_communities(links: Counted, passes: int = 3, scale: int | None = None)
     ends = save(_with_degrees(links), "links").rows
     degree = F.col(f"{_EDITOR}_degree")
     alone = ends.withColumns({"label": F.xxhash64(_EDITOR), "volume": degree})
-    editors = Counted(alone.select(_EDITOR, degree.alias("degree"), "label").distinct(), links.size)
+    editors = links.bounding(alone.select(_EDITOR, degree.alias("degree"), "label").distinct())
     pages = _choose(alone, _PAGE, scale)
     for _ in range(passes):
         editors = _merge(ends, editors, pages, scale)
@@ -39,15 +39,15 @@ def _with_degrees(links: Counted) -> DataFrame:
     ends = links.rows
     for side in (_EDITOR, _PAGE):
         degrees = links.rows.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        ends = lookup_join(ends, Counted(degrees, links.size), [side], keyed_like=links.rows)
+        ends = lookup_join(ends, links.bounding(degrees), [side], keyed_like=links.rows)
     return ends
 
 
 def _with_volumes(nodes: Counted, members: Counted) -> Counted:
     """The nodes with the `volume` of their community, which is the links of its `members`."""
     volumes = members.rows.groupBy("label").agg(F.sum("degree").alias("volume"))
-    sized = lookup_join(nodes.rows.drop("degree"), Counted(volumes, members.size), ["label"])
-    return Counted(sized, nodes.size)
+    sized = lookup_join(nodes.rows.drop("degree"), members.bounding(volumes), ["label"])
+    return nodes.bounding(sized)
 
 
 def _offers(ends: DataFrame, nodes: Counted, side: str) -> DataFrame:
@@ -79,20 +79,24 @@ def _merge(ends: DataFrame, editors: Counted, pages: Counted, scale: int) -> Cou
         .where(F.col("own") < F.col("other"))
         .select("own.label", F.col("other.label").alias("joins"))
     )
-    moved = lookup_join(editors.rows, Counted(moves, editors.size + pages.size), ["label"], "left")
+    moved = lookup_join(editors.rows, _members(editors, pages).bounding(moves), ["label"], "left")
     label = F.coalesce("joins", "label").alias("label")
     return save(moved.select(_EDITOR, "degree", label), "communities")
 
 
+def _members(editors: Counted, pages: Counted) -> Counted:
+    """The `degree` and `label` of every node on either side."""
+    nodes = editors.rows.drop(_EDITOR).unionByName(pages.rows.drop(_PAGE))
+    return Counted(nodes, editors.size + pages.size, text_bytes=0)
+
+
 def _links_between(ends: DataFrame, editors: Counted, pages: Counted) -> DataFrame:
     """The `count` of links between an `own` and an `other` community, each as (volume, label)."""
-    nodes = editors.rows.drop(_EDITOR).unionByName(pages.rows.drop(_PAGE))
-    members = Counted(nodes, editors.size + pages.size)
-    linked = ends
+    members, linked = _members(editors, pages), ends
     for side, labels in ((_EDITOR, editors), (_PAGE, pages)):
         community = F.struct("volume", "label").alias(f"{side}_community")
         sized = _with_volumes(labels, members).rows.select(side, community)
-        linked = lookup_join(linked, Counted(sized, labels.size), [side], keyed_like=ends)
+        linked = lookup_join(linked, labels.bounding(sized), [side], keyed_like=ends)
     first, second = F.col(f"{_EDITOR}_community"), F.col(f"{_PAGE}_community")
     ways = [(first, second), (second, first)]
     both_ways = F.inline(F.array(*(F.struct(a.alias("own"), b.alias("other")) for a, b in ways)))

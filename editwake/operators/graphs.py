@@ -52,14 +52,14 @@ def _least_within_two_steps(graph: Counted, seed: int) -> DataFrame:
     steps = graph.rows.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
     least = F.min_by("label", F.xxhash64("label", F.lit(seed))).alias("label")
     near = steps.withColumn("label", F.explode(F.array(*steps.columns))).groupBy("node").agg(least)
-    offers = Counted(near.withColumnRenamed("node", "neighbour"), 2 * graph.size)
+    offers = graph.bounding(near.withColumnRenamed("node", "neighbour"), times=2)
     return lookup_join(steps, offers, ["neighbour"]).groupBy("node").agg(least)
 
 
 def _follow(labels: Counted, onward: Counted) -> Counted:
     """Each `node` with the label that `onward` gives its `label`, or else the one it has."""
     found = lookup_join(labels.rows, onward.renamed("label", "next"), ["label"], "left")
-    return Counted(found.select("node", F.coalesce("next", "label").alias("label")), labels.size)
+    return labels.bounding(found.select("node", F.coalesce("next", "label").alias("label")))
 
 
 def page_rank(
@@ -155,4 +155,4 @@ def climb_to_roots(parents: DataFrame, group: Sequence[str]) -> Counted:
             F.coalesce("further_climbing", F.lit(False)).alias("climbing"),
         )
         reached = reached.replace_with(jumped)
-    return Counted(reached.rows.drop("climbing"), reached.size)
+    return reached.bounding(reached.rows.drop("climbing"))

@@ -13,6 +13,8 @@ HOT_KEY_ROWS_SETTING = "spark.editwake.hotKeyRows"
 
 _DEFAULTS = {BROADCAST_ROWS_SETTING: 200_000, HOT_KEY_ROWS_SETTING: 50_000}
 
+_MOST_BROADCAST_TEXT_BYTES = 32 << 20
+
 # Any key beyond this many of the busiest holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -24,18 +26,21 @@ def _setting(rows: DataFrame, name: str) -> int:
 
 def _fits_broadcast(table: Counted) -> bool:
     threshold = table.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    switched_off = threshold.startswith("-")
-    return not switched_off and table.size <= _setting(table.rows, BROADCAST_ROWS_SETTING)
+    return (
+        not threshold.startswith("-")
+        and table.size <= _setting(table.rows, BROADCAST_ROWS_SETTING)
+        and table.text_bytes <= _MOST_BROADCAST_TEXT_BYTES
+    )
 
 
 def broadcast_if_small(table: Counted) -> DataFrame:
-    """The rows, marked for broadcast only if they are few enough to send to every executor."""
+    """The rows, marked for broadcast only if they are small enough to send to every executor."""
     return F.broadcast(table.rows) if _fits_broadcast(table) else table.rows
 
 
 def matching(table: DataFrame, batch: Counted, key: str) -> DataFrame:
     """The rows of a large table whose `key` is in a batch. A small batch costs only a scan."""
-    keys = Counted(batch.rows.select(key).distinct(), batch.size)
+    keys = batch.bounding(batch.rows.select(key).distinct())
     return table.join(broadcast_if_small(keys), key, "left_semi")
 
 

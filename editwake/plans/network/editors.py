@@ -11,7 +11,7 @@ from editwake.operators.graphs import bipartite_core, connected_components, page
 from editwake.operators.joins import lookup_join
 from editwake.operators.similarity import similar_sets
 from editwake.sources.tables import read_table
-from editwake.workspace import Counted, save
+from editwake.workspace import save
 
 
 def components(stored: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def communities(stored: DataFrame, passes: int = 4) -> DataFrame:
     groups = editors.rows.groupBy("label").agg(
         widest.alias("community"), F.count("*").alias("editors")
     )
-    return lookup_join(editors.rows, Counted(groups, editors.size), ["label"]).select(
+    return lookup_join(editors.rows, editors.bounding(groups), ["label"]).select(
         "username", "community", "editors"
     )
 

@@ -71,7 +71,7 @@ def _links_between_runs(revisions: Counted) -> DataFrame:
         F.col("head").alias("ancestor"),
         (F.col("steps") + 1).alias("distance"),
     )
-    return lookup_join(heads, Counted(parents, revisions.size), ["pageId", "parent"])
+    return lookup_join(heads, revisions.bounding(parents), ["pageId", "parent"])
 
 
 def revision_chains(spark: SparkSession, data_dir: str) -> DataFrame:

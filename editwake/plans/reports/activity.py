@@ -15,7 +15,7 @@ from editwake.operators.changes import (
 from editwake.operators.frames import first_per_group
 from editwake.operators.joins import lookup_join
 from editwake.sources.tables import read_table
-from editwake.workspace import Counted
+from editwake.workspace import save
 
 
 def summarize_hours(stored: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def summarize_namespaces(stored: DataFrame, namespaces: DataFrame) -> DataFrame:
 
     A title whose prefix names no namespace is an article, in namespace 0.
     """
-    prefixes = Counted(namespaces.select("prefix", "ns"), namespaces.count())
+    prefixes = save(namespaces.select("prefix", "ns"), "prefixes")
     changes = distinct_changes(stored).withColumn("prefix", title_prefix(F.col("title")))
     # Summing per editor first leaves far fewer rows for the cube to multiply.
     per_editor = (

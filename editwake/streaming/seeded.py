@@ -18,7 +18,7 @@ from editwake.sinks.batch_tables import SEED_BATCH, UpsertTable
 from editwake.sinks.day_table import DayTable, days_in
 from editwake.sources.tables import read_table, stream_table
 from editwake.streaming.runs import Run
-from editwake.workspace import Counted, new_folder, save
+from editwake.workspace import new_folder, save
 
 # What makes one edit of a page later than another, in order of weight.
 _LATEST_EDIT = ("timestamp", "revisionId", "size", "username", "title")
@@ -127,7 +127,7 @@ def track_newcomers(stored: DataFrame, records: DataFrame, path: str, run: Run)
         with save(batch, "first_changes") as editors:
             pages = matching(known_pages, editors, "pageId").withColumn("page_known", F.lit(True))
             newcomers = (
-                lookup_join(editors.rows, Counted(pages, editors.size), ["pageId"], "left")
+                lookup_join(editors.rows, editors.bounding(pages), ["pageId"], "left")
                 .fillna({"page_known": False})
                 .join(matching(known_editors, editors, "username"), "username", "left_anti")
             )

@@ -12,7 +12,7 @@ from editwake.sinks.batch_tables import UpsertTable
 from editwake.sources.tables import stream_table
 from editwake.streaming.runs import Run
 from editwake.streaming.state import first_copies
-from editwake.workspace import Counted, new_folder, save
+from editwake.workspace import new_folder, save
 
 SESSION = struct(
     username=TEXT, session_start=UTC_TIME, session_end=UTC_TIME, changes=LONG, net_bytes=LONG
@@ -34,7 +34,7 @@ def track_sessions(
             editors = arrived.rows.groupBy(F.col("username").alias("editor")).agg(
                 shifted(F.min("session_start"), -gap).alias("reach")
             )
-            reach = broadcast_if_small(Counted(editors, arrived.size))
+            reach = broadcast_if_small(arrived.bounding(editors))
             near = (F.col("username") == F.col("editor")) & (F.col("session_end") >= F.col("reach"))
             stored = table.read(batch_id, lambda sessions: sessions.join(reach, near, "left_semi"))
             pieces = stored.withColumn("is_stored", F.lit(True)).unionByName(

@@ -22,13 +22,18 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 @dataclass(frozen=True)
 class Counted:
-    """Rows that are known to number at most `size`."""
+    """Rows that are known to number at most `size`, and to hold at most `text_bytes` of text."""
 
     rows: DataFrame
     size: int
+    text_bytes: int
+
+    def bounding(self, derived: DataFrame, times: int = 1) -> Counted:
+        """Rows of which each of these gives at most `times`, with no text that these lack."""
+        return Counted(derived, self.size * times, self.text_bytes * times)
 
     def renamed(self, *names: str) -> Counted:
-        return Counted(self.rows.toDF(*names), self.size)
+        return self.bounding(self.rows.toDF(*names))
 
 
 @dataclass(frozen=True)
@@ -81,14 +86,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def save(rows: DataFrame, label: str) -> Saved:
     """Write `rows` to the shared folder and go on from the files.
 
-    This cuts the lineage in a way that outlives any executor, and the rows are counted on the
-    way, which tells later joins whether they are few enough to broadcast.
+    This cuts the lineage in a way that outlives any executor, and the rows are measured on the
+    way, which tells later joins whether they are small enough to broadcast.
     """
     spark = rows.sparkSession
     files = ScratchFolder(spark, _own_folder(spark), unique_name(label))
-    written = Observation()
-    rows.observe(written, F.count("*").alias("size")).write.parquet(files.path)
-    return Saved(spark.read.schema(rows.schema).parquet(files.path), written.get["size"], files)
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    text_bytes = F.zeroifnull(F.sum(sum(texts, F.lit(0).cast("long")))).alias("text_bytes")
+    measures = Observation()
+    rows.observe(measures, F.count("*").alias("size"), text_bytes).write.parquet(files.path)
+    return Saved(spark.read.schema(rows.schema).parquet(files.path), files=files, **measures.get)
 
 
 def discard_saved(spark: SparkSession) -> None:

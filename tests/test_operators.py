@@ -33,25 +33,31 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = table_of(spark, enumerate(keys), "id LONG, key LONG")
     lookup = table_of(spark, [(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key LONG, name STRING")
     with as_if_large(spark):
-        salted = tuples(lookup_join(rows, Counted(lookup, 4), ["key"], how))
+        salted = tuples(lookup_join(rows, Counted(lookup, 4, text_bytes=4), ["key"], how))
     assert Counter(salted) == Counter(tuples(rows.join(lookup, "key", how)))
 
 
 def test_a_hot_key_is_found_and_spread_over_the_tasks(spark):
     rows = lopsided(spark, 300_000)
     assert len(hot_keys(rows, ["key"])) == 1
-    lookup = Counted(spark.range(300_000).toDF("key"), 300_000)
+    lookup = Counted(spark.range(300_000).toDF("key"), 300_000, text_bytes=0)
     with as_if_large(spark):
         assert largest_share(lookup_join(rows, lookup, ["key"]), F.spark_partition_id()) < 0.3
 
 
-def test_only_a_small_lookup_table_is_marked_for_broadcast(spark):
-    def is_marked(size: int) -> bool:
-        joined = lookup_join(spark.range(3), Counted(spark.range(size), size), ["id"])
-        return "broadcast" in joined._jdf.queryExecution().analyzed().toString()
+def is_broadcast(lookup) -> bool:
+    joined = lookup_join(lookup.sparkSession.range(3), save(lookup, "lookup"), ["id"])
+    return "strategy=broadcast" in joined._jdf.queryExecution().analyzed().toString()
+
 
+def test_only_a_small_lookup_table_is_marked_for_broadcast(spark):
     with settings(spark, {BROADCAST_ROWS_SETTING: "10"}):
-        assert is_marked(10) and not is_marked(11)
+        assert is_broadcast(spark.range(10)) and not is_broadcast(spark.range(11))
+
+
+def test_a_few_rows_of_long_text_are_not_marked_for_broadcast(spark):
+    short, long = (spark.range(40).withColumn("title", F.repeat(F.lit("x"), n)) for n in (9, 2**20))
+    assert is_broadcast(short) and not is_broadcast(long)
 
 
 @pytest.mark.parametrize("reach", [100, 10**18], ids=["dense", "sparse"])
