@@ -49,3 +49,15 @@ def as_if_large(spark: SparkSession) -> AbstractContextManager[None]:
             HOT_KEY_ROWS_SETTING: "5",
         },
     )
+
+
+@contextmanager
+def machine_zone(spark: SparkSession, zone: str) -> Iterator[None]:
+    """Give the JVM another default time zone, as if it ran on a machine there."""
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(zone))
+    try:
+        yield
+    finally:
+        zones.setDefault(original)

@@ -38,6 +38,7 @@ from tests.support.rows import (
     response,
     responses_of,
 )
+from tests.support.session import machine_zone
 from tests.support.streams import forget_last_batch
 
 
@@ -102,13 +103,16 @@ def test_a_batch_that_partly_reached_the_database_is_completed(spark, tmp_path,
     assert column(target.read(spark), "pageId") == [0, 1, 2, 3, 4]
 
 
-def test_lost_progress_repeats_nothing_in_the_database(spark, tmp_path, topic, send):
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+def test_lost_progress_repeats_nothing_in_the_database(spark, tmp_path, topic, send, zone):
     target = JdbcTable(f"jdbc:derby:{tmp_path}/db;create=true", "changes")
-    for batches in ([[1], [], [2]], [[3], [4]]):
-        for pages in batches:
-            send(*pages)
-        consumer.consume_once(spark, replace(topic, files_per_batch=1), target, Run.once(spark))
-    assert column(target.read(spark), "pageId") == [1, 2, 3, 4]
+    with machine_zone(spark, zone):
+        for batches in ([[1], [], [2]], [[3], [4]]):
+            for pages in batches:
+                send(*pages)
+            consumer.consume_once(spark, replace(topic, files_per_batch=1), target, Run.once(spark))
+        stored = tuples(target.read(spark).select("pageId", "timestamp"))
+    assert sorted(stored) == [(page, NOON) for page in (1, 2, 3, 4)]
 
 
 def test_the_consumer_adds_to_a_table_that_already_has_rows(spark, topic, run, send):
