@@ -79,7 +79,7 @@ def summarize_days(rows: DataFrame) -> DataFrame:
 
 
 def refresh_days(stored: DataFrame, records: DataFrame, folder: str, run: Run) -> UpsertTable:
-    """Keep `summarize_days` of the table and the topic together, by `day` and `change_type`.
+    """Keep a summary of the table and the topic together, by `day` and `change_type`.
 
     Exact distinct counts cannot be added up, so changes are kept split by day, and a batch
     summarises again just the days that it touches. A stored day is copied out of the table
