@@ -1,5 +1,6 @@
 """Joins against lookup tables that stay balanced when a few keys hold most of the rows."""
 
+import re
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -73,14 +74,17 @@ def salted_join(
 ) -> DataFrame:
     """Join on `key`, dealing the rows of each `hot` key out to all tasks.
 
-    The lookup rows of those keys are copied to every task, so `how` must be a join that keeps
-    no unmatched lookup row: inner, left, semi or anti.
+    A row's task follows from its values and from the partition that it comes from, so identical
+    rows are spread as well. The lookup rows of the hot keys are copied to every task, so `how`
+    must be a join that keeps no unmatched lookup row: inner, left, semi or anti.
     """
     if not hot:
         return rows.join(lookup, list(key), how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = F.when(F.xxhash64(*key).isin(*hot), salts).otherwise(1)
-    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), ways).cast("int"))
+    hashable = (name for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    lot = F.xxhash64(F.spark_partition_id(), *hashable)
+    dealt = rows.withColumn("salt", F.pmod(lot, ways).cast("int"))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*key, "salt"], how).drop("salt")
 

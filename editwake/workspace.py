@@ -6,12 +6,13 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from editwake.folders import ScratchFolder
 
@@ -19,10 +20,12 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FIELD_BYTES = 8
+
 
 @dataclass(frozen=True)
 class Counted:
-    """Rows that are known to number at most `size`, and to hold at most `text_bytes` of text."""
+    """Rows known to number at most `size`, with at most `text_bytes` in their texts and arrays."""
 
     rows: DataFrame
     size: int
@@ -83,7 +86,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def save(rows: DataFrame, label: str) -> Saved:
+def save(rows: DataFrame, label: str, compression: str | None = None) -> Saved:
     """Write `rows` to the shared folder and go on from the files.
 
     This cuts the lineage in a way that outlives any executor, and the rows are measured on the
@@ -91,13 +94,31 @@ def save(rows: DataFrame, label: str) -> Saved:
     """
     spark = rows.sparkSession
     files = ScratchFolder(spark, _own_folder(spark), unique_name(label))
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    text_bytes = F.zeroifnull(F.sum(sum(texts, F.lit(0).cast("long")))).alias("text_bytes")
+    texts = (_varying_bytes(F.col(f"`{field.name}`"), field.dataType) for field in rows.schema)
+    text_bytes = F.zeroifnull(F.sum(_total(texts))).alias("text_bytes")
     measures = Observation()
-    rows.observe(measures, F.count("*").alias("size"), text_bytes).write.parquet(files.path)
+    observed = rows.observe(measures, F.count("*").alias("size"), text_bytes)
+    observed.write.parquet(files.path, compression=compression)
     return Saved(spark.read.schema(rows.schema).parquet(files.path), files=files, **measures.get)
 
 
+def _varying_bytes(value: Column, kind: DataType) -> Column | None:
+    """The bytes that a value holds beyond a fixed width, or None if its type has no more."""
+    if isinstance(kind, StringType | BinaryType):
+        return F.octet_length(value)
+    if isinstance(kind, StructType):
+        fields = (_varying_bytes(value[field.name], field.dataType) for field in kind)
+        return _total(fields) + _FIELD_BYTES * len(kind)
+    if isinstance(kind, ArrayType):
+        items = F.transform(value, lambda item: _total([_varying_bytes(item, kind.elementType)]))
+        return F.aggregate(items, _total([]), lambda total, item: total + item + _FIELD_BYTES)
+    return None
+
+
+def _total(sizes: Iterable[Column | None]) -> Column:
+    return sum((F.zeroifnull(size) for size in sizes if size is not None), F.lit(0).cast("long"))
+
+
 def discard_saved(spark: SparkSession) -> None:
     """Remove everything that this process has saved, once no result needs it any more."""
     ScratchFolder(spark, _own_folder(spark)).remove()
