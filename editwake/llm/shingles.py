@@ -1,0 +1,12 @@
+"""Word shingles of a text."""
+
+from collections.abc import Iterator
+
+
+def shingles(text: bytes, words_each: int) -> Iterator[bytes]:
+    """Every `words_each` words in a row, joined by spaces, with A to Z in lower case.
+
+    Words lie between ASCII white space. Fewer words make one shingle, and none make none.
+    """
+    words = text.lower().split()
+    return map(b" ".join, zip(*(words[skip:] for skip in range(min(words_each, len(words))))))
