@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -58,6 +58,13 @@ class Saved(Counted):
         return following
 
 
+class Scratch(ExitStack):
+    """A `with` block whose end removes the tables that were saved through it."""
+
+    def save(self, rows: DataFrame, label: str = "step", compression: str | None = None) -> Saved:
+        return self.enter_context(save(rows, label, compression))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one."""
     context = spark.sparkContext
