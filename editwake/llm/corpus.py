@@ -55,3 +55,12 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, computing `value` once. Spark would redo it for each item of an array."""
     return F.transform(F.array(value), use)[0]
+
+
+def least_lots(rows: DataFrame, among: int, most: int) -> DataFrame:
+    """The at most `most` rows with the least hash `lot`, in order, of about `among` rows.
+
+    Rows without a chance are dropped where they lie, so the last sort gets about twice `most`.
+    """
+    likely = -(2**63) + (2**64 - 1) * min(2 * most + 50, among) // max(among, 1)
+    return rows.where(F.col("lot") <= likely).orderBy("lot").limit(most)

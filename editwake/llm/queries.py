@@ -1,18 +1,30 @@
 """Each operator applied to a whole table of a data folder, with a compact row per result."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editwake.llm.corpus import read_corpus, text_of
+from editwake.llm.licences import train_licence_model
+from editwake.llm.lines import remove_repeated_lines
 from editwake.llm.mixing import plan_mix, weights_in_turn
 from editwake.llm.packing import pack_documents
+from editwake.llm.quality import train_quality_model
+from editwake.llm.search import quantized, top_inner_products
 from editwake.llm.simhash import near_duplicate_groups
 from editwake.llm.spans import covered
 from editwake.llm.substrings import remove_repeated_substrings
+from editwake.llm.supervision import labelled_texts
 from editwake.llm.tokens import tokenizer_path
+from editwake.llm.toxicity import ToxicityModel, train_toxicity_model
 
 SOURCE_WEIGHTS = weights_in_turn([1, 2, 3])
 TOKENIZER = "byte_bpe_50k.json"
+GOOD_FROM = 0.5
+TOXIC_FROM = 0.3
+
+# The labels that the classifiers do not learn from: a remainder, and the number of folds.
+_QUALITY_TEST_FOLD = (1, 3)
+_TOXICITY_TEST_FOLD = (2, 4)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +51,60 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, with the paragraphs that state them."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    return train_licence_model(docs).scan(docs).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, by a model that a third of the labels is kept from."""
+    docs, held_out = read_corpus(spark, data_dir), _in_fold(*_QUALITY_TEST_FOLD)
+    labels = read_corpus(spark, data_dir, "labels").where(~held_out)
+    model = train_quality_model(labelled_texts(docs, labels, "quality"))
+    return model.score(docs).select(*_verdict(held_out, GOOD_FROM))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model that a quarter of the labels is kept from."""
+    taught = labels.where(~_in_fold(*_TOXICITY_TEST_FOLD))
+    return train_toxicity_model(labelled_texts(docs, taught, "toxic"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and its toxic passages."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    scored = toxicity_model(docs, read_corpus(spark, data_dir, "labels")).score(docs)
+    return scored.select(*_verdict(_in_fold(*_TOXICITY_TEST_FOLD), TOXIC_FROM), "passages")
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _verdict(held_out: Column, threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is a multiple of 100, the ten others that score highest."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding")).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without its later copies of runs of lines, and how many lines and runs went."""
+    return remove_repeated_lines(read_corpus(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        covered(F.col("removed")).alias("n_removed_lines"),
+        F.size("removed").cast("long").alias("n_runs"),
+        "removed",
+        "text",
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the least id that steps of at most two bits lead to."""
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))

@@ -15,7 +15,6 @@ whole windows as anchors and with blocks so short that they cannot have too many
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -30,7 +29,7 @@ from editwake.llm.corpus import beside, text_of, unpacked
 from editwake.llm.spans import NO_SPANS, gaps, merged_spans, span_list
 from editwake.llm.tasks import per_shard, run_starts, slices
 from editwake.operators.joins import lookup_join
-from editwake.workspace import Counted, Saved, save
+from editwake.workspace import Counted, Saved, Scratch, save
 
 _SHARD_BYTES = bwt.MOST_BYTES // 4
 _HOME_BYTES = bwt.MOST_BYTES - _SHARD_BYTES
@@ -89,11 +88,8 @@ def _repeated_windows(
 ) -> Saved:
     """Of texts (`id`, `bytes`, `copies`), the repeated windows from `start` up to `end`."""
     routing, *finer = routings
-    with ExitStack() as scratch:
-
-        def kept(rows: DataFrame, label: str) -> Saved:
-            return scratch.enter_context(save(rows, label, compression="zstd"))
-
+    with Scratch() as scratch:
+        kept = partial(scratch.save, compression="zstd")
         with _routes(texts, window, routing) as routes:
             uses = kept(_passages(texts, routes, window), "passages").rows
         distinct = uses.groupBy("home", "passage", "bytes").agg(F.sum("copies").alias("copies"))
