@@ -1,12 +1,13 @@
 """Strict reading and writing of JSON objects."""
 
-from collections.abc import Callable
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StructType
 
-from editwake.schemas import FLAG, TEXT, struct, types_of
+from editwake.functions.reuse import using
+from editwake.schemas import TEXT, struct, types_of
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -14,10 +15,16 @@ _STRICT = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# Marks what this module adds to a text before parsing it. No sender can know it, and so fake that.
+_MARK = f"m{secrets.token_hex(6)}"
 
-def _using(value: Column, result: Callable[[Column], Column]) -> Column:
-    """`result(value)`, with `value` computed once however often `result` mentions it."""
-    return F.get(F.transform(F.array(value), result), 0)
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
+
+# What the parser makes of a value that is, or may hold, a number which it spells its own way.
+_RESPELLED = r'\A(?:[\[{]|(?:0|-?\d+\.\d+(?:E-?\d+)?|"?-?Infinity"?)\z)'
 
 
 def utf8_text(payload: Column) -> Column:
@@ -28,35 +35,53 @@ def utf8_text(payload: Column) -> Column:
 def parse_object(text: Column, schema: StructType | MapType) -> Column:
     """Parse text that is exactly one JSON object fitting `schema`; anything else gives null.
 
-    `from_json` stops at the first closing brace and ignores what follows. Parsing the text as
-    the only item of a list makes it read to the end.
+    `from_json` stops at the first closing brace and ignores what follows. The text is therefore
+    parsed as an item of a list, and has to be directly followed by a marked item.
     """
-    wrapper = struct(items=ArrayType(schema), closed=FLAG, fault=TEXT)
+    is_struct = isinstance(schema, StructType)
+    item = struct(**types_of(schema), **{_MARK: TEXT}) if is_struct else schema
+    wrapper = struct(**{_MARK: ArrayType(item)}, fault=TEXT)
+    opening, closing = F.lit(f'{{"{_MARK}":['), F.lit(f',{{"{_MARK}":"end"}}]}}')
 
     def wrapped(text: Column) -> Column:
         # A failed parse is slow, and the last character gives most broken texts away.
         may_be_object = text.endswith("}") | text.rlike(r"\}\s+\z")
-        return F.when(may_be_object, F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')))
+        return F.when(may_be_object, F.concat(opening, text, closing))
 
     def only_item(parsed: Column) -> Column:
-        sound = parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["items"]) == 1)
-        return F.when(sound, F.get(parsed["items"], 0))
+        first, second = (F.get(parsed[_MARK], at) for at in (0, 1))
+        sound = second[_MARK].isNotNull() & parsed["fault"].isNull()
+        return F.when(sound, first.dropFields(_MARK) if is_struct else first)
 
-    return _using(F.from_json(_using(text, wrapped), wrapper, _STRICT), only_item)
+    return using(F.from_json(using(text, wrapped), wrapper, _STRICT), only_item)
 
 
 def read_fields(text: Column, schema: StructType) -> Column:
     """Read the fields of one JSON object, where a value of the wrong type nulls its field only.
 
-    Keys are case-sensitive and a repeated key counts by its last value. Text that is no complete
-    object gives null. A well-typed object is parsed once; only the others are parsed again.
+    Keys are case-sensitive and a repeated key counts by its last value. A number in a text field
+    stays as it is written. Text that is no complete object gives null. A well-typed object is
+    parsed once; only the others are parsed again.
     """
 
+    def if_exact(values: Column) -> Column:
+        return F.when(~may_be_respelled(values, schema), values)
+
     def well_typed(values: Column) -> Column:
         fields = (_if_of_type(values[c.name], c.dataType).alias(c.name) for c in schema)
         return F.when(values.isNotNull(), F.struct(*fields))
 
-    return F.coalesce(parse_object(text, schema), _using(_any_values(text, schema), well_typed))
+    quickly = using(parse_object(text, schema), if_exact)
+    return F.coalesce(quickly, using(_any_values(text, schema), well_typed))
+
+
+def may_be_respelled(values: Column, schema: StructType) -> Column:
+    """Whether a text field of a parsed object might hold a number other than as it was written."""
+    found = F.lit(False)
+    for name, kind in types_of(schema).items():
+        if kind == TEXT:
+            found |= values[name].rlike(_RESPELLED)
+    return found.eqNullSafe(True)
 
 
 def misfits(text: Column, schema: StructType) -> Column:
@@ -66,23 +91,32 @@ def misfits(text: Column, schema: StructType) -> Column:
         found = values.isNull()
         for name, kind in types_of(schema).items():
             if kind != TEXT:
-                given = values[name].isNotNull() & ~F.is_variant_null(values[name])
-                found |= given & _if_of_type(values[name], kind).isNull()
+                found |= values[name].isNotNull() & _if_of_type(values[name], kind).isNull()
         return found
 
-    return _using(_any_values(text, schema), any_mistyped)
+    return using(_any_values(text, schema), any_mistyped)
+
+
+def protect_numbers(text: Column) -> Column:
+    """JSON text with each number turned into a marked string, which parsing leaves as it is."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+
+
+def restore_numbers(value: Column) -> Column:
+    """A value that was read as text after `protect_numbers`, with its numbers as written."""
+    return F.regexp_replace(value, f'"{_MARK}([^"]*)"|\\A{_MARK}', "$1")
 
 
 def _any_values(text: Column, schema: StructType) -> Column:
-    """The object's values under the schema's keys, whatever their types."""
-    lenient = {c.name: TEXT if c.dataType == TEXT else VariantType() for c in schema}
-    return parse_object(text, struct(**lenient))
+    """The object's values under the schema's keys as text, with their numbers protected."""
+    return parse_object(protect_numbers(text), struct(**dict.fromkeys(schema.names, TEXT)))
 
 
 def _if_of_type(value: Column, kind: DataType) -> Column:
     if isinstance(kind, IntegralType):
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(kind))
-    return value.try_cast(kind)
+        digits = value.substr(F.lit(len(_MARK) + 1), F.length(value))
+        return F.when(value.rlike(rf"\A{_MARK}-?\d+\z"), digits.try_cast(kind))
+    return restore_numbers(value).try_cast(kind)
 
 
 def members(text: Column) -> Column:
@@ -102,7 +136,7 @@ def members(text: Column) -> Column:
         return F.when(F.size(F.array_distinct(keys)) == count, pairs).otherwise(last)
 
     pairs = F.arrays_zip(F.json_object_keys(text).alias("key"), values.alias("marked_value"))
-    return _using(pairs, last_of_each)
+    return using(pairs, last_of_each)
 
 
 def json_type(marked_value: Column) -> Column:

@@ -5,6 +5,7 @@ from functools import lru_cache, wraps
 
 from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
@@ -23,3 +24,8 @@ def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
         return remembered(SparkSession.active().sparkContext, *arguments)
 
     return column
+
+
+def using(value: Column, result: Callable[[Column], Column]) -> Column:
+    """`result(value)`, with `value` computed once however often `result` mentions it."""
+    return F.get(F.transform(F.array(value), result), 0)

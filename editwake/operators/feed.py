@@ -9,8 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from editwake.functions.json import parse_object, read_fields
-from editwake.functions.reuse import built_once
+from editwake.functions.json import (
+    may_be_respelled,
+    parse_object,
+    protect_numbers,
+    read_fields,
+    restore_numbers,
+)
+from editwake.functions.reuse import built_once, using
 from editwake.schemas import FEED_KEYS, MESSAGE, TEXT, struct
 
 
@@ -53,17 +59,23 @@ def _entries(path: tuple[str, ...], schema: StructType, limit: int | None) -> Co
         return entries if limit is None else F.slice(entries, 1, limit)
 
     def read_singly(entry: Column) -> Column:
-        text = F.when(entry.startswith("{"), entry)
-        values, keys = read_fields(text, schema), F.json_object_keys(text)
+        values, keys = read_fields(entry, schema), F.json_object_keys(entry)
         return F.struct(values.alias("values"), keys.alias("keys"))
 
+    def if_exact(entries: Column) -> Column:
+        return F.when(~F.exists(entries, lambda entry: may_be_respelled(entry, schema)), entries)
+
     in_one_go = F.arrays_zip(
-        listed(F.when(~body.contains("null"), body), schema).alias("values"),
+        using(listed(F.when(~body.contains("null"), body), schema), if_exact).alias("values"),
         F.array().cast(ArrayType(ArrayType(TEXT))).alias("keys"),
     )
     # A listed string that spells out an object must not pass for one once its quotes are gone.
     defused = F.when(body.contains('"{'), F.regexp_replace(body, r'([\[,]\s*")\{', "$1 {"))
-    return F.coalesce(in_one_go, F.transform(listed(defused.otherwise(body), TEXT), read_singly))
+    texts = F.transform(
+        listed(protect_numbers(defused.otherwise(body)), TEXT),
+        lambda entry: F.when(entry.startswith("{"), restore_numbers(entry)),
+    )
+    return F.coalesce(in_one_go, F.transform(texts, read_singly))
 
 
 def read_entries(

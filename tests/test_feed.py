@@ -24,6 +24,8 @@ CASES = {
     "markup": ("<p>busy</p>", "not_json", None),
     "cut off": (body(entry())[:-1], "not_json", None),
     "trailing text": (body(entry()) + "{}", "not_json", None),
+    "closing a list": (body(entry()) + '],"x":[{}', "not_json", None),
+    "closing an object": (body(entry()) + '],"closed":true}', "not_json", None),
     "array": (f"[{body(entry())}]", "not_json", None),
     "error": ('{"error": {"code": "slow", "info": "wait"}}', "api_error", "slow"),
     "error as text": ('{"error": "slow"}', "api_error", None),
@@ -92,3 +94,11 @@ def test_another_layout(spark):
 def test_a_log_is_found_although_its_key_is_escaped(spark):
     text = body(entry(type="log", logid=5)).replace("logid", r"l\u006fgid")
     assert column(log_events(responses_of(spark, [text])), "logid") == [5]
+
+
+def test_numbers_in_text_stay_as_written_and_an_odd_number_spoils_only_its_field(spark):
+    written = ["1.50", "1e3", "12345678.5", "[-0,1.0]"]
+    bodies = [body(entry()).replace('"Heron"', text) for text in written]
+    bodies.append(body(entry()).replace('"pageid": 7', '"pageid": {"a": 1, "a": 2}'))
+    listed = listed_changes(responses_of(spark, bodies)).orderBy("poll_id")
+    assert tuples(listed.select("title", "pageId")) == [*zip(written, [7] * 4), ("Heron", None)]

@@ -39,6 +39,10 @@ CASES = {
     "trailing text": (f"{GOOD} x", BLANK, "corrupt"),
     "trailing brace": (f"{GOOD}}}", BLANK, "corrupt"),
     "trailing brackets": (f"{GOOD}]}}", BLANK, "corrupt"),
+    "closing a list": (GOOD + '],"x":[{}', BLANK, "corrupt"),
+    "closing an object": (GOOD + '],"closed":true}', BLANK, "corrupt"),
+    "leading zero": (ending_with('"pageId": 07'), BLANK, "corrupt"),
+    "number for a key": (ending_with("7: 7"), BLANK, "corrupt"),
     "two objects": (f"{GOOD},{GOOD}", BLANK, "corrupt"),
     "single quotes": (GOOD.replace('"', "'"), BLANK, "corrupt"),
     "not a number": (ending_with('"x": NaN'), BLANK, "corrupt"),
@@ -47,6 +51,7 @@ CASES = {
     "empty text for an integer": (message(pageId=""), change(pageId=None), "corrupt"),
     "fraction": (message(newsize=120.0), change(newsize=None), "corrupt"),
     "object for an integer": (message(oldsize={"a": [1]}), change(oldsize=None), "corrupt"),
+    "inner key twice": (ending_with('"pageId": {"a":1,"a":2}'), change(pageId=None), "corrupt"),
     "size beyond 32 bits": (message(oldsize=2**31), change(oldsize=None), "corrupt"),
     "id beyond 64 bits": (message(revisionId=2**63), change(revisionId=None), "corrupt"),
     "repeated key": (ending_with('"pageId": 8'), change(pageId=8), "accepted"),
@@ -57,6 +62,13 @@ CASES = {
     "key in other case": (GOOD.replace("pageId", "pageid"), change(pageId=None), "missing_field"),
     "no time": (without(message(), "time"), change(timestamp=None), "missing_field"),
     "number as text": (message(title=1984), change(title="1984"), "accepted"),
+    "padded fraction as text": (ending_with('"title": 1.50'), change(title="1.50"), "accepted"),
+    "exponent as text": (ending_with('"title": 1e3'), change(title="1e3"), "accepted"),
+    "huge exponent as text": (ending_with('"title": -1e999'), change(title="-1e999"), "accepted"),
+    "minus zero as text": (ending_with('"title": -0'), change(title="-0"), "accepted"),
+    "long fraction as text": (message(title=12345678.5), change(title="12345678.5"), "accepted"),
+    "fraction in a list": (ending_with('"title": [1.50]'), change(title="[1.50]"), "accepted"),
+    "text like a list": (message(title='["a\\", 1]'), change(title='["a\\", 1]'), "accepted"),
     "list as text": (message(title=[True]), change(title="[true]"), "accepted"),
     "empty time": (message(time=""), change(timestamp=None), "bad_timestamp"),
     "first time key wins": (message(time_stamp="soon"), change(timestamp=None), "bad_timestamp"),
