@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editwake.operators.joins import hot_keys, lookup_join, salted_join
-from editwake.workspace import Counted, save
+from editwake.workspace import Counted, Saved, Scratch, save
 
 _STEPS_PER_SAVE = 5
 
@@ -25,20 +25,22 @@ def connected_components(edges: DataFrame) -> Counted:
     left (Lacki, Mirrokni and Wlodarczyk, 2018). A star collapses in one pass, and any graph
     shrinks by a constant factor. Nodes that only link to themselves are left out.
     """
-    merges: list[Counted] = []
-    graph = save(_simple(edges), "edges")
-    while graph.size or not merges:
-        merges.append(save(_least_within_two_steps(graph, seed=len(merges)), "merges"))
-        merged = graph.rows
-        for end in ("a", "b"):
-            labels = merges[-1].renamed(end, f"new_{end}")
-            merged = lookup_join(merged, labels, [end], keyed_like=graph.rows)
-        graph = graph.replace_with(_simple(merged.select("new_a", "new_b")))
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = _follow(earlier, labels)
-    return save(labels.rows, "labels")
+    with Scratch() as scratch:
+        merges: list[Counted] = []
+        graph = save(_simple(edges), "edges")
+        while graph.size or not merges:
+            merges.append(scratch.save(_least_within_two_steps(graph, seed=len(merges)), "merges"))
+            merged = graph.rows
+            for end in ("a", "b"):
+                labels = merges[-1].renamed(end, f"new_{end}")
+                merged = lookup_join(merged, labels, [end], keyed_like=graph.rows)
+            graph = graph.replace_with(_simple(merged.select("new_a", "new_b")))
+        graph.files.remove()
+
+        labels = merges.pop()
+        for earlier in reversed(merges):
+            labels = _follow(earlier, labels)
+        return save(labels.rows, "labels")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -119,20 +121,50 @@ def _rank_weights(nodes: Counted, links: DataFrame, damping: float) -> DataFrame
 def bipartite_core(links: Counted, least_degree: int) -> DataFrame:
     """The distinct links, in two columns, that remain when nodes with too few keep being removed.
 
-    Only the nodes being removed are joined. After the first passes they are few, so the links
-    are scanned and no longer shuffled.
+    A pass looks up the neighbours of the nodes that have just gone, and lowers their `degree` in a
+    ledger of the nodes affected so far. The links are written again only once the ledgers have
+    cost as much, so a long tail on a large core does not rewrite the core at every step.
     """
     sides = links.rows.columns
-    core, settled_sides = links, 0
-    while settled_sides < len(sides):
-        side, sides = sides[0], sides[::-1]
-        degrees = core.rows.groupBy(side).count()
-        weak = save(degrees.where(F.col("count") < least_degree).select(side), "weak")
-        if weak.size:
-            rest = lookup_join(core.rows, weak, [side], "left_anti")
-            core = save(rest, "core") if core is links else core.replace_with(rest)
-        settled_sides = 1 if weak.size else settled_sides + 1
-    return core.rows
+    # A node has a field for each side, of which one is null.
+    ends = [F.struct(*(F.when(F.lit(s == own), F.col(s)).alias(s) for s in sides)) for own in sides]
+    steps = links.rows.select(F.stack(F.lit(2), *ends, *reversed(ends)).alias("node", "neighbour"))
+    remaining = None
+    while True:
+        with Scratch() as scratch:
+            degrees = scratch.save(steps.groupBy("node").agg(F.count("*").alias("degree")))
+            counted = scratch.save(lookup_join(steps, degrees, ["node"]), "steps")
+            ledger, settled = _peel(counted, degrees.rows, least_degree)
+            gone = ledger.bounding(ledger.rows.where(F.col("degree") < least_degree).select("node"))
+            steps = counted.rows.drop("degree")
+            for end in ("neighbour", "node"):
+                steps = lookup_join(steps, gone.renamed(end), [end], "left_anti", counted.rows)
+            remaining = remaining.replace_with(steps) if remaining else save(steps, "core")
+            ledger.files.remove()
+        steps = remaining.rows
+        if settled:
+            return steps.select(f"node.{sides[0]}", f"neighbour.{sides[1]}").dropna()
+
+
+def _peel(steps: Counted, degrees: DataFrame, least_degree: int) -> tuple[Saved, bool]:
+    """The ledger after some passes, and whether no node is left `going`."""
+    going = (F.col("degree") < least_degree).alias("going")
+    ledger, written = save(degrees.select("*", going).where("going"), "ledger"), 0
+    while written <= steps.size:
+        leaving = ledger.rows.where("going").select(F.col("node").alias("neighbour"))
+        if leaving.isEmpty():
+            return ledger, True
+        hit = lookup_join(steps.rows, ledger.bounding(leaving), ["neighbour"])
+        losses = hit.select("node", "degree", F.lit(1).alias("lost"))
+        lowered = (
+            losses.union(ledger.rows.select("node", "degree", F.lit(0)))
+            .groupBy("node")
+            .agg(F.min("degree").alias("before"), (F.min("degree") - F.sum("lost")).alias("degree"))
+            .select("node", "degree", (going & (F.col("before") >= least_degree)).alias("going"))
+        )
+        ledger = ledger.replace_with(lowered)
+        written += ledger.size
+    return ledger, False
 
 
 def climb_to_roots(parents: DataFrame, group: Sequence[str]) -> Counted:

@@ -1,33 +1,36 @@
 """An exact join of sets by Jaccard similarity, without comparing all that share an item."""
 
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editwake.operators.joins import hot_keys, lookup_join, salted_join
 from editwake.operators.running import sum_after, sum_before, with_running
-from editwake.workspace import save
+from editwake.workspace import Saved, Scratch, save
+
+# A block is split only if it has this many times more pairs than that could take rows.
+_PAIRS_PER_ROW = 2
 
 
 def similar_sets(members: DataFrame, least_size: int, threshold: Fraction) -> DataFrame:
     """The pairs `a` < `b` of sets at or above the threshold, with `shared` and `similarity`.
 
-    `members` has distinct rows (`owner`, `item`). Each set is ordered rarest item first. The first
-    item that two sets share must leave enough items after it in both for them to reach the
-    threshold (Xiao, Wang, Lin and Yu, 2008). Popular items come last, so they propose no pairs,
-    yet they count in full when a proposed pair is measured.
+    `members` has distinct rows (`owner`, `item`). Pairs are proposed by `proposed_pairs`, which
+    misses none, and every item counts in full when a proposed pair is measured.
     """
-    ranked = save(_rarest_first(members, least_size), "ranked_members").rows
-    proposed = save(_proposed_pairs(ranked, threshold), "proposed_pairs")
-    shared = F.col("count")
+    ranked = save(rarest_first(members, least_size), "ranked_members").rows
+    proposed = proposed_pairs(ranked, least_size, threshold)
+    items, shared = ranked.select("owner", "item"), F.col("count")
     return (
-        lookup_join(_side(ranked, "small").select("small", "item"), proposed, ["small"])
-        .join(_side(ranked, "large"), ["large", "item"], "left_semi")
+        lookup_join(items.toDF("small", "item"), proposed, ["small"])
+        .join(items.toDF("large", "item"), ["large", "item"], "left_semi")
         .groupBy(*proposed.rows.columns)
         .count()
-        .where(_reaches(threshold, "count", "small_size", "large_size"))
+        .where(_reaches(threshold, shared, F.col("small_size"), F.col("large_size")))
         .select(
             F.least("small", "large").alias("a"),
             F.greatest("small", "large").alias("b"),
@@ -37,33 +40,110 @@ def similar_sets(members: DataFrame, least_size: int, threshold: Fraction) -> Da
     )
 
 
-def _proposed_pairs(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each `small` and `large` set that share an item early enough to reach the threshold."""
-    reaches = partial(_reaches, threshold)
-    # At best the smaller set meets one of its own size, and the larger one a subset of itself.
-    small_heads = _side(ranked, "small").where(reaches("small_left", "small_size", "small_size"))
-    large_heads = _side(ranked, "large").where(reaches("large_left", "large_size", "large_left"))
-    return (
-        salted_join(large_heads, small_heads, ["item"], hot_keys(large_heads, ["item"]))
-        .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
-        .withColumn("most_shared", F.least("small_left", "large_left"))
-        .where(reaches("most_shared", "small_size", "large_size"))
-        .select("small", "small_size", "large", "large_size")
-        .distinct()
-    )
+def proposed_pairs(ranked: DataFrame, least_size: int, threshold: Fraction) -> Saved:
+    """Each `small` and `large` set that share their first items early enough to be similar.
+
+    The first item that two sets share must leave enough items after it in both (Xiao, Wang, Lin
+    and Yu, 2008), so sets meet in a block for each early item. A popular item can still be early
+    for many sets. Its block is then split by the next item that two sets would have to share,
+    and so on, for as long as that at least halves the pairs.
+    """
+    with Scratch() as scratch:
+        heads, proposals = ranked.withColumn("block", F.xxhash64("item")).drop("item"), []
+        for depth in count(1):
+            blocks = _Blocks(least_size, threshold, depth)
+            crowded = scratch.save(blocks.crowded(heads), "crowded_blocks")
+            if crowded.size:
+                finer = blocks.split(lookup_join(heads, crowded, ["block"]), ranked)
+                finer = scratch.save(finer, "finer_blocks").rows
+                crowded = scratch.save(_Blocks(least_size, threshold, depth + 1).relieved(finer))
+            proposals.append(blocks.pairs(lookup_join(heads, crowded, ["block"], "left_anti")))
+            if not crowded.size:
+                return save(reduce(DataFrame.union, proposals).distinct(), "proposed_pairs")
+            heads = lookup_join(finer, crowded.renamed("parent"), ["parent"]).select(*heads.columns)
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """Steps on sets (`owner`, `size`) in a `block` of `depth` items, `left` from the last on."""
+
+    least_size: int
+    threshold: Fraction
+    depth: int
+
+    @property
+    def _most_shared(self) -> Column:
+        return F.col("left") + (self.depth - 1)
+
+    @property
+    def _can_be_small(self) -> Column:
+        """At best, the smaller set of a pair meets one of its own size."""
+        return _reaches(self.threshold, self._most_shared, F.col("size"), F.col("size"))
 
+    @property
+    def _can_be_large(self) -> Column:
+        """At best, the larger one meets a set that has little but the shared items."""
+        other_size = F.greatest(self._most_shared, F.lit(self.least_size))
+        return _reaches(self.threshold, self._most_shared, F.col("size"), other_size)
 
-def _side(ranked: DataFrame, name: str) -> DataFrame:
-    return ranked.toDF(name, "item", f"{name}_size", f"{name}_left")
+    @property
+    def _pair_count(self) -> Column:
+        return (F.count_if(self._can_be_small) * F.count_if(self._can_be_large)).alias("pairs")
+
+    def crowded(self, heads: DataFrame) -> DataFrame:
+        """The blocks with many `pairs`, all of which would need another shared item."""
+        enough = _reaches(self.threshold, F.lit(self.depth), F.col("size"), F.col("size"))
+        return (
+            heads.where(self._can_be_large)
+            .groupBy("block")
+            .agg(self._pair_count, F.sum("left").alias("rows"), F.bool_or(enough).alias("final"))
+            .where((F.col("pairs") > _PAIRS_PER_ROW * F.col("rows")) & ~F.col("final"))
+            .select("block", "pairs")
+        )
+
+    def split(self, heads: DataFrame, ranked: DataFrame) -> DataFrame:
+        """The blocks of one more item, each with its `parent` and the parent's `pairs`."""
+        deeper = _Blocks(self.least_size, self.threshold, self.depth + 1)
+        return (
+            heads.where(self._can_be_large & (F.col("left") > 1))
+            .withColumn("left", F.explode(F.sequence(F.lit(1), F.col("left") - 1)))
+            .where(deeper._can_be_large)
+            .join(ranked.drop("size"), ["owner", "left"])
+            .withColumns({"parent": F.col("block"), "block": F.xxhash64("block", "item")})
+        )
+
+    def relieved(self, finer: DataFrame) -> DataFrame:
+        """The parents whose split into blocks of this depth at least halves their pairs."""
+        return (
+            finer.groupBy("parent", F.col("pairs").alias("before"), "block")
+            .agg(self._pair_count)
+            .groupBy("parent", "before")
+            .agg(F.sum("pairs").alias("after"))
+            .where(2 * F.col("after") <= F.col("before"))
+            .select(F.col("parent").alias("block"))
+        )
+
+    def pairs(self, heads: DataFrame) -> DataFrame:
+        def side(name: str, can_be: Column) -> DataFrame:
+            rows = heads.where(can_be).select("block", "owner", "size", self._most_shared)
+            return rows.toDF("block", name, f"{name}_size", f"{name}_most")
+
+        small, large = side("small", self._can_be_small), side("large", self._can_be_large)
+        most = F.least("small_most", "large_most")
+        return (
+            salted_join(large, small, ["block"], hot_keys(large, ["block"]))
+            .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
+            .where(_reaches(self.threshold, most, F.col("small_size"), F.col("large_size")))
+            .select("small", "small_size", "large", "large_size")
+        )
 
 
-def _reaches(threshold: Fraction, shared: str, size: str, other_size: str) -> Column:
+def _reaches(threshold: Fraction, shared: Column, size: Column, other_size: Column) -> Column:
     """Whether sets of these sizes that share so many items are similar, in exact arithmetic."""
-    either = F.col(size) + F.col(other_size) - F.col(shared)
-    return F.col(shared) * threshold.denominator >= either * threshold.numerator
+    return shared * threshold.denominator >= (size + other_size - shared) * threshold.numerator
 
 
-def _rarest_first(members: DataFrame, least_size: int) -> DataFrame:
+def rarest_first(members: DataFrame, least_size: int) -> DataFrame:
     """Each shared item of a large enough set, with the set's size and the items left from it on."""
     members = save(members, "members").rows
     frequencies = save(members.groupBy("item").count(), "frequencies")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from editwake.operators import graphs, running
 from editwake.operators.joins import BROADCAST_ROWS_SETTING, hot_keys, lookup_join
-from editwake.operators.similarity import similar_sets
+from editwake.operators.similarity import proposed_pairs, rarest_first, similar_sets
 from editwake.workspace import Counted, save
 from tests.support.compare import column, tuples
+from tests.support.costs import rows_written
 from tests.support.rows import table_of
 from tests.support.session import as_if_large, settings
 
@@ -45,6 +46,13 @@ def test_a_hot_key_is_found_and_spread_over_the_tasks(spark):
         assert largest_share(lookup_join(rows, lookup, ["key"]), F.spark_partition_id()) < 0.3
 
 
+def test_identical_rows_are_spread_as_well(spark):
+    rows = spark.range(400_000, numPartitions=64).select((F.col("id") * 0).alias("key"))
+    lookup = Counted(spark.range(9).toDF("key"), 9, text_bytes=0)
+    with as_if_large(spark):
+        assert largest_share(lookup_join(rows, lookup, ["key"]), F.spark_partition_id()) < 0.3
+
+
 def is_broadcast(lookup) -> bool:
     joined = lookup_join(lookup.sparkSession.range(3), save(lookup, "lookup"), ["id"])
     return "strategy=broadcast" in joined._jdf.queryExecution().analyzed().toString()
@@ -60,6 +68,12 @@ def test_a_few_rows_of_long_text_are_not_marked_for_broadcast(spark):
     assert is_broadcast(short) and not is_broadcast(long)
 
 
+def test_a_few_rows_of_long_arrays_are_not_marked_for_broadcast(spark):
+    lists = (F.array_repeat(F.struct("id"), length) for length in (9, 2**16))
+    short, long = (spark.range(40).withColumn("spans", spans) for spans in lists)
+    assert is_broadcast(short) and not is_broadcast(long)
+
+
 @pytest.mark.parametrize("reach", [100, 10**18], ids=["dense", "sparse"])
 def test_running_values_carry_across_blocks(spark, reach):
     draw = random.Random(2)
@@ -128,6 +142,13 @@ def test_the_core_sheds_a_tail_that_unravels_link_by_link(spark):
     assert graphs.bipartite_core(links, 3).isEmpty()
 
 
+def test_a_tail_does_not_rewrite_a_large_core_at_every_step(spark):
+    core = [(-left, -right) for left in range(50) for right in range(50)]
+    tail = [(step, right) for step in range(1, 9) for right in (step - 1, step)]
+    links = save(table_of(spark, core + tail, "left LONG, right LONG"), "links")
+    assert rows_written(spark, lambda: graphs.bipartite_core(links, 2)) < 5 * len(core)
+
+
 def test_climbing_a_deep_tree(spark):
     chain = [("deep", node, node - 1, 2) for node in range(1, 300)]
     fan = [("wide", node, 0, 1) for node in range(1, 9)]
@@ -149,3 +170,14 @@ def test_similar_sets_are_exactly_those_at_the_threshold(spark, threshold):
     ]
     pairs = similar_sets(table_of(spark, members, "owner STRING, item LONG"), 3, threshold)
     assert sorted(tuples(pairs)) == expected
+
+
+def test_sets_of_popular_items_are_not_all_compared(spark):
+    draw = random.Random(5)
+    popular = [frozenset(draw.sample(range(100), k=4)) for _ in range(20_000)]
+    members = [(n, item) for n, items in enumerate(popular) for item in (*items, 100 + n)]
+    ranked = save(rarest_first(table_of(spark, members, "owner LONG, item LONG"), 5), "ranked").rows
+    proposed = tuples(proposed_pairs(ranked, 5, Fraction(1, 2)).rows.select("small", "large"))
+    similar = sum(copies * (copies - 1) // 2 for copies in Counter(popular).values())
+    assert sum(popular[a] == popular[b] for a, b in proposed) == similar > 0
+    assert len(proposed) < 2 * len(popular)
