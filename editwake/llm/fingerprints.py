@@ -30,7 +30,7 @@ def sketch(text: Column, shingle_words: int = 5, scale: int = 8) -> Column:
         hashes = (hashes >> np.uint64(1)).view(np.int64)
         return np.unique(hashes[hashes <= greatest])
 
-    return per_value(lambda: retained, "array<long>")(F.coalesce(text, F.lit("")).cast("binary"))
+    return per_value(retained, "array<long>")(F.coalesce(text, F.lit("")).cast("binary"))
 
 
 def fingerprint_documents(docs: DataFrame, shingle_words: int = 5, scale: int = 8) -> DataFrame:

@@ -16,9 +16,11 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editwake.llm.corpus import least_lots, let, text_of, unpacked
+from editwake.functions.reuse import using
+from editwake.llm.corpus import least_lots, text_of, unpacked
 from editwake.llm.licence_notices import NAMES, UNKNOWN, examples, templates
-from editwake.workspace import Scratch
+from editwake.operators.joins import broadcast_if_small
+from editwake.workspace import Counted, Scratch
 
 FAMILIES = [UNKNOWN, *NAMES]
 
@@ -33,7 +35,8 @@ def _grams(text: str) -> set[tuple[str, ...]]:
     return {*zip(words), *pairwise(words)}
 
 
-_GRAMS = sorted({gram for text, _ in examples() for gram in _grams(text)}, key=lambda g: (len(g), g))
+# Words come before pairs.
+_GRAMS = sorted(sorted({gram for text, _ in examples() for gram in _grams(text)}), key=len)
 _FEATURE_OF = {gram: feature for feature, gram in enumerate(_GRAMS)}
 
 
@@ -61,15 +64,16 @@ def features(paragraph: Column) -> Column:
             pairs = F.transform(singles, lambda one, at: pair_table[one][F.get(words, at + 1)])
             return F.array_compact(F.array_union(singles, pairs))
 
-        return let(F.transform(words, of_word), with_pairs)
+        return using(F.transform(words, of_word), with_pairs)
 
-    return let(F.split(F.lower(paragraph), r"[^\p{L}\p{N}]+"), of_words)
+    return using(F.split(F.lower(paragraph), r"[^\p{L}\p{N}]+"), of_words)
 
 
 def template_likeness(found: Column, family: Column) -> Column:
     """The greatest share that the features `found` have of those of one of a family's templates."""
     known = [
-        [sorted(map(_FEATURE_OF.get, _grams(text))) for text in templates(name)] for name in FAMILIES
+        [sorted(map(_FEATURE_OF.get, _grams(text))) for text in templates(name)]
+        for name in FAMILIES
     ]
     shares = F.transform(
         _constant(known, "array<array<int>>")[family],
@@ -84,9 +88,9 @@ def _softmax(logits: Column, sharpness: Column | float, unknown_offset: Column |
 
     def shares(values: Column) -> Column:
         total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-        return let(total, lambda whole: F.transform(values, lambda value: value / whole))
+        return using(total, lambda whole: F.transform(values, lambda value: value / whole))
 
-    return let(F.transform(logits, odds), shares)
+    return using(F.transform(logits, odds), shares)
 
 
 @dataclass(frozen=True)
@@ -106,7 +110,9 @@ class LicenceModel:
             lambda sums, feature: F.zip_with(sums, weights[feature], lambda a, b: a + b),
         )
 
-    def scan(self, docs: DataFrame, separator: str = "\n", least_likeness: float = 0.8) -> DataFrame:
+    def scan(
+        self, docs: DataFrame, separator: str = "\n", least_likeness: float = 0.8
+    ) -> DataFrame:
         """Add each document's `notices`, its confirmed `licences` and its likeliest `licence`.
 
         Paragraphs lie between matches of `separator`. A notice is a `paragraph`, by number, for
@@ -119,12 +125,13 @@ class LicenceModel:
         """
 
         def notice(paragraph: Column, number: Column) -> Column:
-            return let(features(paragraph), lambda f: self._notice(f, number, least_likeness))
+            return using(features(paragraph), lambda f: self._notice(f, number, least_likeness))
 
         notices = F.array_compact(F.transform(F.split(text_of(), separator), notice))
         confirmed = F.filter("notices", lambda each: each["confirmed"])
         ranked = F.transform(
-            confirmed, lambda each: F.struct(each["probability"], -each["paragraph"], each["family"])
+            confirmed,
+            lambda each: F.struct(each["probability"], -each["paragraph"], each["family"]),
         )
         return unpacked(
             docs.select(F.struct("*").alias("row"), F.explode(F.array(notices)).alias("notices")),
@@ -146,7 +153,7 @@ class LicenceModel:
             }
             return F.when(family > 0, F.struct(*(fields[name].alias(name) for name in fields)))
 
-        return let(_softmax(self.logits(found), self.sharpness, self.unknown_offset), likeliest)
+        return using(_softmax(self.logits(found), self.sharpness, self.unknown_offset), likeliest)
 
 
 def train_licence_model(docs: DataFrame, most_paragraphs: int = 2_000) -> LicenceModel:
@@ -158,7 +165,7 @@ def train_licence_model(docs: DataFrame, most_paragraphs: int = 2_000) -> Licenc
     """
     with Scratch() as scratch:
         prose = scratch.save(_prose(docs, most_paragraphs), "prose")
-        rows = scratch.save(_training_rows(prose.rows, prose.size), "licence_examples").rows
+        rows = scratch.save(_training_rows(prose), "licence_examples").rows
         held_out = F.col("variant") >= _VARIANTS - _CALIBRATION_VARIANTS
         return _calibrated(_fitted(rows.where(~held_out)), rows.where(held_out))
 
@@ -174,21 +181,22 @@ def _prose(docs: DataFrame, most: int) -> DataFrame:
     return sample.where(~resembles).withColumn("number", F.monotonically_increasing_id())
 
 
-def _training_rows(prose: DataFrame, paragraphs: int) -> DataFrame:
+def _training_rows(prose: Counted) -> DataFrame:
     """Variants of each example, some with features dropped or within prose, and the prose."""
     listed = [{"text": text, "label": FAMILIES.index(family)} for text, family in examples()]
     lot = F.hash("pos", "variant")
     spared = F.filter("found", lambda f: F.pmod(F.hash(lot, f), F.lit(100)) >= _DROPPED_PERCENT)
+    surroundings = F.when(F.col("variant") % 2 == 1, F.pmod(lot, F.lit(prose.size or 1)))
     variants = (
-        prose.sparkSession.range(1, numPartitions=1)
+        prose.rows.sparkSession.range(1, numPartitions=1)
         .select(F.posexplode(_constant(listed, "struct<text: string, label: int>")))
         .select("pos", "col.label", features(F.col("col.text")).alias("found"))
         .withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1))))
-        .withColumn("number", F.when(F.col("variant") % 2 == 1, F.pmod(lot, F.lit(paragraphs or 1))))
-        .join(F.broadcast(prose), "number", "left")
+        .withColumn("number", surroundings)
+        .join(broadcast_if_small(prose), "number", "left")
         .select("label", "variant", F.coalesce(F.array_union(spared, "prose"), spared))
     )
-    plain = prose.select(F.lit(0), F.col("number") % _VARIANTS, "prose")
+    plain = prose.rows.select(F.lit(0), F.col("number") % _VARIANTS, "prose")
     return variants.union(plain).toDF("label", "variant", "found")
 
 

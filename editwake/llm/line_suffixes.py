@@ -8,7 +8,7 @@ reaches, and comparing these arrays gives the order of the suffixes.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from editwake.llm.corpus import DOCUMENT_KEY
@@ -22,7 +22,8 @@ PLACE = [*DOCUMENT_KEY, "line"]
 _PAST_THE_END = -1
 
 
-def in_stretch():
+def in_stretch() -> WindowSpec:
+    """The lines of one stretch in their order. A document bounds their number."""
     return Window.partitionBy(*DOCUMENT_KEY, "stretch").orderBy("line")
 
 

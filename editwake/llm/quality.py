@@ -71,7 +71,7 @@ class QualityModel:
         A null or empty text has no features and gets the score of the bias. Rows are taken one by
         one, so null ids, repeated rows and empty tables pass through.
         """
-        return docs.withColumn("score", per_value(lambda: self.score_text, "double")(text_of()))
+        return docs.withColumn("score", per_value(self.score_text, "double")(text_of()))
 
 
 def train_quality_model(
@@ -85,7 +85,7 @@ def train_quality_model(
     indicators = examples.withColumn("weight", F.lit(1.0))
     counts = class_counts(indicators, lambda text: (ngram_buckets(text), 1.0))
     ratios = log_count_ratios(counts)
-    features = per_value(lambda: ngram_buckets, "array<int>")(F.col("text")).alias("buckets")
+    features = per_value(ngram_buckets, "array<int>")(F.col("text")).alias("buckets")
     sample = bounded_sample(examples, most_rows, most_chars).select("lot", "label", features)
     table = sample.toArrow()
     order = np.argsort(table["lot"].to_numpy())

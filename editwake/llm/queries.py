@@ -65,16 +65,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select(*_verdict(held_out, GOOD_FROM))
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """The model that a quarter of the labels is kept from."""
-    taught = labels.where(~_in_fold(*_TOXICITY_TEST_FOLD))
-    return train_toxicity_model(labelled_texts(docs, taught, "toxic"))
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's toxic documents that a quarter of the labels is kept from."""
+    labels = read_corpus(spark, data_dir, "labels").where(~_in_fold(*_TOXICITY_TEST_FOLD))
+    return train_toxicity_model(labelled_texts(read_corpus(spark, data_dir), labels, "toxic"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and its toxic passages."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
-    scored = toxicity_model(docs, read_corpus(spark, data_dir, "labels")).score(docs)
+    scored = toxicity_model(spark, data_dir).score(docs)
     return scored.select(*_verdict(_in_fold(*_TOXICITY_TEST_FOLD), TOXIC_FROM), "passages")
 
 

@@ -35,7 +35,7 @@ def simhash(text: Column, shingle_words: int = 3, seed: int = 42) -> Column:
         majority = 2 * bits.sum(axis=0, dtype=np.int32) > len(bits)
         return int.from_bytes(np.packbits(majority).tobytes(), signed=True)
 
-    return per_value(lambda: fingerprint, "long")(F.coalesce(text, F.lit("")).cast("binary"))
+    return per_value(fingerprint, "long")(F.coalesce(text, F.lit("")).cast("binary"))
 
 
 def near_duplicate_groups(docs: DataFrame, **options) -> DataFrame:

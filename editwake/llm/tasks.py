@@ -21,15 +21,14 @@ def slices(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array |
             yield batch.slice(start, _ROWS_PER_SLICE)
 
 
-def per_value(prepare: Callable[[], Callable[[Any], Any]], returns: str) -> Callable[..., Column]:
-    """A column function that maps each value with the function that `prepare` makes per task."""
+def per_value(convert: Callable[[Any], Any], returns: str) -> Callable[[Column], Column]:
+    """A column function that maps each value with `convert`."""
     kind = DataType.fromDDL(returns)
     layout = to_arrow_type(kind)
 
-    def convert_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        convert = prepare()
-        for values in slices(batches):
-            yield pa.array(list(map(convert, values.to_pylist())), layout)
+    def convert_all(batch: pa.Array) -> pa.Array:
+        parts = (list(map(convert, values.to_pylist())) for values in slices([batch]))
+        return pa.chunked_array(parts, layout).combine_chunks()
 
     # Otherwise a filter on the result would make Spark compute it a second time.
     return F.arrow_udf(convert_all, kind).asNondeterministic()

@@ -102,7 +102,7 @@ class ToxicityModel:
         return rows.where(F.col("found.score") < threshold).select("row.*")
 
     def _with_findings(self, docs: DataFrame, significance: float) -> DataFrame:
-        examine = per_value(lambda: partial(self.examine, significance=significance), _FINDINGS)
+        examine = per_value(partial(self.examine, significance=significance), _FINDINGS)
         return docs.select(F.struct("*").alias("row"), examine(text_of()).alias("found"))
 
 
@@ -144,7 +144,7 @@ def _sharing_weight(examples: DataFrame, scratch: Scratch) -> DataFrame:
         return min(map(xxh3_64_intdigest, shingles(content, 5)), default=0) >> 1
 
     named = examples.select("text", "label", F.xxhash64("text", "label").alias("example"))
-    least = per_value(lambda: least_hash, "long")(F.col("text").cast("binary"))
+    least = per_value(least_hash, "long")(F.col("text").cast("binary"))
     members = scratch.save(named.select("example", F.xxhash64(least, "label").alias("family"))).rows
     sizes = scratch.save(members.groupBy("family").count().where(F.col("count") > 1))
     shares = lookup_join(members.distinct(), sizes, ["family"]).select("example", "count")

@@ -17,7 +17,7 @@ CLASHING = "row key doc version id bytes salt block count lot weight label found
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """Rows of (doc_id, text) or (doc_id, text, source) in three partitions, with clashing extras."""
+    """Rows of (doc_id, text) or (doc_id, text, source) with extra columns that clash."""
     table = pa.Table.from_pylist([dict(zip(DOCUMENT.names, row)) for row in rows], DOCUMENT)
     extras = {name: F.lit(f"own {name}") for name in CLASHING}
     tags = F.create_map(F.lit("tag"), F.lit(1))

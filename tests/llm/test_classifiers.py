@@ -82,14 +82,15 @@ def test_quality_on_odd_rows(spark):
     with as_if_large(spark):
         model = train_quality_model(examples_of(spark, texts, [1, 0] * 30 + [None]))
     rows = [(1, prose(99, 50_000)), (2, prose(98, 30).replace(" ", " ## ")), (3, None), (4, "")]
-    scored = model.score(documents(spark, [(None, ""), *rows, rows[-1]])).orderBy("doc_id").collect()
+    docs = documents(spark, [(None, ""), *rows, rows[-1]])
+    scored = model.score(docs).orderBy("doc_id").collect()
     no_id, good, bad, *empty = (row.score for row in scored)
     assert 0 <= bad < 0.5 < good <= 1 and empty == [no_id] * 3 and 0 <= no_id <= 1
     assert all(map(has_its_extras, scored))
 
 
 def test_toxic_passages_are_found_wherever_they_lie_and_copies_do_not_mislead(spark):
-    texts = [f"{prose(n, 60)} {INSULTS if n % 4 == 0 else ''} {prose(-n, 9)}" for n in range(1, 161)]
+    texts = [f"{prose(n, 60)} {INSULTS * (n % 4 == 0)} {prose(-n, 9)}" for n in range(1, 161)]
     copied = prose(500, 200)
     texts += [f"{copied} {INSULTS} {n}" for n in range(80)]
     with as_if_large(spark):
@@ -101,7 +102,8 @@ def test_toxic_passages_are_found_wherever_they_lie_and_copies_do_not_mislead(sp
     assert toxic.score > 0.9 and all(row.score < 0.1 and not row.passages for row in clean)
     assert all(map(has_its_extras, scored))
     kept = model.keep_clean(docs, 0.3)
-    assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [1, 2, 3, 3]
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3, 3]
 
 
 @pytest.mark.parametrize("train", [train_quality_model, train_toxicity_model])

@@ -7,6 +7,7 @@ from xxhash import xxh3_64_intdigest
 from editwake.llm import fingerprints
 from editwake.llm.fingerprints import containment, fingerprint_documents, resemblance, sketch
 from tests.llm.support import documents, has_its_extras, prose
+from tests.support.compare import column
 
 
 def compared(spark, first: str | None, second: str | None):
@@ -42,11 +43,12 @@ def test_half_shared_texts_and_texts_without_hashes(spark):
 
 
 def test_sketches_merge(spark):
-    sketched = fingerprint_documents(documents(spark, [(n, prose(n % 2, 200), "s") for n in range(3)]))
+    docs = documents(spark, [(n, prose(n % 2, 200), "one source") for n in range(3)])
+    sketched = fingerprint_documents(docs)
     first, second, _ = (row.sketch for row in sketched.orderBy("doc_id").collect())
     union = sorted({*first, *second})
     assert sketched.select(fingerprints.merged(F.lit(first), F.lit(second))).first()[0] == union
-    assert sorted(row.hash for row in fingerprints.merge_groups(sketched, ["source"]).collect()) == union
+    assert column(fingerprints.merge_groups(sketched, ["source"]), "hash") == union
 
 
 def test_empty_table(spark):

@@ -34,7 +34,8 @@ def test_caps_cascade_and_a_hot_source_comes_near_its_target(spark):
     assert {row.copies for row in rows if row.source is None} == {2, 3}
     mixed = mix_sources(docs.repartition(5), IN_TURN)
     assert mixed.columns == docs.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == +Counter({r[0]: r.copies for r in rows})
+    copies = Counter(row.doc_id for row in mixed.collect())
+    assert all(copies[row.doc_id] == row.copies for row in rows)
 
 
 def test_odd_rows(spark):

@@ -78,11 +78,14 @@ def test_odd_rows_come_back_out_of_the_sequences(spark, tokenizer):
     found = Counter()
     for sequence in sequences:
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
-        assert ids[sequence.tokens :] == [7] * (48 - sequence.tokens) * (sequence.tokens.bit_count() > 1)
+        padding = 0 if sequence.tokens.bit_count() == 1 else 48 - sequence.tokens
+        assert ids[sequence.tokens :] == [7] * padding
         for offset, length, doc_id, start in sequence.pieces:
             found.update((doc_id, start + n, ids[offset + n]) for n in range(length))
     assert found == Counter(
-        (doc_id, *token) for doc_id, text in rows for token in enumerate([*ids_of(text, tokenizer), 0])
+        (doc_id, *token)
+        for doc_id, text in rows
+        for token in enumerate([*ids_of(text, tokenizer), 0])
     )
 
 
@@ -96,7 +99,8 @@ def test_the_sample_is_packed_whole_with_little_padding(spark, sample_dir, token
     ids = {doc_id: np.array([*ids_of(text, tokenizer), 0], "<u4") for doc_id, text in texts}
     pieces = packed_pieces(spark, sample_dir).collect()
     for doc_id, start, length, checksum, doc_tokens, *_ in pieces:
-        assert (checksum, doc_tokens) == (crc32(ids[doc_id][start : start + length]), len(ids[doc_id]))
+        assert checksum == crc32(ids[doc_id][start : start + length])
+        assert doc_tokens == len(ids[doc_id])
     tokens = sum(piece.length for piece in pieces)
     assert tokens == sum(map(len, ids.values()))
     assert tokens >= 0.99 * 1024 * len({piece.sequence_id for piece in pieces})

@@ -27,7 +27,8 @@ def test_many_shards_blocks_and_ties(spark):
     vectors |= {n: [2, 2, 2] for n in range(0, 900, 3)}
     rows = spark.createDataFrame(list(vectors.items()), VECTORS)
     found = top_inner_products(rows.where("vec_id < 20"), rows, shard_size=40, block_size=8)
-    assert sorted(found.collect()) == by_brute_force({n: vectors[n] for n in range(20)}, vectors, 10)
+    queries = {n: vectors[n] for n in range(20)}
+    assert sorted(found.collect()) == by_brute_force(queries, vectors, 10)
 
 
 @pytest.mark.parametrize("spread", [3, 2**27], ids=["ties", "beyond_floats"])

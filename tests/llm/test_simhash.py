@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -28,8 +29,8 @@ def least_reachable(prints: dict[int, int], distance: int) -> dict[int, int]:
     for start in sorted(prints):
         waiting = [start] * (least.setdefault(start, start) == start)
         while waiting:
-            value = prints[waiting.pop()]
-            close = [n for n in prints.keys() - least if (prints[n] ^ value).bit_count() <= distance]
+            value, unreached = prints[waiting.pop()], prints.keys() - least
+            close = [n for n in unreached if (prints[n] ^ value).bit_count() <= distance]
             least |= dict.fromkeys(close, start)
             waiting += close
     return least
@@ -70,14 +71,14 @@ def test_no_link_is_lost_when_crowded_cells_are_split(spark):
 
 def test_odd_rows(spark):
     long = prose(1, 50_000)
-    rows = [(5, None), (4, " \n"), (None, ""), (7, long), (6, f"{long} more"), (8, "Éa B"), (9, "éa b")]
-    rows += [(10, "Éa\tb"), (11, "twice"), (11, "twice"), (None, "on its own")]
+    rows = [(5, None), (4, " \n"), (None, ""), (7, long), (6, f"{long} more")]
+    rows += [(8, "Éa B"), (9, "éa b"), (10, "Éa\tb"), (11, "twice"), (11, "twice"), (None, "alone")]
     docs = documents(spark, rows)
     with as_if_large(spark):
         groups, kept = near_duplicate_groups(docs).collect(), drop_near_duplicates(docs).collect()
     leaders = [4, 4, 4, 6, 6, 8, 9, 8, 11, 11, None]
     expected = [(n, fingerprint_of(text), leader) for (n, text), leader in zip(rows, leaders)]
-    assert sorted(str((n, value % 2**64, c)) for n, value, c in groups) == sorted(map(str, expected))
+    assert Counter((n, value % 2**64, leader) for n, value, leader in groups) == Counter(expected)
     assert sorted(row.doc_id or 0 for row in kept) == [0, 4, 6, 8, 9, 11]
     assert all(map(has_its_extras, kept))
 
