@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return rows with the columns of the documents.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +13,15 @@ from editwake.llm import queries
 from editwake.llm.corpus import read_corpus, unpacked
 from editwake.llm.lines import remove_repeated_lines
 from editwake.llm.mixing import mix_sources
-from editwake.llm.packing import pack_documents
+from editwake.llm.packing import assemble_sequences, pack_documents
 from editwake.llm.simhash import drop_near_duplicates
 from editwake.llm.tokens import tokenizer_path
-from editwake.workspace import save
+from editwake.workspace import releasing_saved, save
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model, trained on the folder's labels, does not reject."""
-    model = queries.toxicity_model(docs, read_corpus(spark, sf_dir, "labels"))
-    return model.keep_clean(docs, queries.TOXIC_FROM)
+    return queries.toxicity_model(spark, sf_dir).keep_clean(docs, queries.TOXIC_FROM)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.files.remove()
         docs, previous = written.rows, written
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with the tables documents and labels")
+    parser.add_argument("out", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    with releasing_saved():
+        pieces = run(SparkSession.builder.getOrCreate(), args.data)
+        assemble_sequences(pieces).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
