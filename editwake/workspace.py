@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +23,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FIELD_BYTES = 8
 
+_collector: ContextVar[ExitStack | None] = ContextVar("collector", default=None)
+
 
 @dataclass(frozen=True)
 class Counted:
@@ -101,6 +104,8 @@ def save(rows: DataFrame, label: str, compression: str | None = None) -> Saved:
     """
     spark = rows.sparkSession
     files = ScratchFolder(spark, _own_folder(spark), unique_name(label))
+    if collector := _collector.get():
+        collector.callback(files.remove)
     texts = (_varying_bytes(F.col(f"`{field.name}`"), field.dataType) for field in rows.schema)
     text_bytes = F.zeroifnull(F.sum(_total(texts))).alias("text_bytes")
     measures = Observation()
@@ -126,6 +131,17 @@ def _total(sizes: Iterable[Column | None]) -> Column:
     return sum((F.zeroifnull(size) for size in sizes if size is not None), F.lit(0).cast("long"))
 
 
+@contextmanager
+def releasing_saved() -> Iterator[None]:
+    """Remove at the end of a block all that this thread saved in it.
+
+    The result of a job may be read from such tables, so write or collect it within the block.
+    """
+    with ExitStack() as collector:
+        collector.callback(_collector.reset, _collector.set(collector))
+        yield
+
+
 def discard_saved(spark: SparkSession) -> None:
     """Remove everything that this process has saved, once no result needs it any more."""
     ScratchFolder(spark, _own_folder(spark)).remove()

@@ -1,7 +1,6 @@
 """Jobs give the same result if the executors lose their shuffle files and cached rows."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from editwake.definitions import definition
 from editwake.plans.ingest import loads
@@ -13,33 +12,6 @@ from editwake.streaming.runs import Run
 from tests.support.compare import ask, assert_matches
 
 
-@pytest.fixture
-def losses(spark, monkeypatch) -> list[int]:
-    """After every write, drops all that executors hold. Lists how many cached tables went."""
-    jvm = spark._jvm.org.apache.spark
-    executor, dropped = jvm.SparkEnv.get(), []
-    store = executor.blockManager()
-
-    def drop(cached_id: int) -> bool:
-        block = jvm.storage.RDDBlockId(cached_id, 0)
-        was_there = store.getStatus(block).isDefined()
-        store.removeRdd(cached_id)
-        return was_there and store.getStatus(block).isEmpty()
-
-    def then_lose_everything(write):
-        def write_and_lose(*args, **kwargs):
-            write(*args, **kwargs)
-            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-            dropped.append(sum(map(drop, list(spark._jsc.getPersistentRDDs()))))
-
-        return write_and_lose
-
-    for name in ("parquet", "insertInto"):
-        write = getattr(DataFrameWriter, name)
-        monkeypatch.setattr(DataFrameWriter, name, then_lose_everything(write))
-    return dropped
-
-
 @pytest.mark.parametrize(
     "job, statement",
     [
