@@ -18,6 +18,11 @@ def is_complete(fields: Sequence[str] = CHANGE_FIELDS) -> Column:
     return reduce(operator.and_, map(F.isnotnull, fields))
 
 
+def is_edit() -> Column:
+    """Whether the change is complete, and edits or creates a page."""
+    return is_complete() & F.col("change_type").isin(*EDIT_TYPES)
+
+
 def is_blank() -> Column:
     """Whether all nine fields are null, as they are for a broken message."""
     return reduce(operator.and_, map(F.isnull, CHANGE_FIELDS))
@@ -36,7 +41,7 @@ def complete_changes(rows: DataFrame) -> DataFrame:
 
 def complete_edits(rows: DataFrame) -> DataFrame:
     """The complete changes that edit or create a page. Repeats stay."""
-    return complete_changes(rows).where(F.col("change_type").isin(*EDIT_TYPES))
+    return rows.where(is_edit()).select(*CHANGE_FIELDS)
 
 
 def distinct_changes(rows: DataFrame) -> DataFrame:

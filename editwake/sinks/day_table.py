@@ -3,7 +3,6 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
@@ -15,6 +14,7 @@ from editwake.schemas import struct, types_of
 from editwake.workspace import unique_name
 
 EVENT_DAY = "event_day"
+REPLACED = "_replaced"
 
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -25,12 +25,6 @@ def days_in(rows: DataFrame, time: Column | str = "timestamp") -> set[str]:
     return {name for (name,) in days.select(_day_name(F.col("day"))).collect()}
 
 
-def with_neighbours(days: set[str]) -> set[str]:
-    """The named days and those just before and after them."""
-    dated = [np.datetime64(day) for day in days - {_NO_DAY}]
-    return days | {str(day + step) for day in dated for step in (-1, 1)}
-
-
 def _day_name(day: Column) -> Column:
     """Days are handled as text, since a wrong date can lie outside the years that Python has."""
     return F.coalesce(day.cast("string"), F.lit(_NO_DAY))
@@ -66,17 +60,20 @@ class DayTable:
         """Add rows, and return the names of their days."""
         return self._write(rows, self._root)
 
-    def replace(self, rows: DataFrame, days: Collection[str] | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, days: Collection[str] | None = None, retired: str | None = None
+    ) -> None:
         """Replace the named days, by default all, with the rows that fall on them.
 
         No day changes before all new rows are written. Nothing is deleted: the old days stay in
-        a folder `_replaced_*`, which readers skip, so that a mistaken reload can be undone.
+        a folder `_replaced_*`, which readers skip, so that a mistaken reload can be undone. That
+        folder lies in the table unless `retired` names another place on the same file system.
         """
         outdated = self.days()
         if days is not None:
             outdated &= set(days)
             rows = rows.where(_day_name(day_of(self.time)).isin(list(days)))
-        aside = self._root / unique_name("_replaced")
+        aside = Folder(self.spark, retired or self.path) / unique_name(REPLACED)
         written = self._write(rows, aside / "pending")
         for day in sorted(outdated | written):
             name = self._subfolder(day)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from editwake.functions.times import HOUR, MINUTE, from_micros, to_micros, whole_units
+from editwake.operators.joins import broadcast_if_small
 from editwake.schemas import CHANGE, LONG, TEXT, UTC_TIME, struct
 from editwake.sinks.batch_tables import UpsertTable
-from editwake.sinks.day_table import DayTable
+from editwake.sinks.hour_table import HourTable, within_reach
 from editwake.sources.tables import stream_table
 from editwake.streaming.history import check_span, follow_edits
 from editwake.streaming.runs import Run
-from editwake.workspace import new_folder
+from editwake.workspace import Counted, new_folder
 
 BURST_ALERT = struct(
     username=TEXT, hour=UTC_TIME, fast_edits=LONG, peak_rate=LONG, first_alert=UTC_TIME
@@ -32,14 +33,15 @@ def track_bursts(
     check_span(span, HOUR)
     spark = records.sparkSession
     table = UpsertTable(spark, f"{folder}/alerts", _KEY, BURST_ALERT)
-    history = DayTable(spark, f"{folder}/edits", CHANGE)
+    history = HourTable(spark, f"{folder}/edits", CHANGE)
 
     def by_hour(edits: DataFrame) -> DataFrame:
         return _counted_in(edits.withColumn("at", to_micros("timestamp")), "hour", HOUR, span)
 
-    def raise_alerts(arrived: DataFrame, days: set[str], batch_id: int) -> None:
-        touched = by_hour(arrived).select(*_KEY).distinct()
-        relevant = by_hour(history.read(days)).join(touched, _KEY, "left_semi").distinct()
+    def raise_alerts(arrived: Counted, hours: set[int], batch_id: int) -> None:
+        touched = arrived.bounding(by_hour(arrived.rows).select(*_KEY).distinct(), times=2)
+        nearby = by_hour(history.read(within_reach(hours, span, span)))
+        relevant = nearby.join(broadcast_if_small(touched), _KEY, "left_semi").distinct()
         alerts = (
             _rates(relevant, span)
             .where(F.col("rate") >= least_rate)

@@ -6,14 +6,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editwake.functions.times import DAY, to_instant
+from editwake.functions.times import DAY
 from editwake.operators.changes import is_complete
 from editwake.operators.messages import decode, is_late, verdict
-from editwake.schemas import CHANGE, CHANGE_FIELDS, REJECTED_RECORD, STORED_CHANGE, TOPIC_RECORD
+from editwake.schemas import (
+    CHANGE,
+    CHANGE_FIELDS,
+    RECORD_POSITION,
+    REJECTED_RECORD,
+    STORED_CHANGE,
+    TOPIC_RECORD,
+)
 from editwake.sinks.batch_tables import AppendTable
 from editwake.sources.tables import stream_table
 from editwake.streaming.runs import Run
-from editwake.streaming.state import first_copies
+from editwake.streaming.state import Watched, first_copies
 from editwake.workspace import cached, new_folder
 
 
@@ -28,10 +35,18 @@ class FannedOut(NamedTuple):
     clean: AppendTable
 
 
-def _with_first_copies(records: DataFrame, valid: DataFrame, horizon: str | None) -> DataFrame:
-    """Both kinds of row in one stream, under one progress record. Only `records` have an offset."""
-    changes = first_copies(valid.select(*CHANGE_FIELDS), horizon).select(*CHANGE_FIELDS)
-    return records.unionByName(changes, allowMissingColumns=True)
+def _rejects_and_first_copies(judged: DataFrame, horizon: str | None) -> DataFrame:
+    """The records that have a `reason`, and the first copies of the changes in the others.
+
+    Both take the same way, so that each record is decoded once. A reject is told apart by its
+    place in the topic, and has no event time that a horizon could go by.
+    """
+    fit = F.col("reason").isNull()
+    rows = judged.select(
+        *(F.when(fit, F.col(name)).alias(name) for name in CHANGE_FIELDS),
+        *(F.when(~fit, F.col(name)).alias(name) for name in REJECTED_RECORD.names),
+    )
+    return first_copies(rows, horizon, key=[*CHANGE_FIELDS, *RECORD_POSITION])
 
 
 def deduplicate(
@@ -49,14 +64,14 @@ def deduplicate(
     )
     reason = F.when(~is_complete(), "incomplete").when(is_late(allowance), "late")
     judged, fit = decode(records).withColumn("reason", reason), F.col("reason").isNull()
-    unfit = judged.where(~fit).select(*REJECTED_RECORD.names)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            tables.changes.append(batch.where(F.col("offset").isNull()), batch_id)
-            tables.set_aside.append(batch.where(F.col("offset").isNotNull()), batch_id)
+            tables.changes.append(batch.where(fit), batch_id)
+            tables.set_aside.append(batch.where(~fit), batch_id)
 
-    run.each_batch(_with_first_copies(unfit, judged.where(fit), horizon), write)
+    watched = Watched(run, judged.where(fit), horizon, folder)
+    watched.each_batch(_rejects_and_first_copies(judged, horizon), write)
     return tables
 
 
@@ -79,20 +94,20 @@ def fan_out(
         AppendTable(spark, f"{folder}/rejects", REJECTED_RECORD),
         AppendTable(spark, f"{folder}/clean", STORED_CHANGE),
     )
-    judged, valid = decode(records).withColumn("reason", verdict()), F.col("reason") == "accepted"
-    envelopes = judged.select(*REJECTED_RECORD.names, "key", "timestampType")
+    judged = decode(records).withColumn("reason", F.nullif(verdict(), F.lit("accepted")))
+    fit, is_raw = F.col("reason").isNull(), F.col("raw").isNotNull()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            raw = batch.where(F.col("offset").isNotNull())
-            changes = batch.where(F.col("offset").isNull())
-            tables.archive.append(raw.withColumn("timestamp", to_instant("record_time")), batch_id)
-            tables.rejects.append(raw.where(~valid), batch_id)
-            tables.clean.append(changes.withColumn("uid", F.uuid()), batch_id)
+            tables.archive.append(batch.where(is_raw).select("raw.*"), batch_id)
+            tables.rejects.append(batch.where(~fit), batch_id)
+            tables.clean.append(batch.where(fit & ~is_raw).withColumn("uid", F.uuid()), batch_id)
         if after_batch:
             after_batch(batch_id)
 
-    run.each_batch(_with_first_copies(envelopes, judged.where(valid), horizon), write)
+    raw = records.select(F.struct(*TOPIC_RECORD.names).alias("raw"))
+    rows = _rejects_and_first_copies(judged, horizon).unionByName(raw, allowMissingColumns=True)
+    Watched(run, judged.where(fit), horizon, folder).each_batch(rows, write)
     return tables
 
 

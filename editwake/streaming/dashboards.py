@@ -3,24 +3,25 @@
 Late changes count however late they are, unless a `horizon` is given; see `first_copies`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editwake.functions.sketches import distinct_sketch
-from editwake.functions.times import HOUR, MINUTE, shifted, start_of, to_utc
+from editwake.functions.times import HOUR, MINUTE, shifted, start_of, to_instant, to_utc
 from editwake.operators.changes import (
     byte_flows,
     complete_changes,
-    complete_edits,
     is_complete,
+    is_edit,
     net_bytes,
     real_page,
 )
 from editwake.operators.messages import decode, is_late
+from editwake.schemas import CHANGE_FIELDS
 from editwake.sinks.batch_tables import UpsertTable
 from editwake.sources.tables import stream_table
 from editwake.streaming.runs import Run
-from editwake.streaming.state import INSTANT, first_copies, keep_current
+from editwake.streaming.state import INSTANT, Watched, first_copies, keep_current
 from editwake.workspace import new_folder
 
 # The time between the starts of two hour-long windows.
@@ -31,21 +32,24 @@ def track_minutes(
     records: DataFrame, path: str, run: Run, horizon: str | None = None
 ) -> UpsertTable:
     """Keep distinct changes and their bytes per `minute` of event time and `change_type`."""
+    changes = decode(records).where(is_complete())
     minutes = (
-        first_copies(complete_changes(decode(records)), horizon)
+        first_copies(changes.select(*CHANGE_FIELDS), horizon)
         .groupBy(F.window(INSTANT, "1 minute").alias("minute"), "change_type")
         .agg(F.count("*").alias("changes"), *byte_flows())
         .withColumn("minute", to_utc("minute.start"))
     )
-    return keep_current(minutes, ["minute", "change_type"], path, run)
+    watched = Watched(run, changes, horizon, path)
+    return keep_current(minutes, ["minute", "change_type"], path, watched)
 
 
 def track_editors(
     records: DataFrame, path: str, run: Run, horizon: str | None = None
 ) -> UpsertTable:
     """Keep totals per `username`. A batch writes only the editors with a new change in it."""
+    changes = decode(records).where(is_complete())
     totals = (
-        first_copies(complete_changes(decode(records)), horizon)
+        first_copies(changes.select(*CHANGE_FIELDS), horizon)
         .groupBy("username")
         .agg(
             F.count("*").alias("changes"),
@@ -55,7 +59,7 @@ def track_editors(
             F.max("timestamp").alias("last_change"),
         )
     )
-    return keep_current(totals, ["username"], path, run)
+    return keep_current(totals, ["username"], path, Watched(run, changes, horizon, path))
 
 
 def track_hot_pages(
@@ -65,24 +69,35 @@ def track_hot_pages(
 
     Windows start every quarter hour. A stream cannot count distinct values, and a set of names
     would grow with a page's crowd. So every edit also yields a visit of its editor to each of
-    its windows; with repeats removed, the editors are a plain count of visits.
+    its windows; with repeats removed, the editors are a plain count of visits. The state holds
+    only a digest of each edit and visit.
     """
-    is_visit = F.col("is_visit")
+    edits, is_visit = decode(records).where(is_edit()), F.col("is_visit")
+    fresh = first_copies(_with_visits(edits.select(*CHANGE_FIELDS)), horizon)
+    closings = F.when(is_visit, F.array("timestamp")).otherwise(_window_closings())
+    # With the event time's metadata, a window leaves the state when the horizon has passed it.
+    closing = to_instant("closing").alias(INSTANT, metadata=fresh.schema[INSTANT].metadata)
     windows = (
-        first_copies(_with_visits(complete_edits(decode(records))), horizon)
-        .withColumn("window", F.window(INSTANT, "1 hour", f"{_SLIDE} microseconds"))
-        .where(~is_visit | (to_utc("window.end") == shifted("timestamp", 1)))
-        .groupBy("window", "pageId")
+        fresh.withColumn("closing", F.explode(closings))
+        .select(closing, "pageId", "is_visit", "oldsize", "newsize")
+        .groupBy(INSTANT, "pageId")
         .agg(
             F.count_if(~is_visit).alias("edits"),
             F.count_if(is_visit).alias("editors"),
             net_bytes(),
         )
         .where(F.col("editors") >= least_editors)
-        .withColumn("window", to_utc("window.start"))
-        .withColumnRenamed("window", "window_start")
+        .withColumn(INSTANT, shifted(to_utc(INSTANT), 1 - HOUR))
+        .withColumnRenamed(INSTANT, "window_start")
     )
-    return keep_current(windows, ["window_start", "pageId"], path, run)
+    watched = Watched(run, edits, horizon, path)
+    return keep_current(windows, ["window_start", "pageId"], path, watched)
+
+
+def _window_closings() -> Column:
+    """The last moment of each window that holds the event time."""
+    ends = range(_SLIDE, HOUR + 1, _SLIDE)
+    return F.array(*(shifted(start_of("timestamp", _SLIDE), end - 1) for end in ends))
 
 
 def _with_visits(edits: DataFrame) -> DataFrame:
@@ -90,14 +105,12 @@ def _with_visits(edits: DataFrame) -> DataFrame:
 
     That time is the window's last moment, so that a visit outlives the window's edits in state.
     """
-    slides = F.col("slides_ahead")
-    is_visit = slides > 0
-    closing = shifted(start_of("timestamp", _SLIDE), slides.cast("long") * _SLIDE - 1)
+    times, is_visit = F.array_prepend(_window_closings(), F.col("timestamp")), F.col("nth") > 0
     details = edits.drop("pageId", "username", "timestamp").columns
-    return edits.withColumn("slides_ahead", F.explode(F.lit([*range(HOUR // _SLIDE + 1)]))).select(
+    return edits.select("*", F.posexplode(times).alias("nth", "time")).select(
         "pageId",
         "username",
-        F.when(is_visit, closing).otherwise(F.col("timestamp")).alias("timestamp"),
+        F.col("time").alias("timestamp"),
         is_visit.alias("is_visit"),
         *(F.when(~is_visit, F.col(name)).alias(name) for name in details),
     )

@@ -1,7 +1,7 @@
 """Streams whose verdict on an edit depends on the edits around it.
 
-Those may come in any order and be any number. They are therefore kept in a table split by day
-instead of in per-key state, and a batch reads back only the days next to its own. That table may
+Those may come in any order and be any number. They are therefore kept in a table split by hour
+instead of in per-key state, and a batch reads back only the hours within its reach. That table may
 hold an edit twice; its readers do not mind.
 """
 
@@ -11,27 +11,27 @@ from pyspark.sql import DataFrame
 
 from editwake.operators.changes import distinct_edits
 from editwake.operators.messages import decode
-from editwake.sinks.day_table import DayTable, with_neighbours
+from editwake.sinks.hour_table import HourTable
 from editwake.streaming.runs import Run
-from editwake.workspace import cached
+from editwake.workspace import Counted, save
 
 
 def follow_edits(
     records: DataFrame,
-    history: DayTable,
+    history: HourTable,
     run: Run,
-    react: Callable[[DataFrame, set[str], int], None],
+    react: Callable[[Counted, set[int], int], None],
 ) -> None:
-    """Add each batch's edits to `history`, and call `react` with them and the days around them."""
+    """Add each batch's edits to `history`, and call `react` with them and their hours."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(distinct_edits(decode(batch))) as arrived:
-            react(arrived, with_neighbours(history.append(arrived)), batch_id)
+        with save(distinct_edits(decode(batch)), "edits") as arrived:
+            react(arrived, history.append(arrived.rows), batch_id)
 
     run.each_batch(records.select("value", "timestamp"), write)
 
 
 def check_span(span: int, longest: int) -> None:
-    """Refuse a span that would reach beyond the edits which a batch reads back."""
+    """Refuse a span that would make every batch read back too many edits."""
     if not 0 < span <= longest:
         raise ValueError(f"the span must be 1 to {longest} microseconds, got {span}")

@@ -1,94 +1,103 @@
 """New pages that nobody but their creator has looked at."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editwake.functions.times import DAY, day_of, shifted
-from editwake.operators.joins import broadcast_if_small, lookup_join
+from editwake.functions.times import DAY, shifted
+from editwake.operators.joins import lookup_join, matching
 from editwake.schemas import CHANGE, FLAG, LONG, TEXT, UTC_TIME, struct
 from editwake.sinks.batch_tables import UpsertTable
-from editwake.sinks.day_table import DayTable
+from editwake.sinks.hour_table import HourTable, hour_number, within_reach
 from editwake.sources.tables import stream_table
 from editwake.streaming.history import check_span, follow_edits
 from editwake.streaming.runs import Run
 from editwake.workspace import Counted, new_folder, save
 
-NEW_PAGE = struct(
+# Of several creations of one page, the least in the order of these columns counts.
+CREATION = struct(
     pageId=LONG,
-    title=TEXT,
-    creator=TEXT,
     created_at=UTC_TIME,
-    own_edits=LONG,
     revisionId=LONG,
+    creator=TEXT,
+    title=TEXT,
+    own_edits=LONG,
     attended=FLAG,
-    queued=FLAG,
 )
 
-# Of several creations of one page, the least in this order counts.
-_CREATION = ("created_at", "revisionId", "creator", "title")
+_CREATION_KEY = CREATION.names[:-2]
+
+
+class NewPages(NamedTuple):
+    """Every creation with the attention it got, and the time up to which creations are due."""
+
+    creations: UpsertTable
+    clock: UpsertTable
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "NewPages":
+        return cls(
+            UpsertTable(spark, f"{folder}/creations", _CREATION_KEY, CREATION),
+            UpsertTable(spark, f"{folder}/clock", [], struct(due_until=UTC_TIME)),
+        )
 
-def watch_new_pages(records: DataFrame, folder: str, run: Run, grace: int = DAY) -> UpsertTable:
-    """Keep every created page by `pageId`, marked `queued` while it needs a second pair of eyes.
+
+def watch_new_pages(records: DataFrame, folder: str, run: Run, grace: int = DAY) -> NewPages:
+    """Keep what `review_queue` needs to list the pages that want a second pair of eyes.
 
     A page is queued once the newest event time is `grace` past its creation with no edit by
     anyone else in between, even if the page gets no further record. A late edit withdraws it.
+    A batch judges again only the recent creations of the pages that it touches.
     """
     check_span(grace, DAY)
-    spark = records.sparkSession
-    table = UpsertTable(spark, f"{folder}/pages", ["pageId"], NEW_PAGE)
-    history = DayTable(spark, f"{folder}/edits", CHANGE)
-
-    def update(arrived: DataFrame, days: set[str], batch_id: int) -> None:
-        watched = table.read(before=batch_id)
-        clock = history.read(sorted(history.days())[-1:]).agg(F.max("timestamp")).scalar()
-        overdue = ~F.col("attended") & (shifted("created_at", grace) <= clock)
-        with save(_affected_creations(watched, arrived), "creations") as creations:
-            timed_out = watched.where(overdue & ~F.col("queued")).drop("queued")
-            changed = _attention(creations, history.read(days), grace).unionByName(
-                timed_out.join(broadcast_if_small(creations), "pageId", "left_anti")
-            )
-            table.upsert(changed.withColumn("queued", overdue), batch_id)
+    tables = NewPages.at(records.sparkSession, folder)
+    history = HourTable(records.sparkSession, f"{folder}/edits", CHANGE)
+
+    def update(arrived: Counted, hours: set[int], batch_id: int) -> None:
+        nearby = matching(history.read(within_reach(hours, grace, grace)), arrived, "pageId")
+        with save(nearby.distinct(), "nearby_edits") as edits:
+            # Only for a creation in these hours have all the edits that count been read.
+            recent = edits.rows.where(hour_number().isin(*within_reach(hours, back=grace)))
+            firsts = edits.bounding(_first_creations(recent))
+            tables.creations.upsert(_attention(firsts, edits.rows, grace), batch_id)
+        due = arrived.rows.select(shifted("timestamp", -grace).alias("due_until"))
+        if batch_id:
+            due = due.union(tables.clock.changes(batch_id - 1).select("due_until"))
+        tables.clock.upsert(due.agg(F.max("due_until").alias("due_until")), batch_id)
 
     follow_edits(records, history, run, update)
-    return table
+    return tables
 
 
-def _attention(creations: Counted, edits: DataFrame, grace: int) -> DataFrame:
-    """Each creation with the creator's edits within `grace`, and whether anyone else made one."""
-    edits = edits.withColumnsRenamed({"title": "edit_title", "revisionId": "edit_revisionId"})
-    by_creator = F.col("username") == F.col("creator")
+def _first_creations(edits: DataFrame) -> DataFrame:
     return (
-        lookup_join(edits, creations, ["pageId"])
-        .where(F.col("timestamp").between(F.col("created_at"), shifted("created_at", grace)))
-        .distinct()
-        .groupBy("pageId", *_CREATION)
-        .agg(F.count_if(by_creator).alias("own_edits"), F.bool_or(~by_creator).alias("attended"))
+        edits.where(F.col("change_type") == "new")
+        .withColumnsRenamed({"timestamp": "created_at", "username": "creator"})
+        .groupBy("pageId")
+        .agg(F.min(F.struct(*_CREATION_KEY[1:])).alias("first"))
     )
 
 
-def _affected_creations(watched: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The earliest creation of each page that got an edit for that day or the next."""
-    created = (
-        arrived.where(F.col("change_type") == "new")
-        .withColumnsRenamed({"timestamp": "created_at", "username": "creator"})
-        .select("pageId", *_CREATION)
-    )
-    day = day_of("timestamp")
-    touched = arrived.select("pageId", F.explode(F.array(day, F.date_sub(day, 1))).alias("day"))
+def _attention(firsts: Counted, edits: DataFrame, grace: int) -> DataFrame:
+    """Each creation with the creator's edits within `grace`, and whether anyone else made one."""
+    start, by_creator = F.col("first.created_at"), F.col("username") == F.col("first.creator")
     return (
-        created.unionByName(watched.select(*created.columns))
-        .groupBy("pageId")
-        .agg(F.min(F.struct(*_CREATION)).alias("first"))
-        .select("pageId", "first.*", day_of("first.created_at").alias("day"))
-        .join(touched.distinct(), ["pageId", "day"], "left_semi")
-        .drop("day")
+        lookup_join(edits, firsts, ["pageId"])
+        .where(F.col("timestamp").between(start, shifted(start, grace)))
+        .groupBy("pageId", "first")
+        .agg(F.count_if(by_creator).alias("own_edits"), F.bool_or(~by_creator).alias("attended"))
+        .select("pageId", "first.*", "own_edits", "attended")
     )
 
 
-def review_queue(new_pages: UpsertTable) -> DataFrame:
-    """The pages that `watch_new_pages` has queued."""
-    return new_pages.read().where("queued").drop("revisionId", "attended", "queued")
+def review_queue(new_pages: NewPages) -> DataFrame:
+    """The pages that are due, and that only their creator edited in time."""
+    creations = new_pages.creations.read()
+    firsts = creations.groupBy("pageId").agg(F.min(F.struct(*CREATION.names)).alias("first"))
+    is_due = F.col("created_at") <= new_pages.clock.read().scalar()
+    queued = firsts.select("first.*").where(is_due & ~F.col("attended"))
+    return queued.select("pageId", "title", "creator", "created_at", "own_edits")
 
 
 def stream_unattended_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from editwake.functions.times import DAY, HOUR, SECOND, to_micros, whole_units
 from editwake.operators.changes import undo_pairs, undoable
+from editwake.operators.joins import matching
 from editwake.schemas import CHANGE, LONG, TEXT, UTC_TIME, struct
-from editwake.sinks.day_table import DayTable
+from editwake.sinks.hour_table import HourTable, within_reach
 from editwake.sources.tables import stream_table
 from editwake.streaming.history import check_span, follow_edits
 from editwake.streaming.runs import Run
-from editwake.workspace import new_folder
+from editwake.workspace import Counted, new_folder
 
 REVERT = struct(
     pageId=LONG,
@@ -23,25 +24,26 @@ REVERT = struct(
 )
 
 
-def track_reverts(records: DataFrame, folder: str, run: Run, within: int = HOUR) -> DayTable:
+def track_reverts(records: DataFrame, folder: str, run: Run, within: int = HOUR) -> HourTable:
     """Append each edit that undoes another `within` so many microseconds, once both are in."""
     check_span(within, DAY)
     spark = records.sparkSession
-    table = DayTable(spark, f"{folder}/reverts", REVERT, time="undone_at")
-    history = DayTable(spark, f"{folder}/edits", CHANGE)
+    table = HourTable(spark, f"{folder}/reverts", REVERT, time="undone_at")
+    history = HourTable(spark, f"{folder}/edits", CHANGE)
     elapsed = to_micros("timestamp") - to_micros("undone_timestamp")
 
-    def pair_up(arrived: DataFrame, days: set[str], batch_id: int) -> None:
-        nearby = history.read(days)
+    def pair_up(arrived: Counted, hours: set[int], batch_id: int) -> None:
+        nearby = matching(history.read(within_reach(hours, within, within)), arrived, "pageId")
+        known = matching(table.read(within_reach(hours, ahead=within)), arrived, "pageId")
         reverts = (
-            undo_pairs(arrived, undoable(nearby, "timestamp"))
-            .unionByName(undo_pairs(nearby, undoable(arrived, "timestamp")))
+            undo_pairs(arrived.rows, undoable(nearby, "timestamp"))
+            .unionByName(undo_pairs(nearby, undoable(arrived.rows, "timestamp")))
             .where(elapsed.between(0, within))
             .withColumns({"undone_at": F.col("timestamp"), "seconds": whole_units(elapsed, SECOND)})
             .select(*REVERT.names)
             .distinct()
         )
-        table.append(reverts.join(table.read(days), REVERT.names, "left_anti"))
+        table.append(reverts.join(known, REVERT.names, "left_anti"))
 
     follow_edits(records, history, run, pair_up)
     return table

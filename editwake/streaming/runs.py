@@ -5,17 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from editwake.folders import Folder
+from editwake.functions.times import MILLISECOND
 from editwake.workspace import new_folder
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 0.05
 
+# Streams start one at a time, so that none sees another's settings come or go. They start in the
+# caller's session, because its listeners and `spark.streams` would miss them in any other.
+_STARTING = Lock()
+
 # What a stream with a batch writer uses unless the session says otherwise.
 _STREAM_SETTINGS = {
     # State lives on disk, and only its changes are saved per batch.
@@ -55,12 +61,24 @@ class Run:
         """The same run for one of a job's several streams."""
         return replace(self, progress=f"{self.progress}/{name}")
 
-    def each_batch(
-        self, stream: DataFrame, write: BatchWriter, settings: Mapping[str, str] | None = None
-    ) -> None:
+    def begun_batches(self, spark: SparkSession) -> set[int]:
+        """The recent batches that earlier starts began. One that comes again is a replay."""
+        return {int(name) for name in self._plans(spark).names() if name.isdigit()}
+
+    def expired_until(self, spark: SparkSession, batch_id: int) -> int:
+        """The event time, in microseconds, up to which Spark turns the rows of a batch away.
+
+        That is the watermark with which the batch before it was planned.
+        """
+        if not batch_id:
+            return 0
+        plan = self._plans(spark) / str(batch_id - 1)
+        return spark.read.json(plan.path, "batchWatermarkMs long").dropna().first()[0] * MILLISECOND
+
+    def each_batch(self, stream: DataFrame, write: BatchWriter) -> None:
         """Hand `write` the rows that each batch adds or changes."""
         writer = stream.writeStream.outputMode("update").foreachBatch(write)
-        with _session_defaults(stream.sparkSession, {**_STREAM_SETTINGS, **(settings or {})}):
+        with _STARTING, _session_defaults(stream.sparkSession, _STREAM_SETTINGS):
             query = self._paced(writer).start()
         self._see_through(query)
 
@@ -72,6 +90,9 @@ class Run:
             raise ValueError(f"{path} was written under another progress record")
         self._see_through(self._paced(stream.writeStream).start(path, format="parquet"))
 
+    def _plans(self, spark: SparkSession) -> Folder:
+        return Folder(spark, self.progress) / "offsets"
+
     def _paced(self, writer: DataStreamWriter) -> DataStreamWriter:
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.every}
         return writer.option("checkpointLocation", self.progress).trigger(**trigger)

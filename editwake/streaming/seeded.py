@@ -1,8 +1,9 @@
 """Streams that start from the stored history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editwake.folders import Folder
 from editwake.functions.times import day_of
 from editwake.operators.changes import (
     complete_changes,
@@ -11,15 +12,24 @@ from editwake.operators.changes import (
     net_bytes,
     real_page,
 )
-from editwake.operators.joins import lookup_join, matching
+from editwake.operators.joins import lookup_join
 from editwake.operators.messages import decode
-from editwake.schemas import WIDE_CHANGE
+from editwake.schemas import FLAG, LONG, TEXT, UTC_TIME, WIDE_CHANGE, struct
 from editwake.sinks.batch_tables import SEED_BATCH, UpsertTable
-from editwake.sinks.day_table import DayTable, days_in
+from editwake.sinks.day_table import DayTable
 from editwake.sources.tables import read_table, stream_table
 from editwake.streaming.runs import Run
 from editwake.workspace import new_folder, save
 
+NEWCOMER = struct(
+    username=TEXT,
+    first_change=UTC_TIME,
+    revisionId=LONG,
+    pageId=LONG,
+    change_type=TEXT,
+    page_known=FLAG,
+)
+
 # What makes one edit of a page later than another, in order of weight.
 _LATEST_EDIT = ("timestamp", "revisionId", "size", "username", "title")
 
@@ -27,20 +37,23 @@ _LATEST_EDIT = ("timestamp", "revisionId", "size", "username", "title")
 def track_pages(stored: DataFrame, records: DataFrame, path: str, run: Run) -> UpsertTable:
     """Keep the current title, size and revision of every `pageId`, and when it was first edited.
 
-    A state only ever gives way to a later one, so neither order nor repeats matter.
+    The stored pages are written to the table and read into the stream's state once. A state only
+    ever gives way to a later one, so neither order nor repeats matter.
     """
     seed = _merge_states(_edit_states(stored))
     table = UpsertTable(stored.sparkSession, path, ["pageId"], seed.schema)
     if not table.has_batch(SEED_BATCH):
         table.upsert(seed, SEED_BATCH)
+    states = _after_seed(_edit_states(decode(records)), f"{path}/batch={SEED_BATCH}")
+    merged = _merge_states(states, F.bool_or(~F.col("is_seed")).alias("is_streamed"))
+    run.each_batch(merged.where("is_streamed"), table.upsert)
+    return table
 
-    def apply(states: DataFrame, batch_id: int) -> None:
-        with save(_merge_states(states), "page_states") as arrived:
-            known = table.read(batch_id, lambda pages: matching(pages, arrived, "pageId"))
-            table.upsert(_merge_states(known.unionByName(arrived.rows)), batch_id)
 
-    run.each_batch(_edit_states(decode(records)), apply)
-    return table
+def _after_seed(stream: DataFrame, seed_path: str) -> DataFrame:
+    """The stream, whose very first batch also brings all rows at `seed_path`, marked `is_seed`."""
+    seed = stream.sparkSession.readStream.schema(stream.schema).parquet(seed_path)
+    return seed.withColumn("is_seed", F.lit(True)).union(stream.withColumn("is_seed", F.lit(False)))
 
 
 def _edit_states(rows: DataFrame) -> DataFrame:
@@ -52,16 +65,12 @@ def _edit_states(rows: DataFrame) -> DataFrame:
     )
 
 
-def _merge_states(states: DataFrame) -> DataFrame:
-    return (
-        states.groupBy("pageId")
-        .agg(F.max(F.struct(*_LATEST_EDIT)).alias("latest"), F.min("first_edit_at").alias("first"))
-        .select(
-            "pageId",
-            *(f"latest.{name}" for name in reversed(_LATEST_EDIT)),
-            F.col("first").alias("first_edit_at"),
-        )
-    )
+def _merge_states(states: DataFrame, *more: Column) -> DataFrame:
+    latest = F.max(F.struct(*_LATEST_EDIT)).alias("latest")
+    first = F.min("first_edit_at").alias("first_edit_at")
+    merged = states.groupBy("pageId").agg(latest, first, *more)
+    fields = (f"latest.{name}" for name in reversed(_LATEST_EDIT))
+    return merged.select("pageId", *fields, *merged.columns[2:])
 
 
 def summarize_days(rows: DataFrame) -> DataFrame:
@@ -82,23 +91,20 @@ def refresh_days(stored: DataFrame, records: DataFrame, folder: str, run: Run) -
     """Keep a summary of the table and the topic together, by `day` and `change_type`.
 
     Exact distinct counts cannot be added up, so changes are kept split by day, and a batch
-    summarises again just the days that it touches. A stored day is copied out of the table
-    when the stream first touches it; most never are.
+    summarises again just the days that it touches. The table is split once, at the first start.
     """
     spark = stored.sparkSession
     copied, streamed = (DayTable(spark, f"{folder}/{n}", WIDE_CHANGE) for n in ("stored", "topic"))
-    seed = summarize_days(stored)
-    summary = UpsertTable(spark, f"{folder}/summary", ["day", "change_type"], seed.schema)
+    schema = summarize_days(stored).schema
+    summary = UpsertTable(spark, f"{folder}/summary", ["day", "change_type"], schema)
     if not summary.has_batch(SEED_BATCH):
-        summary.upsert(seed, SEED_BATCH)
-    stored_days = days_in(summary.changes(SEED_BATCH), "day")
+        copied.replace(complete_changes(stored))
+        summary.upsert(summarize_days(copied.read()), SEED_BATCH)
 
     def refresh(arrived: DataFrame, batch_id: int) -> None:
         if summary.has_batch(batch_id):
             return
         days = streamed.append(arrived)
-        if first_touched := (days & stored_days) - copied.days():
-            copied.replace(complete_changes(stored), first_touched)
         summary.upsert(summarize_days(copied.read(days).union(streamed.read(days))), batch_id)
 
     run.each_batch(complete_changes(decode(records)), refresh)
@@ -108,35 +114,41 @@ def refresh_days(stored: DataFrame, records: DataFrame, folder: str, run: Run) -
 def track_newcomers(stored: DataFrame, records: DataFrame, path: str, run: Run) -> UpsertTable:
     """Keep each `username` that the stored table lacks, with their earliest change on the topic.
 
-    The table's names and pages are gathered once per start. A small batch only scans them.
+    The stream's state has a row for each editor and each page, seeded once with those of the
+    table. A change touches both of its rows, so its batch learns whether they are known.
     """
-    known_editors = save(stored.select("username").distinct(), "known_editors").rows
-    known_pages = save(stored.select("pageId").distinct(), "known_pages").rows
-    change = F.struct("first_change", "revisionId", "pageId", "change_type")
-    firsts = (
-        complete_changes(decode(records))
-        .withColumnRenamed("timestamp", "first_change")
-        .groupBy("username")
-        .agg(F.min(change).alias("first"))
-        .select("username", "first.*")
+    folder = Folder(stored.sparkSession, path)
+    change = F.struct("timestamp", "revisionId", "pageId", "change_type")
+    if not (folder / "known").exists():
+        folder.add_once("known", stored.select(_editor_and_page()).distinct())
+    sightings = complete_changes(decode(records)).select(_editor_and_page(), change.alias("first"))
+    touched = (
+        _after_seed(sightings, (folder / "known").path)
+        .groupBy("editor", "page")
+        .agg(F.min("first").alias("first"), F.bool_or("is_seed").alias("known"))
+        .where(F.col("first").isNotNull())
     )
-    schema = firsts.withColumn("page_known", F.lit(True)).schema
-    table = UpsertTable(stored.sparkSession, path, ["username"], schema)
+    table = UpsertTable(stored.sparkSession, path, ["username"], NEWCOMER)
 
     def welcome(batch: DataFrame, batch_id: int) -> None:
-        with save(batch, "first_changes") as editors:
-            pages = matching(known_pages, editors, "pageId").withColumn("page_known", F.lit(True))
-            newcomers = (
-                lookup_join(editors.rows, editors.bounding(pages), ["pageId"], "left")
-                .fillna({"page_known": False})
-                .join(matching(known_editors, editors, "username"), "username", "left_anti")
-            )
-            table.upsert(newcomers, batch_id)
-
-    run.each_batch(firsts, welcome)
+        with save(batch, "editors_and_pages") as saved:
+            pages = saved.rows.dropna(subset="page").select("page", "known")
+            known = saved.bounding(pages).renamed("pageId", "page_known")
+            unknown = saved.rows.where("page IS NULL AND NOT known")
+            firsts = unknown.select("editor", "first.*").toDF(*NEWCOMER.names[:-1])
+            # If a first change's page is not in the batch, that change has been written before.
+            table.upsert(lookup_join(firsts, known, ["pageId"]), batch_id)
+
+    run.each_batch(touched, welcome)
     return table
 
 
+def _editor_and_page() -> Column:
+    """Two rows for a change: one with only its `editor`, and one with only its `page`."""
+    nothing = F.lit(None)
+    return F.stack(F.lit(2), "username", nothing, nothing, "pageId").alias("editor", "page")
+
+
 def page_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed a table of page states from the stored table, and stream the retained topic into it."""
     stored = read_table(spark, data_dir, "stored_changes")

@@ -1,51 +1,80 @@
 """Editors' work sessions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from editwake.functions.times import MINUTE, shifted, start_of
-from editwake.operators.changes import complete_changes, net_bytes
+from editwake.functions.times import MINUTE, shifted, start_of, to_micros
+from editwake.operators.changes import is_complete, net_bytes
 from editwake.operators.joins import broadcast_if_small
 from editwake.operators.messages import decode
-from editwake.schemas import LONG, TEXT, UTC_TIME, struct
+from editwake.schemas import CHANGE_FIELDS, LONG, TEXT, UTC_TIME, struct, types_of
 from editwake.sinks.batch_tables import UpsertTable
 from editwake.sources.tables import stream_table
 from editwake.streaming.runs import Run
-from editwake.streaming.state import first_copies
-from editwake.workspace import new_folder, save
+from editwake.streaming.state import Watched, first_copies
+from editwake.workspace import Counted, new_folder, save
 
 SESSION = struct(
     username=TEXT, session_start=UTC_TIME, session_end=UTC_TIME, changes=LONG, net_bytes=LONG
 )
 
 
+class SessionTable(UpsertTable):
+    """Sessions by `username` and `session_start`.
+
+    The files also hold each end as a number, since Spark cannot skip them by a zone-less time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        stored = struct(**types_of(SESSION), end_micros=LONG)
+        super().__init__(spark, path, ["username", "session_start"], stored)
+
+    def upsert(self, rows: DataFrame, *args, **options) -> None:
+        super().upsert(rows.withColumn("end_micros", to_micros("session_end")), *args, **options)
+
+    def read(self, *args, **options) -> DataFrame:
+        return super().read(*args, **options).drop("end_micros")
+
+
 def track_sessions(
     records: DataFrame, path: str, run: Run, gap: int = 30 * MINUTE, horizon: str | None = None
-) -> UpsertTable:
+) -> SessionTable:
     """Keep every session by `username` and `session_start`; a pause longer than `gap` ends one.
 
     A late change can extend a stored session or join two. Spark's `session_window` could only
     do that by writing all sessions again on every batch.
     """
-    table = UpsertTable(records.sparkSession, path, ["username", "session_start"], SESSION)
+    table = SessionTable(records.sparkSession, path)
 
     def extend(changes: DataFrame, batch_id: int) -> None:
         with save(_pieces(changes, gap), "pieces") as arrived:
-            editors = arrived.rows.groupBy(F.col("username").alias("editor")).agg(
-                shifted(F.min("session_start"), -gap).alias("reach")
-            )
-            reach = broadcast_if_small(arrived.bounding(editors))
-            near = (F.col("username") == F.col("editor")) & (F.col("session_end") >= F.col("reach"))
-            stored = table.read(batch_id, lambda sessions: sessions.join(reach, near, "left_semi"))
+            stored = table.read(batch_id, partial(_within_reach, arrived=arrived, gap=gap))
             pieces = stored.withColumn("is_stored", F.lit(True)).unionByName(
                 arrived.rows.withColumn("is_stored", F.lit(False))
             )
             table.upsert(_join_pieces(pieces, gap), batch_id, removed=~F.col("opens"))
 
-    run.each_batch(first_copies(complete_changes(decode(records)), horizon), extend)
+    changes = decode(records).where(is_complete())
+    fresh = first_copies(changes.select(*CHANGE_FIELDS), horizon)
+    Watched(run, changes, horizon, path).each_batch(fresh, extend)
     return table
 
 
+def _within_reach(sessions: DataFrame, arrived: Counted, gap: int) -> DataFrame:
+    """The sessions that end late enough for an arrived piece of their editor to join them.
+
+    The bound for the whole batch is a constant, so that the scan skips the older files.
+    """
+    earliest = shifted(F.min("session_start"), -gap)
+    editors = arrived.rows.groupBy(F.col("username").alias("editor")).agg(earliest.alias("reach"))
+    (bound,) = arrived.rows.agg(to_micros(earliest)).first()
+    near = (F.col("username") == F.col("editor")) & (F.col("session_end") >= F.col("reach"))
+    recent = sessions.where(F.col("end_micros") >= bound)
+    return recent.join(broadcast_if_small(arrived.bounding(editors)), near, "left_semi")
+
+
 def _pieces(changes: DataFrame, gap: int) -> DataFrame:
     """Sum the changes within fixed slots as long as `gap`, which no session break can split.
 

@@ -1,51 +1,95 @@
 """The steps that the stateful jobs share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editwake.functions.times import to_instant, to_utc
-from editwake.sinks.batch_tables import UpsertTable
-from editwake.streaming.runs import Run
+from editwake.functions.json import write_object
+from editwake.functions.times import to_instant, to_micros
+from editwake.schemas import RECORD_POSITION, REJECTED_RECORD
+from editwake.sinks.batch_tables import AppendTable, UpsertTable
+from editwake.streaming.runs import BatchWriter, Run
+from editwake.workspace import cached
 
 INSTANT = "instant"
+BEYOND_HORIZON = "beyond_horizon"
 
 _CLOCK_TOLERANCE = timedelta(minutes=10)
 
-# Spark refuses to aggregate the updates of an aggregation, since a key that is updated twice
-# would count twice. `first_copies` lets each key through once, so that cannot happen.
-_AFTER_FIRST_COPIES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
+def first_copies(
+    rows: DataFrame, horizon: str | None = None, key: Sequence[str] | None = None
+) -> DataFrame:
+    """Let each distinct row, or `key`, of a stream through once, in the batch that brings it.
+
+    The state holds a digest per row, for good unless there is a `horizon` such as "7 days". Rows
+    that far behind the newest event time are then forgotten, and no longer let through. Nor are
+    rows dated in the future, one of which would make all others look late. `Watched` keeps both
+    kinds. The result has the event time once more as `instant`, for windows that should expire too.
+    """
+    fields = (name for name in key or rows.columns if name != "timestamp")
+    digest = F.unhex(F.sha2(write_object(*fields, to_micros("timestamp").alias("at")), 224))
+    timed = rows.withColumns({INSTANT: to_instant("timestamp"), "digest": digest})
+    # All copies of a row go to the same task, so each task first merges those that it has.
+    timed = timed.mapInArrow(_local_merge(), timed.schema.toNullable())
+    if horizon:
+        timed = timed.where(~_is_in_future()).withWatermark(INSTANT, horizon)
+    return timed.dropDuplicates(["digest", INSTANT]).drop("digest")
+
+
+def _local_merge():
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    return merge
+
+
+def _is_in_future() -> Column:
+    ahead = to_instant("timestamp") > F.current_timestamp() + _CLOCK_TOLERANCE
+    return F.coalesce(ahead, F.lit(False))
 
-def first_copies(changes: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Let each distinct row of a stream through once, in the batch that first brings it.
 
-    Without a `horizon` every row is remembered for good. With one, such as "7 days", rows that
-    far behind the newest event time are forgotten, and dropped if they still come. So are rows
-    dated in the future, one of which would make all others look late. The result has the event
-    time once more as `instant`, for windows that the horizon should expire too.
+@dataclass(frozen=True)
+class Watched:
+    """A run that keeps those of the decoded `records` which `first_copies` turns away.
 
-    `dropDuplicates` would send every copy of a row to the same task. An aggregation merges
-    copies before the shuffle. A row is new if all its copies so far share one batch's clock.
+    They go whole to the table `beyond_horizon` in `folder`, with the reason `future` or `expired`.
     """
-    timed = changes.withColumn(INSTANT, to_instant("timestamp")).drop("timestamp")
-    if horizon:
-        has_happened = F.col(INSTANT) <= F.current_timestamp() + _CLOCK_TOLERANCE
-        timed = timed.where(has_happened).withWatermark(INSTANT, horizon)
-    return (
-        timed.withColumn("batch_clock", F.current_timestamp())
-        .groupBy(*timed.columns)
-        .agg((F.min("batch_clock") == F.max("batch_clock")).alias("is_new"))
-        .where("is_new")
-        .withColumn("timestamp", to_utc(INSTANT))
-        .select(*changes.columns, INSTANT)
-    )
-
-
-def keep_current(updates: DataFrame, key: Sequence[str], path: str, run: Run) -> UpsertTable:
+
+    run: Run
+    records: DataFrame
+    horizon: str | None
+    folder: str
+
+    def each_batch(self, stream: DataFrame, write: BatchWriter) -> None:
+        if not self.horizon:
+            return self.run.each_batch(stream, write)
+        spark = stream.sparkSession
+        table = AppendTable(spark, f"{self.folder}/{BEYOND_HORIZON}", REJECTED_RECORD)
+        reason = F.when(_is_in_future(), "future").otherwise("expired").alias("reason")
+        record = F.struct(*RECORD_POSITION, "record_time", "value", "timestamp", reason)
+
+        def write_both(batch: DataFrame, batch_id: int) -> None:
+            expired = to_micros("timestamp") <= self.run.expired_until(spark, batch_id)
+            with cached(batch):
+                records = batch.select("record.*")
+                table.append(records.where(expired | (F.col("reason") == "future")), batch_id)
+                write(batch.where(F.col("record").isNull()).drop("record"), batch_id)
+
+        records = self.records.select(record.alias("record"))
+        self.run.each_batch(stream.unionByName(records, allowMissingColumns=True), write_both)
+
+
+def keep_current(
+    updates: DataFrame, key: Sequence[str], path: str, run: Run | Watched
+) -> UpsertTable:
     """Run a streaming aggregation, upserting the rows that each batch changes into a table."""
     table = UpsertTable(updates.sparkSession, path, key, updates.schema)
-    run.each_batch(updates, table.upsert, _AFTER_FIRST_COPIES)
+    run.each_batch(updates, table.upsert)
     return table
