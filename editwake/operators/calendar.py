@@ -17,15 +17,19 @@ def hourly_counts(stored: DataFrame) -> DataFrame:
     return distinct_changes(stored).groupBy(hour_number).agg(F.count("*").alias("changes"))
 
 
+def each_hour(spans: DataFrame, name: str) -> DataFrame:
+    """Replace the hour numbers `first` and `last` by a row for each from one to the other."""
+    # Going by weeks keeps the arrays short even if a wrong date stretches the span.
+    weeks = spans.withColumn("start", F.explode(F.sequence("first", "last", F.lit(HOURS_PER_WEEK))))
+    hours = F.sequence("start", F.least(F.col("start") + HOURS_PER_WEEK - 1, F.col("last")))
+    return weeks.withColumn(name, F.explode(hours)).drop("first", "last", "start")
+
+
 def fill_hours(counts: DataFrame, covering: range | None = None) -> DataFrame:
     """Add a zero for every missing hour between the first and the last, and in `covering`."""
     first, last = F.min("hour_number"), F.max("hour_number")
     if covering:
         first, last = F.least(first, F.lit(covering[0])), F.greatest(last, F.lit(covering[-1]))
-    # Going by weeks keeps the arrays short even if a wrong date stretches the span.
-    weeks = counts.agg(first.alias("first"), last.alias("last")).select(
-        F.explode(F.sequence("first", "last", F.lit(HOURS_PER_WEEK))).alias("start"), "last"
-    )
-    hours = F.sequence("start", F.least(F.col("start") + HOURS_PER_WEEK - 1, F.col("last")))
-    zeros = weeks.select(F.explode(hours).alias("hour_number"), F.lit(0).alias("changes"))
+    span = counts.agg(first.alias("first"), last.alias("last"))
+    zeros = each_hour(span, "hour_number").withColumn("changes", F.lit(0))
     return counts.unionByName(zeros).groupBy("hour_number").agg(F.sum("changes").alias("changes"))

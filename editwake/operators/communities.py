@@ -6,32 +6,43 @@ communities merge by the same measure. Editors are never paired up, so the work
 linear in the links however many editors a page has.
 """
 
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editwake.operators.joins import lookup_join
-from editwake.workspace import Counted, save
+from editwake.workspace import Counted, Scratch, save
 
 _EDITOR, _PAGE = "username", "pageId"
 
 
-def find_communities(links: Counted, passes: int = 3, scale: int | None = None) -> Counted:
+def find_communities(links: Counted, scale: int | None = None, least_rise: float = 1e-4) -> Counted:
     """Give each `username` of the distinct links to a `pageId` its `degree` and a `label`.
 
+    Passes go on until one no longer raises the modularity by `least_rise`, and the best one counts.
     `scale` is the number of links against which chance is reckoned. By default it is all of
     them, and communities grow with the wiki; a fixed number keeps them the same size.
     """
     scale = scale or max(links.size, 1)
-    ends = save(_with_degrees(links), "links").rows
-    degree = F.col(f"{_EDITOR}_degree")
-    alone = ends.withColumns({"label": F.xxhash64(_EDITOR), "volume": degree})
-    editors = links.bounding(alone.select(_EDITOR, degree.alias("degree"), "label").distinct())
-    pages = _choose(alone, _PAGE, scale)
-    for _ in range(passes):
-        editors = _merge(ends, editors, pages, scale)
-        pages = _choose(_offers(ends, editors, _EDITOR), _PAGE, scale)
-        editors = _choose(_offers(ends, pages, _PAGE), _EDITOR, scale)
-    return editors
+    with Scratch() as scratch:
+        ends = scratch.save(_with_degrees(links), "links").rows
+        degree = F.col(f"{_EDITOR}_degree")
+        alone = ends.withColumns({"label": F.xxhash64(_EDITOR), "volume": degree})
+        pages = save(_choose(alone, _PAGE, scale), "page_communities")
+        best, best_modularity = None, -inf
+        while True:
+            editors = save(_choose(_offers(ends, pages, _PAGE), _EDITOR, scale), "communities")
+            modularity = (editors.rows.agg(F.sum("gain")).first()[0] or 0) / max(links.size, 1)
+            rise, best_modularity = modularity - best_modularity, modularity
+            best, beaten = (editors, best) if rise > 0 else (best, editors)
+            if beaten:
+                beaten.files.remove()
+            if rise < least_rise:
+                pages.files.remove()
+                return best.bounding(best.rows.drop("gain"))
+            with save(_merge(ends, editors, pages, scale), "merged_communities") as merged:
+                pages = pages.replace_with(_choose(_offers(ends, merged, _EDITOR), _PAGE, scale))
 
 
 def _with_degrees(links: Counted) -> DataFrame:
@@ -46,7 +57,7 @@ def _with_degrees(links: Counted) -> DataFrame:
 def _with_volumes(nodes: Counted, members: Counted) -> Counted:
     """The nodes with the `volume` of their community, which is the links of its `members`."""
     volumes = members.rows.groupBy("label").agg(F.sum("degree").alias("volume"))
-    sized = lookup_join(nodes.rows.drop("degree"), members.bounding(volumes), ["label"])
+    sized = lookup_join(nodes.rows.drop("degree", "gain"), members.bounding(volumes), ["label"])
     return nodes.bounding(sized)
 
 
@@ -55,20 +66,23 @@ def _offers(ends: DataFrame, nodes: Counted, side: str) -> DataFrame:
     return lookup_join(ends, _with_volumes(nodes, nodes), [side])
 
 
-def _choose(offers: DataFrame, side: str, scale: int) -> Counted:
-    """Each node on `side` with the best of the communities that its links lead to."""
+def _choose(offers: DataFrame, side: str, scale: int) -> DataFrame:
+    """Each node on `side` with the best of the communities that its links lead to.
+
+    Its `gain` is how many more of its links lie in that one than chance would give.
+    """
     degree = F.col(f"{side}_degree")
     gain = F.col("count") - degree * (F.col("volume") / scale)
-    chosen = (
+    return (
         offers.groupBy(side, degree, "label", "volume")
         .count()
         .groupBy(side, degree.alias("degree"))
-        .agg(F.max(F.struct(gain, "label"))["label"].alias("label"))
+        .agg(F.max(F.struct(gain.alias("gain"), "label")).alias("best"))
+        .select(side, "degree", "best.*")
     )
-    return save(chosen, "communities")
 
 
-def _merge(ends: DataFrame, editors: Counted, pages: Counted, scale: int) -> Counted:
+def _merge(ends: DataFrame, editors: Counted, pages: Counted, scale: int) -> DataFrame:
     """The editors after each community has joined its closest neighbour, if that is the larger."""
     gain = F.col("count") - F.col("own.volume") * (F.col("other.volume") / (2 * scale))
     moves = (
@@ -80,8 +94,7 @@ def _merge(ends: DataFrame, editors: Counted, pages: Counted, scale: int) -> Cou
         .select("own.label", F.col("other.label").alias("joins"))
     )
     moved = lookup_join(editors.rows, _members(editors, pages).bounding(moves), ["label"], "left")
-    label = F.coalesce("joins", "label").alias("label")
-    return save(moved.select(_EDITOR, "degree", label), "communities")
+    return moved.select(_EDITOR, "degree", F.coalesce("joins", "label").alias("label"))
 
 
 def _members(editors: Counted, pages: Counted) -> Counted:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from editwake.functions.times import HOUR, start_of, to_utc
+from editwake.functions.times import HOUR, from_micros, to_utc, whole_units
+from editwake.operators.calendar import each_hour
 from editwake.operators.joins import lookup_join
 from editwake.operators.running import max_before, with_running
 from editwake.plans.ingest.handover import is_unread, last_commits
@@ -64,31 +65,36 @@ def _rewinds(commits: DataFrame) -> DataFrame:
 
 
 def hourly_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """How many offsets the consumer was behind each partition at the end of each active hour.
+    """How many offsets the consumer was behind each partition at the end of each hour.
 
-    Until its first commit the consumer is behind by the whole retained range. The windows see
-    one row per hour, however large the partition is.
+    A partition has every hour from its first record or commit to the last of any partition, so a
+    consumer that stalls on a quiet one still shows. Until its first commit the consumer is behind
+    by the whole retained range. The windows see one row per hour, however large the partition is.
     """
 
     def hour(time: str) -> Column:
-        return start_of(to_utc(time), HOUR).alias("hour")
+        return whole_units(F.unix_micros(time), HOUR).alias("hour")
 
     commit = F.struct("epoch_id", "next_offset").alias("commit")
     events = records.select(*RECORD_POSITION, hour("timestamp")).unionByName(
         commits.select(*TOPIC_PARTITION, hour("committed_at"), commit), allowMissingColumns=True
     )
-    hours = events.groupBy(*TOPIC_PARTITION, "hour").agg(
+    active = events.groupBy(*TOPIC_PARTITION, "hour").agg(
         F.count("offset").alias("records"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
         F.max("commit").alias("commit"),
     )
+    active = save(active, "active_hours").rows
+    spans = active.groupBy(*TOPIC_PARTITION).agg(F.min("hour").alias("first"))
+    every = each_hour(spans.withColumn("last", active.agg(F.max("hour")).scalar()), "hour")
+    hours = every.join(active, [*TOPIC_PARTITION, "hour"], "left").fillna({"records": 0})
     so_far = Window.partitionBy(*TOPIC_PARTITION).orderBy("hour")
     end, committed = F.max("last_offset").over(so_far) + 1, F.max("commit").over(so_far)
     read_until = F.greatest(committed["next_offset"], F.min("first_offset").over(so_far))
     return hours.select(
         *TOPIC_PARTITION,
-        "hour",
+        from_micros(F.col("hour") * HOUR).alias("hour"),
         "records",
         end.alias("end_offset"),
         committed["next_offset"].alias("next_offset"),

@@ -3,10 +3,13 @@ WITH records AS (
 ), commits AS (
     SELECT *, date_trunc('hour', make_timestamp(epoch_us(committed_at))) AS hour
     FROM consumer_commits
+), active AS (
+    SELECT topic, "partition", hour FROM records UNION SELECT topic, "partition", hour FROM commits
 ), reached AS (
     SELECT *
-    FROM (SELECT topic, "partition", hour FROM records
-          UNION SELECT topic, "partition", hour FROM commits) AS h,
+    FROM (SELECT topic, "partition",
+                 unnest(generate_series(min(hour), (SELECT max(hour) FROM active), INTERVAL 1 HOUR)) AS hour
+          FROM active GROUP BY topic, "partition") AS h,
          (SELECT count(*) FILTER (r.hour = h.hour) AS records,
                  min("offset") AS first_offset, max("offset") + 1 AS end_offset
           FROM records AS r

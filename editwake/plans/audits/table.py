@@ -109,7 +109,7 @@ def name_aliases(stored: DataFrame) -> DataFrame:
     Such rows pass for different edits and count twice in every report. Each `alias` is tied to
     the least name on its revision only, so many names on one revision do not multiply.
     """
-    edits = distinct_edits(stored)
+    edits = save(distinct_edits(stored), "edits").rows
     revision = edits.drop("username").columns
     contested = (
         edits.groupBy(*revision)
@@ -117,9 +117,8 @@ def name_aliases(stored: DataFrame) -> DataFrame:
         .where(F.col("names") > 1)
     )
     return (
-        lookup_join(complete_edits(stored), save(contested, "contested_revisions"), revision)
+        lookup_join(edits, save(contested, "contested_revisions"), revision)
         .where(F.col("username") != F.col("least_name"))
-        .distinct()
         .groupBy(F.col("least_name").alias("username"), F.col("username").alias("alias"))
         .agg(F.count("*").alias("edits"), F.max("timestamp").alias("last_edit"))
     )

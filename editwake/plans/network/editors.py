@@ -76,9 +76,9 @@ def core_editors(stored: DataFrame, least_links: int = 3) -> DataFrame:
     return core.join(pages_per_editor(links.rows, "pages"), "username")
 
 
-def communities(stored: DataFrame, passes: int = 4) -> DataFrame:
+def communities(stored: DataFrame) -> DataFrame:
     """Each editor's community of interest, named after its member with the most pages."""
-    editors = find_communities(save(editor_pages(stored), "editor_pages"), passes)
+    editors = find_communities(save(editor_pages(stored), "editor_pages"))
     widest = F.min(F.struct(-F.col("degree"), "username"))["username"]
     groups = editors.rows.groupBy("label").agg(
         widest.alias("community"), F.count("*").alias("editors")

@@ -17,8 +17,8 @@ def undo_rates(stored: DataFrame, labels: DataFrame) -> DataFrame:
     Damaging revisions that were not undone are what patrollers missed. Sound ones that were
     undone are what their haste cost.
     """
-    edits = complete_edits(stored).drop("title", "change_type")
-    judged = save(lookup_join(edits, verdicts(labels), ["revisionId"]).distinct(), "judged").rows
+    edits = save(complete_edits(stored).drop("title", "change_type").distinct(), "edits").rows
+    judged = save(lookup_join(edits, verdicts(labels), ["revisionId"]), "judged").rows
     undoing, wait = edits.drop("revisionId", "oldsize").distinct(), F.col("wait")
     undone = undo_pairs(undoing, undoable(judged, "timestamp", "damaging")).select(
         "pageId",

@@ -58,17 +58,17 @@ def title_periods(stored: DataFrame) -> DataFrame:
     Most pages never move and are summed up by one aggregation. Only the edits of the others
     are put in order.
     """
-    edits = complete_edits(stored)
+    titled = distinct_edits(stored).select("pageId", "timestamp", "revisionId", "title")
+    edits = save(titled, "edits").rows
     titles = edits.groupBy("pageId").agg(F.count_distinct("title").alias("titles"))
     moved = save(titles.where(F.col("titles") > 1).select("pageId"), "moved_pages")
     unmoved = (
         lookup_join(edits, moved, ["pageId"], "left_anti")
-        .distinct()
         .groupBy("pageId", "title")
         .agg(F.min("timestamp").alias("valid_from"), F.count("*").alias("edits"))
         .withColumn("version", F.lit(1))
     )
-    periods = _ordered_periods(lookup_join(edits, moved, ["pageId"], "left_semi").distinct())
+    periods = _ordered_periods(lookup_join(edits, moved, ["pageId"], "left_semi"))
     return periods.unionByName(unmoved, allowMissingColumns=True)
 
 
