@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from editwake.cli import options
 from editwake.plans.ingest import consumer, producer, tap
+from editwake.plans.ingest.database import archive_in_database
 from editwake.plans.upkeep.catch_up import catch_up
 from editwake.schemas import FEED_REQUEST
 from editwake.sinks.jdbc import JdbcTable
@@ -32,8 +33,9 @@ def fetch_command(spark: SparkSession, args: Namespace) -> None:
 def catch_up_command(spark: SparkSession, args: Namespace) -> None:
     """Fetch the changes that fell between the landed answers."""
     transport = http_transport(args.user_agent)
-    sent = catch_up(spark, args.url, args.landing, transport, args.timeout, args.at_once)
-    print(f"sent {sent} requests")
+    limits = {"timeout": args.timeout, "retries": args.retries, "at_once": args.at_once}
+    answers, unfinished = catch_up(spark, args.url, args.landing, transport, **limits)
+    print(f"sent {answers.count()} requests, left {unfinished.count()} stretches unfinished")
     discard_saved(spark)
 
 
@@ -49,7 +51,7 @@ def consume_command(spark: SparkSession, args: Namespace) -> None:
     topic, table, run = options.topic_of(args), options.table_of(args), options.run_of(args)
     in_database = isinstance(table, JdbcTable)
     if args.raw:
-        consumer.archive(spark, topic, table.write_batch if in_database else table, run)
+        (archive_in_database if in_database else consumer.archive)(spark, topic, table, run)
     elif in_database:
         consumer.consume_once(spark, topic, table, run)
     else:
@@ -59,7 +61,7 @@ def consume_command(spark: SparkSession, args: Namespace) -> None:
 def tap_command(spark: SparkSession, args: Namespace) -> None:
     """Print a topic's records as they arrive."""
     topic = options.topic_of(args)
-    tap.tap(spark, topic, args.progress, args.rows, args.every, args.drain, args.seconds)
+    tap.tap(spark, topic, args.progress, args.preview, args.every, args.drain, args.seconds)
 
 
 def _add_request_options(command: ArgumentParser) -> None:
@@ -84,6 +86,7 @@ def add_commands(commands) -> None:
     _add_request_options(command)
 
     command = add("catch_up", catch_up_command)
+    command.add_argument("--retries", type=int, default=1, help="further tries at a failed page")
     command.add_argument("--url", required=True, help="the wiki's API address")
     command.add_argument("--at-once", type=int, default=1, help="requests in flight (%(default)s)")
     _add_request_options(command)
@@ -101,6 +104,6 @@ def add_commands(commands) -> None:
     options.add_run_options(command)
 
     command = add("tap", tap_command)
-    command.add_argument("--rows", type=int, default=20, help="records shown per batch")
+    command.add_argument("--preview", type=int, help="show only this many records of each batch")
     options.add_topic_options(command)
     options.add_run_options(command, every=tap.TAP_EVERY)

@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 
 from editwake.cli import options
 from editwake.plans.ingest.loads import backfill
-from editwake.plans.upkeep import compaction, refill, republish
-from editwake.sinks.day_table import DayTable
+from editwake.plans.upkeep import compaction, erasure, refill, republish
+from editwake.schemas import FEED_RESPONSE
+from editwake.sinks.day_table import EVENT_DAY, DayTable
+from editwake.sources.tables import read_files
 
 
 def backfill_command(spark: SparkSession, args: Namespace) -> None:
@@ -39,6 +41,19 @@ def republish_command(spark: SparkSession, args: Namespace) -> None:
     republish.publish_history(options.stored_of(spark, args), options.topic_of(args))
 
 
+def erase_command(spark: SparkSession, args: Namespace) -> None:
+    """Erase the names that landed answers mark as hidden from a table split by day."""
+    schema = spark.read.parquet(args.into, mergeSchema=True).drop(EVENT_DAY).schema
+    revisions = erasure.hidden_revisions(read_files(spark, args.landing, FEED_RESPONSE))
+    days = erasure.erase_names(DayTable(spark, args.into, schema), revisions, args.retired)
+    print(f"rewrote {len(days)} days; destroy {args.retired} to finish")
+
+
+def _add_erase_options(command: ArgumentParser) -> None:
+    command.add_argument("--landing", required=True, help="folder with the answers")
+    command.add_argument("--retired", required=True, help="folder that the old files move to")
+
+
 def _add_target_option(command: ArgumentParser) -> None:
     command.add_argument("--into", required=True, help="folder of the table split by day")
 
@@ -59,3 +74,4 @@ def add_commands(commands) -> None:
     add("merge", merge_command, options.add_topic_options, _add_target_option)
     add("reload", reload_command, options.add_topic_options, _add_target_option, _add_day_options)
     add("republish", republish_command, options.add_stored_option, options.add_topic_options)
+    add("erase", erase_command, _add_target_option, _add_erase_options)

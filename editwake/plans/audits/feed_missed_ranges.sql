@@ -7,6 +7,7 @@ WITH listed AS (
 )
 SELECT lag(rcid) OVER (ORDER BY rcid) + 1 AS first_rcid, rcid - 1 AS last_rcid,
        last_rcid - first_rcid + 1 AS missed,
-       lag(made_at) OVER (ORDER BY rcid) AS missed_from, made_at AS missed_until
+       lag(made_at IGNORE NULLS) OVER (ORDER BY rcid) AS missed_from,
+       coalesce(made_at, lead(made_at IGNORE NULLS) OVER (ORDER BY rcid)) AS missed_until
 FROM listed
 QUALIFY missed > 0

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from editwake.functions.times import MILLISECOND, day_of, parse_iso_time, to_utc, whole_units
 from editwake.operators.feed import RECENT_CHANGES, is_usable, read_entries
-from editwake.operators.running import max_before, with_running
+from editwake.operators.running import max_before, min_after, with_running
 from editwake.schemas import LONG, TEXT, struct, types_of
 from editwake.sources.tables import read_table
 
@@ -38,25 +38,31 @@ def summarize_runs(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def unlisted_ranges(responses: DataFrame) -> DataFrame:
-    """The stretches of `rcid` that no response lists, between the times of their neighbours.
-
-    Those two times are what a request needs in order to fetch the stretch after all.
-    """
-    listed = (
+def listed_times(responses: DataFrame) -> DataFrame:
+    """Each `rcid` that some response lists, with its least readable `timestamp` if it has one."""
+    return (
         read_entries(responses, struct(rcid=LONG, timestamp=TEXT))
         .where(F.col("rcid").isNotNull())
         .groupBy("rcid")
         .agg(F.min(parse_iso_time(F.col("timestamp"))).alias("timestamp"))
     )
-    ordered = with_running(listed, [], ["rcid"], before=max_before(F.struct("rcid", "timestamp")))
-    first, last = F.col("before.rcid") + 1, F.col("rcid") - 1
+
+
+def gaps_between(listed: DataFrame) -> DataFrame:
+    """The stretches of `rcid` that are not listed, between the nearest known times on each side.
+
+    Those two times are what a request needs in order to fetch the stretch after all.
+    """
+    timed = F.when(F.col("timestamp").isNotNull(), F.struct("rcid", "timestamp"))
+    times = {"since": max_before(timed), "until": min_after(timed)}
+    ordered = with_running(listed, [], ["rcid"], below=max_before("rcid"), **times)
+    first, last = F.col("below") + 1, F.col("rcid") - 1
     return ordered.where(first <= last).select(
         first.alias("first_rcid"),
         last.alias("last_rcid"),
         (last - first + 1).alias("missed"),
-        F.col("before.timestamp").alias("missed_from"),
-        F.col("timestamp").alias("missed_until"),
+        F.col("since.timestamp").alias("missed_from"),
+        F.coalesce("timestamp", "until.timestamp").alias("missed_until"),
     )
 
 
@@ -81,7 +87,7 @@ def summarize_endpoints(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 def feed_missed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the changes that slipped past all the landed polls."""
-    return unlisted_ranges(read_table(spark, data_dir, "feed_responses"))
+    return gaps_between(listed_times(read_table(spark, data_dir, "feed_responses")))
 
 
 def feed_endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editwake.operators.joins import lookup_join
 from editwake.operators.messages import placed_changes
 from editwake.schemas import CONSUMER_COMMIT, PLACED_CHANGE, TOPIC_PARTITION
 from editwake.sinks.batch_tables import AppendTable
 from editwake.sources.tables import read_table
-from editwake.sources.topics import Topic, retained_topic
+from editwake.sources.topics import Offsets, Topic, retained_topic
 from editwake.streaming.runs import Run
-from editwake.workspace import new_folder, save
-
-_KAFKA_EARLIEST = -2
+from editwake.workspace import new_folder
 
 
 def last_commits(commits: DataFrame) -> DataFrame:
@@ -26,11 +23,9 @@ def is_unread() -> Column:
     return F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
 
 
-def starting_offsets(commits: DataFrame, topic: str, partitions: int) -> dict[int, int]:
-    """A `start_at` for `KafkaTopic`, so that brokers do not send what `take_over` would skip."""
-    ours = (F.col("topic") == topic) & F.col("partition").between(0, partitions - 1)
-    committed = last_commits(commits.where(ours)).select("partition", "next_offset").collect()
-    return dict.fromkeys(range(partitions), _KAFKA_EARLIEST) | dict(committed)
+def committed_offsets(commits: DataFrame) -> Offsets:
+    """The `last_commits`, of which there is one per partition."""
+    return {(topic, number): offset for topic, number, offset in last_commits(commits).collect()}
 
 
 def take_over(
@@ -40,12 +35,10 @@ def take_over(
 
     A batch's offsets are taken from its stored rows, so they are never ahead of the table.
     """
-    start = save(last_commits(earlier_commits), "last_commits")
     (first_epoch,) = earlier_commits.agg(F.zeroifnull(F.max("epoch_id") + 1)).first()
 
     def deliver(records: DataFrame, batch_id: int) -> None:
-        unread = lookup_join(records, start, TOPIC_PARTITION, "left").where(is_unread())
-        target.append(placed_changes(unread), batch_id)
+        target.append(placed_changes(records), batch_id)
         reached = target.read_batch(batch_id).groupBy(*TOPIC_PARTITION)
         commits.append(
             reached.agg(
@@ -56,7 +49,8 @@ def take_over(
             batch_id,
         )
 
-    run.each_batch(topic.stream(earlier_commits.sparkSession), deliver)
+    unread = topic.stream_from(earlier_commits.sparkSession, committed_offsets(earlier_commits))
+    run.each_batch(unread, deliver)
 
 
 def topic_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Watching a live topic on the console."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editwake.functions.json import utf8_text
+from editwake.functions.json import utf8_text, write_object
+from editwake.functions.times import format_iso_time, to_utc
 from editwake.schemas import INT, LONG, TEXT, TOPIC_PARTITION, struct
 from editwake.sinks.batch_tables import AppendTable
 from editwake.sources.topics import Topic, retained_topic
@@ -12,6 +16,8 @@ from editwake.workspace import new_folder
 
 TAP_EVERY = "2 seconds"
 
+_PRINT = partial(print, flush=True)
+
 TAPPED_RANGE = struct(
     batch_id=LONG, topic=TEXT, partition=INT, records=LONG, first_offset=LONG, last_offset=LONG
 )
@@ -21,23 +27,30 @@ def tap(
     spark: SparkSession,
     topic: Topic,
     folder: str,
-    rows_shown: int = 20,
+    preview: int | None = None,
     every: str = TAP_EVERY,
     drain: bool = False,
     seconds: float | None = None,
+    echo: Callable[[str], None] = _PRINT,
 ) -> AppendTable:
-    """Print the first raw records of each batch at full width, and log what the batch held.
+    """Print every raw record as one line of JSON, and log what each batch held.
 
+    The executors render the records and pass them to `echo`, so on a cluster they appear in the
+    executors' output. With `preview`, only that many of each batch are shown, by this process.
     The log and the tap's own progress are kept in `folder`, so tapping disturbs no consumer.
     Bytes are shown as text, or in hexadecimal if they are not UTF-8. Spark's console sink is
     not used because it gathers the whole batch in one process before it prints a screenful.
     """
     ranges = AppendTable(spark, f"{folder}/batches", TAPPED_RANGE)
     legible = {name: F.coalesce(utf8_text(F.col(name)), F.hex(name)) for name in ("key", "value")}
+    legible["timestamp"] = format_iso_time(to_utc("timestamp"))
 
     def show(records: DataFrame, batch_id: int) -> None:
-        print(f"Batch {batch_id}")
-        records.withColumns(legible).show(rows_shown, truncate=False, vertical=True)
+        shown = records.withColumns(legible).select(F.lit(batch_id).alias("batch"), "*")
+        if preview is None:
+            shown.select(write_object("*")).foreach(lambda row: echo(row[0]))
+        else:
+            shown.show(preview, truncate=False, vertical=True)
         held = records.groupBy(*TOPIC_PARTITION).agg(
             F.lit(batch_id).alias("batch_id"),
             F.count("*").alias("records"),

@@ -1,66 +1,90 @@
 """Fetching the changes that slipped past the polls."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editwake.folders import Folder
 from editwake.functions.times import format_iso_time
-from editwake.operators.feed import value_at
-from editwake.plans.audits.polls import unlisted_ranges
-from editwake.plans.ingest.producer import poll
-from editwake.schemas import FEED_RESPONSE
+from editwake.operators.feed import RECENT_CHANGES, FeedLayout, flatten
+from editwake.operators.messages import with_event_time
+from editwake.plans.audits.polls import gaps_between, listed_times
+from editwake.schemas import CHANGE_FIELDS, FEED_RESPONSE, LONG, MESSAGE, struct, types_of
 from editwake.sources.http import Transport, poll_requests
+from editwake.sources.paging import PAGED_ANSWER, fetch_pages
 from editwake.sources.tables import read_files
-from editwake.workspace import save
+from editwake.workspace import save, unique_name
+
+UNFINISHED = "_unfinished"
 
-# The most changes that the feed lists in one answer, and the parameter that asks for the next.
+# The most changes that the feed lists in one answer.
 _PAGE_SIZE = 500
-_CURSOR = "rccontinue"
+
+_STRETCH = ["first_rcid", "last_rcid"]
+_NUMBERED = FeedLayout(
+    RECENT_CHANGES.list_path,
+    {"rcid": "rcid", **RECENT_CHANGES.keys},
+    struct(rcid=LONG, **types_of(MESSAGE)),
+)
+
+
+class Fetched(NamedTuple):
+    """Every try with its stretch, and the stretches that stopped at a `cursor`."""
+
+    answers: DataFrame
+    unfinished: DataFrame
 
 
 def catch_up(
-    spark: SparkSession,
-    url: str,
-    landing: str,
-    transport: Transport,
-    timeout: float = 10.0,
-    at_once: int | None = None,
-) -> int:
-    """Ask for every stretch that the `landing` folder lacks, and return how many requests it took.
-
-    All stretches are fetched side by side, each page by page. The answers land like any others.
-    A stretch whose request fails is still missing afterwards, so the next run takes it up.
+    spark: SparkSession, url: str, landing: str, transport: Transport, **options
+) -> Fetched:
+    """Ask for every stretch that the `landing` folder lacks; see `fetch_stretches`.
+
+    What stays unfinished is still missing afterwards, so the next run takes it up.
     """
-    landed = read_files(spark, landing, FEED_RESPONSE)
-    requests, sent = save(_first_pages(unlisted_ranges(landed), url), "requests"), 0
-    while requests.size:
-        answers = poll(requests.rows, landing, transport, timeout, at_once)
-        sent += requests.size
-        requests = requests.replace_with(_next_pages(requests.rows, answers))
-    return sent
-
-
-def _first_pages(ranges: DataFrame, url: str) -> DataFrame:
-    """One request per period with missed changes. The feed lists a period from its end back."""
-    periods = ranges.select("missed_from", "missed_until").dropna().distinct()
-    return poll_requests(
-        periods.withColumn("poll_id", F.xxhash64(*periods.columns, F.current_timestamp())),
-        url,
-        _PAGE_SIZE,
-        rcstart=format_iso_time(F.greatest(*periods.columns)),
-        rcend=format_iso_time(F.least(*periods.columns)),
-    )
+    requests = stretch_requests(read_files(spark, landing, FEED_RESPONSE), url)
+    return fetch_stretches(requests, landing, transport, **options)
+
 
+def stretch_requests(responses: DataFrame, url: str) -> DataFrame:
+    """A request for each stretch of `rcid` between changes that are held with a readable time.
 
-def _next_pages(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    """The requests whose answer names a new cursor, again with that cursor."""
-    cursor, named = F.col("cursor"), value_at(F.col("body"), ("continue", _CURSOR))
-    other_params = F.map_filter("params", lambda name, _: name != _CURSOR)
-    return (
-        requests.join(answers.select("poll_id", named.alias("cursor")), "poll_id")
-        .where(cursor.isNotNull() & ~cursor.eqNullSafe(F.col("params")[_CURSOR]))
-        .select(
-            F.xxhash64("poll_id", cursor).alias("poll_id"),
-            "url",
-            F.map_concat(other_params, F.create_map(F.lit(_CURSOR), cursor)).alias("params"),
-        )
+    The feed lists a period from its end back, so the first `cursor` is at the greatest `rcid`.
+    """
+    stretches = gaps_between(listed_times(responses).dropna())
+    start, end = (format_iso_time(time, False) for time in ("missed_until", "missed_from"))
+    cursor = F.concat_ws("|", F.regexp_replace(start, r"\D", ""), "last_rcid")
+    named = stretches.withColumns(
+        {"poll_id": F.xxhash64("first_rcid", F.current_timestamp()), "cursor": cursor}
     )
+    return poll_requests(named, url, _PAGE_SIZE, rcstart=start, rcend=end)
+
+
+def fetch_stretches(requests: DataFrame, landing: str, transport: Transport, **options) -> Fetched:
+    """Fetch the stretches with the `timeout`, `retries` and `at_once` of `fetch_pages`.
+
+    Every answer and failure lands like any other. The unfinished stretches are recorded below the
+    landing folder's `_unfinished`, which its readers skip.
+    """
+    spark, name = requests.sparkSession, unique_name("catch_up")
+    folder, requests = Folder(spark, landing), save(requests, "requests").rows
+    folder.add_once(name, fetch_pages(requests, transport, **options))
+    landed = read_files(spark, (folder / name).path, PAGED_ANSWER)
+    answers = landed.join(requests.select("poll_id", *_STRETCH), "poll_id")
+    unfinished = answers.where(~F.col("finished")).select(*_STRETCH, "cursor")
+    (folder / UNFINISHED).add_once(name, unfinished)
+    return Fetched(answers, read_files(spark, (folder / UNFINISHED / name).path, unfinished.schema))
+
+
+def recovered_changes(answers: DataFrame) -> DataFrame:
+    """Each stretch, whether it `finished`, and the first listing of each `rcid` inside it.
+
+    A stretch that recovered nothing has one row of nulls.
+    """
+    pages = answers.where("is_page").select(*_STRETCH, "step", "body")
+    inside = flatten(pages, _NUMBERED).where(F.col("rcid").between(*map(F.col, _STRETCH)))
+    first = F.min_by(F.struct(*CHANGE_FIELDS), F.struct("step", "position")).alias("change")
+    changes = with_event_time(inside).groupBy(*_STRETCH, "rcid").agg(first)
+    ends = answers.select(*_STRETCH, "finished").dropna()
+    return ends.join(changes, _STRETCH, "left").select(*ends.columns, "rcid", "change.*")

@@ -118,3 +118,25 @@ REVISION_LABEL = struct(revisionId=LONG, damaging=FLAG, reviewed_at=INSTANT)
 ACCOUNT_LABEL = struct(username=TEXT, is_bot=FLAG)
 
 NAMESPACE = struct(prefix=TEXT, ns=LONG, is_talk=FLAG)
+
+LOG_ENTRY = struct(
+    logid=LONG,
+    log_type=TEXT,
+    log_action=TEXT,
+    title=TEXT,
+    target_title=TEXT,
+    username=TEXT,
+    pageId=LONG,
+    timestamp=UTC_TIME,
+)
+
+# A try at a page of past changes, with what came back.
+CURSOR_REQUEST = struct(
+    request_id=LONG,
+    sent_at=INSTANT,
+    rcstart=TEXT,
+    rcend=TEXT,
+    rccontinue=TEXT,
+    status=INT,
+    body=TEXT,
+)

@@ -1,7 +1,8 @@
 """Sending feed requests from the executors."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import UTC, datetime
+from itertools import islice
 from typing import Any
 from urllib import error, request
 
@@ -9,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from editwake.functions.urls import request_url
 from editwake.schemas import FEED_RESPONSE, TEXT, struct, types_of
@@ -17,6 +19,9 @@ from editwake.schemas import FEED_RESPONSE, TEXT, struct, types_of
 # It raises TimeoutError if no answer comes in time.
 Transport = Callable[[Mapping[str, Any], float], tuple[int | None, str | None]]
 
+# Sends a request, and returns its columns with those of the answer. It never raises.
+Send = Callable[[dict[str, Any]], dict[str, Any]]
+
 ANSWER = struct(**types_of(FEED_RESPONSE), request_url=TEXT, error=TEXT)
 
 # The query parameters that ask a wiki for its newest change.
@@ -35,10 +40,10 @@ _ANSWERS_PER_BATCH = 500
 def poll_requests(
     polls: DataFrame, url: str, changes_per_poll: int = 1, **more_params: Column
 ) -> DataFrame:
-    """For each `poll_id`, one request for the newest changes of the wiki at `url`."""
+    """Make each `poll_id` a request for the newest changes of the wiki at `url`."""
     params = FEED_PARAMS | {"rclimit": str(changes_per_poll)} | more_params
     pairs = (F.lit(part) for pair in params.items() for part in pair)
-    return polls.select("poll_id", F.lit(url).alias("url"), F.create_map(*pairs).alias("params"))
+    return polls.withColumns({"url": F.lit(url), "params": F.create_map(*pairs)})
 
 
 def http_transport(user_agent: str = "editwake") -> Transport:
@@ -71,7 +76,19 @@ def fetch(
     `at_once` tasks share the requests and each sends one at a time; by default there is one
     task per core. Every action on the result sends the requests again, so land it first.
     """
-    layout = to_arrow_schema(ANSWER)
+    return converse(requests, lambda sent, send: [send(sent)], ANSWER, transport, timeout, at_once)
+
+
+def converse(
+    requests: DataFrame,
+    exchange: Callable[[dict[str, Any], Send], Iterable[dict[str, Any]]],
+    schema: StructType,
+    transport: Transport,
+    timeout: float,
+    at_once: int | None,
+) -> DataFrame:
+    """The rows that `exchange` gets for each request, by sending it once or more often."""
+    layout = to_arrow_schema(schema)
 
     def answer(sent: dict[str, Any]) -> dict[str, Any]:
         status, body, failure = None, None, "broken"
@@ -85,15 +102,15 @@ def fetch(
         return sent | outcome | {"received_at": datetime.now(UTC)}
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-                waiting = batch.slice(start, _ANSWERS_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist([answer(sent) for sent in waiting], layout)
+        waiting = (sent for batch in batches for sent in batch.to_pylist())
+        answers = (row for sent in waiting for row in exchange(sent, answer))
+        while some := list(islice(answers, _ANSWERS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, layout)
 
     tasks = at_once or requests.sparkSession.sparkContext.defaultParallelism
     return (
         requests.repartition(tasks, "poll_id")
         .withColumn("request_url", request_url(F.col("url"), F.col("params")))
         .drop("url", "params")
-        .mapInArrow(send_all, ANSWER)
+        .mapInArrow(send_all, schema)
     )

@@ -11,8 +11,10 @@ from editwake.folders import Folder
 TABLES = {
     "account_labels": schemas.ACCOUNT_LABEL,
     "consumer_commits": schemas.CONSUMER_COMMIT,
+    "cursor_requests": schemas.CURSOR_REQUEST,
     "feed_requests": schemas.FEED_REQUEST,
     "feed_responses": schemas.FEED_RESPONSE,
+    "log_entries": schemas.LOG_ENTRY,
     "revision_labels": schemas.REVISION_LABEL,
     "stored_changes": schemas.STORED_CHANGE,
     "topic_records": schemas.TOPIC_RECORD,

@@ -112,6 +112,22 @@ def _responses(draw: random.Random, changes: list[dict]) -> list[dict]:
     return rows + rows[::9]
 
 
+def _log(draw: random.Random) -> list[dict]:
+    actions = [("delete", "delete"), ("delete", "restore"), ("move", "move"), (None, "delete")]
+    rows = [
+        dict(zip(("log_type", "log_action"), draw.choice(actions)))
+        | {
+            "logid": logid,
+            "title": draw.choice([*_TITLES, "Egret", None]),
+            "target_title": draw.choice([*_TITLES, None]),
+            "pageId": draw.choice([0, 0, None, -1, 3, 200 + logid]),
+            "timestamp": fields["timestamp"],
+        }
+        for logid, fields in enumerate(_changes(draw, 300))
+    ]
+    return rows + rows[::7]
+
+
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     draw = random.Random(seed)
     changes = _changes(draw, 1_500)
@@ -153,6 +169,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         account_labels=[
             {"username": name, "is_bot": draw.choice([True, False, None])} for name in _NAMES[2:]
         ],
+        log_entries=_log(draw),
         wiki_namespaces=[
             {"prefix": "", "ns": 0, "is_talk": False},
             {"prefix": "Talk", "ns": 1, "is_talk": True},

@@ -55,7 +55,7 @@ def test_fetch_produce_consume(spark, tmp_path, wiki, capsys):
         f"consume --table from_cli.changes --location {tmp_path}/db {stream}/consumer",
         f"consume --table changes --jdbc-url {database} {stream}/loader",
         f"consume --table from_cli.records --raw {stream}/archiver",
-        f"tap {stream}/tap",
+        f"tap --preview 9 {stream}/tap",
     ):
         cli.main(command.split())
     printed = capsys.readouterr().out
@@ -100,6 +100,16 @@ def test_compact_merge_republish_backfill_reload(spark, tmp_path):
     assert pages_after(f"reload --topic {tmp_path}/topic {days}") == [2]
 
 
+def test_erasing_keeps_the_columns_that_the_table_has(spark, tmp_path):
+    land(tmp_path / "stored", [change(uid="a")], STORED_CHANGE)
+    land(tmp_path / "landing", [response(body(entry(userhidden="")))], FEED_RESPONSE)
+    into = f"--into {tmp_path}/table"
+    cli.main(f"compact --stored {tmp_path}/stored {into}".split())
+    cli.main(f"erase --landing {tmp_path}/landing --retired {tmp_path}/retired {into}".split())
+    (row,) = spark.read.parquet(f"{tmp_path}/table").collect()
+    assert (row.username, row.title, row.copies) == (None, "Heron", 1)
+
+
 def test_a_folder_job_writes_its_result(spark, awkward_dir, tmp_path):
     cli.main(["stored_column_profile", "--data", awkward_dir, "--out", f"{tmp_path}/profile"])
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 10

@@ -1,5 +1,6 @@
 """What the ingest jobs promise beyond their rows: restarts, repeats, failures and side outputs."""
 
+import json
 import time
 from dataclasses import replace
 
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from editwake.functions.ids import derived_uid
 from editwake.operators.messages import parse_changes
-from editwake.plans.ingest import consumer, handover, loads, producer, quarantine, tap
+from editwake.plans.ingest import consumer, database, handover, loads, producer, quarantine, tap
 from editwake.schemas import (
     CONSUMER_COMMIT,
     DECLARED_CHANGE,
@@ -21,9 +22,10 @@ from editwake.schemas import (
 from editwake.sinks.batch_tables import AppendTable
 from editwake.sinks.catalog import CatalogTable
 from editwake.sinks.jdbc import JdbcTable
-from editwake.sources.topics import FolderTopic
+from editwake.sources.topics import FolderTopic, KafkaTopic
 from editwake.streaming.runs import Run
 from tests.support.compare import column, tuples
+from tests.support.costs import rows_read
 from tests.support.rows import (
     NOON,
     after,
@@ -37,6 +39,7 @@ from tests.support.rows import (
     records_of,
     response,
     responses_of,
+    stored_of,
 )
 from tests.support.session import machine_zone
 from tests.support.streams import forget_last_batch
@@ -125,12 +128,54 @@ def test_the_consumer_adds_to_a_table_that_already_has_rows(spark, topic, run, s
     assert column(target.read(spark), "pageId") == [1, 2, 3]
 
 
-def test_the_consumer_cannot_get_around_declared_lengths(spark, tmp_path, topic, run):
+def test_a_declared_table_diverts_long_rows_and_ignores_a_replay(spark, tmp_path, topic, run, send):
     target = CatalogTable.in_new_database(spark, "changes")
     target.create(spark, DECLARED_CHANGE)
-    land(tmp_path / "topic", [record(message(username="x" * 26))])
-    with pytest.raises(StreamingQueryException, match="EXCEED_LIMIT_LENGTH"):
-        consumer.consume(spark, topic, target, run)
+    target.append(stored_of(spark, [change(pageId=1)]))
+    names = ["x" * 26, "x" * 25 + " ", "🦉" * 25, None]
+    land(tmp_path / "topic", [record(message(username=name), at) for at, name in enumerate(names)])
+    consumer.consume(spark, topic, target, run)
+    forget_last_batch(run)
+    send(9)
+    consumer.consume(spark, topic, target, run)
+    assert column(target.read(spark), "pageId") == [1, 7, 7, 9]
+    assert column(target.rejects.read(spark), "username") == sorted(names[:2])
+
+
+def test_a_replay_adds_no_raw_record_to_a_table_that_had_rows(spark, topic, run, send):
+    target = CatalogTable.in_new_database(spark, "records")
+    target.create(spark, TOPIC_RECORD)
+    target.append(records_of(spark, [None]))
+    send(1, 2)
+    for _ in range(2):
+        consumer.archive(spark, topic, target, run)
+        forget_last_batch(run)
+    assert column(target.read(spark), "offset") == [0, 1, 2]
+
+
+def test_a_stored_record_is_recognised_after_a_wholly_new_batch(spark, tmp_path, topic, run, send):
+    target = JdbcTable(f"jdbc:derby:{tmp_path}/db;create=true", "changes")
+    for page in (1, 2):
+        send(page)
+    target.append(consumer.identified_changes(topic.read(spark).where("offset = 2")))
+    consumer.consume_once(spark, replace(topic, files_per_batch=1), target, run)
+    assert column(target.read(spark), "pageId") == [1, 2]
+
+
+def test_archiving_and_filling_again_add_nothing_to_the_database(spark, tmp_path, topic, run):
+    raw = JdbcTable(f"jdbc:derby:{tmp_path}/db;create=true", "records")
+    declared = replace(raw, name="changes")
+    values = [message(username="🦉" * 25), message(username="x" * 26), b"", None]
+    land(tmp_path / "topic", [record(value, at) for at, value in enumerate(values)])
+    for expected in ((3, 0), (0, 3)):
+        database.archive_in_database(spark, topic, raw, run)
+        forget_last_batch(run)
+        records = database.archived_records(spark, raw)
+        assert database.fill_declared(records, declared) == expected
+    assert tuples(records.orderBy("offset")) == tuples(topic.read(spark))
+    assert column(declared.read(spark), "username") == [None, None, "🦉" * 25]
+    with pytest.raises(Exception, match="truncation"):
+        declared.append(stored_of(spark, [change(username="x" * 101)]))
 
 
 def test_a_streams_own_table_refuses_rows_that_it_would_hide(spark, topic, run, send):
@@ -246,18 +291,32 @@ def test_taking_over_follows_a_rewind_and_continues_the_commits(spark, tmp_path,
     assert sorted(tuples(commits.read().select("epoch_id", "next_offset"))) == [(6, 4), (7, 8)]
 
 
-def test_starting_offsets_cover_every_partition(spark):
-    commits = commits_of(spark, (1, 0, 9), (2, 0, 4), (1, 7, 1))
-    assert handover.starting_offsets(commits, "recent_changes", 2) == {0: 4, 1: -2}
+def test_kafka_gets_a_starting_offset_for_every_partition(spark):
+    offsets = handover.committed_offsets(commits_of(spark, (1, 1, 9), (2, 1, 4)))
+    kafka = KafkaTopic("broker.example:9092", partitions=3)
+    assert kafka.starting_at({**offsets, ("other", 7): 1}).start_at == {0: -2, 1: 4, 2: -2}
+
+
+def test_taking_over_does_not_read_the_files_that_were_consumed(spark, tmp_path, topic, run, send):
+    send(*range(500))
+    send(500)
+    tables = (AppendTable(spark, str(tmp_path / name)) for name in ("rows", "commits"))
+    earlier = commits_of(spark, (1, 0, 500))
+    assert 0 < rows_read(spark, lambda: handover.take_over(topic, earlier, *tables, run)) < 10
+
 
+def test_the_tap_prints_every_record_whole_and_once(spark, tmp_path, topic):
+    def echo(line: str) -> None:
+        with open(tmp_path / "console", "a", encoding="utf-8") as console:
+            print(line, file=console)
 
-def test_the_tap_prints_whole_values_once(spark, tmp_path, topic, capsys):
-    land(tmp_path / "topic", [record("x" * 5_000), record(b"\xff\xfe", 1)])
+    values = ["x\n" * 5_000, b"\xff\xfe", *map(str, range(998))]
+    land(tmp_path / "topic", [record(value, at) for at, value in enumerate(values)])
     for _ in range(2):
-        batches = tap.tap(spark, topic, str(tmp_path / "tap"), drain=True)
-    printed = capsys.readouterr().out
-    assert printed.count("x" * 5_000) == printed.count("FFFE") == 1
-    assert tuples(batches.read()) == [(0, "recent_changes", 0, 2, 0, 1)]
+        batches = tap.tap(spark, topic, str(tmp_path / "tap"), drain=True, echo=echo)
+    printed = (tmp_path / "console").read_text(encoding="utf-8").splitlines()
+    assert [json.loads(line)["value"] for line in printed] == [values[0], "FFFE", *values[2:]]
+    assert tuples(batches.read()) == [(0, "recent_changes", 0, 1_000, 0, 999)]
 
 
 def test_overlong_rows_go_whole_to_the_rejects(spark):

@@ -8,14 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from editwake.functions.times import HOUR
 from editwake.schemas import DECLARED_CHANGE, LONG, STORED_CHANGE, TEXT, struct
 from editwake.sinks.batch_tables import SEED_BATCH, AppendTable, UpsertTable
 from editwake.sinks.catalog import CatalogTable
-from editwake.sinks.day_table import DayTable, days_in, with_neighbours
+from editwake.sinks.day_table import DayTable, days_in
+from editwake.sinks.hour_table import HourTable, within_reach
 from editwake.sinks.jdbc import JdbcTable
 from editwake.sources.topics import FolderTopic
 from editwake.streaming.runs import Run
-from editwake.workspace import discard_saved, new_folder, save, shared_folder
+from editwake.workspace import discard_saved, new_folder, releasing_saved, save, shared_folder
 from tests.support.compare import column, tuples
 from tests.support.rows import after, change, land, record, stored_of, table_of
 
@@ -54,6 +56,12 @@ def test_jdbc_table_is_created_nullable_and_read_whole(spark, tmp_path, connecti
     assert table.read(spark).where(F.col("note") == "x").count() == 40
 
 
+def test_rows_for_a_database_are_computed_by_more_tasks_than_it_has_connections(spark, tmp_path):
+    table = JdbcTable(f"jdbc:derby:{tmp_path}/db;create=true", "tasks", connections=2)
+    table.append(spark.range(16, numPartitions=16).select(F.spark_partition_id().alias("task")))
+    assert column(table.read(spark), "task") == list(range(16))
+
+
 def test_a_failed_jdbc_write_raises(spark, tmp_path):
     with pytest.raises(Exception, match="not found"):
         JdbcTable(f"jdbc:derby:{tmp_path}/absent", "notes").append(spark.range(1))
@@ -97,9 +105,13 @@ def test_a_replacement_that_fails_changes_no_day(spark, tmp_path):
     assert column(table.read(), "uid") == ["old"]
 
 
-def test_neighbours_of_days_at_the_ends_of_months_and_of_the_calendar():
-    assert with_neighbours({"2024-03-01"}) == {"2024-02-29", "2024-03-01", "2024-03-02"}
-    assert with_neighbours({"0001-01-01"}) == {"0000-12-31", "0001-01-01", "0001-01-02"}
+def test_hour_table_reads_only_the_hours_within_reach(spark, tmp_path):
+    table = HourTable(spark, str(tmp_path), STORED_CHANGE)
+    assert table.read().isEmpty()
+    hours = table.append(stored_of(spark, [change(timestamp=after(hours=n)) for n in range(6)]))
+    near = table.read(within_reach([min(hours) + 2], back=HOUR, ahead=HOUR + 1))
+    assert column(near, "uid") == ["uid-1", "uid-2", "uid-3", "uid-4"]
+    assert len(near.inputFiles()) == 4 and table.read().count() == 6
 
 
 def test_append_table_ignores_a_replayed_batch(spark, tmp_path):
@@ -153,6 +165,14 @@ def test_discarding_removes_saved_rows_and_spares_results(spark):
     assert not lasting.files.exists() and spark.read.parquet(result).count() == 5
 
 
+def test_a_block_releases_what_was_saved_in_it_and_nothing_else(spark):
+    before = save(spark.range(5), "numbers")
+    with releasing_saved():
+        within = save(before.rows, "numbers")
+    later = save(before.rows, "numbers")
+    assert [each.files.exists() for each in (before, within, later)] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://m.example:7077", "local-cluster[2,1,512]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     spark = mock.Mock(**{"conf.get.return_value": None})

@@ -8,7 +8,7 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from editwake.plans.ingest.extracts import listed_changes
-from editwake.plans.upkeep import catch_up, compaction, refill, republish, salvage
+from editwake.plans.upkeep import catch_up, compaction, erasure, refill, republish, salvage
 from editwake.schemas import CHANGE_FIELDS, FEED_RESPONSE
 from editwake.sinks.day_table import DayTable
 from editwake.sources.tables import read_files
@@ -29,6 +29,8 @@ from tests.support.rows import (
     without,
 )
 
+WIKI = "https://wiki.example/api"
+
 
 def test_a_second_merge_changes_nothing(spark, tmp_path):
     stored = stored_of(spark, [change(), change(pageId=8, title=None)])
@@ -107,26 +109,54 @@ def test_only_numbers_that_are_beyond_doubt_are_salvaged(spark):
 
 def test_catching_up_pages_through_each_gap_and_resumes_after_a_failure(spark, tmp_path):
     feed = [entry(change(pageId=n, timestamp=after(seconds=n)), rcid=n) for n in range(12)]
-    land(tmp_path, [response(body(feed[n]), n) for n in (0, 2, 3, 11)], FEED_RESPONSE)
+    held = [feed[0], feed[2], feed[3] | {"timestamp": "unreadable"}, feed[11]]
+    land(tmp_path, [response(body(each), each["rcid"]) for each in held], FEED_RESPONSE)
 
-    def run(failing_cursor: str) -> int:
+    def run(failing_rcid: int | None) -> tuple[int, list]:
         def three_at_a_time(sent, timeout):
             asked = dict(parse_qsl(urlsplit(sent["request_url"]).query))
-            if asked.get("rccontinue") == failing_cursor:
+            start = int(asked["rccontinue"].partition("|")[2])
+            if start == failing_rcid:
                 raise TimeoutError
-            listed = [e for e in feed[::-1] if asked["rcend"] <= e["timestamp"] <= asked["rcstart"]]
-            start = int(asked.get("rccontinue", 0))
-            more = {"continue": {"rccontinue": str(start + 3)}} if listed[start + 3 :] else {}
-            return 200, json.dumps({"query": {"recentchanges": listed[start : start + 3]}} | more)
+            older = feed[start::-1]
+            listed = [e for e in older if asked["rcend"] <= e["timestamp"] <= asked["rcstart"]]
+            more = {"continue": {"rccontinue": f"then|{start - 3}"}} if listed[3:] else {}
+            return 200, json.dumps({"query": {"recentchanges": listed[:3]}} | more)
 
-        return catch_up.catch_up(spark, "https://wiki.example/api", str(tmp_path), three_at_a_time)
+        fetched = catch_up.catch_up(spark, WIKI, str(tmp_path), three_at_a_time, retries=2)
+        return fetched.answers.count(), tuples(fetched.unfinished)
 
-    assert [run(failing_cursor) for failing_cursor in ("6", "none", "none")] == [4, 2, 0]
+    assert [run(rcid) for rcid in (4, None, None)] == [(6, [(3, 10, "then|4")]), (1, []), (0, [])]
     landed = listed_changes(read_files(spark, str(tmp_path), FEED_RESPONSE))
-    assert set(column(landed, "pageId")) == set(range(12))
+    assert set(column(landed.dropna(), "pageId")) == set(range(12))
 
 
-def test_catching_up_ends_although_the_feed_repeats_its_cursor(spark, tmp_path):
+def test_catching_up_ends_although_the_cursors_go_in_a_circle(spark, tmp_path):
     land(tmp_path, [response(body(entry(rcid=9), entry(rcid=1)))], FEED_RESPONSE)
-    url, stuck = "https://wiki.example/api", json.dumps({"continue": {"rccontinue": "x"}})
-    assert catch_up.catch_up(spark, url, str(tmp_path), lambda *_: (200, stuck)) == 2
+
+    def circle(sent, timeout):
+        onward = {"rccontinue": "b" if sent["cursor"] == "a" else "a"}
+        return 200, json.dumps({"continue": onward, "query": {"recentchanges": []}})
+
+    answers, unfinished = catch_up.catch_up(spark, WIKI, str(tmp_path), circle)
+    assert column(answers, "cursor") == ["20240925120000|8", "a", "b"]
+    assert tuples(unfinished) == [(2, 8, "b")]
+    assert tuples(catch_up.recovered_changes(answers)) == [(2, 8, False, *[None] * 10)]
+
+
+def test_erasing_rewrites_only_the_days_with_a_name_and_leaves_no_trace(spark, tmp_path):
+    times = [NOON, None, after(days=1)]
+    rows = [change(revisionId=1 + at // 2, timestamp=time) for at, time in enumerate(times)]
+    target = refill.split_by_day(stored_of(spark, rows), str(tmp_path / "table"))
+    target.replace(target.read(), ["2024-09-25"])
+    untouched = target.read(["2024-09-26"]).inputFiles()
+    hidden = erasure.hidden_revisions(responses_of(spark, [body(entry(revid=1, userhidden=None))]))
+    rewritten = [erasure.erase_names(target, hidden, str(tmp_path / "retired")) for _ in range(2)]
+    assert list(map(len, rewritten)) == [2, 0]
+    assert target.read(["2024-09-26"]).inputFiles() == untouched
+    every_file = spark.read.parquet(*map(str, (tmp_path / "table").rglob("*.parquet")))
+    assert sorted(tuples(every_file.select("revisionId", "username")), key=str) == [
+        (1, None),
+        (1, None),
+        (2, "Ann"),
+    ]
