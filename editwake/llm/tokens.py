@@ -28,10 +28,7 @@ def encoder(definition: str) -> Callable[[str], np.ndarray | list[int]]:
     """The tokenizer as a function. Plain byte-level BPE runs on tiktoken, three times as fast."""
     layout = json.loads(definition)
     if not _is_plain_byte_bpe(layout):
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        return _general_encoder(definition)
     special = {token["content"]: token["id"] for token in layout["added_tokens"]}
     alphabet = _byte_alphabet()
     ranks = {
@@ -42,7 +39,22 @@ def encoder(definition: str) -> Callable[[str], np.ndarray | list[int]]:
     fast = tiktoken.Encoding(
         "byte_bpe", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special
     )
-    return lambda text: fast.encode_to_numpy(text, allowed_special="all")
+
+    def encode(text: str) -> np.ndarray | list[int]:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # Its pattern matcher runs out of stack on about a million spaces in a row.
+            return _general_encoder(definition)(text)
+
+    return encode
+
+
+def _general_encoder(definition: str) -> Callable[[str], list[int]]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _is_plain_byte_bpe(layout: dict) -> bool:

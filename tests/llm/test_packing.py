@@ -41,6 +41,11 @@ def test_the_encoder_gives_the_ids_of_the_file(name):
     agrees()
 
 
+def test_a_million_spaces_in_a_row(tokenizer):
+    text = " " * 1_100_000 + "end"
+    assert list(encoder(tokenizer.to_str())(text)) == ids_of(text, tokenizer)
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 16), st.integers(1, 30)), st.sampled_from([0.0, 0.05, 1.0]))
 def test_slots_hold_every_token_once_and_leave_no_gap(histogram, most_padding):
