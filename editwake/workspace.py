@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from editwake.folders import ScratchFolder
 
@@ -121,6 +121,8 @@ def _varying_bytes(value: Column, kind: DataType) -> Column | None:
     if isinstance(kind, StructType):
         fields = (_varying_bytes(value[field.name], field.dataType) for field in kind)
         return _total(fields) + _FIELD_BYTES * len(kind)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return F.array_size(value).cast("long") * _FIELD_BYTES
     if isinstance(kind, ArrayType):
         items = F.transform(value, lambda item: _total([_varying_bytes(item, kind.elementType)]))
         return F.aggregate(items, _total([]), lambda total, item: total + item + _FIELD_BYTES)
