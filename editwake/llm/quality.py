@@ -5,22 +5,18 @@ have it than bad ones. There are n-grams of the tokens themselves, and of their
 carry over to words and languages that the examples lack.
 """
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from editwake.llm.corpus import text_of
 from editwake.llm.supervision import BUCKETS, Sigmoid, bounded_sample, class_counts
 from editwake.llm.tasks import per_value, run_starts
+from editwake.llm.words import SIGN, WORD, Characters, ngram_hashes
 
-_TOKEN = re.compile(r"\w+|[^\w\s]+")
-_SHAPES = (str.islower, str.isupper, str.isalnum)
 _LONGEST_TOKEN_GRAM, _LONGEST_SHAPE_GRAM = 2, 6
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _TO_BUCKET = np.uint64(65 - BUCKETS.bit_length())
 
 # An n-gram that fewer examples have would only name those examples.
@@ -30,23 +26,15 @@ _TOLERANCE = 0.1
 
 def ngram_buckets(text: str) -> np.ndarray:
     """The distinct buckets of a text's n-grams. Repeating the last token is part of a shape."""
-    tokens = _TOKEN.findall(text)
-    words = np.fromiter(map(xxh3_64_intdigest, map(str.lower, tokens)), np.uint64, len(tokens))
-    shapes = run_starts(words) + np.uint64(1)
-    for has_shape in _SHAPES:
-        shapes = shapes * np.uint64(2) + np.frombuffer(bytes(map(has_shape, tokens)), np.uint8)
-    grams = np.concatenate(_grams(words, _LONGEST_TOKEN_GRAM) + _grams(shapes, _LONGEST_SHAPE_GRAM))
-    buckets = np.sort((grams >> _TO_BUCKET).astype(np.int32))
+    characters = Characters(text)
+    starts, ends = characters.runs(WORD | SIGN)
+    tokens = characters.hashes(starts, ends)
+    shapes = np.bitwise_or.reduceat(characters.kinds, starts) * np.uint64(2) + run_starts(tokens)
+    grams = ngram_hashes(tokens, _LONGEST_TOKEN_GRAM) + ngram_hashes(shapes, _LONGEST_SHAPE_GRAM)
+    buckets = np.sort((np.concatenate(grams) >> _TO_BUCKET).astype(np.int32))
     return buckets[run_starts(buckets)]
 
 
-def _grams(items: np.ndarray, longest: int) -> list[np.ndarray]:
-    grams = [items * _MIXER]
-    for length in range(1, longest):
-        grams.append((grams[-1][:-1] + items[length:]) * _MIXER)
-    return grams
-
-
 def _scaled(ratios: np.ndarray, buckets: np.ndarray) -> np.ndarray:
     """A text's feature values, of about unit length so that long texts weigh no more."""
     values = ratios[buckets]

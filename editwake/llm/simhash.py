@@ -17,7 +17,6 @@ from xxhash import xxh64_digest
 
 from editwake.llm.corpus import DOCUMENT_KEY, beside, doc_id_of, document_key, text_of
 from editwake.llm.gray_index import GrayIndex
-from editwake.llm.shingles import shingles
 from editwake.llm.tasks import per_shard, per_value
 from editwake.operators.graphs import connected_components
 from editwake.operators.joins import lookup_join
@@ -27,10 +26,15 @@ _BITS = 64
 
 
 def simhash(text: Column, shingle_words: int = 3, seed: int = 42) -> Column:
-    """The bits set in over half of the XXH64 hashes of a text's shingles; 0 without words."""
+    """The bits set in over half of the XXH64 hashes of a text's shingles; 0 without words.
+
+    Words lie between ASCII white space, with A to Z in lower case. Fewer make one shingle.
+    """
 
     def fingerprint(content: bytes) -> int:
-        hashes = b"".join(map(xxh64_digest, shingles(content, shingle_words), repeat(seed)))
+        words = content.lower().split()
+        shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
+        hashes = b"".join(map(xxh64_digest, map(b" ".join, shingles), repeat(seed)))
         bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, _BITS)
         majority = 2 * bits.sum(axis=0, dtype=np.int32) > len(bits)
         return int.from_bytes(np.packbits(majority).tobytes(), signed=True)
