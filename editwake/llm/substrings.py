@@ -66,13 +66,12 @@ def remove_repeated_substrings(
         covered = windows.rows.withColumn("end", F.col("end") + (min_bytes - 1))
         spans = save(span_list(merged_spans(covered, ["id"]), ["id"]), "repeated_spans")
 
-    found, content = F.coalesce("spans", F.expr(NO_SPANS)), text_of("row.text").cast("binary")
-    parts = F.transform(
-        gaps(found, F.octet_length("bytes")), lambda gap: _cut(gap["start"], gap["end"])
-    )
-    kept = F.array_join(parts.cast("array<string>"), "").cast("binary")
-    joined = beside(docs, spans, {"id": _digest(text_of().cast("binary"))})
-    return unpacked(joined.withColumn("bytes", content), spans=found, kept=kept)
+    joined = beside(docs, spans, {"id": _digest(content)})
+    joined = joined.withColumn("bytes", text_of("row.text").cast("binary"))
+    found = F.coalesce("spans", F.expr(NO_SPANS))
+    between = gaps(found, F.octet_length("bytes"))
+    parts = F.transform(between, lambda gap: _cut(gap["start"], gap["end"]).cast("string"))
+    return unpacked(joined, spans=found, kept=F.array_join(parts, "").cast("binary"))
 
 
 def _digest(content: Column) -> Column:
@@ -93,15 +92,14 @@ def _repeated_windows(
         with _routes(texts, window, routing) as routes:
             uses = kept(_passages(texts, routes, window), "passages").rows
         distinct = uses.groupBy("home", "passage", "bytes").agg(F.sum("copies").alias("copies"))
-        elsewhere = []
         if finer and (crowded := kept(_crowded_homes(uses, home_bytes), "crowded")).size:
             moved = lookup_join(distinct, crowded, ["home"]).select("passage", "bytes", "copies")
             moved = kept(moved.toDF(*texts.columns), "crowded_passages").rows
-            elsewhere = [scratch.enter_context(_repeated_windows(moved, window, home_bytes, finer))]
-            distinct = lookup_join(distinct, crowded, ["home"], "left_anti")
-        found = _search_shards(distinct, window)
-        for more in elsewhere:
-            found = found.union(more.rows)
+            rerouted = scratch.enter_context(_repeated_windows(moved, window, home_bytes, finer))
+            staying = lookup_join(distinct, crowded, ["home"], "left_anti")
+            found = _search_shards(staying, window).union(rerouted.rows)
+        else:
+            found = _search_shards(distinct, window)
         places = uses.select("id", "offset", "passage")
         placed = lookup_join(places, kept(found, "found"), ["passage"])
         ends = ((F.col("offset") + F.col(end)).alias(end) for end in ("start", "end"))

@@ -22,7 +22,8 @@ Features = Callable[[str], tuple[np.ndarray, np.ndarray | float]]
 def labelled_texts(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     """The `text` and `label` of the documents that the column `name` of `labels` marks 0 or 1.
 
-    Other marks and null ids are skipped, and so is a document whose marks disagree.
+    Other marks and null ids are skipped, and so is a document whose marks disagree. The result is
+    saved, so that the passes of a training do not read the whole corpus again.
     """
     marks = labels.select("doc_id", F.col(name).cast("int").alias("label")).where("label in (0, 1)")
     agreed = (
@@ -31,7 +32,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
         .where("label = greatest")
     )
     texts = docs.select("doc_id", text_of().alias("text"))
-    return lookup_join(texts, save(agreed.drop("greatest"), "labels"), ["doc_id"])
+    with save(agreed.drop("greatest"), "labels") as known:
+        return save(lookup_join(texts, known, ["doc_id"]), "examples").rows
 
 
 def class_counts(examples: DataFrame, features: Features) -> np.ndarray:
