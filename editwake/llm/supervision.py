@@ -33,7 +33,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     )
     texts = docs.select("doc_id", text_of().alias("text"))
     with save(agreed.drop("greatest"), "labels") as known:
-        return save(lookup_join(texts, known, ["doc_id"]), "examples").rows
+        return save(lookup_join(texts, known, ["doc_id"]), "examples", compression="zstd").rows
 
 
 def class_counts(examples: DataFrame, features: Features) -> np.ndarray:
