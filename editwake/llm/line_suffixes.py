@@ -2,8 +2,8 @@
 
 A line that occurs only once ends every repeat, so only the stretches between such lines are
 indexed. A suffix starts at a `PLACE`: a document's key and a line's number. It has `left` lines
-to the end of its stretch. Its `ranks` are those of its first 1, 2, 4, ... lines, as far as it
-reaches, and comparing these arrays gives the order of the suffixes.
+to the end of its stretch. Its `ranks` spell it out in blocks of growing width: eight single lines,
+seven blocks of 8, seven of 64, and so on. Comparing these arrays gives the order of the suffixes.
 """
 
 from functools import reduce
@@ -18,8 +18,9 @@ from editwake.workspace import Scratch
 
 PLACE = [*DOCUMENT_KEY, "line"]
 
-# Ranks start at 0, so a suffix sorts before the longer ones that start with it.
-_PAST_THE_END = -1
+# Doubling a prefix needs only its own document, while ranking the prefixes needs a sort of all.
+_DOUBLINGS_PER_SORT = 3
+_GROWTH = 2**_DOUBLINGS_PER_SORT
 
 
 def in_stretch() -> WindowSpec:
@@ -48,18 +49,20 @@ def ranked_suffixes(repeated: DataFrame, scratch: Scratch) -> DataFrame:
     finished, known = [], 1
     suffixes = repeated.withColumn("ranks", F.array("rank"))
     while True:
-        ahead = F.lead("rank", known, _PAST_THE_END).over(in_stretch())
-        level = scratch.save(suffixes.withColumn("ahead", ahead), "suffixes").rows
-        finished.append(level.where(F.col("stretch_lines") <= known))
+        suffixes = suffixes.withColumn("prefix", F.array("rank")).drop("rank")
+        for _ in range(_DOUBLINGS_PER_SORT):
+            doubled = F.concat("prefix", F.lead("prefix", known).over(in_stretch()))
+            suffixes = suffixes.withColumn("prefix", F.coalesce(doubled, "prefix"))
+            known *= 2
+        ranks = F.concat("ranks", F.slice("prefix", 2, _GROWTH))
+        level = scratch.save(suffixes.withColumn("ranks", ranks), "suffixes").rows
+        finished.append(level.where(F.col("stretch_lines") <= known).drop("prefix"))
         longer = level.where(F.col("stretch_lines") > known)
-        pairs = longer.select("rank", "ahead").distinct().orderBy("rank", "ahead")
-        names = scratch.save(pairs.withColumn("name", F.monotonically_increasing_id()), "names")
-        if not names.size:
-            return reduce(DataFrame.unionByName, finished).drop("rank", "ahead")
-        ranks = F.when(F.col("left") > known, F.array_append("ranks", F.col("name")))
-        renamed = {"rank": F.col("name"), "ranks": F.coalesce(ranks, "ranks")}
-        suffixes = lookup_join(longer, names, ["rank", "ahead"]).withColumns(renamed).drop("name")
-        known *= 2
+        prefixes = longer.select("prefix").distinct().orderBy("prefix")
+        ranked = scratch.save(prefixes.withColumn("rank", F.monotonically_increasing_id()), "ranks")
+        if not ranked.size:
+            return reduce(DataFrame.unionByName, finished)
+        suffixes = lookup_join(longer, ranked, ["prefix"])
 
 
 def suffix_array(suffixes: DataFrame, alike: list[str], scratch: Scratch) -> DataFrame:
@@ -75,15 +78,19 @@ def suffix_array(suffixes: DataFrame, alike: list[str], scratch: Scratch) -> Dat
         F.array("first", "before.first").alias("places"),
         _known_equal(F.col("ranks"), F.col("before.ranks")).alias("lcp"),
     )
-    slots = scratch.save(ordered, "slots").rows
-    parts = [scratch.save(slots.where("lcp > 0").select("slot", "places", "lcp"))]
-    while parts[-1].size:
-        ends = parts[-1].rows.select("slot", "lcp", F.inline("places"))
+    slots = scratch.save(ordered, "slots")
+    parts = [slots]
+    # Suffixes that part within a wide block are compared again from the start of that block.
+    while not (unsure := parts[-1].rows.where(F.col("lcp") >= _GROWTH)).isEmpty():
+        ends = unsure.select("slot", "lcp", F.inline("places"))
         ends = parts[-1].bounding(ends.withColumn("line", F.col("line") + F.col("lcp")), times=2)
         parts.append(scratch.save(_compared(suffixes.join(broadcast_if_small(ends), PLACE))))
-    lcps = reduce(DataFrame.union, (part.rows for part in parts)).groupBy("slot").sum("lcp")
-    joined = slots.drop("places", "lcp").join(lcps.toDF("slot", "lcp"), "slot", "left")
-    return joined.fillna({"lcp": 0})
+    if len(parts) == 1:
+        return slots.rows.drop("places")
+    later = reduce(DataFrame.union, (part.rows for part in parts[1:]))
+    more = later.groupBy("slot").agg(F.sum("lcp").alias("more"))
+    joined = lookup_join(slots.rows, parts[1].bounding(more), ["slot"], "left")
+    return joined.withColumn("lcp", F.col("lcp") + F.zeroifnull("more")).drop("places", "more")
 
 
 def _compared(ends: DataFrame) -> DataFrame:
@@ -95,6 +102,8 @@ def _compared(ends: DataFrame) -> DataFrame:
 
 
 def _known_equal(ranks: Column, others: Column) -> Column:
-    """The greatest power of two of lines on which two different suffixes agree, or 0."""
-    levels = F.size(F.filter(F.zip_with(ranks, others, lambda a, b: a == b), lambda same: same))
-    return F.when(levels > 0, F.pow(2, levels - 1)).otherwise(0).cast("int")
+    """The number of lines before the first block in which two different suffixes differ."""
+    same = F.zip_with(ranks, others, lambda rank, other: rank.eqNullSafe(other))
+    after_first, per_width = F.array_position(same, False) - 2, _GROWTH - 1
+    width = F.pow(_GROWTH, F.floor(after_first / per_width))
+    return F.when(after_first >= 0, (after_first % per_width + 1) * width).otherwise(0).cast("int")

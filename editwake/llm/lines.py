@@ -29,7 +29,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
         repeated = line_suffixes.repeated_lines(scratch.save(_lines(docs), "lines").rows, scratch)
         repeated = repeated.withColumn("need", _lines_needed(min_lines, min_chars)).drop("chars")
         suffixes = line_suffixes.ranked_suffixes(repeated, scratch)
-        slots = scratch.save(line_suffixes.suffix_array(suffixes, ["need", "left"], scratch)).rows
+        slots = line_suffixes.suffix_array(suffixes, ["need", "left"], scratch)
         copies = _equal_copies(suffixes, slots).union(_partial_copies(slots, min_lines, scratch))
         spans = merged_spans(copies.toDF(*DOCUMENT_KEY, "start", "end"), DOCUMENT_KEY)
         runs = save(span_list(spans, DOCUMENT_KEY), "later_runs")

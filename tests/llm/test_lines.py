@@ -39,6 +39,7 @@ def random_texts(count: int, choices: list[str]) -> list[str]:
 
 def test_the_suffix_array_is_sorted_and_has_exact_prefixes(spark):
     texts = [text.split("\n") for text in random_texts(30, ["a", "a", "a", "b"])]
+    texts += [list("a" * 150), list("a" * 75 + "b" + "a" * 64), list("ab" * 40 + "b")]
     rows = [(doc, 0, at, line) for doc, text in enumerate(texts) for at, line in enumerate(text)]
     lines = spark.createDataFrame(rows, "doc long, version long, line int, digest string")
     with Scratch() as scratch:
