@@ -65,12 +65,13 @@ def add_table_options(command: ArgumentParser) -> None:
     command.add_argument("--jdbc-options", help="JSON file of credentials and connector options")
     command.add_argument("--rows-per-write", type=int, default=JdbcTable.rows_per_write)
     command.add_argument("--connections", type=int, default=JdbcTable.connections)
+    command.add_argument("--column-types", type=json.loads, default={}, help="JSON object")
 
 
 def table_of(args: Namespace) -> CatalogTable | JdbcTable:
     if args.jdbc_url:
-        options = _read_options(args.jdbc_options)
-        return JdbcTable(args.jdbc_url, args.table, args.rows_per_write, args.connections, options)
+        pace, options = (args.rows_per_write, args.connections), _read_options(args.jdbc_options)
+        return JdbcTable(args.jdbc_url, args.table, *pace, options, args.column_types)
     database, _, name = args.table.rpartition(".")
     return CatalogTable(database or "default", name, args.location)
 
