@@ -6,27 +6,23 @@ the segments in clean examples says which are significant, and their summed surp
 document's score.
 """
 
-import re
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
-from operator import itemgetter
+from math import exp, expm1
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from editwake.llm.corpus import text_of, unpacked
 from editwake.llm.segments import ExtremeValues, Segment, maximal_segments
-from editwake.llm.shingles import shingles
 from editwake.llm.supervision import BUCKETS, Sigmoid, bounded_sample, class_counts
-from editwake.llm.tasks import per_row, per_value
+from editwake.llm.tasks import per_row, per_value, run_starts
+from editwake.llm.words import WORD, Characters, shingle_hashes
 from editwake.operators.joins import lookup_join
 from editwake.workspace import Scratch
 
-_WORD = re.compile(r"\w+")
-_STEM = itemgetter(slice(5))
+_STEM_LETTERS = 5
 _COST_PER_WORD = 0.02
 
 # A longer example says less about each of its words, and weighs as much as one of this length.
@@ -37,12 +33,13 @@ _DOUBT = 10.0
 _FINDINGS = "score double, passages array<struct<start: long, end: long, p_value: double>>"
 
 
-def word_buckets(words: list[str]) -> np.ndarray:
-    """Two rows of buckets: those of the words in lower case, and those of their stems."""
-    words = list(map(str.lower, words))
-    hashes = map(xxh3_64_intdigest, words), map(xxh3_64_intdigest, map(_STEM, words), repeat(1))
-    rows = [np.fromiter(each, np.uint64, len(words)) for each in hashes]
-    return np.array(rows).view(np.int64) & (BUCKETS - 1)
+def _read(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets of a text's words and of their stems, in two rows, and where the words lie."""
+    characters = Characters(text)
+    starts, ends = characters.runs(WORD)
+    hashes = characters.hashes(starts, np.array([ends, np.minimum(ends, starts + _STEM_LETTERS)]))
+    hashes[1] += np.uint64(1)
+    return hashes.view(np.int64) & (BUCKETS - 1), starts, ends
 
 
 def log_odds(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
@@ -76,14 +73,13 @@ class ToxicityModel:
 
     def examine(self, text: str, significance: float = 0.05) -> tuple[float, list[tuple]]:
         """A text's score, and its passages as (start, end, p-value) in code points."""
-        words = _WORD.findall(text)
-        segments = _segments(self.odds[word_buckets(words)])
-        surprises = (self.chance.surprise(segment.score, len(words)) for segment in segments)
-        p_values = -np.expm1(-np.exp(np.minimum([-each for each in surprises], 10.0)))
-        found = [(segment, p) for segment, p in zip(segments, p_values) if p < significance]
-        spans = [word.span() for word in _WORD.finditer(text)] if found else []
-        total = _total_surprise(self.chance, [segment.score for segment in segments], len(words))
-        passages = [(spans[start][0], spans[end - 1][1], float(p)) for (start, end, _), p in found]
+        buckets, starts, ends = _read(text)
+        segments, passages = _segments(self.odds[buckets]), []
+        for start, end, score in segments:
+            p_value = -expm1(-exp(min(-self.chance.surprise(score, len(starts)), 10.0)))
+            if p_value < significance:
+                passages.append((int(starts[start]), int(ends[end - 1]), p_value))
+        total = _total_surprise(self.chance, [segment.score for segment in segments], len(starts))
         return float(self.sigmoid(total)), passages
 
     def score(self, docs: DataFrame, significance: float = 0.05) -> DataFrame:
@@ -117,7 +113,7 @@ def train_toxicity_model(
     """
     with Scratch() as scratch:
         weighted = _sharing_weight(examples, scratch)
-        counts = class_counts(weighted, lambda text: _contribution(_WORD.findall(text)))
+        counts = class_counts(weighted, _contribution)
         toxic_share = float((counts[1].sum() + 1) / (counts.sum() + 2))
         sample = bounded_sample(weighted, most_rows, most_chars)
         trials = _left_out_segments(sample, counts, toxic_share).toArrow().sort_by("lot")
@@ -129,8 +125,10 @@ def train_toxicity_model(
     return ToxicityModel(log_odds(*counts, toxic_share), chance, Sigmoid.fit(totals, labels))
 
 
-def _contribution(words: list[str]) -> tuple[np.ndarray, float]:
-    return np.unique(word_buckets(words)), _length_weight(len(words))
+def _contribution(text: str) -> tuple[np.ndarray, float]:
+    buckets, starts, _ = _read(text)
+    buckets = np.sort(buckets, axis=None)
+    return buckets[run_starts(buckets)], _length_weight(len(starts))
 
 
 def _length_weight(words: int) -> float:
@@ -140,11 +138,11 @@ def _length_weight(words: int) -> float:
 def _sharing_weight(examples: DataFrame, scratch: Scratch) -> DataFrame:
     """Split a `weight` of 1 among the examples of one label with the same least shingle hash."""
 
-    def least_hash(content: bytes) -> int:
-        return min(map(xxh3_64_intdigest, shingles(content, 5)), default=0) >> 1
+    def least_hash(text: str) -> int:
+        return int(shingle_hashes(text, 5).min(initial=np.iinfo(np.int64).max))
 
     named = examples.select("text", "label", F.xxhash64("text", "label").alias("example"))
-    least = per_value(least_hash, "long")(F.col("text").cast("binary"))
+    least = per_value(least_hash, "long")(F.col("text"))
     members = scratch.save(named.select("example", F.xxhash64(least, "label").alias("family"))).rows
     sizes = scratch.save(members.groupBy("family").count().where(F.col("count") > 1))
     shares = lookup_join(members.distinct(), sizes, ["family"]).select("example", "count")
@@ -156,8 +154,8 @@ def _left_out_segments(sample: DataFrame, counts: np.ndarray, toxic_share: float
     """The segment `scores` that each example would get if it had not been counted."""
 
     def trial(lot: int, text: str, label: int, weight: float) -> list[tuple]:
-        words = _WORD.findall(text)
-        others = counts[:, word_buckets(words)]
+        buckets, words, _ = _read(text)
+        others = counts[:, buckets]
         others[label] = np.maximum(0, others[label] - weight * _length_weight(len(words)))
         segments = _segments(log_odds(*others, toxic_share))
         return [(lot, label, len(words), [segment.score for segment in segments])]
