@@ -30,11 +30,6 @@ def document_key() -> dict[str, Column]:
     return dict(zip(DOCUMENT_KEY, (doc, F.xxhash64(text_of()))))
 
 
-def doc_id_of(doc: Column) -> Column:
-    """The `doc_id` that the first number of a `document_key` stands for."""
-    return F.nullif(doc, F.lit(_NO_ID))
-
-
 def beside(docs: DataFrame, facts: Counted, key: Mapping[str, Column]) -> DataFrame:
     """Each row of `docs` as the struct `row`, beside the `facts` for its key or else nulls.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from editwake.llm.corpus import DOCUMENT_KEY, beside, doc_id_of, document_key, text_of
+from editwake.llm.corpus import DOCUMENT_KEY, beside, document_key, text_of
 from editwake.llm.gray_index import GrayIndex
 from editwake.llm.tasks import per_shard, per_value
 from editwake.operators.graphs import connected_components
@@ -52,11 +52,8 @@ def near_duplicate_groups(docs: DataFrame, **options) -> DataFrame:
     the result. A null id counts as the greatest, and stays null. Other columns are ignored, and an
     empty table stays empty.
     """
-    return _with_leaders(docs, **options).select(
-        doc_id_of(F.col("doc")).alias("doc_id"),
-        "fingerprint",
-        doc_id_of(F.col("leader.doc")).alias("component_id"),
-    )
+    leader = F.col("leader.doc_id").alias("component_id")
+    return _with_leaders(docs, **options).select("doc_id", "fingerprint", leader)
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -64,7 +61,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     Ties go to the least hash of the text. Of rows equal in id and text, any one stays.
     """
-    leads = (F.col("leader") == F.struct(*DOCUMENT_KEY)).alias("leads")
+    leads = (F.col("leader") == F.struct(*DOCUMENT_KEY, "doc_id")).alias("leads")
     roles = _with_leaders(docs, **options).groupBy(*DOCUMENT_KEY, leads).count()
     exceptions = save(roles.where(~F.col("leads") | (F.col("count") > 1)), "duplicates")
     rows = beside(docs, exceptions, document_key())
@@ -79,9 +76,9 @@ def _with_leaders(
 ) -> DataFrame:
     """Each row's key and `fingerprint`, and as `leader` the least key of its group."""
     key = (column.alias(name) for name, column in document_key().items())
-    hashed = docs.select(*key, simhash(text_of(), shingle_words).alias("fingerprint"))
+    hashed = docs.select(*key, "doc_id", simhash(text_of(), shingle_words).alias("fingerprint"))
     prints = save(hashed, "fingerprints").rows
-    least = F.min(F.struct(*DOCUMENT_KEY)).alias("leader")
+    least = F.min(F.struct(*DOCUMENT_KEY, "doc_id")).alias("leader")
     with save(prints.groupBy("fingerprint").agg(least), "distinct_fingerprints") as distinct:
         labels = fingerprint_components(distinct.rows, max_distance, cell_size)
         linked = lookup_join(distinct.rows, labels, ["fingerprint"], "left")

@@ -14,6 +14,8 @@ from editwake.llm.simhash import drop_near_duplicates, fingerprint_components, n
 from tests.llm.support import documents, has_its_extras, prose, run_sql
 from tests.support.session import as_if_large
 
+GREATEST = 2**63 - 1
+
 
 def fingerprint_of(text: str | None) -> int:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
@@ -72,14 +74,14 @@ def test_no_link_is_lost_when_crowded_cells_are_split(spark):
 def test_odd_rows(spark):
     long = prose(1, 50_000)
     rows = [(5, None), (4, " \n"), (None, ""), (7, long), (6, f"{long} more")]
-    rows += [(8, "Éa B"), (9, "éa b"), (10, "Éa\tb"), (11, "twice"), (11, "twice"), (None, "alone")]
+    rows += [(8, "Éa B"), (9, "éa b"), (10, "Éa\tb"), *[(GREATEST, "twice")] * 2, (None, "alone")]
     docs = documents(spark, rows)
     with as_if_large(spark):
         groups, kept = near_duplicate_groups(docs).collect(), drop_near_duplicates(docs).collect()
-    leaders = [4, 4, 4, 6, 6, 8, 9, 8, 11, 11, None]
+    leaders = [4, 4, 4, 6, 6, 8, 9, 8, GREATEST, GREATEST, None]
     expected = [(n, fingerprint_of(text), leader) for (n, text), leader in zip(rows, leaders)]
     assert Counter((n, value % 2**64, leader) for n, value, leader in groups) == Counter(expected)
-    assert sorted(row.doc_id or 0 for row in kept) == [0, 4, 6, 8, 9, 11]
+    assert sorted(row.doc_id or 0 for row in kept) == [0, 4, 6, 8, 9, GREATEST]
     assert all(map(has_its_extras, kept))
 
 
