@@ -9,11 +9,10 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from editwake.llm.corpus import text_of
-from editwake.llm.shingles import shingles
-from editwake.llm.tasks import per_value
+from editwake.llm.tasks import per_value, run_starts
+from editwake.llm.words import shingle_hashes
 
 _HASHES = 1 << 63
 
@@ -21,16 +20,17 @@ _HASHES = 1 << 63
 def sketch(text: Column, shingle_words: int = 5, scale: int = 8) -> Column:
     """The distinct hashes of a text's shingles in the lowest 1 / `scale` of the range, sorted.
 
-    A null or empty text has an empty sketch, and so may a text of few words.
+    Words are runs of letters and digits, in any case. A null or empty text has an empty sketch,
+    and so may a text of few words.
     """
     greatest = _HASHES // scale - 1
 
-    def retained(content: bytes) -> np.ndarray:
-        hashes = np.fromiter(map(xxh3_64_intdigest, shingles(content, shingle_words)), np.uint64)
-        hashes = (hashes >> np.uint64(1)).view(np.int64)
-        return np.unique(hashes[hashes <= greatest])
+    def retained(content: str | None) -> np.ndarray:
+        hashes = shingle_hashes(content or "", shingle_words)
+        hashes = np.sort(hashes[hashes <= greatest])
+        return hashes[run_starts(hashes)]
 
-    return per_value(retained, "array<long>")(F.coalesce(text, F.lit("")).cast("binary"))
+    return per_value(retained, "array<long>")(text)
 
 
 def fingerprint_documents(docs: DataFrame, shingle_words: int = 5, scale: int = 8) -> DataFrame:

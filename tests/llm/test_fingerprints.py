@@ -2,10 +2,10 @@
 
 import pytest
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from editwake.llm import fingerprints
 from editwake.llm.fingerprints import containment, fingerprint_documents, resemblance, sketch
+from editwake.llm.words import shingle_hashes
 from tests.llm.support import documents, has_its_extras, prose
 from tests.support.compare import column
 
@@ -23,10 +23,12 @@ def test_every_hash_below_the_threshold_is_kept_on_odd_rows(spark):
     result = fingerprint_documents(documents(spark, rows)).collect()
     assert len(result) == len(rows) and all(map(has_its_extras, result))
     for row in result:
-        words = (row.text or "").encode().lower().split()
-        shingles = {b" ".join(words[at : at + 5]) for at in range(max(1, len(words) - 4))} - {b""}
-        hashes = (xxh3_64_intdigest(shingle) >> 1 for shingle in shingles)
+        words = (row.text or "").lower().split()
+        shingles = {", ".join(words[at : at + 5]) for at in range(max(1, len(words) - 4))} - {""}
+        hashes = {shingle_hashes(shingle, 5).item() for shingle in shingles}
+        assert len(hashes) == len(shingles)
         assert row.sketch == sorted(value for value in hashes if value < 2**60)
+        assert len(row.sketch) == pytest.approx(len(shingles) / 8, abs=len(shingles) ** 0.5)
 
 
 def test_a_short_text_is_found_in_one_a_hundred_times_as_long(spark):
