@@ -28,7 +28,7 @@ from editwake.llm.anchors import Anchors
 from editwake.llm.corpus import beside, text_of, unpacked
 from editwake.llm.spans import NO_SPANS, gaps, merged_spans, span_list
 from editwake.llm.tasks import per_shard, run_starts, slices
-from editwake.operators.joins import lookup_join
+from editwake.operators.joins import hot_keys, lookup_join, salted_join
 from editwake.workspace import Counted, Saved, Scratch, save
 
 _SHARD_BYTES = bwt.MOST_BYTES // 4
@@ -116,7 +116,9 @@ def _routes(texts: DataFrame, window: int, routing: _Routing) -> Saved:
             .where(F.col("places") > 1)
         )
         with save(shared.drop("places"), "homes") as homes:
-            homed = lookup_join(stretches.rows.drop("places"), homes, ["anchor"])
+            # The homes grow with the corpus, a row per hundred repeated bytes, so both sides move.
+            hot = hot_keys(stretches.rows, ["anchor"])
+            homed = salted_join(stretches.rows.drop("places"), homes.rows, ["anchor"], hot)
             return save(span_list(merged_spans(homed, ["id"], ["home"]), ["id"]), "routes")
 
 
