@@ -28,7 +28,7 @@ _COST_PER_WORD = 0.02
 # A longer example says less about each of its words, and weighs as much as one of this length.
 _FULL_WEIGHT_WORDS = 500
 # Before any example is seen, the log-odds against a given word telling the classes apart.
-_DOUBT = 10.0
+_DOUBT = 7.0
 
 _FINDINGS = "score double, passages array<struct<start: long, end: long, p_value: double>>"
 
@@ -113,7 +113,7 @@ def train_toxicity_model(
     """
     with Scratch() as scratch:
         weighted = _sharing_weight(examples, scratch)
-        counts = class_counts(weighted, _contribution)
+        counts = class_counts(weighted, lambda text: _contribution(_read(text)[0]))
         toxic_share = float((counts[1].sum() + 1) / (counts.sum() + 2))
         sample = bounded_sample(weighted, most_rows, most_chars)
         trials = _left_out_segments(sample, counts, toxic_share).toArrow().sort_by("lot")
@@ -125,14 +125,16 @@ def train_toxicity_model(
     return ToxicityModel(log_odds(*counts, toxic_share), chance, Sigmoid.fit(totals, labels))
 
 
-def _contribution(text: str) -> tuple[np.ndarray, float]:
-    buckets, starts, _ = _read(text)
-    buckets = np.sort(buckets, axis=None)
-    return buckets[run_starts(buckets)], _length_weight(len(starts))
+def _contribution(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An example's distinct buckets in order, and what it adds to the count of each.
 
-
-def _length_weight(words: int) -> float:
-    return _FULL_WEIGHT_WORDS / max(words, _FULL_WEIGHT_WORDS)
+    Each different word counts once for itself and once for its stem. A stem that comes in many
+    forms is thus learned from few examples, while a word that is merely repeated gains nothing.
+    """
+    words, stems = buckets
+    pairs = np.sort(words * BUCKETS + stems)
+    distinct, forms = np.unique(np.divmod(pairs[run_starts(pairs)], BUCKETS), return_counts=True)
+    return distinct, forms * (_FULL_WEIGHT_WORDS / max(len(words), _FULL_WEIGHT_WORDS))
 
 
 def _sharing_weight(examples: DataFrame, scratch: Scratch) -> DataFrame:
@@ -155,8 +157,9 @@ def _left_out_segments(sample: DataFrame, counts: np.ndarray, toxic_share: float
 
     def trial(lot: int, text: str, label: int, weight: float) -> list[tuple]:
         buckets, words, _ = _read(text)
-        others = counts[:, buckets]
-        others[label] = np.maximum(0, others[label] - weight * _length_weight(len(words)))
+        distinct, amounts = _contribution(buckets)
+        own, others = weight * amounts[distinct.searchsorted(buckets)], counts[:, buckets]
+        others[label] = np.maximum(0, others[label] - own)
         segments = _segments(log_odds(*others, toxic_share))
         return [(lot, label, len(words), [segment.score for segment in segments])]
 

@@ -106,6 +106,16 @@ def test_toxic_passages_are_found_wherever_they_lie_and_copies_do_not_mislead(sp
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3, 3]
 
 
+def test_a_stem_is_learned_from_three_examples_that_share_no_form_of_it(spark):
+    # Forms of a nonsense word, made up for the test.
+    forms = [" ".join(f"wumpus{ending}" for ending in prose(n, 5).split()) for n in range(900, 904)]
+    texts = [prose(n, 60) for n in range(60)]
+    texts += [f"{prose(70 + n, 60)} {forms[n]}" for n in range(3)]
+    model = train_toxicity_model(examples_of(spark, texts, [0] * 60 + [1] * 3))
+    docs = documents(spark, [(1, f"{prose(80, 60)} {forms[3]}"), (2, prose(81, 65))])
+    assert [row.doc_id for row in model.keep_clean(docs, 0.3).collect()] == [2]
+
+
 @pytest.mark.parametrize("train", [train_quality_model, train_toxicity_model])
 def test_without_examples_and_with_one_class(spark, train):
     docs = documents(spark, [(1, "some text")])
