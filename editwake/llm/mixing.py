@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editwake.llm.corpus import beside, text_of, unpacked
+from editwake.operators.joins import lookup_join
 from editwake.operators.running import sum_after, sum_before, with_running
-from editwake.workspace import Counted, save
+from editwake.workspace import Counted, Scratch, save
 
 # Takes a source's name and its place from 0 by code point, null last, and returns its weight.
 Weights = Callable[[Column, Column], Column]
@@ -50,6 +51,10 @@ def plan_mix(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     rate's fraction as its chance. That lot is a hash of `seed`, `doc_id` and text, so reruns agree.
     `measure` turns a text into its size, by default in words.
 
+    By chance, a few long documents can take a small source far from its target. The lots are
+    therefore drawn `draws` (16) times, and each source keeps the draw that comes nearest. With
+    `draws=1` the lots of different documents are strictly independent.
+
     A null text has size 0, and the null source is a source like any other. A source of size 0, or
     without a positive weight, has target 0 and gives no copies. Repeated rows all count, and draw
     the same lot. Columns named like the added ones are replaced; an empty table stays empty.
@@ -65,17 +70,41 @@ def _with_copies(
     share: float = 1.0,
     most_repeats: float = 3.0,
     seed: int = 0,
+    draws: int = 16,
     measure: Callable[[Column], Column] = word_count,
 ) -> DataFrame:
-    sizes = docs.groupBy("source").agg(F.sum(measure(text_of())).alias("source_size"))
-    with save(sizes, "source_sizes") as sources:
-        targets = _targets(sources.rows, weights, share, most_repeats)
+    if draws < 1:
+        raise ValueError("draws must be at least 1")
     text = text_of("row.text")
-    rate = F.least(F.zeroifnull(F.try_divide("target", "source_size")), F.lit(most_repeats))
-    lot = F.pmod(F.xxhash64(F.lit(seed), "row.doc_id", text), F.lit(_LOTS)) / _LOTS
-    copies = F.floor(rate) + (lot < rate - F.floor(rate)).cast("int")
-    planned = beside(docs, targets, {"key": _source_key()})
-    return planned.withColumns({"size": measure(text), "copies": copies.cast("int")})
+    measured = {"size": measure(text), "ticket": F.xxhash64(F.lit(seed), "row.doc_id", text)}
+    with Scratch() as scratch:
+        packed = docs.select("source", F.struct("doc_id", "text").alias("row"))
+        sizes = scratch.save(packed.withColumns(measured).drop("row"), "sizes").rows
+        sources = scratch.save(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+        targets = scratch.save(_targets(sources.rows, weights, share, most_repeats), "targets")
+        drawn = save(_nearest_draws(sizes, targets, draws), "source_draws")
+    planned = beside(docs, drawn, {"key": _source_key()})
+    return planned.withColumns(measured).withColumn("copies", _copies())
+
+
+def _copies() -> Column:
+    """The whole part of the `rate`, and one more if the `ticket` wins in this `draw`."""
+    lot, whole = F.pmod(F.xxhash64("ticket", "draw"), F.lit(_LOTS)) / _LOTS, F.floor("rate")
+    return (whole + (lot < F.col("rate") - whole).cast("int")).cast("int")
+
+
+def _nearest_draws(sizes: DataFrame, targets: Counted, draws: int) -> DataFrame:
+    """The targets, each with the first `draw` that misses it by least. No text is read for this."""
+    source = targets.rows.columns
+    miss = F.abs(F.col("taken") - F.col("target"))
+    return (
+        lookup_join(sizes.withColumn("key", _source_key()), targets, ["key"])
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
+        .groupBy(*source, "draw")
+        .agg(F.sum(F.col("size") * _copies()).alias("taken"))
+        .groupBy(*source)
+        .agg(F.min_by("draw", F.struct(miss, "draw")).alias("draw"))
+    )
 
 
 def _source_key() -> Column:
@@ -83,7 +112,7 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("named "), "source"), F.lit("unnamed"))
 
 
-def _targets(sources: DataFrame, weights: Weights, share: float, most_repeats: float) -> Counted:
+def _targets(sources: DataFrame, weights: Weights, share: float, most_repeats: float) -> DataFrame:
     """Share the budget by weight under the caps, without a loop.
 
     Sources reach their caps in the order of cap per weight. Taking those before any one source as
@@ -105,5 +134,6 @@ def _targets(sources: DataFrame, weights: Weights, share: float, most_repeats: f
     budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     bound = F.try_divide(budget - F.col("capped"), F.col("weight") + F.col("later_weight"))
     level = filled.agg(F.max(bound)).first()[0] or 0.0
-    target = F.least("cap", F.col("weight") * level).alias("target")
-    return save(weighted.select("key", "source_size", target), "source_targets")
+    target = F.least("cap", F.col("weight") * level)
+    rate = F.least(F.zeroifnull(F.try_divide(target, "source_size")), F.lit(most_repeats))
+    return weighted.select("key", "source_size", target.alias("target"), rate.alias("rate"))

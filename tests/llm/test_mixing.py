@@ -38,6 +38,24 @@ def test_caps_cascade_and_a_hot_source_comes_near_its_target(spark):
     assert all(copies[row.doc_id] == row.copies for row in rows)
 
 
+def test_small_sources_of_unequal_documents_come_near_their_targets(spark):
+    lengths = [1_000 if n % 10 == 0 else 20 + n for n in range(40)]
+    sources = [f"source {n}" for n in range(9)]
+    rows = [("word " * length, source) for source in sources for length in lengths]
+    docs = documents(spark, ((n, *row) for n, row in enumerate(rows)))
+
+    def worst_miss(**options) -> float:
+        taken = Counter()
+        for row in plan_mix(docs, IN_TURN, **options).collect():
+            assert abs(row.copies - row.target / row.source_size) < 1
+            taken[row.source] += row.size * row.copies / row.target
+        return max(abs(share - 1) for share in taken.values())
+
+    assert worst_miss() < 0.1 < worst_miss(draws=1)
+    with pytest.raises(ValueError, match="draws"):
+        plan_mix(docs, IN_TURN, draws=0)
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, "empty"),
