@@ -48,9 +48,10 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def least_lots(rows: DataFrame, among: int, most: int) -> DataFrame:
-    """The at most `most` rows with the least hash `lot`, in order, of about `among` rows.
+    """The at most `most` distinct rows with the least hash `lot`, in order, of about `among`.
 
-    Rows without a chance are dropped where they lie, so the last sort gets about twice `most`.
+    Rows without a chance are dropped where they lie and copies are merged, so the last sort gets
+    about twice `most` rows even if one that is drawn has very many copies.
     """
     likely = -(2**63) + (2**64 - 1) * min(2 * most + 50, among) // max(among, 1)
-    return rows.where(F.col("lot") <= likely).orderBy("lot").limit(most)
+    return rows.where(F.col("lot") <= likely).distinct().orderBy("lot").limit(most)

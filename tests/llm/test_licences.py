@@ -1,7 +1,9 @@
 """Licence scans, on wordings that the model has not seen."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from editwake.llm.corpus import least_lots
 from editwake.llm.licences import train_licence_model
 from editwake.llm.queries import licence_scan
 from tests.llm.support import documents, has_its_extras, prose, run_sql, runs_python
@@ -62,6 +64,12 @@ def test_the_sample_has_exactly_the_licences_that_it_states(spark, sample_dir):
     assert not runs_python(scan)
 
 
+def test_a_large_group_of_copies_takes_one_place_in_a_training_sample(spark):
+    lot = F.when(F.col("id") % 3 == 0, F.lit(-(2**63))).otherwise(F.xxhash64("id"))
+    drawn = least_lots(spark.range(3_000).select(lot.alias("lot")), among=3_000, most=20).collect()
+    assert len(drawn) == len(set(drawn)) == 20 and drawn[0].lot == -(2**63)
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert train_licence_model(docs).scan(docs).collect() == []
