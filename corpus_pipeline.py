@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return rows with the columns of the documents.
+but the last return rows with the columns of the documents, and pass further columns on unchanged
+whatever their names. Texts of any length are read whole, and an empty table gives an empty one.
 """
 
 from argparse import ArgumentParser
@@ -20,12 +21,20 @@ from editwake.workspace import releasing_saved, save
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model, trained on the folder's labels, does not reject."""
+    """Keep the documents that a model, trained on the folder's labels, does not reject.
+
+    Each row is judged by its text alone, so repeated rows stay or go together, whatever their ids.
+    Null and empty texts stay, and without labels all rows do.
+    """
     return queries.toxicity_model(spark, sf_dir).keep_clean(docs, queries.TOXIC_FROM)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents of which that leaves nothing."""
+    """Delete later copies of runs of lines, and the documents of which that leaves nothing.
+
+    `n_chars` is measured again where lines went. Null and blank texts stay as they are. Null ids
+    come last, and rows equal in id and text are one document, so they stay or go together.
+    """
     cut = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("document")))
     untouched = F.size("removed") == 0
     kept = cut.where(untouched | F.col("text").rlike(r"\S")).withColumnRenamed("document", "row")
@@ -34,17 +43,29 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints link up."""
+    """Keep the first document of each group whose SimHash fingerprints link up.
+
+    Null and blank texts form one group. Null ids come last, equal ids go by the hash of their
+    texts, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the documents until the sources have their weights. Copies keep their id."""
+    """Repeat and thin the documents until the sources have their weights. Copies keep their id.
+
+    The null source is a source like any other, and a null text has size 0. Repeated rows all
+    count, and each is taken equally often.
+    """
     return mix_sources(docs, queries.SOURCE_WEIGHTS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place their pieces in sequences of 1,024 tokens."""
+    """Tokenize the documents, and place their pieces in sequences of 1,024 tokens.
+
+    A null or empty text is the end id alone. Each copy of a row is packed again under its
+    `doc_id`, which may be null. Columns other than the id and the text are ignored.
+    """
     return pack_documents(docs, tokenizer_path(queries.TOKENIZER))
 
 

@@ -93,9 +93,14 @@ class ToxicityModel:
         return unpacked(rows, score=F.col("found.score"), passages=F.col("found.passages"))
 
     def keep_clean(self, docs: DataFrame, threshold: float) -> DataFrame:
-        """The rows, unchanged, whose score is below `threshold`."""
-        rows = self._with_findings(docs, significance=0.0)
-        return rows.where(F.col("found.score") < threshold).select("row.*")
+        """The rows, unchanged, whose score is below `threshold`.
+
+        A text that scores no higher than an empty one always stays, since nothing in it speaks
+        against it. So a model that had too few labels to learn from does not reject everything.
+        """
+        rows, score = self._with_findings(docs, significance=0.0), F.col("found.score")
+        without_evidence, _ = self.examine("")
+        return rows.where((score < threshold) | (score <= without_evidence)).select("row.*")
 
     def _with_findings(self, docs: DataFrame, significance: float) -> DataFrame:
         examine = per_value(partial(self.examine, significance=significance), _FINDINGS)

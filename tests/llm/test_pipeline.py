@@ -1,13 +1,16 @@
 """The five stages together, on a corpus with something for each of them to do."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from editwake.llm.corpus import read_corpus
 from editwake.workspace import save
-from tests.llm.support import DOCUMENT, prose
+from tests.llm.support import DOCUMENT, documents, has_its_extras, prose
 
 FOOTER = prose(0, 15)
 
@@ -45,6 +48,41 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert sorted(row.doc_id for row in results[4] if row.start == 0) == sorted(mixed)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("toxicity", [None, 1, 2, 3, 4, 5, 5]),
+        ("line_dedup", [None, 1, 2, 3, 5, 5, 6]),
+        ("simhash_near_dedup", [None, 1, 3, 5, 6]),
+        ("source_mixing", [None, 1, 2, 3, 4, 5, 5, 6]),
+        ("packing", [None, 1, 2, 3, 4, 5, 5, 6]),
+    ],
+)
+def test_each_stage_on_odd_rows(spark, tmp_path, name, kept):
+    # The insults are nonsense words, made up for the test.
+    taught = [f"{prose(n, 60)} {'zork grue' * (n % 4 == 1)}" for n in range(120)]
+    data_dir = write_corpus(tmp_path, taught, set(range(1, 120, 4)))
+    long, twice = prose(500, 50_000), (5, prose(501, 80))
+    rows = [(None, prose(502, 80)), (1, None), (2, ""), (3, long), (4, long), twice, twice]
+    clashing = "document removed spans leads score size ticket draw rate copies".split()
+    docs = documents(spark, [*rows, (6, f"{prose(503, 60)} zork grue")]).withColumns(
+        {"n_chars": F.lit(None).cast("long")} | dict.fromkeys(clashing, F.lit("own"))
+    )
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    if name == "packing":
+        found = result.where("start = 0").collect()
+    else:
+        found = result.collect()
+        assert result.dtypes == docs.dtypes and all(map(has_its_extras, found))
+        assert {row[column] for row in found for column in clashing} == {"own"}
+    assert Counter(row.doc_id for row in found) == Counter(kept)
+
+
+def test_without_labels_no_document_is_rejected(spark, tmp_path):
+    docs = documents(spark, [(1, prose(1, 60)), (2, None)])
+    assert corpus_pipeline.drop_toxic(spark, docs, write_corpus(tmp_path, [], set())).count() == 2
+
+
 @pytest.mark.parametrize("texts", [[], ["one short text"]], ids=["empty", "single"])
 def test_run_on_the_smallest_corpora(spark, tmp_path, texts):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, texts * 3, set())).collect()
