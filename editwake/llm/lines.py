@@ -12,13 +12,15 @@ from editwake.operators.running import max_before, with_running
 from editwake.workspace import Scratch, save
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """Delete from each `text` the runs of lines that also start earlier in the corpus.
 
-    A run counts if it has `min_lines` lines or `min_chars` characters, so a short line goes only
-    as part of a longer repeat. Lines are compared exactly. Blank lines are passed over, and go
-    with the lines around them. Documents come in the order of `doc_id`, and runs never cross
-    them. The added column `removed` lists the deleted lines, from number `start` up to `end`.
+    By default every run counts, however short, so only the first copy of a line stays. A greater
+    `min_lines` spares the runs of fewer lines, unless they have `min_chars` characters.
+
+    Lines are compared exactly. Blank lines are passed over, and go only inside a repeated run.
+    Documents come in the order of `doc_id`, and runs never cross them. The added column `removed`
+    lists the deleted lines, from number `start` up to `end`.
 
     A null text stays null, and a text that loses every line is empty. Null ids come last, and
     texts that share an id come in the order of their hashes. Rows equal in id and text are one
@@ -31,7 +33,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
         suffixes = line_suffixes.ranked_suffixes(repeated, scratch)
         slots = line_suffixes.suffix_array(suffixes, ["need", "left"], scratch)
         copies = _equal_copies(suffixes, slots).union(_partial_copies(slots, min_lines, scratch))
-        spans = merged_spans(copies.toDF(*DOCUMENT_KEY, "start", "end"), DOCUMENT_KEY)
+        # Ending on their last line, runs merge only if they overlap: blanks may lie between others.
+        copies = copies.toDF(*DOCUMENT_KEY, "start", "end").withColumn("end", F.col("end") - 1)
+        spans = merged_spans(copies, DOCUMENT_KEY)
         runs = save(span_list(spans, DOCUMENT_KEY), "later_runs")
     return _without(beside(docs, runs, document_key()))
 
@@ -71,10 +75,10 @@ def _partial_copies(slots: DataFrame, min_lines: int, scratch: Scratch) -> DataF
     """The first places that start like an earlier one, up to the end of the maximal repeat.
 
     The slots between two values of `lcp` below a depth form an interval, whose least inner value
-    is the length of its repeat. Any line of a run that counts lies in one of at most `min_lines`
-    lines that counts too, so the intervals at those depths cover the ones nested deeper.
+    is the length of its repeat. Any two neighbours in a run that counts lie in one of at most
+    `min_lines` lines, or two, that counts too, so those depths cover the intervals nested deeper.
     """
-    depths = F.sequence("need", F.least("left", F.lit(min_lines)))
+    depths = F.sequence("need", F.least("left", F.lit(max(min_lines, 2))))
     members = slots.where("need <= left").withColumn("depth", F.explode(depths))
     opening = F.when(F.col("lcp") < F.col("depth"), F.col("slot"))
     members = with_running(members, ["depth"], ["slot"], opened=max_before(opening)).select(
@@ -91,11 +95,18 @@ def _partial_copies(slots: DataFrame, min_lines: int, scratch: Scratch) -> DataF
     return later.select("first.*", F.col("first.line") + F.col("length"))
 
 
+def _joined(spans: Column) -> Column:
+    """Ordered and disjoint spans, with those that touch made one."""
+    firsts = F.filter(spans, lambda span, at: ~span["start"].eqNullSafe(F.get(spans, at - 1).end))
+    lasts = F.filter(spans, lambda span, at: ~span["end"].eqNullSafe(F.get(spans, at + 1).start))
+    return F.zip_with(firsts, lasts, lambda first, last: first.withField("end", last["end"]))
+
+
 def _without(rows: DataFrame) -> DataFrame:
-    """Cut the `spans` of non-blank lines out of the documents in `row`."""
+    """Cut the `spans` of non-blank lines, with their `end`, out of the documents in `row`."""
 
     def in_all_lines(span: Column) -> Column:
-        start, last = (F.get("numbers", at.cast("int")) for at in (span["start"], span["end"] - 1))
+        start, last = (F.get("numbers", at.cast("int")) for at in (span["start"], span["end"]))
         return F.struct(start.cast("long").alias("start"), (last + 1).cast("long").alias("end"))
 
     def lines_in(gap: Column) -> Column:
@@ -104,7 +115,8 @@ def _without(rows: DataFrame) -> DataFrame:
     marked = (
         rows.withColumn("lines", F.when(F.col("spans").isNotNull(), F.split("row.text", "\n")))
         .withColumn("numbers", F.explode(F.array(_filled_numbers(F.col("lines")))))
-        .withColumn("removed", F.transform("spans", in_all_lines))
+        .withColumn("runs", F.explode(F.array(F.transform("spans", in_all_lines))))
+        .withColumn("removed", _joined(F.col("runs")))
     )
     kept = F.flatten(F.transform(gaps(F.col("removed"), F.size("lines")), lines_in))
     return unpacked(

@@ -63,6 +63,21 @@ def test_dense_repeats_equal_brute_force(spark, min_lines, min_chars):
     assert found == by_brute_force(texts, min_lines, min_chars)
 
 
+def test_short_runs_keep_only_their_first_copy(spark):
+    footer = "A footer of thirty characters."
+    texts = [*(f"own {n}\n{footer}" for n in range(300)), "a\nb\nfirst\nc", "c\nsecond\na\nb"]
+    result = remove_repeated_lines(documents(spark, enumerate(texts))).orderBy("doc_id")
+    expected = [texts[0], *(f"own {n}" for n in range(1, 300)), texts[300], "second"]
+    assert [row.text for row in result.collect()] == expected
+
+
+def test_a_blank_line_goes_only_inside_a_repeated_run(spark):
+    texts = ["a\nb\nc", "x\na\n\nb\ny", "v\nc\n\nb\na\nw"]
+    result = remove_repeated_lines(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [texts[0], "x\ny", "v\n\nw"]
+    assert [row.removed for row in result] == [[], [(1, 4)], [(1, 2), (3, 5)]]
+
+
 def test_odd_rows(spark):
     line, other = prose(1, 20), prose(2, 20)
     long = "\n".join(f"row {n}\n{line}" for n in range(20_000))
@@ -85,7 +100,10 @@ def test_odd_rows(spark):
 def test_the_sample_equals_brute_force(spark, sample_dir):
     texts = [text for (text,) in run_sql(sample_dir, "SELECT text FROM documents ORDER BY doc_id")]
     result = repeated_lines(spark, sample_dir)
-    assert [row.text for row in result.orderBy("doc_id").collect()] == by_brute_force(texts, 3, 50)
+    found = [row.text for row in result.orderBy("doc_id").collect()]
+    assert found == by_brute_force(texts, 1, 0)
+    lines, kept = ([line for text in each for line in text.splitlines()] for each in (texts, found))
+    assert kept == list(dict.fromkeys(lines))
     assert not runs_python(result)
 
 
