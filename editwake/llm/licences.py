@@ -1,13 +1,14 @@
 """Licence scans: a logistic regression classifies every paragraph, and templates confirm it.
 
 The features are the words and word pairs of the known notices. A paragraph has the few that occur
-in it, however long it is. The scan is one projection of built-in functions, with no shuffle.
+in it, however long it is. The scan is projections of built-in functions, with no shuffle.
 """
 
 import json
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import pairwise, product
 
@@ -46,7 +47,19 @@ def _constant(value: list, item_type: str) -> Column:
 
 
 def features(paragraph: Column) -> Column:
-    """The distinct features of a paragraph, looked up in small hash tables."""
+    """The distinct features of a paragraph."""
+    return _looked_up(paragraph, _distinct)
+
+
+def _distinct(singles: Column, pairs: Column) -> Column:
+    return F.array_compact(F.array_union(singles, pairs))
+
+
+def _looked_up(paragraph: Column, result: Callable[[Column, Column], Column]) -> Column:
+    """`result` of each word's feature and that of its pair with the next, from small hash tables.
+
+    Both are null where the word or pair is not known.
+    """
     by_checksum, followers = [{} for _ in range(_WORD_TABLE_SIZE)], defaultdict(dict)
     for (word, *follower), feature in _FEATURE_OF.items():
         if follower:
@@ -62,13 +75,39 @@ def features(paragraph: Column) -> Column:
     def of_words(words: Column) -> Column:
         def with_pairs(singles: Column) -> Column:
             pairs = F.transform(singles, lambda one, at: pair_table[one][F.get(words, at + 1)])
-            return F.array_compact(F.array_union(singles, pairs))
+            return using(pairs, lambda known: result(singles, known))
 
         return using(F.transform(words, of_word), with_pairs)
 
     return using(F.split(F.lower(paragraph), r"[^\p{L}\p{N}]+"), of_words)
 
 
+def _runs(values: Column) -> Column:
+    """The positions in each unbroken run of `values` that are not null."""
+
+    def between_edges(filled: Column) -> Column:
+        starts = F.filter(filled, lambda at: F.get(values, at - 1).isNull())
+        ends = F.filter(filled, lambda at: F.get(values, at + 1).isNull())
+        return F.zip_with(starts, ends, lambda start, end: F.sequence(start, end))
+
+    positions = F.transform(values, lambda value, at: F.when(value.isNotNull(), at))
+    return using(F.array_compact(positions), between_edges)
+
+
+def _features_and_phrases(text: Column) -> Column:
+    """The features `found` in a text, and those of its `phrases`: words that known pairs link."""
+
+    def both(singles: Column, pairs: Column) -> Column:
+        def of_run(run: Column) -> Column:
+            links = F.transform(run, lambda at: F.array(singles[at], pairs[at], singles[at + 1]))
+            return F.array_distinct(F.flatten(links))
+
+        phrases = F.array_distinct(F.transform(_runs(pairs), of_run))
+        return F.struct(_distinct(singles, pairs).alias("found"), phrases.alias("phrases"))
+
+    return _looked_up(text, both)
+
+
 def template_likeness(found: Column, family: Column) -> Column:
     """The greatest share that the features `found` have of those of one of a family's templates."""
     known = [
@@ -93,6 +132,81 @@ def _softmax(logits: Column, sharpness: Column | float, unknown_offset: Column |
     return using(F.transform(logits, odds), shares)
 
 
+def _greatest_at(values: Column) -> Column:
+    return (F.array_position(values, F.array_max(values)) - 1).cast("int")
+
+
+def _confirmed(notices: Column) -> Column:
+    return F.filter(notices, lambda each: each["confirmed"])
+
+
+def _first_of_each_family(notices: Column) -> Column:
+    families = notices["family"]
+    return F.filter(notices, lambda each, at: F.array_position(families, each["family"]) == at + 1)
+
+
+def _texts(block: Column) -> Column:
+    return F.transform(block, lambda number: F.col("paragraphs")[number])
+
+
+def _windows(block: Column) -> Column:
+    """The paragraphs with the adjacent numbers `block`, and last, if there are several, all."""
+    joined = F.when(F.size(block) > 1, F.array_join(_texts(block), " ")).otherwise("")
+    return F.concat(_texts(block), F.array(joined))
+
+
+def _on_each_window(rows: DataFrame, step: Callable[[Column], Column]) -> DataFrame:
+    return rows.withColumn("windows", F.transform("windows", lambda each: F.transform(each, step)))
+
+
+def _readings(window: Column) -> Column:
+    """For each family that a phrase speaks for, the features without its rivals'; and last, all.
+
+    The chances of the families sum to 1, so one notice would hide another. Templates alone cannot
+    tell either: most of the name of the GPL is in that of the LGPL.
+    """
+    found, phrases, families = (window[name] for name in ("found", "phrases", "families"))
+
+    def without_rivals(family: Column) -> Column:
+        agreeing = F.filter(phrases, lambda _, at: families[at].isin(0, family))
+        return F.array_union(F.array_except(found, F.flatten(phrases)), F.flatten(agreeing))
+
+    named = F.array_remove(F.array_distinct(families), 0)
+    return F.concat(F.transform(named, without_rivals), F.array(found))
+
+
+def _block_notices(block: Column, by_window: Column) -> Column:
+    """The numbered notices of a block. One that is wrapped replaces what its parts seem to say."""
+    singly = _confirmed(F.flatten(F.slice(by_window, 1, F.size(block))))
+    joined = _confirmed(by_window[F.size(block)])
+
+    def numbered(notice: Column, at: Column) -> Column:
+        names = ("family", "probability", "likeness", "confirmed")
+        return F.struct(block[at].alias("paragraph"), *(notice[name].alias(name) for name in names))
+
+    def of_paragraph(_: Column, at: Column) -> Column:
+        return F.transform(by_window[at], lambda notice: numbered(notice, at))
+
+    def located(notice: Column) -> Column:
+        family = (F.array_position(F.lit(FAMILIES), notice["family"]) - 1).cast("int")
+        found = F.transform(_texts(block), features)
+        likenesses = F.transform(found, lambda each: template_likeness(each, family))
+        return numbered(notice, using(likenesses, _greatest_at))
+
+    def of_other_families(notices: Column, others: Column) -> Column:
+        return F.filter(notices, lambda each: ~F.array_contains(others["family"], each["family"]))
+
+    def with_wrapped(wrapped: Column) -> Column:
+        def stands(notice: Column) -> Column:
+            elsewhere = ~F.array_contains(wrapped["paragraph"], notice["paragraph"])
+            return elsewhere | F.array_contains(joined["family"], notice["family"])
+
+        own = of_other_families(F.flatten(F.transform(block, of_paragraph)), wrapped)
+        return F.sort_array(F.concat(F.filter(own, stands), wrapped))
+
+    return using(F.transform(of_other_families(joined, singly), located), with_wrapped)
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     """`weights` by feature and family, and the calibration of the chances that they give."""
@@ -120,32 +234,61 @@ class LicenceModel:
         to the family's templates. It is `confirmed` from `least_likeness` on. Ties go to the
         earlier paragraph, and a document with no confirmed notice has the licence `unknown`.
 
+        A paragraph can state several families: each is also judged without the phrases that speak
+        for another. A notice can be wrapped: the paragraphs between blank ones are also read as
+        one, and a family confirmed only there gets the number of the paragraph most like it.
+
         Null and empty texts have no notices. Columns named like the added ones are replaced. Rows
         are taken one by one, so null ids, repeated rows and empty tables pass through.
         """
 
-        def notice(paragraph: Column, number: Column) -> Column:
-            return using(features(paragraph), lambda f: self._notice(f, number, least_likeness))
-
-        notices = F.array_compact(F.transform(F.split(text_of(), separator), notice))
-        confirmed = F.filter("notices", lambda each: each["confirmed"])
+        filled = F.transform(F.split(text_of(), separator), lambda p: F.when(p.rlike(r"\S"), p))
+        rows = (
+            docs.select(F.struct("*").alias("row"), F.explode(F.array(filled)).alias("paragraphs"))
+            .withColumn("blocks", _runs(F.col("paragraphs")))
+            .withColumn("windows", F.transform("blocks", _windows))
+        )
+        # As one expression, these steps would be nested deeper than Spark resolves.
+        for step in (
+            _features_and_phrases,
+            self._with_families,
+            _readings,
+            lambda readings: self._notices(readings, least_likeness),
+            _first_of_each_family,
+        ):
+            rows = _on_each_window(rows, step)
+        notices = F.flatten(F.zip_with("blocks", "windows", _block_notices))
+        confirmed = _confirmed(F.col("notices"))
         ranked = F.transform(
             confirmed,
             lambda each: F.struct(each["probability"], -each["paragraph"], each["family"]),
         )
         return unpacked(
-            docs.select(F.struct("*").alias("row"), F.explode(F.array(notices)).alias("notices")),
+            rows.select("row", F.explode(F.array(notices)).alias("notices")),
             licence=F.coalesce(F.array_max(ranked)["family"], F.lit(UNKNOWN)),
             licences=F.array_sort(F.array_distinct(confirmed["family"])),
             notices=F.col("notices"),
         )
 
-    def _notice(self, found: Column, number: Column, least_likeness: float) -> Column:
+    def _with_families(self, window: Column) -> Column:
+        """Add the `families` that the window's phrases speak for, each on its own."""
+        chances = F.transform(window["phrases"], self._chances)
+        return window.withField("families", F.transform(chances, _greatest_at))
+
+    def _notices(self, readings: Column, least_likeness: float) -> Column:
+        """The confirmed notices of a window's readings, and that of the last in any case."""
+        notices = F.transform(readings, lambda found: self._notice(found, least_likeness))
+        last = F.size(readings) - 1
+        return F.filter(notices, lambda n, at: n["confirmed"] | (n.isNotNull() & (at == last)))
+
+    def _chances(self, found: Column) -> Column:
+        return _softmax(self.logits(found), self.sharpness, self.unknown_offset)
+
+    def _notice(self, found: Column, least_likeness: float) -> Column:
         def likeliest(chances: Column) -> Column:
-            family = (F.array_position(chances, F.array_max(chances)) - 1).cast("int")
+            family = _greatest_at(chances)
             likeness = template_likeness(found, family)
             fields = {
-                "paragraph": number,
                 "family": F.lit(FAMILIES)[family],
                 "probability": F.array_max(chances),
                 "likeness": likeness,
@@ -153,7 +296,7 @@ class LicenceModel:
             }
             return F.when(family > 0, F.struct(*(fields[name].alias(name) for name in fields)))
 
-        return using(_softmax(self.logits(found), self.sharpness, self.unknown_offset), likeliest)
+        return using(self._chances(found), likeliest)
 
 
 def train_licence_model(docs: DataFrame, most_paragraphs: int = 2_000) -> LicenceModel:

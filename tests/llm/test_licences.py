@@ -1,9 +1,13 @@
 """Licence scans, on wordings that the model has not seen."""
 
+from itertools import permutations
+from textwrap import fill
+
 import pytest
 from pyspark.sql import functions as F
 
 from editwake.llm.corpus import least_lots
+from editwake.llm.licence_notices import NAMES, NOTICES, templates
 from editwake.llm.licences import train_licence_model
 from editwake.llm.queries import licence_scan
 from tests.llm.support import documents, has_its_extras, prose, run_sql, runs_python
@@ -38,6 +42,36 @@ def test_new_wordings_alone_and_inside_long_prose(spark, model):
     assert [row.licence for row in found] == [*WORDINGS.values()] * 2
 
 
+def test_wrapped_notices_are_confirmed_up_to_a_blank_line(spark, model):
+    # These headers are made up for the test, and grant or reserve nothing.
+    mit, bsd = NOTICES["mit"][0], NOTICES["bsd"][0]
+    expected = {
+        f"{prose(1, 50)}\n\n{prose(2, 50)}\n{fill(mit, 80)}": ["mit"],
+        fill(bsd, 72): ["bsd"],
+        fill(bsd, 20, initial_indent=" * ", subsequent_indent=" * "): ["bsd"],
+        f"All rights reserved.\n{fill(bsd, 72)}\n{fill(mit, 72)}": ["bsd", "mit", "proprietary"],
+        fill(f"{bsd} {mit.replace('person', 'reader')}", 50): ["bsd", "mit"],
+        "Shared under the GNU Lesser\nGeneral Public License.": ["lgpl"],
+        "Under the Creative Commons Attribution-\nShareAlike License.": ["cc-by-sa"],
+        f"All rights reserved. {fill(mit, 80)}": ["mit", "proprietary"],
+        fill(mit, 72).replace("\n", "\n \n"): [],
+    }
+    found = sorted(model.scan(documents(spark, enumerate(expected))).collect())
+    assert [row.licences for row in found] == [*expected.values()]
+    assert [(notice.paragraph, notice.likeness) for notice in found[0].notices] == [(3, 1)]
+
+
+def test_a_line_yields_all_the_families_that_it_names_and_no_relatives(spark, model):
+    # These sentences are made up for the test, and grant or reserve nothing.
+    expected = {
+        "Shared under " + " or ".join(templates(family)[0] for family in families): sorted(families)
+        for families in [*permutations(NAMES, 1), *permutations(NAMES, 2), NAMES]
+    }
+    expected |= {text: sorted({family} - {"unknown"}) for text, family in WORDINGS.items()}
+    found = model.scan(documents(spark, enumerate(expected))).collect()
+    assert {row.text: row.licences for row in found} == expected
+
+
 def test_odd_rows(spark, model):
     both = "All rights reserved.\n" + "plain words\n" * 20_000 + "Released under the MIT License."
     rows = [(1, None), (2, ""), (3, "\n\n"), (None, both), (None, both)]
