@@ -4,7 +4,7 @@ Such a sketch grows with its text, and is the same sample of the shingles in eve
 sketch of a union is the union of the sketches, and a short text can be looked for in a long one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from editwake.llm.corpus import text_of
 from editwake.llm.tasks import per_value, run_starts
-from editwake.llm.words import shingle_hashes
+from editwake.llm.words import WORD, Characters, shingle_hashes
 
 _HASHES = 1 << 63
 
@@ -41,19 +41,61 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = 5, scale: int =
     return docs.withColumn("sketch", sketch(text_of(), shingle_words, scale))
 
 
-def _share(part: Column, whole: Column, first: Column, second: Column) -> Column:
-    """Without a hash to go by, sketches are alike only if they are equal."""
-    return F.coalesce(F.try_divide(F.size(part), F.size(whole)), (first == second).cast("double"))
+def containment(
+    part: Column, whole: Column, texts: Sequence[Column] = (), shingle_words: int = 5
+) -> Column:
+    """The share of one text's shingles that another has, estimated from their sketches.
 
+    An empty `part` gives no estimate. The share is then counted exactly from the two `texts`,
+    and is null without them.
+    """
+    return _share(F.array_intersect(part, whole), part, texts, _exact_containment, shingle_words)
 
-def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of one text's shingles that another has. An empty sketch has 0 or 1."""
-    return _share(F.array_intersect(part, whole), part, part, whole)
 
+def resemblance(
+    first: Column, second: Column, texts: Sequence[Column] = (), shingle_words: int = 5
+) -> Column:
+    """The share of all shingles of two texts that both have, estimated from their sketches.
 
-def resemblance(first: Column, second: Column) -> Column:
-    """The estimated share of all shingles of two texts that both have; 1 if both are empty."""
-    return _share(F.array_intersect(first, second), F.array_union(first, second), first, second)
+    Two empty sketches give no estimate. The share is then counted exactly from the two `texts`,
+    and is null without them.
+    """
+    both, either = F.array_intersect(first, second), F.array_union(first, second)
+    return _share(both, either, texts, _exact_resemblance, shingle_words)
+
+
+def _share(
+    shared: Column,
+    among: Column,
+    texts: Sequence[Column],
+    exact: Callable[[str, str, int], float],
+    shingle_words: int,
+) -> Column:
+    """Only the texts without a hash to go by are sent to Python."""
+
+    def counted(pair: list[str | None] | None) -> float | None:
+        return exact(pair[0] or "", pair[1] or "", shingle_words) if pair else None
+
+    estimate = F.try_divide(F.size(shared), F.size(among))
+    if not texts:
+        return estimate
+    undecided = F.when(F.size(among) == 0, F.array(*texts))
+    return F.coalesce(estimate, per_value(counted, "double")(undecided))
+
+
+def _exact_containment(part: str, whole: str, shingle_words: int) -> float:
+    """A text of fewer words than a shingle is looked for whole, and one of none must be equal."""
+    starts, _ = Characters(part).runs(WORD)
+    if not len(starts):
+        return float(part == whole)
+    own, other = (shingle_hashes(text, min(shingle_words, len(starts))) for text in (part, whole))
+    return float(np.isin(np.unique(own), other).mean())
+
+
+def _exact_resemblance(first: str, second: str, shingle_words: int) -> float:
+    """Texts without words are alike only if they are equal."""
+    own, other = (set(shingle_hashes(text, shingle_words)) for text in (first, second))
+    return len(own & other) / len(own | other) if own or other else float(first == second)
 
 
 def merged(first: Column, second: Column) -> Column:

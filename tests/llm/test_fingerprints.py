@@ -12,9 +12,10 @@ from tests.support.compare import column
 
 def compared(spark, first: str | None, second: str | None):
     texts = spark.createDataFrame([(first, second)], "a string, b string")
-    sketches = texts.select(*(sketch(F.col(name)).alias(name) for name in "ab"))
-    a, b = F.col("a"), F.col("b")
-    return tuple(sketches.select(containment(a, b), containment(b, a), resemblance(a, b)).first())
+    sketches = texts.withColumns({f"of_{name}": sketch(F.col(name)) for name in "ab"})
+    a, b, both = F.col("of_a"), F.col("of_b"), (F.col("a"), F.col("b"))
+    shares = containment(a, b, both), containment(b, a, both[::-1]), resemblance(a, b, both)
+    return tuple(sketches.select(*shares).first())
 
 
 def test_every_hash_below_the_threshold_is_kept_on_odd_rows(spark):
@@ -44,6 +45,22 @@ def test_half_shared_texts_and_texts_without_hashes(spark):
     assert compared(spark, None, first) == (0, 0, 0)
 
 
+def test_texts_with_empty_sketches_are_compared_exactly(spark):
+    candidates = (prose(n, 6) for n in range(100))
+    short, other, *_ = (text for text in candidates if shingle_hashes(text, 5).min() >= 2**60)
+    assert compared(spark, short, other) == compared(spark, "?", "!") == (0, 0, 0)
+    assert compared(spark, short, short.upper()) == (1, 1, 1)
+    assert compared(spark, short, short.rsplit(" ", 1)[0]) == (1 / 2, 1, 1 / 2)
+    for part in (short, "a b"):
+        assert compared(spark, part, f"{prose(200, 500)} {part} {prose(201, 500)}")[0] == 1
+
+
+def test_empty_sketches_alone_give_no_likeness(spark):
+    empty = F.array().cast("array<long>")
+    shares = spark.range(1).select(containment(empty, empty), resemblance(empty, empty))
+    assert tuple(shares.first()) == (None, None)
+
+
 def test_sketches_merge(spark):
     docs = documents(spark, [(n, prose(n % 2, 200), "one source") for n in range(3)])
     sketched = fingerprint_documents(docs)
