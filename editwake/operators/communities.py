@@ -4,17 +4,25 @@ Every editor starts alone. Pages and editors take turns at joining the community
 of their links than chance would give it. Single moves soon get stuck, so between turns whole
 communities merge by the same measure. Editors are never paired up, so the work per pass is
 linear in the links however many editors a page has.
+
+The links are dealt out once by either end, and then stay where they are. In a turn the nodes of
+one side go to their links, and each link offers that community to its other end. Editors and
+communities travel as small numbers, which compress far better than names or hashes.
 """
 
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editwake.operators.joins import lookup_join
-from editwake.workspace import Counted, Scratch, save
+from editwake.operators.joins import hot_key_rows, hot_keys, shuffled_join
+from editwake.operators.running import sum_before, with_running
+from editwake.workspace import Counted, Saved, Scratch, cached, save
 
 _EDITOR, _PAGE = "username", "pageId"
+_LINKS_PER_TASK = 500_000
 
 
 def find_communities(links: Counted, scale: int | None = None, least_rise: float = 1e-4) -> Counted:
@@ -24,93 +32,147 @@ def find_communities(links: Counted, scale: int | None = None, least_rise: float
     `scale` is the number of links against which chance is reckoned. By default it is all of
     them, and communities grow with the wiki; a fixed number keeps them the same size.
     """
-    scale = scale or max(links.size, 1)
     with Scratch() as scratch:
-        ends = scratch.save(_with_degrees(links), "links").rows
-        degree = F.col(f"{_EDITOR}_degree")
-        alone = ends.withColumns({"label": F.xxhash64(_EDITOR), "volume": degree})
-        pages = save(_choose(alone, _PAGE, scale), "page_communities")
+        names = scratch.save(_numbered_editors(links.rows), "editors").rows
+        ends = scratch.save(_with_degrees(links.rows, names), "links")
+        with _best_votes(ends, scale or max(links.size, 1), least_rise) as votes:
+            labels = _chosen(votes.rows).select(F.col("node").alias("editor"), "label")
+            return save(shuffled_join(names, labels, ["editor"]).drop("editor"), "communities")
+
+
+def _numbered_editors(links: DataFrame) -> DataFrame:
+    """Each editor's `degree` and number. Numbers break ties, so they follow a hash of the name."""
+    editors = links.groupBy(_EDITOR).agg(F.count("*").alias("degree"))
+    drawn = editors.withColumn("lot", F.xxhash64(_EDITOR))
+    return with_running(drawn, [], ["lot", _EDITOR], editor=sum_before(F.lit(1))).drop("lot")
+
+
+def _with_degrees(links: DataFrame, names: DataFrame) -> DataFrame:
+    """Each link's `editor` and `page`, with the number of links that either has."""
+    pages = links.groupBy(_PAGE).agg(F.count("*").alias("page_degree"))
+    ends = shuffled_join(links, names, [_EDITOR], hot_keys(links, [_EDITOR])).drop(_EDITOR)
+    ends = shuffled_join(ends, pages, [_PAGE], hot_keys(links, [_PAGE]))
+    return ends.withColumnsRenamed({_PAGE: "page", "degree": "editor_degree"})
+
+
+def _best_votes(ends: Counted, scale: int, least_rise: float) -> Saved:
+    """The editors' votes in the pass with the highest modularity."""
+    with _held(ends, "editor", "page") as to_pages, _held(ends, "page", "editor") as to_editors:
+        # Joins rely on the partitions of cached rows only once these have been computed.
+        to_pages.union(to_editors).count()
+        alone = ends.rows.select("page", "page_degree", "editor", "editor_degree")
+        pages = _place_pages(alone.toDF("node", "degree", "label", "volume"), scale)
         best, best_modularity = None, -inf
         while True:
-            editors = save(_choose(_offers(ends, pages, _PAGE), _EDITOR, scale), "communities")
-            modularity = (editors.rows.agg(F.sum("gain")).first()[0] or 0) / max(links.size, 1)
-            rise, best_modularity = modularity - best_modularity, modularity
-            best, beaten = (editors, best) if rise > 0 else (best, editors)
-            if beaten:
-                beaten.files.remove()
-            if rise < least_rise:
-                pages.files.remove()
-                return best.bounding(best.rows.drop("gain"))
-            with save(_merge(ends, editors, pages, scale), "merged_communities") as merged:
-                pages = pages.replace_with(_choose(_offers(ends, merged, _EDITOR), _PAGE, scale))
+            with pages:
+                votes = save(_vote(_offers(to_editors, pages.rows), scale), "votes")
+                gain = votes.rows.where(_is_chosen()).agg(F.sum(_gain(scale))).first()[0]
+                modularity = (gain or 0) / max(ends.size, 1)
+                rise, best_modularity = modularity - best_modularity, modularity
+                best, beaten = (votes, best) if rise > 0 else (best, votes)
+                if beaten:
+                    beaten.files.remove()
+                if rise < least_rise:
+                    return best
+                merged = save(_merge(votes.rows, pages.rows, scale), "merged_communities")
+            with merged:
+                pages = _place_pages(_offers(to_pages, merged.rows), scale)
+
+
+def _last_part(degree: str, rows: DataFrame) -> Column:
+    """The links of a node lie in the parts from 0 to this one, so that none overloads a task."""
+    return F.floor(F.col(degree) / hot_key_rows(rows))
+
+
+def _held(ends: Counted, source: str, target: str) -> AbstractContextManager[DataFrame]:
+    """The links from a `source` to a `node` of some `degree`, kept by `source` and `part`."""
+    part = F.pmod(F.xxhash64(target), _last_part(f"{source}_degree", ends.rows) + 1)
+    links = ends.rows.select(source, part, target, f"{target}_degree")
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    return cached(
+        links.toDF("source", "part", "node", "degree")
+        .repartition(max(cores, ends.size // _LINKS_PER_TASK), "source", "part")
+        # Offers leave in this order, in which they compress best.
+        .sortWithinPartitions("degree", "node")
+    )
 
 
-def _with_degrees(links: Counted) -> DataFrame:
-    """Each link with the number of links that its editor has, and that its page has."""
-    ends = links.rows
-    for side in (_EDITOR, _PAGE):
-        degrees = links.rows.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        ends = lookup_join(ends, links.bounding(degrees), [side], keyed_like=links.rows)
-    return ends
+def _volumes(members: DataFrame) -> DataFrame:
+    """The `volume` of each community, which is the links of its members."""
+    return members.groupBy("label").agg(F.sum("degree").alias("volume"))
 
 
-def _with_volumes(nodes: Counted, members: Counted) -> Counted:
-    """The nodes with the `volume` of their community, which is the links of its `members`."""
-    volumes = members.rows.groupBy("label").agg(F.sum("degree").alias("volume"))
-    sized = lookup_join(nodes.rows.drop("degree", "gain"), members.bounding(volumes), ["label"])
-    return nodes.bounding(sized)
+def _offers(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each held link with the community of its source."""
+    sized = shuffled_join(sources, _volumes(sources), ["label"], hot_keys(sources, ["label"]))
+    parts = F.explode(F.sequence(F.lit(0), _last_part("degree", sources))).alias("part")
+    sent = sized.select(F.col("node").alias("source"), parts, "label", "volume")
+    offers = shuffled_join(links, sent, ["source", "part"])
+    return offers.select("node", "degree", "label", "volume")
 
 
-def _offers(ends: DataFrame, nodes: Counted, side: str) -> DataFrame:
-    """Each link with the community of its end on `side`."""
-    return lookup_join(ends, _with_volumes(nodes, nodes), [side])
+def _gain(scale: int) -> Column:
+    """How many more of a node's links lie in a community than chance would give."""
+    return F.col("count") - F.col("degree") * (F.col("volume") / scale)
 
 
-def _choose(offers: DataFrame, side: str, scale: int) -> DataFrame:
-    """Each node on `side` with the best of the communities that its links lead to.
+def _vote(offers: DataFrame, scale: int) -> DataFrame:
+    """The `count` of each node's links to each community, and its `choice` of the best one.
 
-    Its `gain` is how many more of its links lie in that one than chance would give.
+    A node's offers meet in one shuffle. Those that would overload a task are counted first.
     """
-    degree = F.col(f"{side}_degree")
-    gain = F.col("count") - degree * (F.col("volume") / scale)
-    return (
-        offers.groupBy(side, degree, "label", "volume")
-        .count()
-        .groupBy(side, degree.alias("degree"))
-        .agg(F.max(F.struct(gain.alias("gain"), "label")).alias("best"))
-        .select(side, "degree", "best.*")
-    )
+    is_busy = F.col("degree") >= hot_key_rows(offers)
+    ranked = Window.partitionBy("node").orderBy(F.desc(_gain(scale)), F.desc("label"))
+    top = F.first("label").over(ranked.rowsBetween(Window.unboundedPreceding, 0))
+    quiet = offers.where(~is_busy).repartition("node").groupBy(offers.columns).count()
+    busy = offers.where(is_busy).groupBy(offers.columns).count()
+    best = F.max(F.struct(_gain(scale), "label"))["label"]
+    choices = F.broadcast(busy.groupBy("node").agg(best.alias("choice")))
+    return quiet.withColumn("choice", top).unionByName(busy.join(choices, "node"))
+
+
+def _is_chosen() -> Column:
+    return F.col("label") == F.col("choice")
+
+
+def _chosen(votes: DataFrame) -> DataFrame:
+    return votes.where(_is_chosen()).select("node", "degree", "label")
 
 
-def _merge(ends: DataFrame, editors: Counted, pages: Counted, scale: int) -> DataFrame:
+def _place_pages(offers: DataFrame, scale: int) -> Saved:
+    return save(_chosen(_vote(offers, scale)), "page_communities")
+
+
+def _merge(votes: DataFrame, pages: DataFrame, scale: int) -> DataFrame:
     """The editors after each community has joined its closest neighbour, if that is the larger."""
+    editors = _chosen(votes)
+    hot = hot_keys(votes.select(F.explode(F.array("label", "choice")).alias("label")), ["label"])
     gain = F.col("count") - F.col("own.volume") * (F.col("other.volume") / (2 * scale))
     moves = (
-        _links_between(ends, editors, pages)
+        _links_between(votes, _volumes(editors.union(pages)), hot)
         .where(gain > 0)
         .groupBy("own")
         .agg(F.max(F.struct(gain, "other"))["other"].alias("other"))
         .where(F.col("own") < F.col("other"))
         .select("own.label", F.col("other.label").alias("joins"))
     )
-    moved = lookup_join(editors.rows, _members(editors, pages).bounding(moves), ["label"], "left")
-    return moved.select(_EDITOR, "degree", F.coalesce("joins", "label").alias("label"))
-
-
-def _members(editors: Counted, pages: Counted) -> Counted:
-    """The `degree` and `label` of every node on either side."""
-    nodes = editors.rows.drop(_EDITOR).unionByName(pages.rows.drop(_PAGE))
-    return Counted(nodes, editors.size + pages.size, text_bytes=0)
-
-
-def _links_between(ends: DataFrame, editors: Counted, pages: Counted) -> DataFrame:
-    """The `count` of links between an `own` and an `other` community, each as (volume, label)."""
-    members, linked = _members(editors, pages), ends
-    for side, labels in ((_EDITOR, editors), (_PAGE, pages)):
-        community = F.struct("volume", "label").alias(f"{side}_community")
-        sized = _with_volumes(labels, members).rows.select(side, community)
-        linked = lookup_join(linked, labels.bounding(sized), [side], keyed_like=ends)
-    first, second = F.col(f"{_EDITOR}_community"), F.col(f"{_PAGE}_community")
-    ways = [(first, second), (second, first)]
-    both_ways = F.inline(F.array(*(F.struct(a.alias("own"), b.alias("other")) for a, b in ways)))
-    return linked.where(first != second).select(both_ways).groupBy("own", "other").count()
+    moved = shuffled_join(editors, moves, ["label"], hot, "left")
+    return moved.select("node", "degree", F.coalesce("joins", "label").alias("label"))
+
+
+def _links_between(votes: DataFrame, volumes: DataFrame, hot: Sequence[int]) -> DataFrame:
+    """The `count` of links between an `own` and an `other` community, each as (volume, label).
+
+    The editors' votes have counted every link, so the links are not read again.
+    """
+    sides = {"low": F.least("label", "choice"), "high": F.greatest("label", "choice")}
+    crossing = votes.where(~_is_chosen()).withColumns(sides)
+    pairs = crossing.groupBy(*sides).agg(F.sum("count").alias("count"))
+    for side in sides:
+        pairs = shuffled_join(pairs, volumes.toDF(side, f"{side}_volume"), [side], hot)
+    low, high = (
+        F.struct(F.col(f"{side}_volume").alias("volume"), F.col(side).alias("label"))
+        for side in sides
+    )
+    ways = (F.struct(a.alias("own"), b.alias("other")) for a, b in [(low, high), (high, low)])
+    return pairs.select(F.inline(F.array(*ways)), "count")

@@ -18,3 +18,4 @@ def _rise(counter: str, spark: SparkSession, action: Callable[[], object]) -> in
 rows_read = partial(_rise, "recordsRead")
 rows_shuffled = partial(_rise, "shuffleRecordsWritten")
 rows_written = partial(_rise, "recordsWritten")
+bytes_shuffled = partial(_rise, "shuffleBytesWritten")
