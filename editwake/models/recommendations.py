@@ -9,10 +9,10 @@ from editwake.functions.times import utc_literal
 from editwake.operators.changes import editor_pages
 from editwake.operators.communities import find_communities
 from editwake.operators.frames import first_per_group
-from editwake.operators.joins import lookup_join
+from editwake.operators.joins import hot_keys, shuffled_join
 from editwake.operators.running import sum_before, with_running
 from editwake.sources.tables import read_table
-from editwake.workspace import Counted, save
+from editwake.workspace import save
 
 # Keeps communities to a dozen or so editors on a wiki of any size; see `find_communities`.
 _COMMUNITY_SCALE = 1_000
@@ -30,29 +30,30 @@ def recommend(stored: DataFrame, per_editor: int = 10, least_pages: int = 3) ->
     places of those two lists, so the ranking is exact without pairing all editors and pages.
     """
     links = save(editor_pages(stored), "editor_pages")
-    editors = find_communities(links, scale=_COMMUNITY_SCALE)
-    lists = save(_page_lists(links, editors), "page_lists")
-    wanted = _places_to_read(editors.rows.where(F.col("degree") >= least_pages), per_editor)
+    editors = find_communities(links, scale=_COMMUNITY_SCALE).rows
+    lists = save(_page_lists(links.rows, editors), "page_lists")
+    readers = _lists_to_read(editors.where(F.col("degree") >= least_pages), lists.rows, per_editor)
+    wanted, entry = _places_to_read(save(readers, "readers").rows), [*_LIST, "place"]
     unedited = (
-        lookup_join(wanted, lists, [*_LIST, "place"])
+        shuffled_join(wanted, lists.rows, entry, hot_keys(wanted, entry))
         .groupBy("username", "pageId")
         .agg(F.min(F.col("tier").cast("long") * lists.size + F.col("place")).alias("place"))
-        .join(links.rows, ["username", "pageId"], "left_anti")
+        .join(links.rows.hint("merge"), ["username", "pageId"], "left_anti")
     )
     best = first_per_group(unedited, ["username"], ["place"], per_editor, "rank")
     return best.select("username", "rank", "pageId")
 
 
-def _page_lists(links: Counted, editors: Counted) -> DataFrame:
+def _page_lists(links: DataFrame, editors: DataFrame) -> DataFrame:
     """Each list's pages, with their `place` in it from 0."""
-    pages = links.rows.groupBy("pageId").agg((-F.count("*")).alias("by_editors"))
+    pages = links.groupBy("pageId").agg((-F.count("*")).alias("by_editors"))
     in_community = (
-        lookup_join(links.rows, editors, ["username"])
+        shuffled_join(links, editors, ["username"], hot_keys(links, ["username"]))
         .groupBy("label", "pageId")
         .agg((-F.count("*")).alias("by_members"), F.lit(0).alias("tier"))
     )
-    listed = lookup_join(
-        in_community, links.bounding(pages), ["pageId"], keyed_like=links.rows
+    listed = shuffled_join(
+        in_community, pages, ["pageId"], hot_keys(links, ["pageId"])
     ).unionByName(pages.withColumns({"tier": F.lit(1), "label": F.lit(0), "by_members": F.lit(0)}))
     order = ["by_members", "by_editors", "pageId"]
     return with_running(listed, _LIST, order, place=sum_before(F.lit(1))).select(
@@ -60,17 +61,28 @@ def _page_lists(links: Counted, editors: Counted) -> DataFrame:
     )
 
 
-def _places_to_read(editors: DataFrame, per_editor: int) -> DataFrame:
+def _lists_to_read(editors: DataFrame, lists: DataFrame, per_editor: int) -> DataFrame:
+    """Each editor's lists, with the `last` place that they need.
+
+    The wiki's list ranks after the community's, so it counts only where that one ends too soon.
+    """
+    lengths = lists.where(F.col("tier") == 0).groupBy("label").count()
+    sized = shuffled_join(editors, lengths, ["label"], hot_keys(editors, ["label"]))
+    last = (F.col("degree") + per_editor - 1).alias("last")
+    both = F.posexplode(F.array("label", F.lit(0))).alias(*_LIST)
+    is_needed = (F.col("tier") == 0) | (F.col("count") <= F.col("last"))
+    return sized.select("username", "count", last, both).where(is_needed).drop("count")
+
+
+def _places_to_read(readers: DataFrame) -> DataFrame:
     """One row per editor, list and place. A prolific editor's places are made in many tasks."""
-    last, start = F.col("degree") + per_editor - 1, F.col("start")
+    last, start = F.col("last"), F.col("start")
     starts = F.sequence(F.lit(0), last, F.lit(_PLACES_PER_CHUNK))
     places = F.sequence(start, F.least(last, start + _PLACES_PER_CHUNK - 1))
-    lists = F.posexplode(F.array("label", F.lit(0))).alias(*_LIST)
     return (
-        editors.withColumn("start", F.explode(starts))
-        .repartition(editors.sparkSession.sparkContext.defaultParallelism, "username", "start")
-        .withColumn("place", F.explode(places))
-        .select("username", "place", lists)
+        readers.withColumn("start", F.explode(starts))
+        .repartition(readers.sparkSession.sparkContext.defaultParallelism, "username", "start")
+        .select("username", *_LIST, F.explode(places).alias("place"))
     )
 
 
